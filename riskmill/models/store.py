@@ -101,6 +101,11 @@ class ModelStore:
             groups.setdefault(live.folder or DEPLOYED_FOLDER, []).append(month)
         return groups
 
+    def current_folder(self) -> str:
+        """The folder of the model that is live after the latest promotion run."""
+        (folder,) = self.months_by_live_folder([date.max])
+        return folder
+
     def registry(self) -> DataFrame:
         """The latest revision of the registry that was written to the end, or an empty registry."""
         revision = self._latest_revision()

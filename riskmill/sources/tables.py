@@ -43,7 +43,7 @@ class Table:
         """All rows, or those of the given partitions. Columns that a partition lacks are null."""
         reader = self.spark.read.format(self.file_format)
         if schema := self._stored_schema():
-            rows = reader.schema(schema).load(self.path).selectExpr(*map(quoted, schema.names))
+            rows = reader.schema(schema).load(self.path).select(*map(quoted, schema.names))
         else:
             rows = reader.load(self.path)
         return rows if dates is None else rows.where(on_dates(self.partition_column, dates))
@@ -98,7 +98,10 @@ class Layer:
 
 
 class Datamart:
-    """Where the jobs keep their tables: raw rows in bronze, clean rows in silver, model data in gold."""
+    """Where the jobs keep their tables: raw rows in bronze, clean rows in silver, model data in gold.
+
+    Streams have tables of their own under ``live``, so that no table has two writers.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -113,3 +116,10 @@ class Datamart:
         self.unknown_loan_types = self.gold.table("unknown_loan_types", "first_seen")
         self.predictions = self.gold.table("predictions")
         self.reports = self.gold.table("monitoring_reports", "report_month", "json")
+        live = Layer(spark, f"{path}/live")
+        self.live_ledger = live.table("silver_ledger")
+        self.live_labels = live.table("labels", "start_month")
+        self.live_activity = live.table("activity", "start_month")
+        self.live_predictions = live.table("predictions")
+        self.live_confusion = live.table("confusion_metrics")
+        self.live_drift = live.table("category_drift")
