@@ -22,6 +22,7 @@ from riskmill.plans.promotion import promote, stored_reports, update_registry
 from riskmill.plans.scoring import score_loans
 from riskmill.plans.silver import load_silver, read_silver
 from riskmill.plans.training import retrain
+from riskmill.runtime import tune_session
 from riskmill.settings import DEFAULTS, load_settings
 from riskmill.sources.tables import Datamart
 from riskmill.streaming.arrivals import StreamRun, read_arrivals
@@ -237,6 +238,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskmill").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"riskmill {options.job}").getOrCreate()
+    tune_session(spark)
     outcome = JOBS[options.job].run(Invocation(spark, options))
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

@@ -97,6 +97,34 @@ def input_vector(inputs: Sequence[ModelInput], rows: DataFrame) -> Column:
     return F.array(*[one.value(available) for one in ordered]).cast("array<double>")
 
 
+def audit_inputs(rows: DataFrame, inputs: Sequence[ModelInput], period: str) -> DataFrame:
+    """Per period and column that a model reads, what its preprocessing covers up without a word.
+
+    ``in_store`` is false for a column that the rows lack, ``missing_count`` counts nulls and ``unseen_count`` the
+    values of a categorical column for which the model has no indicator.
+    """
+    available = set(feature_columns(rows))
+
+    def summary(source: str) -> Column:
+        indicators = [one.category for one in inputs if one.source_column == source and one.input_kind == INDICATOR]
+        value = F.col(quoted(source)) if source in available else F.lit(None)
+        is_unseen = value.isNotNull() & ~value.isin([category for category in indicators if category is not None])
+        return F.struct(
+            F.lit(source in available).alias("in_store"),
+            F.count_if(value.isNull()).alias("missing_count"),
+            F.count_if(is_unseen if indicators else F.lit(False)).alias("unseen_count"),
+        )
+
+    sources = list(dict.fromkeys(one.source_column for one in inputs))
+    summaries = F.map_from_arrays(F.lit(sources), F.array(*map(summary, sources)))
+    return (
+        rows.groupBy(period)
+        .agg(F.count("*").alias("row_count"), summaries.alias("summaries"))
+        .select(period, "row_count", F.explode("summaries").alias("source_column", "summary"))
+        .select("source_column", period, "row_count", "summary.*")
+    )
+
+
 def _incomplete_columns(train: DataFrame, columns: Sequence[str]) -> list[str]:
     counts = missing_counts(train, columns).collect() if columns else []
     with_nulls = {row.column_name for row in counts if row.null_count}

@@ -2,36 +2,48 @@
 
 A loan's window runs from ``months`` calendar months before its start up to, but not including, the start.
 
-A broker's id can stand on a large share of all clicks and on many loans. Clicks are therefore reduced to one row
-per customer and date before they are shuffled, and meet the loans by customer and month, never by customer alone.
+Clicks meet loans by customer and month, never by customer alone. Most customers have one click row a month, which
+aggregating would only widen, so their rows are shuffled once, as they are. A broker's id, though, can stand on a third
+of all rows and on many loans. The rows of such busy customers are reduced to one per date before they are shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.feeds import LOAN_KEY, SNAPSHOT_KEY
 from riskmill.functions.dates import month_of
 from riskmill.functions.sql import quoted
-from riskmill.operators.joins import look_up
+from riskmill.operators.joins import busy_values, look_up
+
+# An optional column of a table of loans, for loans that are described anew by every monthly run. It becomes part of
+# the loan's key, and hides the clicks that lie outside the window of that run's own month.
+RUN_MONTH = "run_month"
+
+
+def loan_keys(loans: DataFrame) -> list[str]:
+    """The columns that identify a row of a table of loans."""
+    return [name for name in (*LOAN_KEY, RUN_MONTH) if name in loans.columns]
 
 
 def join_lookback(loans: DataFrame, dated: DataFrame, months: int) -> DataFrame:
-    """Pair each loan with its customer's rows in its window. ``dated`` has one row per customer and date.
+    """Pair each loan with its customer's ``dated`` rows in its window.
 
-    ``is_last_month`` marks the row that is dated exactly one month before the start.
+    ``is_last_month`` marks the rows that are dated exactly one month before the start.
     """
     start, day = F.col("loan_start_date"), F.col("snapshot_date")
+
+    def in_window_of(end: Column) -> Column:
+        return (day >= F.add_months(end, -months)) & (day < end)
+
     touched = F.array(*[F.add_months(month_of(start), -back) for back in range(months + 1)])
-    loan_months = loans.withColumn("month", F.explode(touched)).where(F.col("month") < start)
-    return (
-        look_up(loan_months, dated.withColumn("month", month_of(day)), ["customer_id", "month"])
-        .where((day >= F.add_months(start, -months)) & (day < start))
-        .withColumn("is_last_month", day == F.add_months(start, -1))
-        .drop("month")
-    )
+    loan_months = loans.select(*loan_keys(loans), F.explode(touched).alias("month")).where(F.col("month") < start)
+    pairs = look_up(loan_months, dated.withColumn("month", month_of(day)), ["customer_id", "month"]).drop("month")
+    if RUN_MONTH in loans.columns:
+        pairs = pairs.where(in_window_of(F.col(RUN_MONTH)))
+    return pairs.where(in_window_of(start)).withColumn("is_last_month", day == F.add_months(start, -1))
 
 
 @dataclass(frozen=True)
@@ -67,31 +79,30 @@ class ClickWindow:
 
         Nulls are ignored and what is missing is 0. Of several rows on last month's date the smallest counts.
         """
-        per_loan = self.totals(loans, clicks, with_last_month=True)
-        last_month = [f"coalesce({name}, float(0)) as {name}" for name in map(quoted, self.last_month)]
-        return loans.join(per_loan, LOAN_KEY, "left").selectExpr(
-            *map(quoted, loans.columns), *self.averages_and_sums(), *last_month
+        last_month = [
+            f"coalesce(float(last_month.{quoted(measure)}), float(0)) as {quoted(name)}"
+            for measure, name in zip(self.measures, self.last_month)
+        ]
+        with_totals = loans.join(self.totals(loans, clicks), loan_keys(loans), "left")
+        return with_totals.selectExpr(*map(quoted, loans.columns), *self.averages_and_sums(), *last_month)
+
+    def totals(self, loans: DataFrame, clicks: DataFrame) -> DataFrame:
+        """Per loan with clicks in its window: ``click_rows``, each measure's sum and count, and ``last_month``."""
+        keys, busy = loan_keys(loans), busy_values(clicks, "customer_id")
+        is_busy = F.col("customer_id").isin(busy)
+        paired = join_lookback(loans, clicks.where(~is_busy), self.months)
+        parts = paired.selectExpr(*keys, "is_last_month", *self._totals_of_one_row())
+        if busy:
+            per_row = clicks.where(is_busy).selectExpr(*SNAPSHOT_KEY, *self._totals_of_one_row())
+            per_date = per_row.groupBy(*SNAPSHOT_KEY).agg(*self.added_totals(), F.min("smallest").alias("smallest"))
+            parts = parts.unionByName(join_lookback(loans, per_date, self.months).drop("snapshot_date"))
+        return parts.groupBy(*keys).agg(
+            *self.added_totals(), F.expr("min(if(is_last_month, smallest, null)) as last_month")
         )
 
-    def totals(self, loans: DataFrame, clicks: DataFrame, with_last_month: bool = False) -> DataFrame:
-        """Per loan with clicks in its window: ``click_rows``, and each measure's sum and count of values.
-
-        These add up over any division of the clicks, which lets a stream keep them current.
-        """
-        measures = list(map(quoted, self.measures))
-        per_date = ["count(*) as click_rows"]
-        per_date += [f"sum(double({measure})) as {quoted(name)}" for measure, name in zip(measures, self.sums)]
-        per_date += [f"count({measure}) as {quoted(name)}" for measure, name in zip(measures, self.counts)]
-        per_loan = [f"sum({name}) as {name}" for name in map(quoted, ["click_rows", *self.sums, *self.counts])]
-        if with_last_month:
-            per_date.append(f"min(struct({', '.join(measures)})) as smallest")
-            per_loan += [
-                f"max(if(is_last_month, float(smallest.{measure}), null)) as {quoted(name)}"
-                for measure, name in zip(measures, self.last_month)
-            ]
-        dated = clicks.groupBy(*SNAPSHOT_KEY).agg(*map(F.expr, per_date))
-        windows = join_lookback(loans.select(*LOAN_KEY), dated, self.months)
-        return windows.groupBy(*LOAN_KEY).agg(*map(F.expr, per_loan))
+    def added_totals(self) -> list[Column]:
+        """The aggregates that turn the totals of any parts of the clicks into the totals of them all."""
+        return [F.expr(f"sum({name}) as {name}") for name in map(quoted, ["click_rows", *self.sums, *self.counts])]
 
     def averages_and_sums(self) -> list[str]:
         """SQL for the mean and sum features, over the columns of ``totals``."""
@@ -101,5 +112,14 @@ class ClickWindow:
         ]
         return averages + [f"coalesce({name}, 0d) as {name}" for name in map(quoted, self.sums)]
 
+    def _totals_of_one_row(self) -> list[str]:
+        measures = list(map(quoted, self.measures))
+        return [
+            "1L as click_rows",
+            *[f"double({measure}) as {quoted(name)}" for measure, name in zip(measures, self.sums)],
+            *[f"bigint({measure} is not null) as {quoted(name)}" for measure, name in zip(measures, self.counts)],
+            f"struct({', '.join(measures)}) as smallest",
+        ]
+
     def _named(self, statistic: str) -> list[str]:
         return [f"{statistic}_{measure}_l{self.months}m" for measure in self.measures]

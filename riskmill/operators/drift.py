@@ -15,7 +15,7 @@ from riskmill.functions.numbers import ratio_or_zero
 from riskmill.functions.sql import double_literal, known_double, quoted
 from riskmill.operators.encoding import category_counts
 from riskmill.operators.joins import look_up, union_by_name
-from riskmill.operators.ordering import approximate_quantiles, exact_quantiles
+from riskmill.operators.ordering import approximate_quantiles, exact_quantiles, quantile_lists
 from riskmill.settings import DriftLimits, MonitoringSettings
 
 BINS = 10
@@ -29,25 +29,19 @@ Edges = Mapping[str, Sequence[float]]
 
 def fit_edges(baseline: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, list[float]]:
     """The nine exact deciles that separate each column's ten bins. A column without values gets none."""
-    edges: dict[str, list[float]] = {}
-    for cut in sorted(exact_quantiles(baseline, columns, BINS, weight).collect()):
-        slack = 0 if cut.lower == cut.upper else EDGE_SLACK * max(abs(cut.lower), abs(cut.upper))
-        edges.setdefault(cut.variable, []).append(cut.quantile + slack)
-    return edges
+    slack = F.expr(f"if(lower = upper, 0, {EDGE_SLACK} * greatest(abs(lower), abs(upper)))")
+    deciles = exact_quantiles(baseline, columns, BINS, weight)
+    return quantile_lists(deciles.withColumn("quantile", F.col("quantile") + slack))
 
 
 def fit_approximate_edges(baseline: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
     """Like ``fit_edges`` from a single pass. Each edge is a value of the baseline."""
-    edges: dict[str, list[float]] = {}
-    for cut in sorted(approximate_quantiles(baseline, columns, BINS).collect()):
-        edges.setdefault(cut.variable, []).append(cut.quantile)
-    return edges
+    return quantile_lists(approximate_quantiles(baseline, columns, BINS))
 
 
 def bin_number(column: str, edges: Sequence[float]) -> Column:
     """One more than the number of edges strictly below the value. Null and NaN go to the last bin."""
-    cases = [f"when {quoted(column)} <= {double_literal(edge)} then {number}" for number, edge in enumerate(edges, 1)]
-    return F.expr(f"case {' '.join(cases)} else {BINS} end") if cases else F.lit(BINS)
+    return _bin(quoted(column), list(map(double_literal, edges)))
 
 
 def severity(index: Column | str, limits: DriftLimits) -> Column:
@@ -57,7 +51,7 @@ def severity(index: Column | str, limits: DriftLimits) -> Column:
 
 
 def numeric_psi(
-    rows: DataFrame, columns: Sequence[str], period: str, baseline: date, edges: Edges | None = None
+    rows: DataFrame, columns: Sequence[str], period: str, baseline: date | int, edges: Edges | None = None
 ) -> DataFrame:
     """The PSI over the baseline's decile bins, or over the given ``edges``. It is null for a column without edges.
 
@@ -65,22 +59,20 @@ def numeric_psi(
     """
     if edges is None:
         edges = fit_edges(rows.where(F.col(period) == baseline), columns)
-    bins = F.array(*[bin_number(name, edges.get(name, ())) for name in columns])
+    # One comparison chain over a table of all edges keeps the generated code small enough for the JVM to compile.
+    table = ", ".join(double_literal(edge) for name in columns for edge in edges.get(name, [None] * (BINS - 1)))
+    own_edges = [f"get(edges, variable_no * {BINS - 1} + {offset})" for offset in range(BINS - 1)]
     shares = ", ".join(f"sum(if(bin = {number}, count, 0)) / sum(count)" for number in range(1, BINS + 1))
-    terms = F.zip_with("shares", "baseline_shares", _psi_term)
+    psi = F.aggregate(F.zip_with("shares", "baseline_shares", _psi_term), F.lit(0.0), lambda total, term: total + term)
     return (
-        rows.select(period, F.posexplode(bins).alias("variable_no", "bin"))
-        .groupBy(period, "variable_no", "bin")
+        _numbered_values(rows, columns, period)
+        .withColumn("edges", F.expr(f"array({table})"))
+        .groupBy(period, "variable_no", _bin("value", own_edges).alias("bin"))
         .count()
-        .groupBy(F.get(F.lit(list(columns)), "variable_no").alias("variable"), period)
+        .groupBy(_variable_name(columns), period)
         .agg(F.sum("count").alias("row_count"), F.expr(f"array({shares}) as shares"))
         .withColumn("baseline_shares", _at_baseline("shares", period, baseline))
-        .select(
-            "variable",
-            period,
-            "row_count",
-            F.when(F.col("variable").isin(list(edges)), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)).alias("psi"),
-        )
+        .select("variable", period, "row_count", F.when(F.col("variable").isin(list(edges)), psi).alias("psi"))
     )
 
 
@@ -89,20 +81,17 @@ def mean_shift(rows: DataFrame, columns: Sequence[str], period: str, baseline: d
 
     Columns: ``variable, <period>, baseline_mean, baseline_sd, current_mean, csi``.
     """
-    moments = [
-        F.expr(f"struct(avg({known_double(name)}) as mean, stddev_pop({known_double(name)}) as sd) as {quoted(name)}")
-        for name in columns
-    ]
     return (
-        rows.groupBy(period)
-        .agg(*moments)
-        .unpivot(period, None, "variable", "moments")
+        _numbered_values(rows, columns, period)
+        .groupBy(period, "variable_no")
+        .agg(F.avg("value").alias("current_mean"), F.stddev_pop("value").alias("sd"))
+        .withColumn("variable", _variable_name(columns))
         .select(
             "variable",
             period,
-            _at_baseline("moments.mean", period, baseline).alias("baseline_mean"),
-            _at_baseline("moments.sd", period, baseline).alias("baseline_sd"),
-            F.col("moments.mean").alias("current_mean"),
+            _at_baseline("current_mean", period, baseline).alias("baseline_mean"),
+            _at_baseline("sd", period, baseline).alias("baseline_sd"),
+            "current_mean",
         )
         .withColumn("csi", F.abs(F.col("current_mean") - F.col("baseline_mean")) / (F.col("baseline_sd") + EPSILON))
     )
@@ -230,10 +219,25 @@ def feature_stability(features: DataFrame, baseline: date, settings: MonitoringS
     )
 
 
+def _numbered_values(rows: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
+    """One row per ``value``. Its column goes by a number, which is much cheaper to group by than a name."""
+    values = ", ".join(map(known_double, columns))
+    return rows.selectExpr(period, f"posexplode(array({values})) as (variable_no, value)")
+
+
+def _variable_name(columns: Sequence[str]) -> Column:
+    return F.get(F.lit(list(columns)), "variable_no").alias("variable")
+
+
+def _bin(value: str, edges: Sequence[str]) -> Column:
+    cases = " ".join(f"when {value} <= {edge} then {number}" for number, edge in enumerate(edges, 1))
+    return F.expr(f"case {cases} else {BINS} end") if cases else F.lit(BINS)
+
+
 def _psi_term(current: Column, baseline: Column) -> Column:
     return (current - baseline) * F.ln(F.try_divide(current + EPSILON, baseline + EPSILON))
 
 
-def _at_baseline(value: str, period: str, baseline: date, *also_by: str) -> Column:
+def _at_baseline(value: str, period: str, baseline: date | int, *also_by: str) -> Column:
     """What ``value`` is in the baseline period's row of the same variable."""
     return F.max(F.when(F.col(period) == baseline, F.col(value))).over(Window.partitionBy("variable", *also_by))

@@ -6,10 +6,10 @@ it is joined, so repeated rows multiply nothing, no key is hot, and the joins sh
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.feeds import ATTRIBUTES_FEED, FINANCIALS_FEED, LOAN_KEY, SNAPSHOT_KEY
@@ -18,7 +18,7 @@ from riskmill.functions.numbers import flag
 from riskmill.functions.sql import quoted
 from riskmill.functions.text import or_default
 from riskmill.months import preceding
-from riskmill.operators.clicks import ClickWindow, join_lookback
+from riskmill.operators.clicks import RUN_MONTH, ClickWindow, join_lookback, loan_keys
 from riskmill.operators.joins import union_by_name
 from riskmill.runtime import distinct_dates
 from riskmill.settings import FeatureSettings
@@ -65,9 +65,14 @@ def distinct_loans(ledger: DataFrame) -> DataFrame:
     return ledger.where(known).select(*LOAN_KEY).distinct()
 
 
-def opening_rows(ledger: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The ledger rows that report a loan in the snapshot of its start, for starts among ``months``."""
-    return ledger.where(on_dates("snapshot_date", months) & (F.col("loan_start_date") == F.col("snapshot_date")))
+def is_new_loan() -> Column:
+    """Whether a ledger or feature row describes a loan in the snapshot of its start."""
+    return F.col("loan_start_date") == F.col("snapshot_date")
+
+
+def opening_rows(rows: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The ledger or feature rows of new loans, for starts among ``months``."""
+    return rows.where(on_dates("snapshot_date", months) & is_new_loan())
 
 
 def smallest_row_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
@@ -90,7 +95,9 @@ def add_application_features(loans: DataFrame, feeds: CleanFeeds, settings: Feat
     applications = attributes.select(*SNAPSHOT_KEY, *settings.attributes).join(
         financials.select(*SNAPSHOT_KEY, *settings.financials), SNAPSHOT_KEY
     )
-    return loans.join(applications.withColumnRenamed("snapshot_date", "loan_start_date"), LOAN_KEY, "left")
+    keys = loan_keys(loans)
+    dated = applications.withColumns({key: F.col("snapshot_date") for key in keys if key != "customer_id"})
+    return loans.join(dated.drop("snapshot_date"), keys, "left")
 
 
 def add_loan_type_flags(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -124,36 +131,29 @@ def add_loan_features(loans: DataFrame, feeds: CleanFeeds, settings: FeatureSett
 
 def new_loan_features(feeds: CleanFeeds, months: Sequence[date], settings: FeatureSettings) -> DataFrame:
     """The feature store rows of the loans that start in ``months``. No other month than needed is read."""
-    needed = CleanFeeds(
-        attributes=feeds.attributes.where(on_dates("snapshot_date", months)),
-        financials=feeds.financials.where(on_dates("snapshot_date", months)),
-        clicks=feeds.clicks.where(in_months("snapshot_date", preceding(months, settings.lookback_months))),
-        ledger=opening_rows(feeds.ledger, months),
-        click_dates=feeds.click_dates,
-    )
-    loans = distinct_loans(needed.ledger).withColumn("snapshot_date", F.col("loan_start_date"))
-    return add_loan_features(loans, needed, settings)
+    clicks = feeds.clicks.where(in_months("snapshot_date", preceding(months, settings.lookback_months)))
+    loans = distinct_loans(opening_rows(feeds.ledger, months)).withColumn("snapshot_date", F.col("loan_start_date"))
+    return add_loan_features(loans, replace(_applications_of(feeds, months), clicks=clicks), settings)
 
 
-def active_loan_features(feeds: CleanFeeds, month: date, settings: FeatureSettings) -> DataFrame:
-    """Features of every loan in one month's ledger, old ones too, from just the snapshots that the month loads.
+def active_loan_features(feeds: CleanFeeds, months: Sequence[date], settings: FeatureSettings) -> DataFrame:
+    """For each of ``months``, the features of every loan in its ledger, from just the snapshots that its run loads.
 
-    Those are the month's applications and the click snapshots of the firsts of the months before it. An older
-    loan thus has no application data and at most a part of its window. Without one of the click snapshots there
-    are no rows.
+    Those are the month's applications and the click snapshots of the firsts of the months before it. An older loan
+    thus has no application data and at most a part of its window. A month that lacks a click snapshot has no rows.
     """
-    history = preceding([month], settings.lookback_months)
-    loaded = on_dates("snapshot_date", history)
-    complete = distinct_dates(feeds.click_dates.where(loaded), "snapshot_date") == history
-    this_month = on_dates("snapshot_date", [month] if complete else [])
-    seen = CleanFeeds(
-        attributes=feeds.attributes.where(this_month),
-        financials=feeds.financials.where(this_month),
-        clicks=feeds.clicks.where(loaded),
-        ledger=feeds.ledger.where(this_month),
-        click_dates=feeds.click_dates,
-    )
-    return add_loan_features(distinct_loans(seen.ledger).withColumn("snapshot_date", F.lit(month)), seen, settings)
+    loaded = on_dates("snapshot_date", preceding(months, settings.lookback_months))
+    present = set(distinct_dates(feeds.click_dates.where(loaded), "snapshot_date"))
+    complete = [month for month in months if present.issuperset(preceding([month], settings.lookback_months))]
+    on_the_books = feeds.ledger.where(on_dates("snapshot_date", complete))
+    loans = on_the_books.select(*LOAN_KEY, F.col("snapshot_date").alias(RUN_MONTH)).dropna().distinct()
+    seen = replace(_applications_of(feeds, complete), clicks=feeds.clicks.where(loaded))
+    return add_loan_features(loans, seen, settings).withColumnRenamed(RUN_MONTH, "snapshot_date")
+
+
+def store_features(feeds: CleanFeeds, months: Sequence[date], settings: FeatureSettings) -> DataFrame:
+    """The feature store rows of ``months`` for the configured population."""
+    return {"new": new_loan_features, "active": active_loan_features}[settings.population](feeds, months, settings)
 
 
 def coverage_by_cohort(feeds: CleanFeeds, lookback_months: int) -> DataFrame:
@@ -186,3 +186,8 @@ def coverage_by_cohort(feeds: CleanFeeds, lookback_months: int) -> DataFrame:
             F.count_if("last_month").alias("with_last_month"),
         )
     )
+
+
+def _applications_of(feeds: CleanFeeds, months: Sequence[date]) -> CleanFeeds:
+    dated = on_dates("snapshot_date", months)
+    return replace(feeds, attributes=feeds.attributes.where(dated), financials=feeds.financials.where(dated))

@@ -6,19 +6,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BUSY_ROWS = 50_000
+PROBE_SHARE = 0.002
+MAX_BUSY_VALUES = 1_000
 
-def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, any share of which may have the same key, to an aggregate with one row per key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate on
-    the join keys would keep its own partitioning. Joining on the keys' hash as well gives it that shuffle, and
-    lets the sorts compare a number before they compare text.
+def busy_values(rows: DataFrame, column: str) -> list:
+    """The values that appear to stand on many thousands of rows each, judged from a thin draw of the column.
+
+    The answer only chooses the route that a value's rows take, so an error in it costs time and never a row.
+    """
+    drawn = rows.select(column).dropna().sample(PROBE_SHARE, seed=0).groupBy(column).count()
+    busiest = drawn.where(F.col("count") >= BUSY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_BUSY_VALUES)
+    return [row[0] for row in busiest]
+
+
+def look_up(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which a hot key does not end up in one task.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after the join
+    relies on its partitioning. An aggregate on the same keys, before or after, would rule that out. Joining on the
+    keys' hash as well gives the join shuffles of its own, and lets its sorts compare a number before any text.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(
-        per_key.withColumn("key_hash", key_hash), ["key_hash", *keys], how
-    )
-    return joined.drop("key_hash")
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, details))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskmill.feeds import LOAN_KEY, SNAPSHOT_KEY
 from riskmill.functions.numbers import is_known
+from riskmill.operators.features import is_new_loan
 from riskmill.operators.joins import look_up, union_by_name
 
 LABEL_KEY = [*LOAN_KEY, "snapshot_date"]
@@ -80,9 +81,9 @@ def restated_labels(ledger: DataFrame, late: DataFrame, horizon: int) -> DataFra
 
 
 def add_lagged_labels(features: DataFrame, labels: DataFrame, horizon: int) -> DataFrame:
-    """The feature rows that have a snapshot label exactly ``horizon`` months after the start, with that label."""
+    """The new loans' feature rows that have a snapshot label exactly ``horizon`` months later, with that label."""
     at_horizon = labels.where(F.col("snapshot_date") == F.add_months("loan_start_date", horizon))
-    return features.join(at_horizon.select(*LOAN_KEY, "label"), LOAN_KEY)
+    return features.where(is_new_loan()).join(at_horizon.select(*LOAN_KEY, "label"), LOAN_KEY)
 
 
 def add_outcomes(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.functions.numbers import is_known, ratio_or_zero
-from riskmill.operators.ordering import running_totals
+from riskmill.operators.ordering import running_totals, short_running_totals
 from riskmill.settings import PerformanceFloors
 
 RANKING_METRICS = ("auc", "gini", "ks")
@@ -26,7 +26,7 @@ def rank_metrics(
     scored: DataFrame, by: Sequence[str] = (), score: str = "prediction_score", label: str = "label"
 ) -> DataFrame:
     """``row_count, positive_count`` and the exact ``auc, gini, ks``, however large a group is."""
-    return _ranked(_class_counts(scored, by, score, label), by).groupBy(*by).agg(*_ranking_aggregates())
+    return _ranked(scored, by, score, label).groupBy(*by).agg(*_ranking_aggregates())
 
 
 def confusion_metrics(
@@ -40,6 +40,21 @@ def confusion_metrics(
     return _add_rates(_classes(scored, by, score, label).groupBy(*by).agg(*_confusion_aggregates(cutoff)))
 
 
+def confusion_by_cutoff(
+    scored: DataFrame,
+    cutoffs: Sequence[float],
+    by: Sequence[str] = (),
+    score: str = "prediction_score",
+    label: str = "label",
+) -> DataFrame:
+    """``confusion_metrics`` for each ``cutoff`` from one pass, which counts the scores between two cutoffs as one."""
+    band = sum((F.col("score") > cutoff).cast("int") for cutoff in cutoffs)
+    bands = _classes(scored, by, score, label).groupBy(*by, band.alias("band"))
+    counts = bands.agg(F.max("score").alias("score"), *[F.sum(name).alias(name) for name in ("positives", "negatives")])
+    at_each = counts.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    return _add_rates(at_each.groupBy(*by, "cutoff").agg(*_confusion_aggregates(F.col("cutoff"))))
+
+
 def all_metrics(
     scored: DataFrame,
     by: Sequence[str] = (),
@@ -48,7 +63,7 @@ def all_metrics(
     cutoff: float = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """The columns of both ``rank_metrics`` and ``confusion_metrics``, from one pass over the rows."""
-    ranked = _ranked(_class_counts(scored, by, score, label), by)
+    ranked = _ranked(scored, by, score, label)
     return _add_rates(ranked.groupBy(*by).agg(*_ranking_aggregates(), *_confusion_aggregates(cutoff)))
 
 
@@ -78,7 +93,7 @@ def approximate_rank_metrics(
     # Every point weighs as much as its whole class, which keeps the weights whole numbers and the counts exact.
     counts = _sum_classes(sketches.withColumn("score", F.explode("scores")), by)
     return (
-        _ranked(counts, by)
+        short_running_totals(counts, by, "score", ["positives", "negatives"])
         .groupBy(*by)
         .agg(*_ranking_aggregates())
         .withColumns({name: F.expr(f"{name} div {points}") for name in ("row_count", "positive_count")})
@@ -114,11 +129,8 @@ def _sum_classes(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _class_counts(scored: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
-    return _sum_classes(_classes(scored, by, score, label), by)
-
-
-def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _ranked(scored: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
+    counts = _sum_classes(_classes(scored, by, score, label), by)
     return running_totals(counts, by, "score", ["positives", "negatives"])
 
 
@@ -139,7 +151,7 @@ def _ranking_aggregates() -> list[Column]:
     ]
 
 
-def _confusion_aggregates(cutoff: float) -> list[Column]:
+def _confusion_aggregates(cutoff: float | Column) -> list[Column]:
     flagged = F.col("score") > cutoff
     cells = {
         "tp": F.when(flagged, F.col("positives")),

@@ -11,7 +11,7 @@ ints in a band. 64-bit values get a second, finer level, after which no sort hol
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskmill.functions.numbers import is_known
@@ -29,27 +29,21 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, amounts: Se
 
     ``counts`` has one row per group and ``value``, which is never null or NaN. Group keys may be null.
     """
-
-    def accumulate(rows: DataFrame, order: str, bands: list[Column]) -> DataFrame:
-        if not bands:
-            group = Window.partitionBy(*by)
-            return rows.select(
-                "*",
-                *[_sum_before(amount, group.orderBy(order)).alias(f"{amount}_below") for amount in amounts],
-                *[F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts],
-            )
-        # One struct is the key of both the join and the window: it matches nulls and they share one shuffle.
-        banded = rows.withColumn("cell", F.struct(*by, bands[0].alias("band")))
-        band_sums = banded.groupBy("cell").agg(*[F.sum(amount).alias(amount) for amount in amounts])
-        offsets = accumulate(band_sums.select("cell.*", *amounts), "band", bands[1:])
-        offsets = offsets.withColumn("cell", F.struct(*by, "band")).drop(*by, "band", *amounts)
-        in_band = Window.partitionBy("cell").orderBy(order)
-        below = {f"{amount}_below": F.col(f"{amount}_below") + _sum_before(amount, in_band) for amount in amounts}
-        return banded.join(offsets, "cell").withColumns(below).drop("cell")
-
     if dict(counts.dtypes)[value] in NARROW_TYPES:
-        return accumulate(counts, value, [_band(value, BAND_BITS)])
-    return accumulate(counts, value, [_band(value, BAND_BITS + FINER_BITS), F.shiftright("band", FINER_BITS)])
+        bands = [_band(value, BAND_BITS)]
+    else:
+        bands = [_band(value, BAND_BITS + FINER_BITS), F.shiftright("band", FINER_BITS)]
+    return _banded_totals(counts, by, value, amounts, bands)
+
+
+def short_running_totals(counts: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
+    """``running_totals`` for groups that are known to be small enough to sort whole."""
+    group = Window.partitionBy(*by)
+    return counts.select(
+        "*",
+        *[_sum_before(amount, group.orderBy(value)).alias(f"{amount}_below") for amount in amounts],
+        *[F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts],
+    )
 
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, weight: str | None = None) -> DataFrame:
@@ -64,15 +58,13 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, weight:
 
     Columns: ``variable, cut_no, quantile, lower, upper, value_count``.
     """
+    weights = [weight] if weight else []
     counts = (
-        rows.selectExpr(
-            f"bigint({quoted(weight) if weight else 1}) as value_rows",
-            *[f"double({quoted(name)}) as {quoted(name)}" for name in columns],
-        )
-        .unpivot("value_rows", None, "variable", "value")
-        .groupBy("variable", "value")
-        .agg(F.sum("value_rows").alias("n"))
+        rows.selectExpr(*weights, *[f"double({name}) as {name}" for name in map(quoted, columns)])
+        .unpivot(weights, None, "variable", "value")
         .where(is_known(F.col("value")))
+        .groupBy("variable", "value")
+        .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
     )
     types = dict(rows.dtypes)
     levels = [_band("value", BAND_BITS), _band("value", BAND_BITS + FINER_BITS), F.col("value")]
@@ -81,7 +73,8 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, weight:
 
     lower_rank = f"(value_count - 1) * cut_no div {parts}"
     upper_rank = f"((value_count - 1) * cut_no + {parts - 1}) div {parts}"
-    cuts_held = F.expr(f"filter(sequence(1, {parts - 1}), cut_no -> {upper_rank} >= below and {lower_rank} < below + n)")
+    is_held = f"{upper_rank} >= below and {lower_rank} < below + n"
+    cuts_held = F.expr(f"filter(sequence(1, {parts - 1}), cut_no -> {is_held})")
 
     whole = Window.partitionBy("variable")
     cells = (
@@ -136,11 +129,35 @@ def approximate_quantiles(
     )
 
 
+def quantile_lists(quantiles: DataFrame) -> dict[str, list[float]]:
+    """The ungrouped result of either quantile operator as one ascending list per variable."""
+    lists: dict[str, list[float]] = {}
+    for cut in sorted(quantiles.select("variable", "cut_no", "quantile").collect()):
+        lists.setdefault(cut.variable, []).append(cut.quantile)
+    return lists
+
+
+def _banded_totals(
+    counts: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str], bands: Sequence[Column]
+) -> DataFrame:
+    """Running totals inside the finest of ``bands``, added to the running totals of those bands' sums."""
+    if not bands:
+        return short_running_totals(counts, by, value, amounts)
+    # One struct is the key of both the join and the window: it matches nulls, and the two share a shuffle.
+    banded = counts.withColumn("cell", F.struct(*by, bands[0].alias("band")))
+    band_sums = banded.groupBy("cell").agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    offsets = _banded_totals(band_sums.select("cell.*", *amounts), by, "band", amounts, bands[1:])
+    offsets = offsets.withColumn("cell", F.struct(*by, "band")).drop(*by, "band", *amounts)
+    in_band = Window.partitionBy("cell").orderBy(value)
+    below = {f"{amount}_below": F.col(f"{amount}_below") + _sum_before(amount, in_band) for amount in amounts}
+    return banded.join(offsets, "cell").withColumns(below).drop("cell")
+
+
 def _band(value: str, bits: int) -> Column:
     """A whole number that never falls as the value grows. Bands of more ``bits`` nest inside those of fewer."""
     number = f"double({quoted(value)})"
     return F.expr(f"coalesce(floor(sign({number}) * (log2(abs({number})) + {EXPONENT_OFFSET}) * {2**bits}d), 0)")
 
 
-def _sum_before(amount: str, ordered) -> Column:
+def _sum_before(amount: str, ordered: WindowSpec) -> Column:
     return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)

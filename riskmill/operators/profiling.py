@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.functions.dates import month_of
@@ -16,6 +16,12 @@ def row_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def value_shares(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """``row_count`` and ``share`` of each non-null value within each group, for a column with few values."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("row_count"))
+    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*by)))
+
+
 def value_profile(rows: DataFrame) -> DataFrame:
     """Per column: ``row_count``, non-null ``filled_count`` and exact ``distinct_count``. No rows for an empty table."""
 

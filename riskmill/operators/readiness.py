@@ -1,7 +1,7 @@
 """Which months have the click history that their features need."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ def ready_months(clicks: DataFrame, lookback_months: int, among: Sequence[date]
     """The months, all of them or those ``among`` some, whose preceding months each have a click row."""
     if among is not None:
         clicks = clicks.where(in_months("snapshot_date", preceding(among, lookback_months)))
-    present = {shift(day, 0) for day in distinct_dates(clicks, "snapshot_date") if day.year < date.max.year}
+    present = {shift(day, 0) for day in distinct_dates(clicks, "snapshot_date") if MINYEAR < day.year < MAXYEAR}
     candidates = sorted({shift(month, 1) for month in present} if among is None else among)
     return [month for month in candidates if present.issuperset(preceding([month], lookback_months))]
 

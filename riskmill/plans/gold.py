@@ -1,13 +1,13 @@
 """Gold: the monthly feature store and label store."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from riskmill.functions.dates import on_dates
-from riskmill.operators.features import CleanFeeds, new_loan_features
+from riskmill.operators.features import CleanFeeds, store_features
 from riskmill.operators.labels import snapshot_labels
 from riskmill.operators.readiness import ready_months
 from riskmill.runtime import together
@@ -33,8 +33,8 @@ def build_gold(
 
 
 def build_feature_store(feeds: CleanFeeds, store: Table, ready: Sequence[date], settings: Settings = DEFAULTS) -> None:
-    """Replace the features of the loans that start in the ``ready`` months."""
-    store.replace_partitions(new_loan_features(feeds, ready, settings.features))
+    """Replace the features of the ``ready`` months."""
+    store.replace_partitions(store_features(feeds, ready, settings.features))
 
 
 def build_label_store(ledger: DataFrame, store: Table, ready: Sequence[date], settings: Settings = DEFAULTS) -> None:
@@ -50,6 +50,6 @@ def months_to_build(feeds: CleanFeeds, months: Sequence[date] | None, settings:
     return ready
 
 
-def monthly_labels(ledger: DataFrame, months: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_labels(ledger: DataFrame, months: Iterable[date], settings: Settings = DEFAULTS) -> DataFrame:
     """The label store rows that are filed in ``months``."""
     return snapshot_labels(ledger.where(on_dates("snapshot_date", months)), settings.horizon_months)

@@ -1,6 +1,7 @@
 """A folder of the lender's tables, and the views of them that the queries share."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -10,12 +11,12 @@ from riskmill.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LEDGER
 from riskmill.functions.sql import quoted
 from riskmill.models.store import ImportedModelStore, ModelStore
 from riskmill.operators.cleaning import CleaningRules, clean
-from riskmill.operators.features import CleanFeeds, click_window, new_loan_features, opening_rows
+from riskmill.operators.features import CleanFeeds, click_window, opening_rows, store_features
 from riskmill.operators.labels import add_outcomes, loan_outcomes
 from riskmill.operators.readiness import ready_months
 from riskmill.operators.splits import TrainingWindow, rolling_windows, window_as_of, windows_by_cutoff
 from riskmill.plans.gold import monthly_labels
-from riskmill.runtime import concurrently, materialize, scratch_folder
+from riskmill.runtime import concurrently, materialize, scratch_folder, tune_session
 from riskmill.settings import DEFAULTS
 from riskmill.sources.tables import Datamart, Layer
 
@@ -36,6 +37,7 @@ class LendingData:
     """The tables ``<name>.parquet`` of one folder, each a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        tune_session(spark)
         self.spark = spark
         self.tables = Layer(spark, str(data_dir), ".parquet")
         self._opened: dict[str, DataFrame] = {}
@@ -80,13 +82,14 @@ class LendingData:
         """The financials of known customers with junk markers as null, and all numbers at their delivered precision."""
         return clean(self.raw(FINANCIALS), CleaningRules(junk=FEEDS[FINANCIALS].cleaning.junk))
 
-    def features(self, months: Sequence[date]) -> DataFrame:
+    def features(self, months: Sequence[date], population: str = "new") -> DataFrame:
         """The feature store rows of those of ``months`` that are ready."""
-        return new_loan_features(self.feeds, sorted(set(months) & set(self.ready_months)), DEFAULTS.features)
+        ready = sorted(set(months) & set(self.ready_months))
+        return store_features(self.feeds, ready, replace(DEFAULTS.features, population=population))
 
-    def monitored_features(self, baseline: date | None) -> DataFrame:
+    def monitored_features(self, baseline: date | None, population: str = "new") -> DataFrame:
         """A stored table of the features that are watched for drift, in the baseline month and since deployment."""
-        features = self.features([baseline, *self.months_since_deployment])
+        features = self.features([baseline, *self.months_since_deployment], population)
         watched = [*DEFAULTS.monitoring.numeric, *DEFAULTS.monitoring.categorical]
         return materialize(features.select("snapshot_date", *watched), "monitored-features")
 

@@ -8,9 +8,12 @@ from riskmill.functions.dates import in_months, month_of
 from riskmill.operators import drift
 from riskmill.operators.cards import DEPLOYED_FOLDER
 from riskmill.operators.density import density_curves
+from riskmill.operators.features import feature_columns
 from riskmill.operators.ordering import approximate_quantiles
 from riskmill.plans.monitoring import drift_by_month
+from riskmill.plans.training import train_split
 from riskmill.queries.data import BASELINE_MONTH, PREDICTIONS, LendingData
+from riskmill.runtime import materialize
 from riskmill.settings import DEFAULTS
 
 FIGURES = ("delay_from_due_date", "credit_utilization_ratio", "monthly_inhand_salary")
@@ -25,7 +28,7 @@ def psi_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csi_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many baseline standard deviations each web-activity measure's monthly mean has moved, and how grave that is."""
+    """How many baseline standard deviations each web-activity measure's monthly mean has moved, with a grade."""
     shifts = drift.mean_shift(_clicks_by_month(spark, data_dir), CLICK_MEASURES, "snapshot_month", BASELINE_MONTH)
     return shifts.withColumn("csi_category", drift.severity("csi", DEFAULTS.monitoring.csi_limits))
 
@@ -33,7 +36,9 @@ def csi_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of every web-activity measure's deciles in every month, from one pass."""
     deciles = approximate_quantiles(_clicks_by_month(spark, data_dir), CLICK_MEASURES, 10, ["snapshot_month"])
-    return deciles.selectExpr("variable", "snapshot_month", "cut_no as decile", "quantile as decile_value", "value_count")
+    return deciles.selectExpr(
+        "variable", "snapshot_month", "cut_no as decile", "quantile as decile_value", "value_count"
+    )
 
 
 def approx_psi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +91,28 @@ def stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_by_month(data.monitored_features(baseline), baseline, data.months_since_deployment)
 
 
+def active_book_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stability_report`` for a feature store of all active loans, whose older loans' nulls and zeros dilute drift."""
+    data = LendingData(spark, data_dir)
+    baseline = data.models.training_end(DEPLOYED_FOLDER)
+    return drift_by_month(data.monitored_features(baseline, "active"), baseline, data.months_since_deployment)
+
+
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric feature alone tells defaults from good loans among the train rows.
+
+    The information value is the PSI of the defaults over the deciles of the good loans.
+    """
+    train = materialize(train_split(LendingData(spark, data_dir).training_set()), "train-rows")
+    numeric = [name for name in feature_columns(train) if name not in DEFAULTS.features.categorical]
+    psi = drift.numeric_psi(train, numeric, "label", baseline=0)
+    return psi.where(F.col("label") == 1).selectExpr("variable as feature", "psi as information_value")
+
+
 def _clicks_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    clicks = LendingData(spark, data_dir).raw(CLICKSTREAM).where("customer_id is not null and snapshot_date is not null")
-    return clicks.withColumn("snapshot_month", month_of("snapshot_date"))
+    clicks = LendingData(spark, data_dir).raw(CLICKSTREAM)
+    keyed = clicks.where(F.col("customer_id").isNotNull() & F.col("snapshot_date").isNotNull())
+    return keyed.withColumn("snapshot_month", month_of("snapshot_date"))
 
 
 def _dated_figures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from riskmill.queries.data_sql import FINANCIAL_FIGURES, MEASURES, date_in, each, known, month_of
 from riskmill.queries.drift import CATEGORICAL, FIGURES
-from riskmill.queries.features_sql import GOLD_FEATURE_STORE, with_click_columns
+from riskmill.queries.features_sql import ACTIVE_FEATURE_STORE, GOLD_FEATURE_STORE, NUMERIC_FEATURES, with_click_columns
+from riskmill.queries.splits_sql import LAGGED_TRAINING_SET
 from riskmill.settings import DEFAULTS
 
 BASELINE = "DATE '2024-01-01'"
@@ -110,7 +111,8 @@ binned AS (
     FROM (SELECT *, (SELECT {edges_of("b.score")} FROM pairs b WHERE b.snapshot_date = {BASELINE}) AS edges FROM pairs)
     WHERE edges IS NOT NULL),
 profiles AS (
-    SELECT variable, snapshot_date, bin, avg(x) / nullif(sum(avg(x)) OVER (PARTITION BY variable, snapshot_date), 0) AS a
+    SELECT variable, snapshot_date, bin,
+        avg(x) / nullif(sum(avg(x)) OVER (PARTITION BY variable, snapshot_date), 0) AS a
     FROM binned GROUP BY variable, snapshot_date, bin),
 terms AS (
     SELECT *, CASE WHEN (a + 0.000001) / nullif(e + 0.000001, 0) > 0 THEN {_PSI_TERM} END AS term
@@ -138,8 +140,7 @@ _LIVE_BASELINE = "(FROM live_baseline)"
 _MONITORED_NUMBERS = _long("FROM store", "snapshot_date", DEFAULTS.monitoring.numeric)
 _MONITORED_CATEGORIES = _long("FROM store", "snapshot_date", DEFAULTS.monitoring.categorical, str)
 
-STABILITY_REPORT = f"""
-WITH store AS MATERIALIZED ({with_click_columns(GOLD_FEATURE_STORE)}),
+_STABILITY_OF_STORE = f"""
 live_baseline AS MATERIALIZED (
     SELECT {date_in("replace(try(card_json ->> '$.training_window[1]'), '_', '-')")} FROM model_cards
     WHERE folder = 'deployed_model'),
@@ -155,3 +156,16 @@ SELECT variable, period AS curr_snapshot, variable_type, {_LIVE_BASELINE} AS ref
     {severity_of("psi")} AS psi_category, {severity_of("csi")} AS csi_category
 FROM indices WHERE period >= DATE '2024-06-01' AND {_LIVE_BASELINE} IN (SELECT snapshot_date FROM store)
 """
+
+STABILITY_REPORT = f"WITH store AS MATERIALIZED ({with_click_columns(GOLD_FEATURE_STORE)}), {_STABILITY_OF_STORE}"
+
+ACTIVE_BOOK_STABILITY = f"""
+WITH store AS MATERIALIZED ({with_click_columns(ACTIVE_FEATURE_STORE)}), {_STABILITY_OF_STORE}
+"""
+
+_TRAIN_ROWS = f"{with_click_columns(LAGGED_TRAINING_SET)} WHERE split = 'train'"
+
+FEATURE_INFORMATION_VALUE = f"""
+SELECT variable AS feature, psi AS information_value
+FROM ({_numeric_psi(_long(_TRAIN_ROWS, "label", NUMERIC_FEATURES), "0")}) WHERE period = 1
+"""

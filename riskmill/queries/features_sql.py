@@ -14,6 +14,9 @@ CLICK_COLUMNS = {
     for pattern, source in (("avg_@_l3m", "click_avgs"), ("sum_@_l3m", "click_sums"), ("@_lm", "click_last_month"))
     for position, measure in enumerate(MEASURES, 1)
 }
+FEATURES = [*STATIC_COLUMNS, *CLICK_COLUMNS, *LOAN_TYPES.values()]
+TEXT_FEATURES = list(DEFAULTS.features.categorical)
+NUMERIC_FEATURES = [name for name in FEATURES if name not in TEXT_FEATURES]
 
 _LOAN_TYPE_FLAGS = ", ".join(
     f"list_contains(if(len(type_of_loan_list) > 0, type_of_loan_list, ['No_Loan']), '{loan_type}')::INT AS {column}"
@@ -32,58 +35,64 @@ def _first_per_snapshot(rows: str, columns) -> str:
     return f"FROM ({rows}) QUALIFY row_number() OVER (PARTITION BY customer_id, snapshot_date ORDER BY {order}) = 1"
 
 
-def _static_features(loans: str, seen: str = "true") -> str:
+def _static_features(loans: str) -> str:
+    """``loans`` has a ``run_month`` beside the loan's key, here and below."""
     return f"""
-    SELECT l.customer_id, l.loan_start_date, {each("@", _APPLICATION_COLUMNS)}
+    SELECT l.*, {each("@", _APPLICATION_COLUMNS)}
     FROM ({loans}) l LEFT JOIN (
         FROM ({_first_per_snapshot(SILVER_ATTRIBUTES, ATTRIBUTES_FEED.columns)})
-        JOIN ({_first_per_snapshot(SILVER_FINANCIALS, FINANCIALS_FEED.columns)}) USING (customer_id, snapshot_date)
-        WHERE {seen}) s
-    ON s.customer_id = l.customer_id AND s.snapshot_date = l.loan_start_date
+        JOIN ({_first_per_snapshot(SILVER_FINANCIALS, FINANCIALS_FEED.columns)}) USING (customer_id, snapshot_date)) s
+    ON s.customer_id = l.customer_id AND s.snapshot_date = l.loan_start_date AND s.snapshot_date = l.run_month
     """
 
 
 def _click_features(loans: str, seen: str = "true") -> str:
-    clicks = f"FROM ({SILVER_CLICKSTREAM}) WHERE {seen}"
+    last_month = f"FILTER (c.is_smallest AND c.snapshot_date = {months_after('l.loan_start_date', -1)})"
+    place = f"row_number() OVER (PARTITION BY customer_id, snapshot_date ORDER BY {each('@ NULLS FIRST', MEASURES)})"
     return f"""
-    SELECT w.*, [{each("coalesce(m.@, 0)::FLOAT", MEASURES)}] AS click_last_month
-    FROM (
-        SELECT l.customer_id, l.loan_start_date,
-            [{each("coalesce(avg(c.@), 0)", MEASURES)}] AS click_avgs,
-            [{each("coalesce(sum(c.@), 0)", MEASURES)}] AS click_sums
-        FROM ({loans}) l LEFT JOIN ({clicks}) c ON {IN_CLICK_WINDOW}
-        GROUP BY 1, 2) w
-    LEFT JOIN ({_first_per_snapshot(clicks, MEASURES)}) m
-        ON m.customer_id = w.customer_id AND m.snapshot_date = {months_after("w.loan_start_date", -1)}
+    SELECT l.customer_id, l.loan_start_date, l.run_month,
+        [{each("coalesce(avg(c.@), 0)", MEASURES)}] AS click_avgs,
+        [{each("coalesce(sum(c.@), 0)", MEASURES)}] AS click_sums,
+        [{each(f"coalesce(max(c.@) {last_month}, 0)::FLOAT", MEASURES)}] AS click_last_month
+    FROM ({loans}) l
+    LEFT JOIN (SELECT *, {place} = 1 AS is_smallest FROM ({SILVER_CLICKSTREAM})) c ON {IN_CLICK_WINDOW} AND {seen}
+    GROUP BY 1, 2, 3
     """
 
 
-def _store_rows(static: str, clicks: str, snapshot: str) -> str:
+def _store_rows(loans: str, seen_clicks: str = "true") -> str:
     return f"""
-    SELECT customer_id, loan_start_date, {snapshot} AS snapshot_date, {each("@", STATIC_COLUMNS)},
+    SELECT customer_id, loan_start_date, run_month AS snapshot_date, {each("@", STATIC_COLUMNS)},
         click_avgs, click_sums, click_last_month, {_LOAN_TYPE_FLAGS}
-    FROM ({static}) JOIN ({clicks}) USING (customer_id, loan_start_date)
+    FROM ({_static_features(loans)})
+    JOIN ({_click_features(loans, seen_clicks)}) USING (customer_id, loan_start_date, run_month)
     """
 
 
-LOAN_STATIC_FEATURES = _static_features(LOANS)
+def _at_their_start(loans: str) -> str:
+    return f"SELECT *, loan_start_date AS run_month FROM ({loans})"
 
-LOAN_CLICK_FEATURES = _click_features(LOANS)
 
-LOAN_TYPE_FLAGS = f"SELECT customer_id, snapshot_date, num_of_loan, {_LOAN_TYPE_FLAGS} FROM ({SILVER_FINANCIALS})"
+LOAN_STATIC_FEATURES = f"SELECT * EXCLUDE (run_month) FROM ({_static_features(_at_their_start(LOANS))})"
 
-_NEW_LOANS = f"{LOANS} AND loan_start_date = snapshot_date AND snapshot_date IN ({READY_MONTHS})"
+LOAN_CLICK_FEATURES = f"SELECT * EXCLUDE (run_month) FROM ({_click_features(_at_their_start(LOANS))})"
 
-GOLD_FEATURE_STORE = _store_rows(_static_features(_NEW_LOANS), _click_features(_NEW_LOANS), "loan_start_date")
+LOAN_TYPE_FLAGS = f"SELECT customer_id, snapshot_date, num_of_loan, {_LOAN_TYPE_FLAGS} FROM ({SILVER_FINANCIALS})"
 
-_LOADED_CLICKS = "snapshot_date IN (DATE '2024-03-01', DATE '2024-04-01', DATE '2024-05-01')"
-_ACTIVE_LOANS = f"""
-{LOANS} AND snapshot_date = DATE '2024-06-01'
-AND (SELECT count(DISTINCT snapshot_date) FROM feature_clickstream WHERE {_LOADED_CLICKS}) = 3
-"""
+GOLD_FEATURE_STORE = _store_rows(
+    _at_their_start(f"{LOANS} AND loan_start_date = snapshot_date AND snapshot_date IN ({READY_MONTHS})")
+)
 
-ACTIVE_BOOK_FEATURES = _store_rows(
-    _static_features(_ACTIVE_LOANS, "snapshot_date = DATE '2024-06-01'"),
-    _click_features(_ACTIVE_LOANS, _LOADED_CLICKS),
-    "DATE '2024-06-01'",
+_LOADED_BY_RUN = f"c.snapshot_date IN ({', '.join(months_after('l.run_month', -back) for back in (1, 2, 3))})"
+
+ACTIVE_FEATURE_STORE = _store_rows(
+    f"""
+    SELECT DISTINCT customer_id, loan_start_date, run_month
+    FROM (SELECT *, snapshot_date AS run_month FROM lms_loan_daily) l
+    WHERE customer_id IS NOT NULL AND loan_start_date IS NOT NULL AND day(run_month) = 1
+        AND (SELECT count(DISTINCT c.snapshot_date) FROM feature_clickstream c WHERE {_LOADED_BY_RUN}) = 3
+    """,
+    _LOADED_BY_RUN,
 )
+
+ACTIVE_BOOK_FEATURES = f"FROM ({ACTIVE_FEATURE_STORE}) WHERE snapshot_date = DATE '2024-06-01'"

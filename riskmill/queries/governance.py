@@ -44,7 +44,8 @@ def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = LendingData(spark, data_dir)
     features = data.monitored_features(data.models.training_end(DEPLOYED_FOLDER))
     label_months = [shift(month, HORIZON) for month in _scoring_months(data)]
-    monitor(Monitored(data.raw(PREDICTIONS), data.clean(LEDGER), features), data.models, data.mart.reports, label_months)
+    tables = Monitored(data.raw(PREDICTIONS), data.clean(LEDGER), features)
+    monitor(tables, data.models, data.mart.reports, label_months)
     return summarize_reports(data.mart.reports.read())
 
 

@@ -55,7 +55,8 @@ WHERE auc IS NOT NULL AND training_end IS NOT NULL
 CANDIDATE_TOP_FEATURES = f"""
 {_CARDS}, entries AS (
     SELECT folder, entry ->> 'feature' AS feature, try_cast(entry ->> 'gain' AS DOUBLE) AS gain
-    FROM (SELECT folder, unnest(json_extract(card, '$.monitoring.feature_importance_gain[*]')) AS entry FROM candidates))
+    FROM (SELECT folder, unnest(json_extract(card, '$.monitoring.feature_importance_gain[*]')) AS entry
+          FROM candidates))
 SELECT *, count(DISTINCT folder) OVER (PARTITION BY feature) AS candidate_count FROM (
     SELECT folder, (row_number() OVER (PARTITION BY folder ORDER BY gain DESC, feature))::INT AS feature_rank,
         feature, gain
@@ -115,7 +116,8 @@ FROM served LEFT JOIN rated USING (folder)
 """
 
 PROMOTION_LOG = f"""
-SELECT run_month, deployed_folder AS promoted_model, oot_auc, if(action = 'promote', report_month, NULL) AS triggered_by,
+SELECT run_month, deployed_folder AS promoted_model, oot_auc,
+    if(action = 'promote', report_month, NULL) AS triggered_by,
     if(action = 'promote', 'monitoring_breach', 'initial_deployment') AS reason
 FROM ({PROMOTION_DECISIONS}) WHERE action IN ('deploy', 'promote')
 """

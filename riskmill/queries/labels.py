@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmill.feeds import FEEDS, LEDGER
 from riskmill.operators.cleaning import clean
 from riskmill.operators.labels import ever_overdue_labels, restated_labels
-from riskmill.plans.gold import build_label_store
+from riskmill.operators.profiling import value_shares
+from riskmill.plans.gold import build_label_store, monthly_labels
 from riskmill.queries.data import HORIZON, LATE_LEDGER, LendingData
 from riskmill.settings import DEFAULTS
 
@@ -17,6 +18,12 @@ def gold_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.mart.label_store.read()
 
 
+def label_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and share of each label in every month of the label store, in which a faulty month stands out."""
+    data = LendingData(spark, data_dir)
+    return value_shares(monthly_labels(data.clean(LEDGER), data.ready_months), "label", ["snapshot_date"])
+
+
 def label_ever_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan after the warm-up period, labelled by whether it was ever overdue."""
     return ever_overdue_labels(LendingData(spark, data_dir).clean(LEDGER), DEFAULTS.history.warmup_end)

@@ -12,6 +12,11 @@ FROM lms_loan_daily WHERE {IS_LABEL_ROW} AND snapshot_date IN ({READY_MONTHS})
 GROUP BY 1, 2, 3
 """
 
+LABEL_CLASS_BALANCE = f"""
+SELECT snapshot_date, label, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date) AS share
+FROM ({GOLD_LABEL_STORE}) GROUP BY snapshot_date, label
+"""
+
 LABEL_EVER_OVERDUE = f"""
 SELECT customer_id, loan_start_date, max({IS_OVERDUE})::INT AS default_flag
 FROM lms_loan_daily WHERE customer_id IS NOT NULL AND loan_start_date > DATE '2023-03-01'

@@ -10,12 +10,15 @@ from riskmill.operators.metrics import (
     RANKING_METRICS,
     add_breach_flags,
     approximate_rank_metrics,
+    confusion_by_cutoff,
     confusion_metrics,
     rank_metrics,
 )
 from riskmill.queries.data import BASELINE_MONTH, HORIZON, PREDICTIONS, LendingData
 from riskmill.settings import DEFAULTS
 
+CUTOFFS = tuple(step / 20 for step in range(1, 20))
+
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable score with its loan's outcome and the month in which that became known."""
@@ -34,6 +37,14 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_metrics(LendingData(spark, data_dir).scored_outcomes(), ["snapshot_date"])
 
 
+def cutoff_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and cut-off: the threshold metrics, the share of loans passed and their default rate."""
+    metrics = confusion_by_cutoff(LendingData(spark, data_dir).scored_outcomes(), CUTOFFS, ["model_version"])
+    return metrics.selectExpr(
+        "*", "(fn + tn) / (tp + fp + fn + tn) as pass_rate", "try_divide(fn, fn + tn) as passed_default_rate"
+    )
+
+
 def breach_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert policy applied to every month that has scores, with outcomes or not."""
     data = LendingData(spark, data_dir)

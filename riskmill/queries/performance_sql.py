@@ -12,7 +12,7 @@ WHERE NOT isnan(p.prediction_score)
 """
 
 
-def _ranking(outcomes: str, by: str) -> str:
+def ranking_by(outcomes: str, by: str) -> str:
     """AUC from the sum of the positives' mid-ranks, and KS from each row's two distribution functions."""
     return f"""
     SELECT {by}, count(*) AS row_count, sum(label)::BIGINT AS positive_count,
@@ -27,6 +27,17 @@ def _ranking(outcomes: str, by: str) -> str:
     """
 
 
+def _confusion(outcomes: str, by: str) -> str:
+    return f"""
+    SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy, if(tp = 0, 0, tp / (tp + fp)) AS "precision",
+        if(tp = 0, 0, tp / (tp + fn)) AS recall, if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1
+    FROM (
+        SELECT {by}, count(*) FILTER (flagged AND label = 1) AS tp, count(*) FILTER (flagged AND label = 0) AS fp,
+            count(*) FILTER (NOT flagged AND label = 1) AS fn, count(*) FILTER (NOT flagged AND label = 0) AS tn
+        FROM (SELECT *, prediction_score::DOUBLE > cutoff AS flagged FROM ({outcomes})) GROUP BY {by})
+    """
+
+
 def with_breach_flags(metrics: str, period: str) -> str:
     """One row of metrics per period, followed by the four flags."""
     return f"""
@@ -38,18 +49,15 @@ def with_breach_flags(metrics: str, period: str) -> str:
     """
 
 
-RANKING_METRICS = _ranking(PREDICTION_OUTCOMES, "snapshot_date")
+RANKING_METRICS = ranking_by(PREDICTION_OUTCOMES, "snapshot_date")
 
-THRESHOLD_METRICS = f"""
-SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy, if(tp = 0, 0, tp / (tp + fp)) AS "precision",
-    if(tp = 0, 0, tp / (tp + fn)) AS recall, if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1
-FROM (
-    SELECT snapshot_date,
-        count(*) FILTER (prediction_score > 0.5 AND label = 1) AS tp,
-        count(*) FILTER (prediction_score > 0.5 AND label = 0) AS fp,
-        count(*) FILTER (prediction_score <= 0.5 AND label = 1) AS fn,
-        count(*) FILTER (prediction_score <= 0.5 AND label = 0) AS tn
-    FROM ({PREDICTION_OUTCOMES}) GROUP BY 1)
+THRESHOLD_METRICS = _confusion(f"SELECT *, 0.5 AS cutoff FROM ({PREDICTION_OUTCOMES})", "snapshot_date")
+
+_AT_EACH_CUTOFF = f"SELECT *, unnest(range(1, 20)) / 20 AS cutoff FROM ({PREDICTION_OUTCOMES})"
+
+CUTOFF_TRADEOFFS = f"""
+SELECT *, (fn + tn) / (tp + fp + fn + tn) AS pass_rate, fn / nullif(fn + tn, 0) AS passed_default_rate
+FROM ({_confusion(_AT_EACH_CUTOFF, "model_version, cutoff")})
 """
 
 BREACH_FLAGS = with_breach_flags(
@@ -63,10 +71,10 @@ BREACH_FLAGS = with_breach_flags(
 MODEL_LIFETIME_METRICS = f"""
 FROM (SELECT model_version, min(snapshot_date) AS first_month, max(snapshot_date) AS last_month
       FROM ({PREDICTION_OUTCOMES}) GROUP BY 1)
-JOIN ({_ranking(PREDICTION_OUTCOMES, "model_version")}) USING (model_version)
+JOIN ({ranking_by(PREDICTION_OUTCOMES, "model_version")}) USING (model_version)
 """
 
-SEGMENT_PERFORMANCE = _ranking(
+SEGMENT_PERFORMANCE = ranking_by(
     f"""
     SELECT *, (SELECT coalesce(min(credit_mix), 'Unknown') FROM ({FINANCIAL_FIGURES}) f
                WHERE f.customer_id = o.customer_id AND f.snapshot_date = o.snapshot_date) AS segment

@@ -53,6 +53,29 @@ FROM (
     GROUP BY ALL)
 """
 
+VINTAGE_OVERDUE_CURVES = f"""
+WITH aged AS (
+    SELECT *, {month_of("loan_start_date")} AS start_month, date_diff('month', loan_start_date, snapshot_date) AS age
+    FROM lms_loan_daily WHERE customer_id IS NOT NULL AND age >= 0),
+points AS (SELECT start_month, unnest(range(max(age) + 1))::INT AS months_on_book FROM aged GROUP BY 1)
+SELECT start_month, months_on_book, count(DISTINCT (customer_id, loan_start_date)) AS loan_count,
+    count(DISTINCT (customer_id, loan_start_date)) FILTER ({IS_OVERDUE} AND age <= months_on_book) AS overdue_count,
+    overdue_count / loan_count AS overdue_rate
+FROM points JOIN aged USING (start_month) GROUP BY start_month, months_on_book
+"""
+
+OVERDUE_ROLL_RATES = f"""
+WITH states AS (
+    SELECT customer_id, loan_start_date, {month_of("snapshot_date")} AS snapshot_month, bool_or({IS_OVERDUE}) AS overdue
+    FROM lms_loan_daily GROUP BY ALL)
+SELECT b.snapshot_month, count(*) FILTER (NOT a.overdue) AS were_current,
+    count(*) FILTER (NOT a.overdue AND b.overdue) AS fell_overdue, count(*) FILTER (a.overdue) AS were_overdue,
+    count(*) FILTER (a.overdue AND NOT b.overdue) AS cured,
+    fell_overdue / nullif(were_current, 0) AS entry_rate, cured / nullif(were_overdue, 0) AS cure_rate
+FROM states a JOIN states b USING (customer_id, loan_start_date)
+WHERE b.snapshot_month = {months_after("a.snapshot_month", 1)} GROUP BY 1
+"""
+
 LABEL_DEFINITION_AGREEMENT = f"""
 SELECT start_month, outcome, count(*) AS loan_count, count(*) / sum(count(*)) OVER (PARTITION BY start_month) AS share
 FROM (

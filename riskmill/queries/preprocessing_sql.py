@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of ``preprocessing``."""
 
 from riskmill.queries.data_sql import FINANCIAL_FIGURES, decimal_in, each, known, union_of
-from riskmill.queries.features_sql import CLICK_COLUMNS, LOAN_TYPES, STATIC_COLUMNS, with_click_columns
+from riskmill.queries.features_sql import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, with_click_columns
 from riskmill.queries.preprocessing import CATEGORICAL, NUMERIC
 from riskmill.queries.splits_sql import LAGGED_TRAINING_SET
 
@@ -52,41 +52,38 @@ FROM (SELECT variable, quantile_cont(x, [{each("0.@", range(1, 10))}]) AS decile
       FROM observed WHERE x IS NOT NULL GROUP BY 1)
 """
 
-_FEATURES = [*STATIC_COLUMNS, *CLICK_COLUMNS, *LOAN_TYPES.values()]
-_TEXT_FEATURES = ["occupation", *CATEGORICAL]
-_NUMERIC_FEATURES = [name for name in _FEATURES if name not in _TEXT_FEATURES]
 _WITH_RULE = ["age", "num_bank_accounts", "changed_credit_limit", "monthly_balance"]
 _TRAINING_SET = f"""
 WITH training_set AS MATERIALIZED ({with_click_columns(LAGGED_TRAINING_SET)}),
 train AS (FROM training_set WHERE split = 'train')
 """
-_FILLED_COUNTS = ", ".join(f"count({name if name in _TEXT_FEATURES else known(name)})" for name in _FEATURES)
+_FILLED_COUNTS = ", ".join(f"count({name if name in TEXT_FEATURES else known(name)})" for name in FEATURES)
 
 NULL_DISCOVERY = f"""
 {_TRAINING_SET}
-SELECT column_name, if(list_contains({_TEXT_FEATURES}, column_name), 'categorical', 'numeric') AS kind, train_rows,
-    train_rows - filled AS null_count, list_contains({_TEXT_FEATURES + _WITH_RULE}, column_name) AS configured,
+SELECT column_name, if(list_contains({TEXT_FEATURES}, column_name), 'categorical', 'numeric') AS kind, train_rows,
+    train_rows - filled AS null_count, list_contains({TEXT_FEATURES + _WITH_RULE}, column_name) AS configured,
     null_count > 0 AND NOT configured AS auto_handled
-FROM (SELECT unnest({_FEATURES}) AS column_name, count(*) AS train_rows, unnest([{_FILLED_COUNTS}]) AS filled
+FROM (SELECT unnest({FEATURES}) AS column_name, count(*) AS train_rows, unnest([{_FILLED_COUNTS}]) AS filled
       FROM train)
 """
 
 DESIGN_MATRIX = f"""
 {_TRAINING_SET},
 cells AS (
-    SELECT customer_id, loan_start_date, split, unnest({_NUMERIC_FEATURES}) AS feature,
-        unnest([{", ".join(map(known, _NUMERIC_FEATURES))}]) AS x
+    SELECT customer_id, loan_start_date, split, unnest({NUMERIC_FEATURES}) AS feature,
+        unnest([{", ".join(map(known, NUMERIC_FEATURES))}]) AS x
     FROM training_set),
 fitted AS (
     SELECT feature, coalesce(median(x) FILTER (split = 'train'), 0) AS fill,
         list_contains({_WITH_RULE}, feature) OR bool_or(split = 'train' AND x IS NULL) AS leads,
-        coalesce(list_position({_WITH_RULE}, feature), 4 + list_position({_NUMERIC_FEATURES}, feature)) AS place
+        coalesce(list_position({_WITH_RULE}, feature), 4 + list_position({NUMERIC_FEATURES}, feature)) AS place
     FROM cells GROUP BY 1),
 numbers AS (
     SELECT customer_id, loan_start_date, list(coalesce(x, fill) ORDER BY place) FILTER (leads) AS first_group,
         list(coalesce(x, fill) ORDER BY place) FILTER (NOT leads) AS third_group
     FROM cells JOIN fitted USING (feature) GROUP BY 1, 2)
 SELECT customer_id, loan_start_date, split, label,
-    first_group || ({each(_INDICATORS, _TEXT_FEATURES, " || ")})::DOUBLE[] || third_group AS features
-FROM (SELECT *, {each(_VOCABULARY, _TEXT_FEATURES)} FROM training_set) JOIN numbers USING (customer_id, loan_start_date)
+    first_group || ({each(_INDICATORS, TEXT_FEATURES, " || ")})::DOUBLE[] || third_group AS features
+FROM (SELECT *, {each(_VOCABULARY, TEXT_FEATURES)} FROM training_set) JOIN numbers USING (customer_id, loan_start_date)
 """

@@ -1,13 +1,16 @@
 """Scoring with the deployed model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskmill.feeds import LOAN_KEY
-from riskmill.models.inputs import input_vector
+from riskmill.feeds import LOAN_KEY, SNAPSHOT_KEY
+from riskmill.models.inputs import audit_inputs, input_vector
 from riskmill.models.model import PREDICTION_SCHEMA
 from riskmill.operators.cards import DEPLOYED_FOLDER
+from riskmill.operators.metrics import rank_metrics
 from riskmill.plans.scoring import score_loans
 from riskmill.queries.data import LendingData
+from riskmill.runtime import materialize
 
 
 def align_to_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +28,23 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions.declare(PREDICTION_SCHEMA)
     score_loans(data.features(months), data.models, predictions, months)
     return predictions.read()
+
+
+def model_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and column that the deployed model reads: whether it has gone, its nulls and its unseen categories."""
+    data = LendingData(spark, data_dir)
+    features = data.features(data.months_since_deployment)
+    return audit_inputs(features, data.models.load_inputs(DEPLOYED_FOLDER), "snapshot_date")
+
+
+def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's AUC, Gini and KS of the stored model beside those of the issued scores, on the very same loans.
+
+    A loan with several issued scores counts once, with the highest.
+    """
+    data = LendingData(spark, data_dir)
+    stored = data.models.load(DEPLOYED_FOLDER).add_score(data.features(data.months_since_deployment), "stored")
+    issued = data.scored_outcomes().groupBy(*SNAPSHOT_KEY, "label").agg(F.max("prediction_score").alias("issued"))
+    both = stored.join(issued, SNAPSHOT_KEY).select("snapshot_date", "label", "stored", "issued")
+    scores = both.unpivot(["snapshot_date", "label"], None, "scorer", "prediction_score")
+    return rank_metrics(materialize(scores, "compared-scores"), ["snapshot_date", "scorer"])

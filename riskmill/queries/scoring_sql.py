@@ -1,29 +1,21 @@
 """DuckDB SQL for the results of ``scoring``."""
 
 from riskmill.queries.data_sql import each
-from riskmill.queries.features_sql import (
-    CLICK_COLUMNS,
-    GOLD_FEATURE_STORE,
-    LOAN_TYPES,
-    STATIC_COLUMNS,
-    with_click_columns,
-)
-from riskmill.settings import DEFAULTS
+from riskmill.queries.features_sql import GOLD_FEATURE_STORE, NUMERIC_FEATURES, TEXT_FEATURES, with_click_columns
+from riskmill.queries.performance_sql import PREDICTION_OUTCOMES, ranking_by
 
-_TEXT = DEFAULTS.features.categorical
-_NUMERIC = [name for name in [*STATIC_COLUMNS, *CLICK_COLUMNS, *LOAN_TYPES.values()] if name not in _TEXT]
-_NUMBER_CASES = each("WHEN '@' THEN @::DOUBLE", _NUMERIC, " ")
+_NUMBER_CASES = each("WHEN '@' THEN @::DOUBLE", NUMERIC_FEATURES, " ")
+_TEXT_CASES = each("WHEN '@' THEN @", TEXT_FEATURES, " ")
+_SCORED_LOANS = f"FROM ({with_click_columns(GOLD_FEATURE_STORE)}) WHERE snapshot_date >= DATE '2024-06-01'"
 
 _INPUT_VALUES = f"""
 SELECT customer_id, loan_start_date, snapshot_date, input_no,
     CASE input_kind
         WHEN 'imputed' THEN coalesce(nullif(CASE source_column {_NUMBER_CASES} END, 'NaN'::DOUBLE), fill_value)
-        WHEN 'indicator' THEN
-            (CASE source_column {each("WHEN '@' THEN @", _TEXT, " ")} END IS NOT DISTINCT FROM category)::INT
+        WHEN 'indicator' THEN (CASE source_column {_TEXT_CASES} END IS NOT DISTINCT FROM category)::INT
         ELSE CASE source_column {_NUMBER_CASES} ELSE 0 END
     END AS x
-FROM (SELECT *, unnest((SELECT list(input_no) FROM model_inputs)) AS input_no
-      FROM ({with_click_columns(GOLD_FEATURE_STORE)}) WHERE snapshot_date >= DATE '2024-06-01')
+FROM (SELECT *, unnest((SELECT list(input_no) FROM model_inputs)) AS input_no {_SCORED_LOANS})
 JOIN model_inputs USING (input_no)
 """
 
@@ -50,3 +42,26 @@ SELECT customer_id, loan_start_date, loan_start_date AS snapshot_date,
 FROM walk JOIN model_trees USING (tree_no, node_no) WHERE left_no = -1
 GROUP BY customer_id, loan_start_date
 """
+
+MODEL_INPUT_AUDIT = f"""
+SELECT source_column, snapshot_date, count(*) AS row_count,
+    list_contains({[*TEXT_FEATURES, *NUMERIC_FEATURES]}, source_column) AS in_store,
+    count(*) FILTER (x IS NULL AND t IS NULL) AS missing_count,
+    count(t) FILTER (NOT list_contains(categories, t)) AS unseen_count
+FROM (
+    SELECT *, CASE source_column {_NUMBER_CASES} END AS x, CASE source_column {_TEXT_CASES} END AS t
+    FROM (SELECT *, unnest((SELECT list(DISTINCT source_column) FROM model_inputs)) AS source_column {_SCORED_LOANS}))
+LEFT JOIN (SELECT source_column, list(category) AS categories FROM model_inputs WHERE input_kind = 'indicator'
+           GROUP BY 1) USING (source_column)
+GROUP BY source_column, snapshot_date
+"""
+
+CHAMPION_CHALLENGER = ranking_by(
+    f"""
+    SELECT snapshot_date, label, unnest(['stored', 'issued']) AS scorer,
+        unnest([round(max(s.prediction_score), 12), max(i.prediction_score)]) AS prediction_score
+    FROM ({SCORE_NEW_LOANS}) s JOIN ({PREDICTION_OUTCOMES}) i USING (customer_id, snapshot_date)
+    GROUP BY customer_id, snapshot_date, label
+    """,
+    "snapshot_date, scorer",
+)

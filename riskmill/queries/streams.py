@@ -58,8 +58,8 @@ def stream_loan_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring month's confusion counts and rates, kept current as the ledger's outcomes arrive."""
     data = LendingData(spark, data_dir)
-    metrics = data.mart.live_confusion
-    update_confusion_metrics(_arrivals(data, LEDGER), data.raw(PREDICTIONS), metrics, _new_run(spark)).awaitTermination()
+    ledger, metrics = _arrivals(data, LEDGER), data.mart.live_confusion
+    update_confusion_metrics(ledger, data.raw(PREDICTIONS), metrics, _new_run(spark)).awaitTermination()
     return metrics.read()
 
 

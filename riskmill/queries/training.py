@@ -9,6 +9,7 @@ from riskmill.feeds import LOAN_KEY
 from riskmill.models.boosting import FittedModel, TreeSettings, fit_model
 from riskmill.models.search import search_model
 from riskmill.models.store import ModelStore
+from riskmill.months import month_range
 from riskmill.operators.cards import metrics_by_split
 from riskmill.operators.labels import add_lagged_labels
 from riskmill.plans.gold import build_gold, monthly_labels
@@ -17,7 +18,7 @@ from riskmill.queries.data import HORIZON, TRAINING_DAY, LendingData
 from riskmill.runtime import empty_frame, materialize, scratch_folder, together
 from riskmill.settings import DEFAULTS
 
-BACKTEST_FIRST, BACKTEST_LAST = date(2024, 4, 1), date(2024, 12, 1)
+BACKTEST_RUNS = month_range(date(2024, 4, 1), date(2024, 12, 1))
 SEARCHED = {
     "n_estimators": "int",
     "max_depth": "int",
@@ -94,9 +95,9 @@ def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay nine monthly retrainings: each month's model scores its own out-of-time month."""
     data = LendingData(spark, data_dir)
-    windows = {cutoff: one for cutoff, one in data.training_windows.items() if BACKTEST_FIRST <= cutoff <= BACKTEST_LAST}
+    windows = {cutoff: window for cutoff, window in data.training_windows.items() if cutoff in BACKTEST_RUNS}
     features = data.features([month for window in windows.values() for month in window.months])
-    labels = monthly_labels(data.feeds.ledger, [month for month in data.ready_months if month <= BACKTEST_LAST])
+    labels = monthly_labels(data.feeds.ledger, {month for window in windows.values() for month in window.label_months})
     return backtest(materialize(add_lagged_labels(features, labels, HORIZON), "labelled"), windows, TreeSettings())
 
 

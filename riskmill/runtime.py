@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -17,6 +18,16 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 MAX_DISTINCT_DATES = 200_000
+# Feature rows have nearly a hundred columns. Whole-stage code for them is one method that HotSpot compiles late or
+# never, and it then runs several times slower than the code that Spark generates operator by operator.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply those of ``WIDE_ROW_SETTINGS`` that the session has not set. They change speed, never a result."""
+    for name, value in WIDE_ROW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,7 +83,7 @@ def date_frame(spark: SparkSession, days: Iterable[date], name: str) -> DataFram
     return spark.range(1, numPartitions=1).select(F.explode(texts.cast("array<date>")).alias(name))
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame with no rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 

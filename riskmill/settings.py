@@ -15,8 +15,13 @@ from riskmill.feeds import CLICK_MEASURES, FEEDS, Feed
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """What the feature store holds."""
+    """What the feature store holds.
 
+    A month's ``population`` is its "new" loans, or all "active" ones. Training and scoring use only the new loans
+    either way; drift is measured on whatever the store holds.
+    """
+
+    population: str = "new"
     # The application columns that become features, in the store's order.
     attributes: tuple[str, ...] = ("age", "age_valid", "occupation")
     financials: tuple[str, ...] = (

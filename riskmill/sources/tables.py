@@ -35,7 +35,7 @@ class Table:
         """Whether the table has been written, be it without rows."""
         return self._folder.exists()
 
-    def has_rows(self) -> bool:
+    def has_partitions(self) -> bool:
         """Whether any partition has been written."""
         return bool(self._folder.matching(f"{self.partition_column}=*"))
 
@@ -48,15 +48,19 @@ class Table:
             rows = reader.load(self.path)
         return rows if dates is None else rows.where(on_dates(self.partition_column, dates))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, "static")
+    def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of the table.
+
+        Rebalancing spreads a large partition over many tasks and keeps a small one in a single file. Rows that come
+        straight from a table with the same partitions do not need that shuffle.
+        """
+        self._write(rows, "static", rebalance)
         self.declare(rows.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others as they are."""
         self.declare(rows.schema)
-        self._write(rows, "dynamic")
+        self._write(rows, "dynamic", rebalance)
 
     def declare(self, schema: StructType | str) -> None:
         """Add new columns to the table's schema. Changing a type would make stored files unreadable."""
@@ -68,11 +72,10 @@ class Table:
         if added := [column for column in schema if column.name not in stored.names]:
             self._folder.write_text(SCHEMA_FILE, StructType([*stored, *added]).json())
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing spreads a large partition over many tasks and keeps a small one in a single file.
+    def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> None:
+        arranged = rows.hint("rebalance", self.partition_column) if rebalance else rows
         (
-            rows.hint("rebalance", self.partition_column)
-            .write.format(self.file_format)
+            arranged.write.format(self.file_format)
             .mode("overwrite")
             .options(partitionOverwriteMode=overwrite_mode, ignoreNullFields=False)
             .partitionBy(self.partition_column)

@@ -13,7 +13,7 @@ from riskmill.sources.csv_files import CSV_DIALECT
 def read_arrivals(
     spark: SparkSession, path: str, feed: Feed, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The cleaned rows of the Parquet or CSV files that arrive under a folder or glob, by the feed's declared schema."""
+    """The cleaned rows of the Parquet or CSV files that arrive under a folder or glob, by the declared schema."""
     reader = spark.readStream.format(file_format).schema(feed.schema)
     if file_format == "csv":
         reader = reader.options(**CSV_DIALECT, enforceSchema=False)

@@ -1,13 +1,13 @@
 """Click features that follow the clickstream as its files arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmill.feeds import LOAN_KEY
 from riskmill.functions.dates import month_of
 from riskmill.functions.sql import quoted
 from riskmill.operators.features import click_window, distinct_loans
+from riskmill.runtime import empty_frame
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun
@@ -25,16 +25,13 @@ def update_click_features(
     loans = distinct_loans(ledger)
 
     def changes(rows: DataFrame) -> DataFrame:
-        return window.totals(loans, rows).withColumn("start_month", month_of("loan_start_date"))
+        return window.totals(loans, rows).drop("last_month").withColumn("start_month", month_of("loan_start_date"))
 
     def combine(totals: DataFrame) -> DataFrame:
-        added = [F.expr(f"sum({name}) as {name}") for name in map(quoted, ["click_rows", *window.sums, *window.counts])]
-        return (
-            totals.groupBy(*LOAN_KEY, "start_month")
-            .agg(*added)
-            .selectExpr(*LOAN_KEY, "click_rows", *window.averages_and_sums(), *map(quoted, window.counts), "start_month")
-        )
+        added = totals.groupBy(*LOAN_KEY, "start_month").agg(*window.added_totals())
+        features = window.averages_and_sums()
+        return added.selectExpr(*LOAN_KEY, "click_rows", *features, *map(quoted, window.counts), "start_month")
 
     merger = TableMerger(activity, run.journal, combine)
-    activity.declare(combine(changes(clicks)).schema)
+    activity.declare(combine(changes(empty_frame(activity.spark, clicks.schema))).schema)
     return run.start(clicks.writeStream.foreachBatch(lambda rows, batch_id: merger.merge(changes(rows), batch_id)))

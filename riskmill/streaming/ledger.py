@@ -20,7 +20,8 @@ def append_to_silver(ledger: DataFrame, silver: Table, run: StreamRun) -> Stream
     """
     silver.declare(ledger.schema)
     balanced = ledger.hint("rebalance", silver.partition_column)
-    return run.start(balanced.writeStream.format("parquet").partitionBy(silver.partition_column).option("path", silver.path))
+    writer = balanced.writeStream.format("parquet").partitionBy(silver.partition_column)
+    return run.start(writer.option("path", silver.path))
 
 
 def upsert_labels(ledger: DataFrame, labels: Table, run: StreamRun, settings: Settings = DEFAULTS) -> StreamingQuery:

@@ -40,7 +40,7 @@ class TableMerger:
         return merged
 
     def _stage(self, changes: DataFrame, path: str) -> None:
-        if not self._table.has_rows():
+        if not self._table.has_partitions():
             self._combine(changes).write.mode("overwrite").parquet(path)
             return
         changes.persist()

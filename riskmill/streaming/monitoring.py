@@ -12,7 +12,7 @@ from riskmill.operators.drift import categorical_psi, compare_categories, severi
 from riskmill.operators.encoding import category_counts
 from riskmill.operators.labels import add_outcomes, is_horizon_row
 from riskmill.operators.metrics import confusion_metrics
-from riskmill.runtime import distinct_dates, materialize
+from riskmill.runtime import distinct_dates
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun
@@ -59,7 +59,8 @@ def update_category_drift(
     The counts per category are kept beside the checkpoint, and the dates that a batch touches are measured afresh.
     """
     period = "snapshot_date"
-    baseline_counts = materialize(category_counts(baseline, columns), "baseline-categories")
+    baseline_counts = Table(drift.spark, f"{run.checkpoint}/baseline", "variable")
+    baseline_counts.replace_all(category_counts(baseline, columns))
     merger = TableMerger(
         Table(drift.spark, f"{run.checkpoint}/counts"),
         run.journal,
@@ -68,7 +69,8 @@ def update_category_drift(
 
     def measure_batch(batch: DataFrame, batch_id: int) -> None:
         counts = merger.merge(category_counts(batch, columns, [period]), batch_id)
-        psi = categorical_psi(compare_categories(counts, baseline_counts, period), period).where("value_count > 0")
+        compared = compare_categories(counts, baseline_counts.read(), period)
+        psi = categorical_psi(compared, period).where("value_count > 0")
         drift.replace_partitions(psi.withColumn("psi_category", severity("psi", settings.monitoring.psi_limits)))
 
     drift.declare(CATEGORY_DRIFT_SCHEMA)

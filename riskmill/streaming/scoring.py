@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskmill.feeds import LOAN_KEY
 from riskmill.models.model import PREDICTION_SCHEMA, Model
-from riskmill.operators.features import CleanFeeds, distinct_loans, new_loan_features
+from riskmill.operators.features import CleanFeeds, distinct_loans, is_new_loan, new_loan_features
 from riskmill.plans.gold import months_to_build
 from riskmill.runtime import distinct_dates
 from riskmill.settings import DEFAULTS, Settings
@@ -26,13 +26,13 @@ def score_arriving_loans(
     only those months of the other feeds that its loans need, and a loan that has a score keeps it.
     """
     start = F.col("loan_start_date")
-    is_opening = (start == F.col("snapshot_date")) & (start >= settings.deployment_date) & (F.dayofmonth(start) == 1)
+    is_opening = is_new_loan() & (start >= settings.deployment_date) & (F.dayofmonth(start) == 1)
     merger = TableMerger(predictions, run.journal, combine=lambda rows: rows)
 
     def score_batch(rows: DataFrame, batch_id: int) -> None:
         loans = distinct_loans(rows)
         months = months_to_build(feeds, distinct_dates(rows, start), settings)
-        if predictions.has_rows():
+        if predictions.has_partitions():
             loans = loans.join(predictions.read(months), LOAN_KEY, "left_anti")
         unscored = replace(feeds, ledger=loans.withColumn("snapshot_date", start))
         merger.merge(model.predict(new_loan_features(unscored, months, settings.features)), batch_id)

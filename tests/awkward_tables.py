@@ -34,19 +34,19 @@ MODEL_TABLES = ("model_cards", "model_registry", "model_inputs", "model_trees")
 
 NUMBER_TEXTS = [
     *["0", "3", "7", "11", "12", "28", "35", "120", "121", "2_3", "_5_", "__", "_", "", " 24 ", "-1", "-0.5", "-0.00"],
-    *["31.7", "2.675", "0.125", "1.2e3", "1E-2", ".5", "5.", "+4", "1,200", "NaN", "Infinity", "1f", "0x10", "n/a", "１２"],
-    None,
+    *["31.7", "2.675", "0.125", "1.2e3", "1E-2", ".5", "5.", "+4", "1,200", "NaN", "Infinity", "1f"],
+    *["0x10", "n/a", "１２", None],
 ]
 DOUBLES = [0.0, -0.0, 0.1, 0.2, 0.3, 1.0, 2.5, 2.5, 7.9, -3.2, 33.33, 1800.0, 1e7, NAN, None]
 POOLS = {
-    "customer_name": ['Ann "Q" Lee', "Ødegård, Zoë", " padded ", "back\\slash\\", "two\nlines", "#first", '""', "", None],
+    "customer_name": ['Ann "Q" Lee', "Ødegård, Zoë", " padded ", "a\\b\\", "two\nlines", "#first", '""', "", None],
     "ssn": ["900-12-3456", "900-12-3456\n", " 900-12-3456", "900123456", "９００-１２-３４５６", None],
-    "occupation": ["Cook", "cook", "Cook ", "Shop Clerk", "Shop-Clerk", "a.b`c", "it's ${x}\\", "😀", "Ｚ", "_______", None],
+    "occupation": ["Cook", "cook", "Cook ", "Day Cook", "Day-Cook", "a.b`c", "it's ${x}\\", "😀", "Ｚ", "_______", None],
     "type_of_loan": [
         *["Auto Loan", "Auto Loan, Auto Loan, and Payday Loan", "Auto Loan and Payday Loan", "No_Loan", "auto loan"],
         *["Credit-Builder Loan,,Boat Loan ,", "Grand Loan,and\tStudent Loan", "", None],
     ],
-    "credit_history_age": ["10 Years and 9 Months", "6 Months and 2  Years", "7 Years", "99999999999 Years", "NA", None],
+    "credit_history_age": ["10 Years and 9 Months", "6 Months and 2  Years", "7 Years", "9999999999 Years", "NA", None],
     "credit_mix": ["Fair", "Weak", "weak", "Strong", "Unknown", "_", None],
     "payment_of_min_amount": ["Yes", "No", "None", None],
     "payment_behaviour": ["Loose", "Tight", "!@9#%8", None],
@@ -165,6 +165,7 @@ def _card(end: str, oot_auc: float | None, **changes) -> str:
 
 
 def _model_tables() -> dict[str, list]:
+    partly_unreadable = [{"feature": "a", "gain": "?"}, {"feature": "b", "gain": 1}]
     cards = [
         ("deployed_model", _card("2024-01-01", 0.75)),
         ("2023-12-01", _card("2023-12-01", 0.75, results=None, cv_auc=0)),
@@ -176,7 +177,7 @@ def _model_tables() -> dict[str, list]:
         ("2024-04-01", _card("2024-04-01", None, training_window=["soon", "2024_02_30"])),
         ("2024-05-01", _card("2024-05-01", 0.70, cv_auc="unknown", hp_params={"n_estimators": "many", "max_depth": 3})),
         ("2024-06-01", _card("2024-06-01", 0.70, hp_params="default", training_window=...)),
-        ("2024-09-01", _card("2024-09-01", 0.80, monitoring={"feature_importance_gain": [{"feature": "a", "gain": "?"}, {"feature": "b", "gain": 1}]})),
+        ("2024-09-01", _card("2024-09-01", 0.80, monitoring={"feature_importance_gain": partly_unreadable})),
         ("2024-10-01", ""),
         ("2024-11-01", f"[{_card('2024-11-01', 0.99)}]"),
         ("2024-12-01", "null"),
@@ -203,7 +204,8 @@ def _model_tables() -> dict[str, list]:
     nodes = [(len(splits) * 2, 0, -1, -1, 0, -0.3, False)]
     for tree_no in range(len(splits) * 2):
         (first, first_bound), (second, second_bound) = splits[tree_no // 2], splits[tree_no // 2 - 1]
-        nodes += [(tree_no, 0, 1, 2, first, first_bound, tree_no % 2 == 0), (tree_no, 1, 3, 4, second, second_bound, True)]
+        nodes.append((tree_no, 0, 1, 2, first, first_bound, tree_no % 2 == 0))
+        nodes.append((tree_no, 1, 3, 4, second, second_bound, True))
         nodes += [(tree_no, leaf, -1, -1, 0, (leaf - 3) / (tree_no + 2) + 0.01, False) for leaf in (2, 3, 4)]
     trees = [(node_id, *node) for node_id, node in enumerate(nodes)]
     return dict(zip(MODEL_TABLES, (cards, registry, inputs, trees)))

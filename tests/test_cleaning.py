@@ -8,7 +8,8 @@ from tests.support import clean_feed, day, frame, values
 @pytest.mark.parametrize(
     "feed, source, result, cases",
     [
-        (ATTRIBUTES, "age", "age", {"23_": 23, "2_3": 23, "-500": None, "8000": 120, "_": None, "31.7": 31, "-0.5": None}),
+        (ATTRIBUTES, "age", "age", {"23_": 23, "2_3": 23, "-500": None, "8000": 120, "_": None}),
+        (ATTRIBUTES, "age", "age", {"31.7": 31, "-0.5": None, "30.999999999": 30}),
         (ATTRIBUTES, "age", "age", {" 24 ": 24, "2e1": 20, "NaN": None, "Infinity": None, "3f": None, None: None}),
         (ATTRIBUTES, "age", "age_valid", {"8000": 1, "0": 1, "abc": 0, "-1": 0, None: 0}),
         # These SSNs are made up for the test.

@@ -15,7 +15,7 @@ from riskmill.queries.performance_sql import MODEL_LIFETIME_METRICS
 from riskmill.queries.portfolio_sql import CUSTOMERS_BY_MONTH
 from riskmill.queries.splits_sql import CALENDAR_SPLIT
 from riskmill.settings import DEFAULTS
-from tests.support import assert_matches_sql, assert_same_rows, open_tables, records
+from tests.support import assert_matches_sql, assert_same_rows, records
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -31,8 +31,8 @@ def assert_near_rank(value, observed, share):
 
 
 def test_monthly_deciles(spark, data_dir):
-    groups = open_tables(data_dir).sql(f"SELECT variable, period, list(x) FROM ({CLICK_VALUES}) WHERE x NOT NULL GROUP BY ALL")
-    observed = {(variable, month): xs for variable, month, xs in groups.fetchall()}
+    groups = f"SELECT variable, period, list(x) AS xs FROM ({CLICK_VALUES}) WHERE x NOT NULL GROUP BY ALL"
+    observed = {(group["variable"], group["period"]): group["xs"] for group in records(groups, data_dir)}
     deciles = drift.approx_monthly_deciles(spark, data_dir).collect()
     assert len(deciles) == 9 * len(observed)
     for row in deciles:
@@ -54,7 +54,8 @@ def test_psi_is_exact_for_its_approximate_edges(spark, data_dir):
         for number, edge in enumerate(row.edges, 1):
             assert_near_rank(edge, baseline[~np.isnan(baseline)], number / 10)
         e, a = (np.bincount(np.searchsorted(row.edges, side), minlength=10) / len(side) for side in (baseline, current))
-        assert (row.row_count, row.psi) == (len(current), pytest.approx(np.sum((a - e) * np.log((a + 1e-6) / (e + 1e-6)))))
+        assert row.row_count == len(current)
+        assert row.psi == pytest.approx(np.sum((a - e) * np.log((a + 1e-6) / (e + 1e-6))))
 
 
 def test_ranking_metrics(spark, data_dir):
@@ -81,7 +82,9 @@ def test_imputation_by_rules(spark, data_dir):
     fills = {row.num_bank_accounts for row in filled.where("accounts_missing").collect()}
     assert len(fills) <= 1
     first, last = preprocessing.TRAIN_MONTHS
-    train = f"FROM ({SILVER_FINANCIALS}) WHERE num_bank_accounts NOT NULL AND snapshot_date BETWEEN '{first}' AND '{last}'"
+    train = f"""
+        FROM ({SILVER_FINANCIALS}) WHERE num_bank_accounts NOT NULL AND snapshot_date BETWEEN '{first}' AND '{last}'
+    """
     for fill in fills:
         assert_near_rank(fill, [row["num_bank_accounts"] for row in records(train, data_dir)], 0.5)
     expected = f"""
@@ -96,7 +99,8 @@ def test_imputation_by_rules(spark, data_dir):
 
 def test_model_ready_splits(spark, data_dir):
     key = "USING (customer_id, loan_start_date)"
-    loans = records(f"FROM ({CALENDAR_SPLIT}) JOIN ({LOAN_STATIC_FEATURES}) {key} JOIN ({LOAN_CLICK_FEATURES}) {key}", data_dir)
+    unfilled_rows = f"FROM ({CALENDAR_SPLIT}) JOIN ({LOAN_STATIC_FEATURES}) {key} JOIN ({LOAN_CLICK_FEATURES}) {key}"
+    loans = records(unfilled_rows, data_dir)
     result = splits.model_ready_splits(spark, data_dir)
     stored = {(row.customer_id, row.loan_start_date): row for row in result.collect()}
     train = [loan for loan in loans if loan["split"] == "train"]

@@ -37,7 +37,8 @@ def test_a_mid_month_start_has_a_window_of_exact_dates(spark):
 
 
 def test_last_month_is_the_smallest_whole_row(spark):
-    assert click_features(spark, "2024-05", [("2024-04", 1, 9), ("2024-04", 2, 1), ("2024-04", 1, 9)]) == (4 / 3, 4, 1, 9)
+    repeated = [("2024-04", 1, 9), ("2024-04", 2, 1), ("2024-04", 1, 9)]
+    assert click_features(spark, "2024-05", repeated) == (4 / 3, 4, 1, 9)
     assert click_features(spark, "2024-05", [("2024-04", 1, 1), ("2024-04", None, 7)]) == (1, 1, 0, 7)
 
 

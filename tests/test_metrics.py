@@ -59,5 +59,6 @@ def test_a_metric_exactly_at_its_floor_is_no_breach(spark):
 
 def test_ks_raises_the_flag_only_twice_in_a_row(spark):
     rows = [(month, 0.8, 0.6, ks) for month, ks in enumerate([0.3, 0.3, 0.5, 0.3, None, 0.3])]
-    flagged = add_breach_flags(frame(spark, rows, "m int, auc double, gini double, ks double"), "m", PerformanceFloors())
+    metrics = frame(spark, rows, "m int, auc double, gini double, ks double")
+    flagged = add_breach_flags(metrics, "m", PerformanceFloors())
     assert values(flagged.orderBy("m"), "breach_flag") == [False, True, False, False, False, False]

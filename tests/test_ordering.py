@@ -18,7 +18,8 @@ SHAPES_SCHEMA = ", ".join(f"{name} double" for name in SHAPES)
 @pytest.mark.parametrize("parts", [2, 10])
 def test_exact_quantiles_equal_those_of_a_full_sort(spark, parts):
     unusable = [(None,) * len(SHAPES), (float("nan"),) * len(SHAPES)]
-    cuts = exact_quantiles(frame(spark, [*zip(*SHAPES.values()), *unusable], SHAPES_SCHEMA), list(SHAPES), parts).collect()
+    rows = frame(spark, [*zip(*SHAPES.values()), *unusable], SHAPES_SCHEMA)
+    cuts = exact_quantiles(rows, list(SHAPES), parts).collect()
     assert len(cuts) == len(SHAPES) * (parts - 1)
     for cut in cuts:
         ordered, (below, rest) = np.sort(SHAPES[cut.variable]), divmod(399 * cut.cut_no, parts)

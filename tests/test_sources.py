@@ -36,7 +36,7 @@ def test_replacing_all_forgets_old_months_and_an_empty_table_keeps_its_schema(sp
     table.replace_all(frame(spark, [(MAY, 1)], SCHEMA))
     table.replace_all(frame(spark, [], SCHEMA))
     assert table.read().dtypes == [("snapshot_date", "date"), ("n", "int")]
-    assert table.read().isEmpty() and not table.has_rows()
+    assert table.read().isEmpty() and not table.has_partitions()
 
 
 def test_a_later_month_may_add_a_column_but_not_change_a_type(spark, tmp_path):

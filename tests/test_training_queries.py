@@ -30,7 +30,8 @@ def test_importances_are_ranked_shares(spark, sample_dir):
     rows = training.feature_importance(spark, sample_dir).orderBy("feature_rank").collect()
     assert [row.feature_rank for row in rows] == list(range(1, 21))
     assert rows == sorted(rows, key=lambda row: (-row.importance, row.feature))
-    assert 0 < sum(row.importance for row in rows) <= 1 and all(row.feature.startswith(row.source_column) for row in rows)
+    assert 0 < sum(row.importance for row in rows) <= 1
+    assert all(row.feature.startswith(row.source_column) for row in rows)
     assert {"outstanding_debt", "interest_rate", "delay_from_due_date"} & {row.feature for row in rows[:10]}
 
 
