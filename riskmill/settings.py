@@ -17,8 +17,8 @@ from riskmill.feeds import CLICK_MEASURES, FEEDS, Feed
 class FeatureSettings:
     """What the feature store holds.
 
-    A month's ``population`` is its "new" loans, or all "active" ones. Training and scoring use only the new loans
-    either way; drift is measured on whatever the store holds.
+    A month's ``population`` is its "new" loans, or all "active" ones, for which only the click snapshots of firsts of
+    months are read. Training and scoring take just the new loans either way; drift is measured on all that is stored.
     """
 
     population: str = "new"
