@@ -31,7 +31,7 @@ class Indicator:
 
     def is_set(self) -> Column:
         """Whether a row has the category."""
-        return F.col(quoted(self.column)).eqNullSafe(self.category)
+        return F.expr(f"string({quoted(self.column)})").eqNullSafe(self.category)
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from riskmill.operators.labels import add_lagged_labels
 from riskmill.plans.gold import build_gold, monthly_labels
 from riskmill.plans.training import backtest, retrain, train_split, version_of
 from riskmill.queries.data import HORIZON, TRAINING_DAY, LendingData
-from riskmill.runtime import empty_frame, materialize, scratch_folder, together
+from riskmill.runtime import empty_frame, local_frame, materialize, scratch_folder, together
 from riskmill.settings import DEFAULTS
 
 BACKTEST_RUNS = month_range(date(2024, 4, 1), date(2024, 12, 1))
@@ -45,7 +45,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty inputs with the largest share of the fitted trees' split gain, which are worth watching for drift."""
     _, fitted = _fit(LendingData(spark, data_dir))
     top = fitted.importances[: DEFAULTS.training.top_features] if fitted else []
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         [(rank, one.name, one.source_column, gain) for rank, (one, gain) in enumerate(top, 1)],
         "feature_rank int, feature string, source_column string, importance double",
     )
@@ -61,7 +62,7 @@ def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
         for trial in (search.trials if search else [])
     ]
     searched = ", ".join(f"{name} {data_type}" for name, data_type in SEARCHED.items())
-    return spark.createDataFrame(trials, f"trial_no int, {searched}, cv_auc double, is_best boolean")
+    return local_frame(spark, trials, f"trial_no int, {searched}, cv_auc double, is_best boolean")
 
 
 def retrain_candidate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -77,15 +79,21 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in collect_bounded(days, MAX_DISTINCT_DATES, "distinct dates"))
 
 
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. They travel inside the plan, so the optimizer knows their number."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
 def date_frame(spark: SparkSession, days: Iterable[date], name: str) -> DataFrame:
     """A one-column DataFrame of the given dates."""
-    texts = F.lit([day.isoformat() for day in days])
-    return spark.range(1, numPartitions=1).select(F.explode(texts.cast("array<date>")).alias(name))
+    return local_frame(spark, zip(days), f"{name} date")
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A DataFrame with no rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A DataFrame with no rows."""
+    return local_frame(spark, [], schema)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -27,7 +27,8 @@ class StreamRun:
     """Where a stream keeps its progress, and how it is triggered.
 
     ``checkpoint`` is a folder on shared storage that belongs to one stream and its tables. Without an ``interval``
-    such as "5 minutes", the stream takes what has arrived and stops.
+    such as "5 minutes", the stream takes what has arrived and stops. Tables at rest are listed when a stream starts, so
+    one that keeps running must be restarted after a batch job has replaced them.
     """
 
     checkpoint: str
