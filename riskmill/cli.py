@@ -17,8 +17,8 @@ from riskmill.plans.etl import backfill, build_history
 from riskmill.plans.gold import build_gold
 from riskmill.plans.lifecycle import run_lifecycle
 from riskmill.plans.model_ready import build_model_ready
-from riskmill.plans.monitoring import Monitored, monitor
-from riskmill.plans.promotion import promote, stored_reports, update_registry
+from riskmill.plans.monitoring import Monitored, monitor, stored_reports
+from riskmill.plans.promotion import promote, update_registry
 from riskmill.plans.scoring import score_loans
 from riskmill.plans.silver import load_silver, read_silver
 from riskmill.plans.training import retrain

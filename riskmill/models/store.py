@@ -67,8 +67,8 @@ class ModelStore:
         if not self._folder.matching("models/*/card.json"):
             return empty_frame(self.spark, "folder string, card_json string")
         files = self.spark.read.text(f"{self._folder.path}/models/*/card.json", wholetext=True)
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        return files.select(folder.alias("folder"), F.col("value").alias("card_json"))
+        folder_in_uri = "element_at(split(_metadata.file_path, '/'), -2)"
+        return files.selectExpr(f"url_decode(replace({folder_in_uri}, '+', '%2B')) as folder", "value as card_json")
 
     def cards(self) -> DataFrame:
         """The parsed cards. Each corrupt one is skipped with a warning."""

@@ -90,15 +90,17 @@ class ClickWindow:
         """Per loan with clicks in its window: ``click_rows``, each measure's sum and count, and ``last_month``."""
         keys, busy = loan_keys(loans), busy_values(clicks, "customer_id")
         is_busy = F.col("customer_id").isin(busy)
-        paired = join_lookback(loans, clicks.where(~is_busy), self.months)
-        parts = paired.selectExpr(*keys, "is_last_month", *self._totals_of_one_row())
-        if busy:
-            per_row = clicks.where(is_busy).selectExpr(*SNAPSHOT_KEY, *self._totals_of_one_row())
-            per_date = per_row.groupBy(*SNAPSHOT_KEY).agg(*self.added_totals(), F.min("smallest").alias("smallest"))
-            parts = parts.unionByName(join_lookback(loans, per_date, self.months).drop("snapshot_date"))
-        return parts.groupBy(*keys).agg(
-            *self.added_totals(), F.expr("min(if(is_last_month, smallest, null)) as last_month")
-        )
+        row = F.expr(f"struct({', '.join(map(quoted, self.measures))})")
+
+        def per_loan(dated: DataFrame, totals: list[Column], candidate: Column) -> DataFrame:
+            last_month = F.min(F.when(F.col("is_last_month"), candidate)).alias("last_month")
+            return join_lookback(loans, dated, self.months).groupBy(*keys).agg(*totals, last_month)
+
+        ordinary = per_loan(clicks.where(~is_busy), self._totals_of_rows(), row)
+        if not busy:
+            return ordinary
+        per_date = clicks.where(is_busy).groupBy(*SNAPSHOT_KEY).agg(*self._totals_of_rows(), F.min(row).alias("row"))
+        return ordinary.union(per_loan(per_date, self.added_totals(), F.col("row")))
 
     def added_totals(self) -> list[Column]:
         """The aggregates that turn the totals of any parts of the clicks into the totals of them all."""
@@ -112,14 +114,11 @@ class ClickWindow:
         ]
         return averages + [f"coalesce({name}, 0d) as {name}" for name in map(quoted, self.sums)]
 
-    def _totals_of_one_row(self) -> list[str]:
+    def _totals_of_rows(self) -> list[Column]:
         measures = list(map(quoted, self.measures))
-        return [
-            "1L as click_rows",
-            *[f"double({measure}) as {quoted(name)}" for measure, name in zip(measures, self.sums)],
-            *[f"bigint({measure} is not null) as {quoted(name)}" for measure, name in zip(measures, self.counts)],
-            f"struct({', '.join(measures)}) as smallest",
-        ]
+        sums = [f"sum(double({measure})) as {quoted(name)}" for measure, name in zip(measures, self.sums)]
+        counts = [f"count({measure}) as {quoted(name)}" for measure, name in zip(measures, self.counts)]
+        return list(map(F.expr, ["count(*) as click_rows", *sums, *counts]))
 
     def _named(self, statistic: str) -> list[str]:
         return [f"{statistic}_{measure}_l{self.months}m" for measure in self.measures]

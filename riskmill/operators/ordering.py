@@ -9,7 +9,7 @@ There are 1,024 bands for each doubling of magnitude. That leaves room for about
 ints in a band. 64-bit values get a second, finer level, after which no sort holds more than about four million.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ FINER_BITS = 21
 # Lifts the base-2 logarithm of the smallest double above 0, so that the sign alone separates the negatives.
 EXPONENT_OFFSET = 1100
 NARROW_TYPES = ("tinyint", "smallint", "int", "float")
+KLL_SIZE = 2000
 
 
 def running_totals(counts: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
@@ -103,22 +104,48 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, weight:
     )
 
 
-def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str] = (), rank_error: float = 0.002
-) -> DataFrame:
-    """Like ``exact_quantiles`` from one pass of mergeable sketches, for any groups.
+def approximate_quantiles(rows: DataFrame, columns: Sequence[str], parts: int, rank_error: float = 0.002) -> DataFrame:
+    """Like ``exact_quantiles`` from one pass, which shuffles nothing but sketches.
+
+    Each quantile is an observed value whose rank is off by at most ``rank_error`` of the column's values.
+
+    Columns: ``variable, cut_no, quantile, value_count``.
+    """
+
+    def cuts(value: str, shares: str) -> str:
+        return f"percentile_approx({value}, {shares}, {int(1 / rank_error)})"
+
+    return _sketched_cuts(rows, columns, parts, (), cuts)
+
 
-    Each quantile is an observed value whose rank is off by at most ``rank_error`` of the group's values.
+def quantiles_by_group(rows: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str]) -> DataFrame:
+    """``approximate_quantiles`` for every group of a large table, from KLL sketches (Karnin, Lang and Liberty, 2016).
 
-    Columns: ``*by, variable, cut_no, quantile, value_count``.
+    Those are several times faster to fill, but randomized: 99% of ranks are within 0.15%, and runs may differ by that.
     """
-    shares = ", ".join(f"{cut} / {parts}" for cut in range(1, parts))
+
+    def cuts(value: str, shares: str) -> str:
+        sketch = f"kll_sketch_agg_double({value}, {KLL_SIZE})"
+        return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {shares}), null)"
+
+    return _sketched_cuts(rows, columns, parts, by, cuts)
+
+
+def quantile_lists(quantiles: DataFrame) -> dict[str, list[float]]:
+    """Exact or approximate quantiles as one ascending list per variable."""
+    lists: dict[str, list[float]] = {}
+    for cut in sorted(quantiles.select("variable", "cut_no", "quantile").collect()):
+        lists.setdefault(cut.variable, []).append(cut.quantile)
+    return lists
+
+
+def _sketched_cuts(
+    rows: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str], cuts: Callable[[str, str], str]
+) -> DataFrame:
+    shares = "array(" + ", ".join(f"{cut} / {parts}" for cut in range(1, parts)) + ")"
     summaries = [
-        F.expr(
-            f"struct(percentile_approx({known_double(name)}, array({shares}), {int(1 / rank_error)}) as cuts,"
-            f" count({known_double(name)}) as value_count) as {quoted(name)}"
-        )
-        for name in columns
+        F.expr(f"struct({cuts(value, shares)} as cuts, count({value}) as value_count) as {quoted(name)}")
+        for name, value in zip(columns, map(known_double, columns))
     ]
     return (
         rows.groupBy(*by)
@@ -129,14 +156,6 @@ def approximate_quantiles(
     )
 
 
-def quantile_lists(quantiles: DataFrame) -> dict[str, list[float]]:
-    """The ungrouped result of either quantile operator as one ascending list per variable."""
-    lists: dict[str, list[float]] = {}
-    for cut in sorted(quantiles.select("variable", "cut_no", "quantile").collect()):
-        lists.setdefault(cut.variable, []).append(cut.quantile)
-    return lists
-
-
 def _banded_totals(
     counts: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str], bands: Sequence[Column]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from riskmill.operators import drift
 from riskmill.operators.cards import DEPLOYED_FOLDER
 from riskmill.operators.density import density_curves
 from riskmill.operators.features import feature_columns
-from riskmill.operators.ordering import approximate_quantiles
+from riskmill.operators.ordering import quantiles_by_group
 from riskmill.plans.monitoring import drift_by_month
 from riskmill.plans.training import train_split
 from riskmill.queries.data import BASELINE_MONTH, PREDICTIONS, LendingData
@@ -35,7 +35,7 @@ def csi_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of every web-activity measure's deciles in every month, from one pass."""
-    deciles = approximate_quantiles(_clicks_by_month(spark, data_dir), CLICK_MEASURES, 10, ["snapshot_month"])
+    deciles = quantiles_by_group(_clicks_by_month(spark, data_dir), CLICK_MEASURES, 10, ["snapshot_month"])
     return deciles.selectExpr(
         "variable", "snapshot_month", "cut_no as decile", "quantile as decile_value", "value_count"
     )

@@ -9,7 +9,7 @@ from riskmill.feeds import LEDGER
 from riskmill.models.store import ModelStore
 from riskmill.months import month_range, shift
 from riskmill.operators.cards import DEPLOYED_FOLDER, auc_trend, candidates, metrics_by_split, top_features
-from riskmill.plans.monitoring import Monitored, monitor, performance_by_month, summarize_reports
+from riskmill.plans.monitoring import Monitored, monitor, performance_by_month, stored_reports, summarize_reports
 from riskmill.plans.promotion import promote, update_registry
 from riskmill.queries.data import HORIZON, PREDICTIONS, LendingData
 from riskmill.settings import DEFAULTS
@@ -46,7 +46,7 @@ def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     label_months = [shift(month, HORIZON) for month in _scoring_months(data)]
     tables = Monitored(data.raw(PREDICTIONS), data.clean(LEDGER), features)
     monitor(tables, data.models, data.mart.reports, label_months)
-    return summarize_reports(data.mart.reports.read())
+    return summarize_reports(stored_reports(data.mart))
 
 
 def promotion_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

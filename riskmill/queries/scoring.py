@@ -25,9 +25,8 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every month's new loans since deployment, and store the predictions stamped with the model's version."""
     data = LendingData(spark, data_dir)
     months, predictions = data.months_since_deployment, data.mart.predictions
-    predictions.declare(PREDICTION_SCHEMA)
     score_loans(data.features(months), data.models, predictions, months)
-    return predictions.read()
+    return predictions.read_or_empty(PREDICTION_SCHEMA)
 
 
 def model_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:

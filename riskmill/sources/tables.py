@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskmill.functions.dates import on_dates
 from riskmill.functions.sql import quoted
+from riskmill.runtime import empty_frame
 from riskmill.sources.files import Folder
 
 SCHEMA_FILE = "_schema.json"
@@ -48,6 +49,10 @@ class Table:
             rows = reader.load(self.path)
         return rows if dates is None else rows.where(on_dates(self.partition_column, dates))
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """All rows, or none with the given columns if no job has written the table yet."""
+        return self.read() if self.exists() else empty_frame(self.spark, schema)
+
     def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of the table.
 

@@ -11,10 +11,11 @@ from riskmill.months import month_range
 from riskmill.operators.cards import DEPLOYED_FOLDER
 from riskmill.operators.features import new_loan_features
 from riskmill.plans.gold import build_gold
-from riskmill.plans.monitoring import Monitored, monitor
+from riskmill.plans.monitoring import REPORT_SCHEMA, Monitored, monitor
 from riskmill.plans.promotion import promote, update_registry
 from riskmill.plans.scoring import score_loans
 from riskmill.queries.data import PREDICTIONS, LendingData
+from riskmill.runtime import empty_frame
 from riskmill.settings import DEFAULTS, PerformanceFloors
 from riskmill.sources.tables import Datamart, Table
 from tests.support import assert_same_rows, day, frame, values
@@ -89,7 +90,7 @@ def test_a_report_is_the_same_alone_as_in_a_range_and_a_breach_is_only_logged(sp
     features = data.monitored_features(data.models.training_end(DEPLOYED_FOLDER))
     tables, reports = Monitored(data.raw(PREDICTIONS), data.clean(LEDGER), features), data.mart.reports
     monitor(tables, data.models, reports, [day("2024-09")], only_ks)
-    assert not reports.has_partitions()
+    assert not reports.exists()
 
     monitor(tables, data.models, reports, month_range(day("2024-09"), day("2025-01")), only_ks)
     in_range = reports.read().orderBy("prediction_snapshot").collect()
@@ -99,6 +100,7 @@ def test_a_report_is_the_same_alone_as_in_a_range_and_a_breach_is_only_logged(sp
     assert "2024-07-01 are below the floor for ks" in caplog.text
     monitor(tables, data.models, reports, [day("2024-12")], only_ks)
     assert_same_rows(reports.read(), in_range)
+    assert reports.read().dtypes == empty_frame(spark, REPORT_SCHEMA).dtypes
     assert len(json.loads(spark.read.text(reports.path).first().value)["drift"]) == 10
 
 

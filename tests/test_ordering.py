@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from riskmill.operators.ordering import approximate_quantiles, exact_quantiles, running_totals
+from riskmill.operators.ordering import approximate_quantiles, exact_quantiles, quantiles_by_group, running_totals
 from tests.support import assert_same_rows, frame
 
 RNG = np.random.default_rng(3)
@@ -46,6 +46,12 @@ def test_approximate_quantiles_are_observed_values_of_nearly_the_right_rank(spar
         assert np.mean(observed < cut.quantile) - 0.011 <= cut.cut_no / 10 <= np.mean(observed <= cut.quantile) + 0.011
 
 
+def test_quantiles_of_large_groups_have_nearly_the_right_rank(spark):
+    rows = spark.range(600_000, numPartitions=9).selectExpr("id % 3 as g", "id / 600000 as x", "int(null) as unfilled")
+    cuts = quantiles_by_group(rows, ["x", "unfilled"], 10, ["g"]).collect()
+    assert len(cuts) == 27 and all(abs(cut.quantile - cut.cut_no / 10) < 0.005 for cut in cuts)
+
+
 @pytest.mark.parametrize("number_type", ["double", "float"])
 def test_running_totals_equal_a_plain_cumulative_sum(spark, number_type):
     numbers = np.concatenate([RNG.normal(size=150), SHAPES["neighbouring_doubles"], 7 + RNG.random(90) / 1e4, [0.0]])
