@@ -221,8 +221,8 @@ def feature_stability(features: DataFrame, baseline: date, settings: MonitoringS
 
 def _numbered_values(rows: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
     """One row per ``value``. Its column goes by a number, which is much cheaper to group by than a name."""
-    values = ", ".join(map(known_double, columns))
-    return rows.selectExpr(period, f"posexplode(array({values})) as (variable_no, value)")
+    packed = rows.selectExpr(period, f"array({', '.join(map(known_double, columns))}) as packed")
+    return packed.select(period, F.posexplode_outer("packed").alias("variable_no", "value"))
 
 
 def _variable_name(columns: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from riskmill.operators.labels import ever_overdue_labels
 from riskmill.operators.splits import split_by_calendar
 from riskmill.runtime import materialize, together
 from riskmill.settings import DEFAULTS, Settings
-from riskmill.sources.tables import Datamart
+from riskmill.sources.tables import Datamart, Table
 
 logger = logging.getLogger(__name__)
 
@@ -26,21 +26,21 @@ def build_model_ready(feeds: CleanFeeds, mart: Datamart, settings: Settings = DE
 
     Loan types outside the vocabulary cost no row; they are listed in the gold table ``unknown_loan_types``.
     """
-    mart.split_labels.replace_all(labelled_splits(feeds.ledger, settings))
+    store_split_labels(feeds.ledger, mart.split_labels, settings)
 
     def store_features() -> None:
         loans = mart.split_labels.read().select(*LOAN_KEY, "split")
         features = materialize(add_loan_features(loans, feeds, settings.features), "history-features")
-        mart.split_features.replace_all(impute_and_encode(features, settings))
+        mart.split_features.replace_all(impute_and_encode(features, settings), rebalance=False)
 
     together(mart.spark, store_features, lambda: _report_loan_types(feeds, mart, settings))
 
 
-def labelled_splits(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each loan after the warm-up period with its calendar ``split`` and its ever-overdue ``default_flag``."""
+def store_split_labels(ledger: DataFrame, table: Table, settings: Settings = DEFAULTS) -> None:
+    """Store each loan after the warm-up period with its calendar ``split`` and its ever-overdue ``default_flag``."""
     labels = ever_overdue_labels(ledger, settings.history.warmup_end)
     split = split_by_calendar(labels, "loan_start_date", settings.history.splits)
-    return split.select(*LOAN_KEY, "split", "default_flag")
+    table.replace_all(split.select(*LOAN_KEY, "split", "default_flag"), rebalance=False)
 
 
 def impute_and_encode(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from riskmill.feeds import LEDGER, LOAN_KEY
 from riskmill.operators.features import distinct_loans, opening_rows
 from riskmill.operators.labels import loan_outcomes
 from riskmill.operators.splits import add_stratified_folds, split_sizes
-from riskmill.plans.model_ready import build_model_ready, labelled_splits, name_set_indicators
+from riskmill.plans.model_ready import build_model_ready, name_set_indicators, store_split_labels
 from riskmill.queries.data import HORIZON, LendingData, with_click_lists
 from riskmill.settings import DEFAULTS
 
@@ -14,7 +14,7 @@ from riskmill.settings import DEFAULTS
 def calendar_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled loans in disjoint splits by start month, counted back from the latest start."""
     data = LendingData(spark, data_dir)
-    data.mart.split_labels.replace_all(labelled_splits(data.clean(LEDGER)))
+    store_split_labels(data.clean(LEDGER), data.mart.split_labels)
     return data.mart.split_labels.read()
 
 

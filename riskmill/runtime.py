@@ -10,7 +10,6 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,9 +19,9 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 MAX_DISTINCT_DATES = 200_000
-# Feature rows have nearly a hundred columns. Whole-stage code for them is one method that HotSpot compiles late or
-# never, and it then runs several times slower than the code that Spark generates operator by operator.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
+# Feed and feature rows have twenty to a hundred columns. Whole-stage code for them is one method that HotSpot compiles
+# late or never, and until then it runs several times slower than the code that Spark generates operator by operator.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "20", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def tune_session(spark: SparkSession) -> None:

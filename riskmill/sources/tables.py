@@ -56,8 +56,8 @@ class Table:
     def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of the table.
 
-        Rebalancing spreads a large partition over many tasks and keeps a small one in a single file. Rows that come
-        straight from a table with the same partitions do not need that shuffle.
+        Rebalancing spreads a large partition over many tasks and keeps a small one in a single file. That shuffle is
+        not needed for a handful of partitions, or for rows that come straight from a table with the same partitions.
         """
         self._write(rows, "static", rebalance)
         self.declare(rows.schema)
