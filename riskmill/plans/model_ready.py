@@ -12,7 +12,7 @@ from riskmill.operators.features import CleanFeeds, add_loan_features, unknown_l
 from riskmill.operators.imputation import fill_nulls, fit_fill_rules
 from riskmill.operators.labels import ever_overdue_labels
 from riskmill.operators.splits import split_by_calendar
-from riskmill.runtime import materialize, together
+from riskmill.runtime import scratch_table, together
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Datamart, Table
 
@@ -30,8 +30,8 @@ def build_model_ready(feeds: CleanFeeds, mart: Datamart, settings: Settings = DE
 
     def store_features() -> None:
         loans = mart.split_labels.read().select(*LOAN_KEY, "split")
-        features = materialize(add_loan_features(loans, feeds, settings.features), "history-features")
-        mart.split_features.replace_all(impute_and_encode(features, settings), rebalance=False)
+        with scratch_table(add_loan_features(loans, feeds, settings.features), "history-features") as features:
+            mart.split_features.replace_all(impute_and_encode(features, settings), rebalance=False)
 
     together(mart.spark, store_features, lambda: _report_loan_types(feeds, mart, settings))
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from typing import Any, TypeVar
 
@@ -58,10 +59,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Steps that pass over the result several times then scan a columnar table, which outlives any executor,
     and do not repeat the joins behind it.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the folder that was made for it is removed."""
+    context = rows.sparkSession.sparkContext
+    own_folder = scratch_folder(rows.sparkSession, purpose)
+    table = _written_to(own_folder, rows)
+    try:
+        yield table
+    finally:
+        made = getattr(context._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -105,3 +116,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """``concurrently`` for different actions."""
     return concurrently(spark, lambda action: action(), actions)
+
+
+def _written_to(new_folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

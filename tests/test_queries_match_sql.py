@@ -16,7 +16,8 @@ def stated_queries():
             statements = importlib.import_module(module.name)
             queries = importlib.import_module(module.name.removesuffix("_sql"))
             for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
+                is_own_query = query.__module__ == queries.__name__ and not name.startswith("_")
+                if is_own_query and hasattr(statements, name.upper()):
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 

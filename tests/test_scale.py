@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +17,7 @@ from riskmill.operators.ordering import exact_quantiles
 from riskmill.plans.silver import load_silver, read_silver
 from riskmill.queries import features, features_sql, streams, streams_sql
 from riskmill.queries.data import LendingData
-from riskmill.runtime import materialize, shared_folder, tune_session
+from riskmill.runtime import materialize, scratch_table, shared_folder, tune_session
 from riskmill.settings import DEFAULTS
 from tests.awkward_tables import BROKER
 from tests.support import assert_matches_sql, day, physical_plan
@@ -100,6 +101,13 @@ def test_a_cluster_must_name_its_shared_folder(spark):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_scratch_table_removes_its_own_folder_and_no_other(spark):
+    kept = materialize(spark.range(3), "probe")
+    with scratch_table(spark.range(5), "probe") as rows:
+        assert rows.count() == 5 and len(list(Path(shared_folder(spark)).glob("probe-*"))) == 2
+    assert kept.count() == 3 and len(list(Path(shared_folder(spark)).glob("probe-*"))) == 1
+
+
 def test_tuning_leaves_what_the_session_has_set(spark):
     with configured(spark, {"spark.sql.codegen.maxFields": "77"}):
         tune_session(spark)
