@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmill.feeds import CLICKSTREAM, FINANCIALS, LEDGER
-from riskmill.models.store import ModelStore
+from riskmill.models.store import ImportedModelStore, ModelStore
 from riskmill.months import month_range
 from riskmill.plans.bronze import load_bronze
 from riskmill.plans.etl import backfill, build_history
@@ -22,9 +22,10 @@ from riskmill.plans.promotion import promote, update_registry
 from riskmill.plans.scoring import score_loans
 from riskmill.plans.silver import load_silver, read_silver
 from riskmill.plans.training import retrain
+from riskmill.queries.catalog import QUERIES
 from riskmill.runtime import tune_session
 from riskmill.settings import DEFAULTS, load_settings
-from riskmill.sources.tables import Datamart
+from riskmill.sources.tables import Datamart, Layer
 from riskmill.streaming.arrivals import StreamRun, read_arrivals
 from riskmill.streaming.clicks import update_click_features
 from riskmill.streaming.ledger import append_to_silver, upsert_labels
@@ -47,12 +48,16 @@ OPTIONS = {
     "inbox": {"help": "folder or glob under which the feed's files arrive"},
     "mart": {"help": "folder of the datamart"},
     "models": {"help": "folder of the model store"},
+    "imported": {"help": "folder of exported model tables that the model store starts from"},
     "month": {"type": first_of_month, "help": "the month to run, or the first of a range"},
     "through": {"type": first_of_month, "help": "the last month of the range"},
     "baseline": {"type": first_of_month, "help": "the silver month that drift is measured from"},
     "run-id": {"help": "a run that is started again under the same id skips the steps that it finished"},
     "format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the arriving files"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
+    "tables": {"help": "folder of the lender's tables, each as <name>.parquet"},
+    "output": {"help": "new folder for the result as Parquet; without it, the first rows are shown"},
     "settings": {"help": "TOML file with the settings that differ from the defaults"},
 }
 
@@ -71,6 +76,9 @@ class Invocation:
 
     @property
     def models(self) -> ModelStore:
+        if self.options.imported:
+            exported = Layer(self.spark, self.options.imported, ".parquet")
+            return ImportedModelStore(self.spark, self.options.models, exported)
         return ModelStore(self.spark, self.options.models)
 
     @property
@@ -96,6 +104,12 @@ class Job:
     run: Callable[[Invocation], DataFrame | StreamingQuery | None]
     required: str
     optional: str = ""
+    configurable: bool = True
+
+    @property
+    def options(self) -> list[str]:
+        implied = {"imported": "models" in self.required.split(), "settings": self.configurable}
+        return [*self.required.split(), *self.optional.split(), *[name for name, applies in implied.items() if applies]]
 
 
 def _bronze(call: Invocation) -> None:
@@ -196,6 +210,12 @@ def _stream_drift(call: Invocation) -> StreamingQuery:
     return update_category_drift(rows, baseline, columns, call.mart.live_drift, call.stream_run, call.settings)
 
 
+def _query(call: Invocation) -> DataFrame | None:
+    """Run one of the ready-made queries, which use the default settings."""
+    result = QUERIES[call.options.name](call.spark, call.options.tables)
+    return result.write.parquet(call.options.output) if call.options.output else result
+
+
 JOBS = {
     "bronze": Job(_bronze, "raw mart", "month through"),
     "silver": Job(_silver, "mart", "month through"),
@@ -215,19 +235,21 @@ JOBS = {
     "stream-scores": Job(_stream_scores, "inbox mart models", "format interval"),
     "stream-confusion": Job(_stream_confusion, "inbox mart", "format interval"),
     "stream-drift": Job(_stream_drift, "inbox mart baseline", "format interval"),
+    "query": Job(_query, "name tables", "output", configurable=False),
 }
 
 
 def parse_command(arguments: Sequence[str] | None) -> argparse.Namespace:
     """The options of a command line; a faulty one ends the process with a usage message."""
     parser = argparse.ArgumentParser(prog="riskmill", description="Credit-risk data and model jobs on Spark.")
+    parser.set_defaults(settings=None, through=None)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.run.__doc__, description=job.run.__doc__)
-        for option in [*job.required.split(), *job.optional.split(), "settings"]:
+        for option in job.options:
             command.add_argument(f"--{option}", required=option in job.required.split(), **OPTIONS[option])
     options = parser.parse_args(arguments)
-    if getattr(options, "through", None) and not (options.month and options.month <= options.through):
+    if options.through and not (options.month and options.month <= options.through):
         parser.error("--through needs a --month that is not later")
     return options
 

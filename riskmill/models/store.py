@@ -136,7 +136,7 @@ class ModelStore:
 
 
 class ImportedModelStore(ModelStore):
-    """A store that takes over models which were exported as tables, and keeps its own records under ``path``.
+    """A store that starts from models which were exported as tables. What is saved under ``path`` takes precedence.
 
     ``model_cards`` holds all cards, ``model_inputs`` and ``model_trees`` the deployed model, and ``model_registry``
     the registry as it stood.
@@ -147,7 +147,8 @@ class ImportedModelStore(ModelStore):
         self._exported = exported
 
     def documents(self) -> DataFrame:
-        return self._exported.table("model_cards").read()
+        saved = super().documents()
+        return self._exported.table("model_cards").read().join(saved, "folder", "left_anti").unionByName(saved)
 
     def _first_registry(self) -> DataFrame:
         registry = self._exported.table("model_registry")
@@ -155,8 +156,9 @@ class ImportedModelStore(ModelStore):
 
     def _read_part(self, folder: str, part: str) -> dict | list | None:
         table = self._exported.table("model_cards" if part == "card" else f"model_{part}")
-        if folder != DEPLOYED_FOLDER or not table.exists():
-            return None
+        saved = super()._read_part(folder, part)
+        if saved or folder != DEPLOYED_FOLDER or not table.exists():
+            return saved
         if part == "card":
             document = table.read().where(F.col("folder") == folder).first()
             return document and _parse_json(document.card_json)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class NumberRule:
     values over ``maximum`` are capped, and ``decimals`` are kept with halves going up.
     """
 
-    underscores: str = "all"
+    underscores: Literal["all", "outer", "none"] = "all"
     minimum: float | None = None
     maximum: float | None = None
     decimals: int | None = None

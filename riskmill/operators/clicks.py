@@ -20,12 +20,12 @@ from riskmill.operators.joins import busy_values, look_up
 
 # An optional column of a table of loans, for loans that are described anew by every monthly run. It becomes part of
 # the loan's key, and hides the clicks that lie outside the window of that run's own month.
-RUN_MONTH = "run_month"
+RUN_COLUMN = "run_month"
 
 
 def loan_keys(loans: DataFrame) -> list[str]:
     """The columns that identify a row of a table of loans."""
-    return [name for name in (*LOAN_KEY, RUN_MONTH) if name in loans.columns]
+    return [name for name in (*LOAN_KEY, RUN_COLUMN) if name in loans.columns]
 
 
 def join_lookback(loans: DataFrame, dated: DataFrame, months: int) -> DataFrame:
@@ -41,8 +41,8 @@ def join_lookback(loans: DataFrame, dated: DataFrame, months: int) -> DataFrame:
     touched = F.array(*[F.add_months(month_of(start), -back) for back in range(months + 1)])
     loan_months = loans.select(*loan_keys(loans), F.explode(touched).alias("month")).where(F.col("month") < start)
     pairs = look_up(loan_months, dated.withColumn("month", month_of(day)), ["customer_id", "month"]).drop("month")
-    if RUN_MONTH in loans.columns:
-        pairs = pairs.where(in_window_of(F.col(RUN_MONTH)))
+    if RUN_COLUMN in loans.columns:
+        pairs = pairs.where(in_window_of(F.col(RUN_COLUMN)))
     return pairs.where(in_window_of(start)).withColumn("is_last_month", day == F.add_months(start, -1))
 
 

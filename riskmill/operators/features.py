@@ -18,7 +18,7 @@ from riskmill.functions.numbers import flag
 from riskmill.functions.sql import quoted
 from riskmill.functions.text import or_default
 from riskmill.months import preceding
-from riskmill.operators.clicks import RUN_MONTH, ClickWindow, join_lookback, loan_keys
+from riskmill.operators.clicks import RUN_COLUMN, ClickWindow, join_lookback, loan_keys
 from riskmill.operators.joins import union_by_name
 from riskmill.runtime import distinct_dates
 from riskmill.settings import FeatureSettings
@@ -146,9 +146,9 @@ def active_loan_features(feeds: CleanFeeds, months: Sequence[date], settings: Fe
     present = set(distinct_dates(feeds.click_dates.where(loaded), "snapshot_date"))
     complete = [month for month in months if present.issuperset(preceding([month], settings.lookback_months))]
     on_the_books = feeds.ledger.where(on_dates("snapshot_date", complete))
-    loans = on_the_books.select(*LOAN_KEY, F.col("snapshot_date").alias(RUN_MONTH)).dropna().distinct()
+    loans = on_the_books.select(*LOAN_KEY, F.col("snapshot_date").alias(RUN_COLUMN)).dropna().distinct()
     seen = replace(_applications_of(feeds, complete), clicks=feeds.clicks.where(loaded))
-    return add_loan_features(loans, seen, settings).withColumnRenamed(RUN_MONTH, "snapshot_date")
+    return add_loan_features(loans, seen, settings).withColumnRenamed(RUN_COLUMN, "snapshot_date")
 
 
 def store_features(feeds: CleanFeeds, months: Sequence[date], settings: FeatureSettings) -> DataFrame:

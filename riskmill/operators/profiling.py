@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.functions.dates import month_of
@@ -16,10 +16,15 @@ def row_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def share_within(count: str, *group: str) -> Column:
+    """A count as a share of its group's total, for a summary that has few rows per group."""
+    return F.col(count) / F.sum(count).over(Window.partitionBy(*group))
+
+
 def value_shares(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """``row_count`` and ``share`` of each non-null value within each group, for a column with few values."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*by)))
+    return counts.withColumn("share", share_within("row_count", *by))
 
 
 def value_profile(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date
 from pathlib import Path
-from typing import Any, get_args
+from typing import Any, Literal, get_args, get_origin
 
 from riskmill.feeds import CLICK_MEASURES, FEEDS, Feed
 
@@ -21,7 +21,7 @@ class FeatureSettings:
     months are read. Training and scoring take just the new loans either way; drift is measured on all that is stored.
     """
 
-    population: str = "new"
+    population: Literal["new", "active"] = "new"
     # The application columns that become features, in the store's order.
     attributes: tuple[str, ...] = ("age", "age_valid", "occupation")
     financials: tuple[str, ...] = (
@@ -208,6 +208,8 @@ def _overlay(current: Any, declared: Any, stated: Any) -> Any:
             raise ValueError(f"{declared.__name__} has no setting named {', '.join(unknown)}.")
         changes = {name: _overlay(getattr(current, name, None), types[name], value) for name, value in stated.items()}
         return declared(**changes) if current is None else replace(current, **changes)
+    if get_origin(declared) is Literal and stated not in get_args(declared):
+        raise ValueError(f"{stated!r} is not one of {', '.join(get_args(declared))}.")
     if isinstance(stated, dict):
         entries, entry_type = current or {}, get_args(declared)[1]
         return {**entries, **{key: _overlay(entries.get(key), entry_type, value) for key, value in stated.items()}}

@@ -76,6 +76,14 @@ def test_the_registry_keeps_a_version_whose_card_has_become_corrupt(models, tmp_
     assert_same_rows(models.registry().select("model_version", "oot_auc"), first)
 
 
+def test_an_imported_store_goes_on_with_models_of_its_own(spark, awkward_dir):
+    store = LendingData(spark, awkward_dir).models
+    imported, folders = store.load(DEPLOYED_FOLDER), sorted(values(store.documents(), "folder"))
+    store.save("2024-01-01", replace(imported, version="refitted"))
+    assert store.load("2024-01-01").nodes == imported.nodes and sorted(values(store.documents(), "folder")) == folders
+    assert values(store.cards().where("folder = '2024-01-01'"), "model_version") == ["refitted"]
+
+
 def test_an_unreadable_registry_is_started_afresh(models, tmp_path):
     update_registry(models)
     for part in (tmp_path / "store/registry/1").glob("*.parquet"):

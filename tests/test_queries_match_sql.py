@@ -1,24 +1,19 @@
 """Every query that SQL can state gives the rows of that SQL, on sample, awkward and empty tables."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-import riskmill.queries
+from riskmill.queries.catalog import QUERIES
 from tests.support import assert_matches_sql, physical_plan
 
 
 def stated_queries():
-    for module in pkgutil.iter_modules(riskmill.queries.__path__, "riskmill.queries."):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                is_own_query = query.__module__ == queries.__name__ and not name.startswith("_")
-                if is_own_query and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in QUERIES.items():
+        if query.__module__ != "riskmill.queries.training":
+            statements = importlib.import_module(f"{query.__module__}_sql")
+            if hasattr(statements, name.upper()):
+                yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

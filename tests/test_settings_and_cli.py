@@ -30,12 +30,21 @@ def test_a_file_changes_only_what_it_states():
     assert (settings.monitoring.floors.auc, settings.monitoring.floors.ks) == (0.72, 0.40)
 
 
-def test_a_misspelt_setting_is_refused(tmp_path):
-    (tmp_path / "settings.toml").write_text("[training]\nscael = true\n")
-    with pytest.raises(ValueError, match="scael"):
+@pytest.mark.parametrize("line, culprit", [("training.scael = true", "scael"), ("features.population = 'all'", "all")])
+def test_a_misspelt_setting_is_refused(tmp_path, line, culprit):
+    (tmp_path / "settings.toml").write_text(line)
+    with pytest.raises(ValueError, match=culprit):
         load_settings(tmp_path / "settings.toml")
 
 
+def test_a_query_is_shown_or_stored(spark, awkward_dir, tmp_path, capsys):
+    command = ["query", "--name", "feed_date_ranges", "--tables", awkward_dir]
+    main(command)
+    main([*command, "--output", str(tmp_path / "ranges")])
+    assert "gap_count" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "ranges")).count() == 5
+
+
 @pytest.mark.parametrize("options", ["--month 2024-06-15", "--through 2024-06", "--month 2024-06 --through 2024-05"])
 def test_a_faulty_range_is_refused(options):
     with pytest.raises(SystemExit):

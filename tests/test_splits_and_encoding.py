@@ -11,6 +11,7 @@ from riskmill.operators.splits import (
     window_as_of,
     windows_by_cutoff,
 )
+from riskmill.plans.model_ready import impute_and_encode
 from riskmill.settings import DEFAULTS, SplitMonths
 from tests.support import assert_same_rows, day, frame
 
@@ -49,6 +50,13 @@ def test_fitted_statistics(spark):
     assert fit_scales(rows, ["x", "c"]) == {"x": Scale(1.5, 0.5), "c": Scale(5, 1)}
 
 
+def test_held_out_rows_shape_neither_fills_nor_indicators(spark):
+    rows = [("train", 30, "Cook"), ("train", None, None), *[("oot", 99, "Pilot")] * 5, ("oot", None, "Cook")]
+    encoded = impute_and_encode(frame(spark, rows, "split string, age int, occupation string"))
+    assert encoded.columns == ["split", "age", "occupation_Cook", "occupation_Unknown"]
+    assert set(encoded.collect()) == {("train", 30, 1, 0), ("train", 30, 0, 1), ("oot", 99, 0, 0), ("oot", 30, 1, 0)}
+
+
 def test_vocabulary_orders(spark):
     rows = frame(spark, zip(["b", "b", "a", "B", None, "😀", "Ｚ"]), "t string")
     assert [one.category for one in fit_sorted_indicators(rows, ["t"])] == ["B", "a", "b", "Ｚ", "😀", None]
