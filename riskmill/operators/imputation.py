@@ -17,9 +17,9 @@ from riskmill.settings import FillRules
 
 @dataclass(frozen=True)
 class Scale:
-    """What is subtracted from a column, and what it is then divided by."""
+    """What is subtracted from a column, and what it is then divided by. Without a center the result is null."""
 
-    center: float = 0.0
+    center: float | None = 0.0
     spread: float = 1.0
 
 
@@ -61,12 +61,13 @@ def fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Each column's mean and population standard deviation. A constant column is centred but not divided."""
     moments = [f"struct(avg({name}), stddev_pop({name})) as {name}" for name in map(quoted, columns)]
     fitted = train.selectExpr(*moments).first().asDict() if columns else {}
-    return {name: Scale(mean or 0.0, deviation or 1.0) for name, (mean, deviation) in fitted.items()}
+    return {name: Scale(mean, deviation or 1.0) for name, (mean, deviation) in fitted.items()}
 
 
 def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Apply fitted scales."""
-    return rows.withColumns({name: (F.col(quoted(name)) - by.center) / by.spread for name, by in scales.items()})
+    scaled = {name: (F.col(quoted(name)) - F.lit(by.center)) / by.spread for name, by in scales.items()}
+    return rows.withColumns(scaled)
 
 
 def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

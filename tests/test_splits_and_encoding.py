@@ -3,7 +3,7 @@ import pytest
 from riskmill.months import month_range, shift
 from riskmill.operators import encoding
 from riskmill.operators.encoding import Indicator, fit_frequent_indicators, fit_sorted_indicators, indicator_columns
-from riskmill.operators.imputation import Scale, fit_medians, fit_modes, fit_scales
+from riskmill.operators.imputation import Scale, fit_medians, fit_modes, fit_scales, standardize
 from riskmill.operators.splits import (
     add_stratified_folds,
     rolling_windows,
@@ -50,6 +50,11 @@ def test_fitted_statistics(spark):
     assert fit_scales(rows, ["x", "c"]) == {"x": Scale(1.5, 0.5), "c": Scale(5, 1)}
 
 
+def test_a_column_without_training_values_is_scaled_to_null(spark):
+    scales = fit_scales(frame(spark, [(None,)], "x double"), ["x"])
+    assert standardize(frame(spark, [(3.0,)], "x double"), scales).collect() == [(None,)]
+
+
 def test_held_out_rows_shape_neither_fills_nor_indicators(spark):
     rows = [("train", 30, "Cook"), ("train", None, None), *[("oot", 99, "Pilot")] * 5, ("oot", None, "Cook")]
     encoded = impute_and_encode(frame(spark, rows, "split string, age int, occupation string"))
