@@ -81,6 +81,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     return tables | {"feed_lines": _feed_lines(), **_model_tables()}
 
 
+def patchy_tables() -> dict[str, list]:
+    """A lender whose applications and scores begin after the training and baseline months, and lack whole columns."""
+    tables = {name: arrow_table(rows, SCHEMAS[name]).to_pylist() for name, rows in awkward_tables(seed=2).items()}
+    for name in (ATTRIBUTES, FINANCIALS, "model_predictions"):
+        tables[name] = [row for row in tables[name] if (row["snapshot_date"] or date.max) >= day("2024-02")]
+    for name, unfilled in ((FINANCIALS, ["monthly_inhand_salary", "credit_mix"]), (CLICKSTREAM, ["fe_1", "fe_4"])):
+        tables[name] = [row | dict.fromkeys(unfilled) for row in tables[name]]
+    return tables
+
+
 def _last_day(month: date) -> date:
     return shift(month, 1) - timedelta(days=1)
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from riskmill.feeds import FEEDS
 from riskmill.sources.csv_files import CSV_DIALECT
-from tests.awkward_tables import MODEL_TABLES, awkward_tables, write_tables
+from tests.awkward_tables import MODEL_TABLES, awkward_tables, patchy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def patchy_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("patchy"), patchy_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     """A lender who has a model but no data."""

@@ -74,13 +74,17 @@ def physical_plan(rows: DataFrame) -> str:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = open_tables(data_dir).sql(sql)
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    try:
+        assert_same_rows(result, expected.fetchall())
+    except AssertionError as difference:
+        difference.add_note(f"The tables are in {data_dir}.")
+        raise
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows in any order, repeats included, with floats equal to nine digits."""
     got, wanted = _sorted(actual), _sorted(expected)
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}"
     for got_row, wanted_row in zip(got, wanted):
         assert _close(got_row, wanted_row), f"\n{got_row} is not\n{wanted_row}"
 

@@ -1,10 +1,11 @@
-"""Every query that SQL can state gives the rows of that SQL, on sample, awkward and empty tables."""
+"""Every query that SQL can state gives the rows of that SQL, on sample, awkward, patchy and empty tables."""
 
 import importlib
 
 import pytest
 
 from riskmill.queries.catalog import QUERIES
+from riskmill.runtime import concurrently
 from tests.support import assert_matches_sql, physical_plan
 
 
@@ -16,11 +17,13 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query, sql", list(stated_queries()))
-def test_query_gives_the_rows_of_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+def test_query_gives_the_rows_of_its_sql(spark, sample_dir, awkward_dir, patchy_dir, empty_dir, query, sql):
+    def checked(data_dir: str):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, sql, data_dir)
+        return result
+
+    for result in concurrently(spark, checked, [sample_dir, awkward_dir, patchy_dir, empty_dir]):
+        plan = physical_plan(result)
+        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
