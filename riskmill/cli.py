@@ -213,7 +213,10 @@ def _stream_drift(call: Invocation) -> StreamingQuery:
 def _query(call: Invocation) -> DataFrame | None:
     """Run one of the ready-made queries, which use the default settings."""
     result = QUERIES[call.options.name](call.spark, call.options.tables)
-    return result.write.parquet(call.options.output) if call.options.output else result
+    if not call.options.output:
+        return result
+    result.write.parquet(call.options.output)
+    return None
 
 
 JOBS = {

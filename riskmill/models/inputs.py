@@ -5,6 +5,7 @@ Training and scoring go through the same list, which is saved with the model, so
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,14 +81,19 @@ def fit_inputs(train: DataFrame, settings: Settings) -> list[ModelInput]:
     leading = _first_mentions(numeric, settings.training.imputed, incomplete)
     scales = fit_scales(fill_nulls(nan_as_null(train, nullable), fills), leading) if settings.training.scale else {}
 
-    def number(name: str) -> tuple:
+    input_numbers = count()
+
+    def numeric_input(name: str) -> ModelInput:
+        if name not in fills:
+            return ModelInput(next(input_numbers), name, PLAIN)
         scale = scales.get(name, Scale())
-        return (name, IMPUTED, fills[name], None, scale.center, scale.spread) if name in fills else (name, PLAIN)
+        return ModelInput(next(input_numbers), name, IMPUTED, fills[name], center=scale.center, spread=scale.spread)
 
-    ordered = [number(name) for name in leading]
-    ordered += [(indicator.column, INDICATOR, None, indicator.category) for indicator in indicators]
-    ordered += [number(name) for name in numeric if name not in leading]
-    return [ModelInput(input_no, *details) for input_no, details in enumerate(ordered)]
+    return [
+        *[numeric_input(name) for name in leading],
+        *[ModelInput(next(input_numbers), one.column, INDICATOR, category=one.category) for one in indicators],
+        *[numeric_input(name) for name in numeric if name not in leading],
+    ]
 
 
 def input_vector(inputs: Sequence[ModelInput], rows: DataFrame) -> Column:

@@ -42,9 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="riskmill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskmill-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -53,6 +52,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

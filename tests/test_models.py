@@ -51,9 +51,9 @@ def test_inputs_are_ordered_filled_and_scaled(spark):
 
 def test_exported_trees_score_as_mllib_does(train):
     inputs = fit_inputs(train, DEFAULTS)
-    with training_vectors(train, inputs, "customer_id") as vectors:
-        boosted = SMALL.classifier().fit(vectors)
-        expected = boosted.transform(vectors).select("customer_id", vector_to_array("probability")[1]).collect()
+    vectors = training_vectors(train, inputs, "customer_id")
+    boosted = SMALL.classifier().fit(vectors)
+    expected = boosted.transform(vectors).select("customer_id", vector_to_array("probability")[1])
     scored = export_model(boosted, "v1", inputs).model.add_score(train)
     assert_same_rows(scored.select("customer_id", "prediction_score"), expected)
 
