@@ -1,14 +1,19 @@
+import csv
+import io
+import random
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskmill.feeds import ATTRIBUTES, FEEDS, LEDGER, Feed
 from riskmill.plans.bronze import load_bronze
 from riskmill.plans.silver import load_silver
 from riskmill.queries.loading import financials_csv_parse
 from riskmill.settings import DEFAULTS
-from riskmill.sources.csv_files import read_feed
+from riskmill.sources.csv_files import CSV_DIALECT, read_feed
+from riskmill.sources.csv_lines import split_fields
 from riskmill.sources.tables import Datamart, Table
 from tests.support import assert_same_rows, day, frame, values
 
@@ -94,3 +99,34 @@ def test_each_rejected_branch_file_is_reported(spark, awkward_dir, caplog):
     assert "Rejecting file 2 " in caplog.text
     first = rows.where("line_no = 1").select("customer_id", "type_of_loan", "monthly_inhand_salary", "credit_mix")
     assert first.collect() == [("A", 'Auto Loan, and "Big" Loan', 150.0, None)]
+
+
+def random_fields(alphabet: str, rows: int = 3000) -> list[list[str]]:
+    """Rows of three short texts, made up for the test from the characters that trouble CSV readers."""
+    rng = random.Random(4)
+    return [["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(3)] for _ in range(rows)]
+
+
+def as_csv(rows: list[list[str]]) -> str:
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows(rows)
+    return text.getvalue()
+
+
+def test_lines_are_split_back_into_the_fields_that_were_written(spark):
+    rows = random_fields('a,"\\ #é\t')
+    lines = frame(spark, zip(as_csv(rows).splitlines()), "line string")
+    assert values(lines.select(split_fields(F.col("line")).alias("fields")), "fields") == rows
+
+
+@pytest.mark.parametrize("writer", ["python", "spark"])
+@pytest.mark.parametrize("line_breaks", ["", "\n"], ids=["single line", "multi line"])
+def test_any_text_survives_a_delivery(spark, tmp_path, writer, line_breaks):
+    names, path = ["customer_id", "customer_name", "ssn", "snapshot_date"], tmp_path / "a.csv"
+    rows = [[*fields, str(JUNE)] for fields in random_fields('a,"\\ #é\t' + line_breaks)]
+    if writer == "python":
+        path.write_text(as_csv([names, *rows]))
+    else:
+        frame(spark, rows, ", ".join(f"{name} string" for name in names)).write.options(**CSV_DIALECT).csv(str(path))
+    delivered = read_feed(spark, str(path), FEEDS[ATTRIBUTES], multi_line=bool(line_breaks))
+    assert_same_rows(delivered, [(*[text or None for text in row[:3]], JUNE) for row in rows])
