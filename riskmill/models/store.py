@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,21 +108,22 @@ class ModelStore:
         return folder
 
     def registry(self) -> DataFrame:
-        """The latest revision of the registry that was written to the end, or an empty registry."""
-        revision = self._latest_revision()
-        if revision is None:
-            return self._first_registry()
-        reader = self.spark.read.schema(REGISTRY_SCHEMA).option("ignoreCorruptFiles", True)
-        return reader.parquet(f"{self._folder.path}/registry/{revision}")
+        """The latest revision of the registry that can be read. Without any, the registry starts afresh."""
+        for revision in sorted(self._revisions(), reverse=True):
+            registry = self.spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self._folder.path}/registry/{revision}")
+            if _is_readable(registry):
+                return registry
+            logger.warning("Passing over revision %d of the registry: it cannot be read.", revision)
+        return self._first_registry()
 
     def save_registry(self, registry: DataFrame) -> None:
         """Store the next revision. The one that it was merged from stays, so a failed write loses nothing."""
-        revision = (self._latest_revision() or 0) + 1
+        revision = max(self._revisions(), default=0) + 1
         registry.write.mode("overwrite").parquet(f"{self._folder.path}/registry/{revision}")
         self._folder.write_text(f"registry/{revision}/_COMPLETE", "")
 
-    def _latest_revision(self) -> int | None:
-        return max((int(path.split("/")[-2]) for path in self._folder.matching("registry/*/_COMPLETE")), default=None)
+    def _revisions(self) -> list[int]:
+        return [int(path.split("/")[-2]) for path in self._folder.matching("registry/*/_COMPLETE")]
 
     def _first_registry(self) -> DataFrame:
         return empty_frame(self.spark, REGISTRY_SCHEMA)
@@ -165,6 +167,16 @@ class ImportedModelStore(ModelStore):
         return [row.asDict() for row in collect_bounded(table.read().drop("node_id"), MAX_MODEL_ROWS, f"model {part}")]
 
 
+def _is_readable(rows: DataFrame) -> bool:
+    try:
+        rows.write.format("noop").mode("append").save()
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return False
+    return True
+
+
 def _parse_json(text: str | None) -> dict | list | None:
     try:
         return json.loads(text or "")

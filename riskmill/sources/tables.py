@@ -71,10 +71,12 @@ class Table:
         """Add new columns to the table's schema. Changing a type would make stored files unreadable."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = self._stored_schema() or StructType()
+        types = {column.name.lower(): column.dataType.simpleString() for column in stored}
         for column in schema:
-            if column.name in stored.names and stored[column.name].simpleString() != column.simpleString():
-                raise TypeError(f"{self.path} holds {stored[column.name].simpleString()}, not {column.simpleString()}.")
-        if added := [column for column in schema if column.name not in stored.names]:
+            offered = column.dataType.simpleString()
+            if (held := types.get(column.name.lower(), offered)) != offered:
+                raise TypeError(f"{self.path} holds {column.name}:{held}, not {offered}.")
+        if added := [column for column in schema if column.name.lower() not in types]:
             self._folder.write_text(SCHEMA_FILE, StructType([*stored, *added]).json())
 
     def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> None:

@@ -84,10 +84,14 @@ def test_an_imported_store_goes_on_with_models_of_its_own(spark, awkward_dir):
     assert values(store.cards().where("folder = '2024-01-01'"), "model_version") == ["refitted"]
 
 
-def test_an_unreadable_registry_is_started_afresh(models, tmp_path):
+def test_an_unreadable_registry_gives_way_to_the_one_before_or_to_none(models, tmp_path, caplog):
     update_registry(models)
-    for part in (tmp_path / "store/registry/1").glob("*.parquet"):
-        part.write_bytes(b"made-up damage")
+    update_registry(models)
+    for revision, rows_left in ((2, 3), (1, 0)):
+        for part in (tmp_path / f"store/registry/{revision}").glob("*.parquet"):
+            part.write_bytes(b"made-up damage")
+        assert models.registry().count() == rows_left
+        assert f"Passing over revision {revision}" in caplog.text
     update_registry(models)
     assert models.registry().count() == 3
 

@@ -49,6 +49,8 @@ def test_a_later_month_may_add_a_column_but_not_change_a_type(spark, tmp_path):
     table.replace_partitions(frame(spark, [(MAY, 1)], SCHEMA))
     table.replace_partitions(frame(spark, [(JUNE, "x")], "snapshot_date date, note string"))
     assert_same_rows(table.read(), [(MAY, 1, None), (JUNE, None, "x")])
+    table.replace_partitions(frame(spark, [(JUNE, "y")], "snapshot_date date, NOTE string"))
+    assert_same_rows(table.read(), [(MAY, 1, None), (JUNE, None, "y")])
     with pytest.raises(TypeError, match="n:int"):
         table.replace_partitions(frame(spark, [(JUNE, "1")], "snapshot_date date, n string"))
 
