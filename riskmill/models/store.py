@@ -67,7 +67,9 @@ class ModelStore:
         """The ``folder`` and ``card_json`` of every model."""
         if not self._folder.matching("models/*/card.json"):
             return empty_frame(self.spark, "folder string, card_json string")
-        files = self.spark.read.text(f"{self._folder.path}/models/*/card.json", wholetext=True)
+        files = self.spark.read.text(
+            f"{self._folder.path}/models", wholetext=True, pathGlobFilter="card.json", recursiveFileLookup=True
+        )
         folder_in_uri = "element_at(split(_metadata.file_path, '/'), -2)"
         return files.selectExpr(f"url_decode(replace({folder_in_uri}, '+', '%2B')) as folder", "value as card_json")
 
