@@ -2,9 +2,10 @@
 
 A loan's window runs from ``months`` calendar months before its start up to, but not including, the start.
 
-Clicks meet loans by customer and month, never by customer alone. Most customers have one click row a month, which
-aggregating would only widen, so their rows are shuffled once, as they are. A broker's id, though, can stand on a third
-of all rows and on many loans. The rows of such busy customers are reduced to one per date before they are shuffled.
+Clicks meet loans by customer and month, never by customer alone. Loans that are measured to be few, as in a single
+month's run, are broadcast, and the clicks stay where they are. Otherwise the clicks are shuffled once, as they are:
+most customers have one row a month, which aggregating would only widen. A broker's id, though, can stand on a third of
+all rows and on many loans, so the rows of such busy customers are first reduced to one per date.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from riskmill.feeds import LOAN_KEY, SNAPSHOT_KEY
 from riskmill.functions.dates import month_of
 from riskmill.functions.sql import quoted
-from riskmill.operators.joins import busy_values, look_up
+from riskmill.operators.joins import busy_values, fits_broadcast, look_up
+from riskmill.runtime import together
 
 # An optional column of a table of loans, for loans that are described anew by every monthly run. It becomes part of
 # the loan's key, and hides the clicks that lie outside the window of that run's own month.
@@ -28,7 +30,7 @@ def loan_keys(loans: DataFrame) -> list[str]:
     return [name for name in (*LOAN_KEY, RUN_COLUMN) if name in loans.columns]
 
 
-def join_lookback(loans: DataFrame, dated: DataFrame, months: int) -> DataFrame:
+def join_lookback(loans: DataFrame, dated: DataFrame, months: int, broadcast_loans: bool = False) -> DataFrame:
     """Pair each loan with its customer's ``dated`` rows in its window.
 
     ``is_last_month`` marks the rows that are dated exactly one month before the start.
@@ -40,6 +42,8 @@ def join_lookback(loans: DataFrame, dated: DataFrame, months: int) -> DataFrame:
 
     touched = F.array(*[F.add_months(month_of(start), -back) for back in range(months + 1)])
     loan_months = loans.select(*loan_keys(loans), F.explode(touched).alias("month")).where(F.col("month") < start)
+    if broadcast_loans:
+        loan_months = F.broadcast(loan_months)
     pairs = look_up(loan_months, dated.withColumn("month", month_of(day)), ["customer_id", "month"]).drop("month")
     if RUN_COLUMN in loans.columns:
         pairs = pairs.where(in_window_of(F.col(RUN_COLUMN)))
@@ -88,13 +92,18 @@ class ClickWindow:
 
     def totals(self, loans: DataFrame, clicks: DataFrame) -> DataFrame:
         """Per loan with clicks in its window: ``click_rows``, each measure's sum and count, and ``last_month``."""
-        keys, busy = loan_keys(loans), busy_values(clicks, "customer_id")
+        keys = loan_keys(loans)
+        few_loans, busy = together(
+            loans.sparkSession,
+            lambda: fits_broadcast(loans.select(*keys), copies=self.months + 1),
+            lambda: busy_values(clicks, "customer_id"),
+        )
         is_busy = F.col("customer_id").isin(busy)
         row = F.expr(f"struct({', '.join(map(quoted, self.measures))})")
 
         def per_loan(dated: DataFrame, totals: list[Column], candidate: Column) -> DataFrame:
             last_month = F.min(F.when(F.col("is_last_month"), candidate)).alias("last_month")
-            return join_lookback(loans, dated, self.months).groupBy(*keys).agg(*totals, last_month)
+            return join_lookback(loans, dated, self.months, few_loans).groupBy(*keys).agg(*totals, last_month)
 
         ordinary = per_loan(clicks.where(~is_busy), self._totals_of_rows(), row)
         if not busy:

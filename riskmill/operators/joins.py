@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 BUSY_ROWS = 50_000
 PROBE_SHARE = 0.002
 MAX_BUSY_VALUES = 1_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+# What a row of a few keys takes in a broadcast hash table, besides its text.
+KEY_ROW_BYTES = 72
 
 
 def busy_values(rows: DataFrame, column: str) -> list:
@@ -21,6 +24,13 @@ def busy_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in busiest]
 
 
+def fits_broadcast(keys: DataFrame, copies: int = 1) -> bool:
+    """Measure whether a table of keys, with each row repeated ``copies`` times, is small enough to broadcast."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in keys.dtypes if data_type == "string"]
+    size = keys.agg(F.sum(sum(texts, F.lit(KEY_ROW_BYTES)))).first()[0] or 0
+    return size * copies <= MAX_BROADCAST_BYTES
+
+
 def look_up(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a hot key does not end up in one task.
 

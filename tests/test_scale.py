@@ -22,6 +22,8 @@ from riskmill.settings import DEFAULTS
 from tests.awkward_tables import BROKER
 from tests.support import assert_matches_sql, day, physical_plan
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def configured(spark, settings: dict[str, str]):
@@ -53,17 +55,27 @@ def test_a_key_with_a_third_of_the_rows_is_found_busy(spark):
     ],
     ids=["loans", "active book", "stream"],
 )
-def test_the_route_of_busy_customers_gives_the_same_features(spark, awkward_dir, monkeypatch, query, sql):
+@pytest.mark.parametrize("room", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_every_route_of_the_clicks_gives_the_same_features(spark, awkward_dir, monkeypatch, query, sql, room):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
     monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
     monkeypatch.setattr(joins, "BUSY_ROWS", 2)
     monkeypatch.setattr(joins, "MAX_BUSY_VALUES", 5)
     assert busy_values(LendingData(spark, awkward_dir).raw(CLICKSTREAM), "customer_id")[0] == BROKER
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+@pytest.mark.parametrize("room, is_broadcast", [(1_000, False), (2**20, True)])
+def test_loans_are_broadcast_only_if_they_fit(spark, awkward_dir, monkeypatch, room, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        assert ("BroadcastExchange" in final_plan(features.loan_click_features(spark, awkward_dir))) == is_broadcast
 
 
 def test_a_lookup_of_a_hot_key_is_split_between_tasks(spark):
     small_partitions = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **NO_AUTOMATIC_BROADCAST,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
