@@ -6,6 +6,7 @@ from riskmill.cli import main
 from riskmill.feeds import CLICKSTREAM, FEEDS, FINANCIALS, LEDGER
 from riskmill.models.store import ModelStore
 from riskmill.operators.cleaning import NumberRule
+from riskmill.queries.catalog import QUERIES
 from riskmill.settings import DEFAULTS, load_settings
 from riskmill.sources.tables import Datamart
 from tests.support import assert_same_rows, day, values
@@ -37,6 +38,11 @@ def test_a_misspelt_setting_is_refused(tmp_path, line, culprit):
         load_settings(tmp_path / "settings.toml")
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 def test_a_query_is_shown_or_stored(spark, awkward_dir, tmp_path, capsys):
     command = ["query", "--name", "feed_date_ranges", "--tables", awkward_dir]
     main(command)

@@ -20,7 +20,7 @@ from riskmill.streaming.ledger import append_to_silver, upsert_labels
 from riskmill.streaming.merge import TableMerger
 from riskmill.streaming.monitoring import update_category_drift, update_confusion_metrics
 from riskmill.streaming.scoring import score_arriving_loans
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, open_tables
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, day, frame, open_tables, values
 
 
 @pytest.fixture
@@ -89,6 +89,22 @@ def test_category_drift(data, check_stream):
     check_stream(start, data.mart.live_drift, streams_sql.STREAM_CATEGORY_DRIFT, FINANCIALS)
 
 
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, data, tmp_path):
+    inbox, labels = tmp_path / "inbox", data.mart.live_labels
+    inbox.mkdir()
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="1 second")
+    stream = upsert_labels(read_arrivals(spark, str(inbox), FEEDS[LEDGER]), labels, run)
+    try:
+        for flag, overdue in enumerate([0.0, 9.0]):
+            row = {"customer_id": "A", "loan_start_date": day("2024-01"), "overdue_amt": overdue}
+            pq.write_table(arrow_table([row], FEEDS[LEDGER].schema), tmp_path / f"{flag}.parquet")
+            (inbox / f"{flag}.parquet").hardlink_to(tmp_path / f"{flag}.parquet")
+            stream.processAllAvailable()
+            assert values(labels.read(), "default_flag") == [flag]
+    finally:
+        stream.stop()
+
+
 def test_a_partition_that_was_lost_while_being_replaced_comes_back(spark, tmp_path):
     table, schema = Table(spark, tmp_path / "t"), "snapshot_date date, n bigint"
     merger = TableMerger(table, tmp_path / "j", lambda rows: rows.groupBy("snapshot_date").agg(F.sum("n").alias("n")))
