@@ -12,23 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from riskmill.feeds import CLICKSTREAM, FINANCIALS, LEDGER
 from riskmill.models.store import ImportedModelStore, ModelStore
 from riskmill.months import month_range
-from riskmill.plans.bronze import load_bronze
+from riskmill.operators.labels import add_lagged_labels
+from riskmill.plans.bronze import load_branch_deliveries, load_bronze
 from riskmill.plans.etl import backfill, build_history
 from riskmill.plans.gold import build_gold
+from riskmill.plans.late_ledger import refresh_late_ledger
 from riskmill.plans.lifecycle import run_lifecycle
 from riskmill.plans.model_ready import build_model_ready
 from riskmill.plans.monitoring import Monitored, monitor, stored_reports
 from riskmill.plans.promotion import promote, update_registry
 from riskmill.plans.scoring import score_loans
+from riskmill.plans.shadow import rate_candidates
 from riskmill.plans.silver import load_silver, read_silver
 from riskmill.plans.training import retrain
 from riskmill.queries.catalog import QUERIES
-from riskmill.runtime import tune_session
+from riskmill.runtime import materialize, tune_session
 from riskmill.settings import DEFAULTS, load_settings
 from riskmill.sources.tables import Datamart, Layer
 from riskmill.streaming.arrivals import StreamRun, read_arrivals
 from riskmill.streaming.clicks import update_click_features
 from riskmill.streaming.ledger import append_to_silver, upsert_labels
+from riskmill.streaming.merge import LiveTables
 from riskmill.streaming.monitoring import update_category_drift, update_confusion_metrics
 from riskmill.streaming.scoring import score_arriving_loans
 
@@ -46,6 +50,7 @@ def first_of_month(text: str) -> date:
 OPTIONS = {
     "raw": {"help": "folder of the delivered CSV files"},
     "inbox": {"help": "folder or glob under which the feed's files arrive"},
+    "late": {"help": "Parquet file or folder of raw ledger rows that came after their month was run"},
     "mart": {"help": "folder of the datamart"},
     "models": {"help": "folder of the model store"},
     "imported": {"help": "folder of exported model tables that the model store starts from"},
@@ -74,12 +79,17 @@ class Invocation:
     def mart(self) -> Datamart:
         return Datamart(self.spark, self.options.mart)
 
+    @property
+    def live(self) -> LiveTables:
+        return LiveTables(self.mart)
+
     @property
     def models(self) -> ModelStore:
+        max_rows = self.settings.training.max_model_rows
         if self.options.imported:
             exported = Layer(self.spark, self.options.imported, ".parquet")
-            return ImportedModelStore(self.spark, self.options.models, exported)
-        return ModelStore(self.spark, self.options.models)
+            return ImportedModelStore(self.spark, self.options.models, exported, max_rows)
+        return ModelStore(self.spark, self.options.models, max_rows)
 
     @property
     def span(self) -> tuple[date, date]:
@@ -117,6 +127,11 @@ def _bronze(call: Invocation) -> None:
     load_bronze(call.options.raw, call.mart.bronze, call.months, call.settings)
 
 
+def _branches(call: Invocation) -> None:
+    """Load some months of the branches' CSV files, whose columns differ, into bronze."""
+    load_branch_deliveries(call.options.raw, call.mart.bronze, call.months, call.settings)
+
+
 def _silver(call: Invocation) -> None:
     """Clean bronze into silver: some months, or the whole history."""
     load_silver(call.mart.bronze, call.mart.silver, call.months, call.settings)
@@ -153,8 +168,8 @@ def _promote(call: Invocation) -> None:
 
 
 def _registry(call: Invocation) -> None:
-    """Merge the candidates' cards into the registry."""
-    update_registry(call.models)
+    """Merge the candidates' cards into the registry: all of them, or as of each run month."""
+    update_registry(call.models, call.months, call.settings)
 
 
 def _score(call: Invocation) -> None:
@@ -167,6 +182,18 @@ def _monitor(call: Invocation) -> None:
     monitor(Monitored.in_datamart(call.mart), call.models, call.mart.reports, call.months, call.settings)
 
 
+def _shadow(call: Invocation) -> DataFrame:
+    """Rate every stored candidate on the matured months after its training."""
+    features, labels = call.mart.feature_store.read(), call.mart.label_store.read()
+    labelled = materialize(add_lagged_labels(features, labels, call.settings.horizon_months), "labelled")
+    return rate_candidates(labelled, call.models, call.settings)
+
+
+def _late_ledger(call: Invocation) -> None:
+    """Carry late ledger rows through silver, gold and the reports."""
+    refresh_late_ledger(call.mart, call.models, call.spark.read.parquet(call.options.late), call.settings)
+
+
 def _lifecycle(call: Invocation) -> DataFrame:
     """Run the full monthly cycle for a range of months."""
     return run_lifecycle(call.options.raw, call.mart, call.models, *call.span, call.settings, call.options.run_id)
@@ -174,32 +201,32 @@ def _lifecycle(call: Invocation) -> DataFrame:
 
 def _stream_ledger(call: Invocation) -> StreamingQuery:
     """Clean ledger files as they arrive."""
-    return append_to_silver(call.arrivals(LEDGER), call.mart.live_ledger, call.stream_run)
+    return append_to_silver(call.arrivals(LEDGER), call.live.ledger, call.stream_run)
 
 
 def _stream_labels(call: Invocation) -> StreamingQuery:
     """Keep the ever-overdue labels current as ledger files arrive."""
-    return upsert_labels(call.arrivals(LEDGER), call.mart.live_labels, call.stream_run, call.settings)
+    return upsert_labels(call.arrivals(LEDGER), call.live.labels, call.stream_run, call.settings)
 
 
 def _stream_clicks(call: Invocation) -> StreamingQuery:
     """Keep the loans' activity current as clickstream files arrive."""
     ledger = call.mart.silver.table(LEDGER).read()
     clicks = call.arrivals(CLICKSTREAM)
-    return update_click_features(clicks, ledger, call.mart.live_activity, call.stream_run, call.settings)
+    return update_click_features(clicks, ledger, call.live.activity, call.stream_run, call.settings)
 
 
 def _stream_scores(call: Invocation) -> StreamingQuery:
     """Score new loans as ledger files arrive."""
     model = call.models.load(call.models.current_folder())
     feeds = replace(read_silver(call.mart.silver), ledger=call.arrivals(LEDGER))
-    return score_arriving_loans(feeds, model, call.mart.live_predictions, call.stream_run, call.settings)
+    return score_arriving_loans(feeds, model, call.live.predictions, call.stream_run, call.settings)
 
 
 def _stream_confusion(call: Invocation) -> StreamingQuery:
     """Keep the confusion counts current as ledger files arrive."""
     ledger, predictions = call.arrivals(LEDGER), call.mart.predictions.read()
-    return update_confusion_metrics(ledger, predictions, call.mart.live_confusion, call.stream_run, call.settings)
+    return update_confusion_metrics(ledger, predictions, call.live.confusion, call.stream_run, call.settings)
 
 
 def _stream_drift(call: Invocation) -> StreamingQuery:
@@ -207,7 +234,7 @@ def _stream_drift(call: Invocation) -> StreamingQuery:
     baseline = call.mart.silver.table(FINANCIALS).read([call.options.baseline])
     columns = [name for name in call.settings.features.categorical if name in baseline.columns]
     rows = call.arrivals(FINANCIALS)
-    return update_category_drift(rows, baseline, columns, call.mart.live_drift, call.stream_run, call.settings)
+    return update_category_drift(rows, baseline, columns, call.live.drift, call.stream_run, call.settings)
 
 
 def _query(call: Invocation) -> DataFrame | None:
@@ -221,6 +248,7 @@ def _query(call: Invocation) -> DataFrame | None:
 
 JOBS = {
     "bronze": Job(_bronze, "raw mart", "month through"),
+    "branches": Job(_branches, "raw mart month", "through"),
     "silver": Job(_silver, "mart", "month through"),
     "gold": Job(_gold, "mart", "month through"),
     "splits": Job(_splits, "mart"),
@@ -228,9 +256,11 @@ JOBS = {
     "backfill": Job(_backfill, "raw mart month", "through run-id"),
     "train": Job(_train, "mart models month", "through run-id"),
     "promote": Job(_promote, "mart models month", "through"),
-    "registry": Job(_registry, "models"),
+    "registry": Job(_registry, "models", "month through"),
     "score": Job(_score, "mart models month", "through"),
     "monitor": Job(_monitor, "mart models month", "through"),
+    "shadow": Job(_shadow, "mart models"),
+    "late-ledger": Job(_late_ledger, "late mart models"),
     "lifecycle": Job(_lifecycle, "raw mart models month", "through run-id"),
     "stream-ledger": Job(_stream_ledger, "inbox mart", "format interval"),
     "stream-labels": Job(_stream_labels, "inbox mart", "format interval"),

@@ -25,10 +25,9 @@ CLICK_MEASURES = tuple(f"fe_{number}" for number in range(1, 21))
 class Feed:
     """One feed.
 
-    ``file_name`` is a CSV file, or a folder of CSV files with the same header, inside the raw folder.
-    ``columns`` declares the delivered types; a feed that declares none has them inferred. A numeric column
-    that is known to arrive dirty is declared as a string, so that bronze keeps the dirt. ``key`` names the
-    columns that ought to identify a row.
+    ``file_name`` is a CSV file, or a folder of CSV files, inside the raw folder. ``columns`` declares the columns with
+    the types that they have in a typed delivery, such as Parquet; one that is known to arrive dirty is a string. From
+    CSV files, bronze keeps every column as text. ``key`` names the columns that ought to identify a row.
     """
 
     file_name: str

@@ -29,10 +29,12 @@ def parse_tag(text: Column) -> Column:
     return parse_date(F.translate(text, "_", "-"))
 
 
-def on_dates(name: str, days: Iterable[date]) -> Column:
-    """Whether the column holds one of ``days``. The filter prunes partitions and reaches the scan."""
-    listed = ", ".join(f"date'{day.isoformat()}'" for day in days)
-    return F.expr(f"{quoted(name)} in ({listed})") if listed else F.lit(False)
+def on_dates(name: str, days: Iterable[date | None]) -> Column:
+    """Whether the column holds one of ``days``, None for null. The filter prunes partitions and reaches the scan."""
+    days = list(days)
+    listed = ", ".join(f"date'{day.isoformat()}'" for day in days if day)
+    tests = [f"{quoted(name)} in ({listed})"] * bool(listed) + [f"{quoted(name)} is null"] * (None in days)
+    return F.expr(" or ".join(tests)) if tests else F.lit(False)
 
 
 def in_months(name: str, months: Iterable[date]) -> Column:

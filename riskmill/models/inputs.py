@@ -74,7 +74,7 @@ def fit_inputs(train: DataFrame, settings: Settings) -> list[ModelInput]:
     medians, indicators, incomplete = together(
         train.sparkSession,
         lambda: fit_medians(train, nullable),
-        lambda: fit_sorted_indicators(train, categorical),
+        lambda: fit_sorted_indicators(train, categorical, settings.features.max_categories),
         lambda: _incomplete_columns(train, nullable),
     )
     fills = {name: medians.get(name, 0.0) for name in nullable}
@@ -87,7 +87,7 @@ def fit_inputs(train: DataFrame, settings: Settings) -> list[ModelInput]:
         if name not in fills:
             return ModelInput(next(input_numbers), name, PLAIN)
         scale = scales.get(name, Scale())
-        return ModelInput(next(input_numbers), name, IMPUTED, fills[name], center=scale.center, spread=scale.spread)
+        return ModelInput(next(input_numbers), name, IMPUTED, fills[name], None, scale.center or 0.0, scale.spread)
 
     return [
         *[numeric_input(name) for name in leading],

@@ -3,7 +3,7 @@
     models/<folder>/    card.json, inputs.json and trees.json of one model
     deployments/        each run's promotion decision, by run month; this says which model is live
     promotion_log/      each installation of a model, by run month
-    registry/           one row per version, in numbered revisions
+    registry/           one row per version, in numbered revisions, each marked with the month of its run
 """
 
 import json
@@ -16,28 +16,37 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmill.functions.dates import parse_tag
 from riskmill.models.inputs import ModelInput
 from riskmill.models.model import Model, TreeNode
 from riskmill.operators.cards import DEPLOYED_FOLDER, is_complete, parse_cards
 from riskmill.operators.governance import REGISTRY_SCHEMA, LiveModel
-from riskmill.runtime import MAX_DISTINCT_DATES, collect_bounded, empty_frame
+from riskmill.runtime import MAX_DISTINCT_DATES, collect_bounded, empty_frame, local_frame
+from riskmill.settings import TrainingSettings
 from riskmill.sources.files import Folder
 from riskmill.sources.tables import Layer
 
 logger = logging.getLogger(__name__)
 
-MAX_MODEL_ROWS = 100_000
-
 
 class IncompleteModel(LookupError):
     """A model's card, inputs or trees are missing or unreadable."""
 
 
+def readable_cards(documents: DataFrame, max_rows: int = TrainingSettings.max_model_rows) -> DataFrame:
+    """The parsed cards of a table of ``folder, card_json``. Each corrupt one is skipped with a warning."""
+    corrupt = documents.where(~is_complete(F.col("card_json"))).select("folder")
+    for row in collect_bounded(corrupt, max_rows, "corrupt model cards"):
+        logger.warning("Skipping the model card of %s: it is not a complete JSON object.", row.folder)
+    return parse_cards(documents)
+
+
 class ModelStore:
     """The models under one folder, and the records of their use."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_rows: int = TrainingSettings.max_model_rows):
         self.spark = spark
+        self._max_rows = max_rows
         self._folder = Folder(spark, path)
         self.deployments = Layer(spark, path).table("deployments", "run_month")
         self.promotion_log = Layer(spark, path).table("promotion_log", "run_month")
@@ -48,21 +57,37 @@ class ModelStore:
         The card is blanked first and written last, so a model whose saving was cut short is never loaded.
         """
         self._folder.write_text(f"models/{folder}/card.json", "")
-        for part, rows in (("inputs", model.inputs), ("trees", model.nodes)):
-            self._folder.write_text(f"models/{folder}/{part}.json", json.dumps([asdict(row) for row in rows]))
+        self.save_inputs(folder, model.inputs)
+        self._folder.write_text(f"models/{folder}/trees.json", json.dumps(list(map(asdict, model.nodes))))
         card = {"model_version": model.version, **(card or {})}
         self._folder.write_text(f"models/{folder}/card.json", json.dumps(card, indent=2))
 
+    def save_inputs(self, folder: str, inputs: Sequence[ModelInput]) -> None:
+        """Store just the fitted preprocessing, scaling included."""
+        self._folder.write_text(f"models/{folder}/inputs.json", json.dumps(list(map(asdict, inputs))))
+
     def load(self, folder: str) -> Model:
-        """The model in a folder, from nothing but what is stored there."""
+        """The model in a folder, from only what is stored there. A candidate's version defaults to that name."""
         version = self._required_part(folder, "card").get("model_version")
-        nodes = [TreeNode(**row) for row in self._required_part(folder, "trees")]
-        return Model(version, self.load_inputs(folder), nodes)
+        if version is None and folder != DEPLOYED_FOLDER:
+            version = folder
+        return _model_of(version, self._required_part(folder, "inputs"), self._required_part(folder, "trees"))
 
     def load_inputs(self, folder: str) -> list[ModelInput]:
         """Just the preprocessing of the model in a folder."""
         return [ModelInput(**row) for row in self._required_part(folder, "inputs")]
 
+    def dated_candidates(self) -> dict[str, tuple[date, Model]]:
+        """The date and model of each folder that is named for a date and has inputs and trees, with a card or not."""
+        names = local_frame(self.spark, zip(self._folders_with_trees()), "folder string")
+        dated = dict(names.withColumn("day", parse_tag(F.col("folder"))).dropna().collect())
+        inputs, trees = (self._read_parts(list(dated), part) for part in ("inputs", "trees"))
+        return {
+            folder: (day, _model_of(folder, inputs[folder], trees[folder]))
+            for folder, day in dated.items()
+            if inputs.get(folder) and trees.get(folder)
+        }
+
     def documents(self) -> DataFrame:
         """The ``folder`` and ``card_json`` of every model."""
         if not self._folder.matching("models/*/card.json"):
@@ -75,11 +100,7 @@ class ModelStore:
 
     def cards(self) -> DataFrame:
         """The parsed cards. Each corrupt one is skipped with a warning."""
-        documents = self.documents()
-        corrupt = documents.where(~is_complete(F.col("card_json"))).select("folder")
-        for row in collect_bounded(corrupt, MAX_MODEL_ROWS, "corrupt model cards"):
-            logger.warning("Skipping the model card of %s: it is not a complete JSON object.", row.folder)
-        return parse_cards(documents)
+        return readable_cards(self.documents(), self._max_rows)
 
     def training_end(self, folder: str) -> date | None:
         """The last month of a model's training window, if its card says so."""
@@ -109,45 +130,60 @@ class ModelStore:
         (folder,) = self.months_by_live_folder([date.max])
         return folder
 
-    def registry(self) -> DataFrame:
-        """The latest revision of the registry that can be read. Without any, the registry starts afresh."""
-        for revision in sorted(self._revisions(), reverse=True):
-            registry = self.spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self._folder.path}/registry/{revision}")
-            if _is_readable(registry):
+    def registry(self, as_of: date = date.max) -> DataFrame:
+        """The latest readable revision from a run up to ``as_of``. Without any, the registry starts afresh."""
+        for _, revision in sorted((entry for entry in self._revisions() if entry[0] <= as_of), reverse=True):
+            if _is_readable(registry := self._revision(revision)):
                 return registry
             logger.warning("Passing over revision %d of the registry: it cannot be read.", revision)
         return self._first_registry()
 
-    def save_registry(self, registry: DataFrame) -> None:
-        """Store the next revision. The one that it was merged from stays, so a failed write loses nothing."""
-        revision = max(self._revisions(), default=0) + 1
+    def registry_by_run(self) -> dict[date, DataFrame]:
+        """The last revision that each run month stored."""
+        latest = dict(sorted(self._revisions()))
+        return {run_month: self._revision(revision) for run_month, revision in latest.items()}
+
+    def save_registry(self, registry: DataFrame, run_month: date | None = None) -> None:
+        """Store the next revision, by default as one of the latest run. Older ones stay, so a failure loses nothing."""
+        months, numbers = zip((date.min, 0), *self._revisions())
+        revision = max(numbers) + 1
         registry.write.mode("overwrite").parquet(f"{self._folder.path}/registry/{revision}")
-        self._folder.write_text(f"registry/{revision}/_COMPLETE", "")
+        self._folder.write_text(f"registry/{revision}/_COMPLETE_{run_month or max(months)}", "")
+
+    def _revision(self, number: int) -> DataFrame:
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self._folder.path}/registry/{number}")
 
-    def _revisions(self) -> list[int]:
-        return [int(path.split("/")[-2]) for path in self._folder.matching("registry/*/_COMPLETE")]
+    def _revisions(self) -> list[tuple[date, int]]:
+        marks = [path.split("/")[-2:] for path in self._folder.matching("registry/*/_COMPLETE*")]
+        return [(date.fromisoformat(mark[len("_COMPLETE_") :] or str(date.min)), int(number)) for number, mark in marks]
+
+    def _folders_with_trees(self) -> set[str]:
+        return {path.split("/")[-2] for path in self._folder.matching("models/*/trees.json")}
 
     def _first_registry(self) -> DataFrame:
         return empty_frame(self.spark, REGISTRY_SCHEMA)
 
     def _required_part(self, folder: str, part: str) -> dict | list:
-        if content := self._read_part(folder, part):
+        if content := self._read_parts([folder], part).get(folder):
             return content
         raise IncompleteModel(f"The model {folder} has no readable {part}.")
 
-    def _read_part(self, folder: str, part: str) -> dict | list | None:
-        return _parse_json(self._folder.read_text(f"models/{folder}/{part}.json"))
+    def _read_parts(self, folders: Sequence[str], part: str) -> dict[str, dict | list]:
+        parsed = {folder: _parse_json(self._folder.read_text(f"models/{folder}/{part}.json")) for folder in folders}
+        return {folder: content for folder, content in parsed.items() if content}
 
 
 class ImportedModelStore(ModelStore):
     """A store that starts from models which were exported as tables. What is saved under ``path`` takes precedence.
 
-    ``model_cards`` holds all cards, ``model_inputs`` and ``model_trees`` the deployed model, and ``model_registry``
-    the registry as it stood.
+    ``model_cards`` holds all cards, ``model_inputs`` and ``model_trees`` the deployed model, ``candidate_inputs`` and
+    ``candidate_trees`` the others by folder, and ``model_registry`` the registry as it stood.
     """
 
-    def __init__(self, spark: SparkSession, path: str, exported: Layer):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, exported: Layer, max_rows: int = TrainingSettings.max_model_rows
+    ):
+        super().__init__(spark, path, max_rows)
         self._exported = exported
 
     def documents(self) -> DataFrame:
@@ -158,15 +194,37 @@ class ImportedModelStore(ModelStore):
         registry = self._exported.table("model_registry")
         return registry.read() if registry.exists() else super()._first_registry()
 
-    def _read_part(self, folder: str, part: str) -> dict | list | None:
-        table = self._exported.table("model_cards" if part == "card" else f"model_{part}")
-        saved = super()._read_part(folder, part)
-        if saved or folder != DEPLOYED_FOLDER or not table.exists():
-            return saved
+    def _folders_with_trees(self) -> set[str]:
+        table = self._exported.table("candidate_trees")
+        exported = self._collected(table.read().select("folder").distinct(), 1) if table.exists() else []
+        return super()._folders_with_trees() | {row["folder"] for row in exported}
+
+    def _read_parts(self, folders: Sequence[str], part: str) -> dict[str, dict | list]:
+        found = super()._read_parts(folders, part)
+        missing = set(folders) - set(found)
         if part == "card":
-            document = table.read().where(F.col("folder") == folder).first()
-            return document and _parse_json(document.card_json)
-        return [row.asDict() for row in collect_bounded(table.read().drop("node_id"), MAX_MODEL_ROWS, f"model {part}")]
+            return found | {row["folder"]: _parse_json(row["card_json"]) for row in self._rows("model_cards", missing)}
+        deployed, others = missing & {DEPLOYED_FOLDER}, missing - {DEPLOYED_FOLDER}
+        for row in [*self._rows(f"model_{part}", deployed), *self._rows(f"candidate_{part}", others)]:
+            if "scale_mean" in row:
+                row |= {"center": row.pop("scale_mean") or 0.0, "spread": row.pop("scale_sd") or 1.0}
+            found.setdefault(row.pop("folder"), []).append(row)
+        return found
+
+    def _rows(self, name: str, folders: set[str]) -> list[dict]:
+        """Some folders' rows of an exported table. A table without folders is the deployed model's."""
+        if not (folders and (table := self._exported.table(name)).exists()):
+            return []
+        rows = table.read().drop("node_id")
+        rows = rows if "folder" in rows.columns else rows.withColumn("folder", F.lit(DEPLOYED_FOLDER))
+        return self._collected(rows.where(F.col("folder").isin(folders)), len(folders))
+
+    def _collected(self, rows: DataFrame, models: int) -> list[dict]:
+        return [row.asDict() for row in collect_bounded(rows, models * self._max_rows, "model rows (max_model_rows)")]
+
+
+def _model_of(version: str | None, inputs: Sequence[dict], nodes: Sequence[dict]) -> Model:
+    return Model(version, [ModelInput(**row) for row in inputs], [TreeNode(**row) for row in nodes])
 
 
 def _is_readable(rows: DataFrame) -> bool:

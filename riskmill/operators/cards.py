@@ -12,6 +12,7 @@ from riskmill.operators.metrics import METRICS
 from riskmill.settings import SPLITS
 
 DEPLOYED_FOLDER = "deployed_model"
+DECILES = 9
 
 _METRICS_TYPE = "struct<" + ", ".join(f"{metric}: double" for metric in METRICS) + ">"
 _RESULTS = ", ".join(f"{split}: {_METRICS_TYPE}" for split in SPLITS)
@@ -23,10 +24,7 @@ CARD_SCHEMA = f"""
     hp_params struct<n_estimators: double, max_depth: double, learning_rate: double>,
     cv_auc double,
     results struct<{_RESULTS}>,
-    monitoring struct<
-        feature_importance_gain: array<struct<feature: string, gain: double>>,
-        baseline_feature_stats: map<string, struct<quantiles: array<double>>>
-    >,
+    monitoring struct<feature_importance_gain: variant, baseline_feature_stats: variant, top_features_for_PSI: variant>,
     data_stats struct<{_DATA_STATS}>
 """
 
@@ -111,13 +109,46 @@ def auc_trend(cards: DataFrame, live_folder: str = DEPLOYED_FOLDER) -> DataFrame
 
 
 def top_features(cards: DataFrame, count: int) -> DataFrame:
-    """Each card's ``count`` features of highest gain, and in how many cards' lists each of them stands."""
+    """Each card's ``count`` features of highest gain, and in how many cards' lists each of them stands.
+
+    An entry that lacks a feature or a gain, or is no object, is passed over.
+    """
     by_gain = Window.partitionBy("folder").orderBy(F.desc("gain"), "feature")
     ranked = (
-        cards.select("folder", F.inline("monitoring.feature_importance_gain"))
+        cards.select("folder", F.explode(_as("monitoring.feature_importance_gain", "array<variant>")).alias("entry"))
+        .withColumns({"feature": _as("entry", "string", "$.feature"), "gain": _as("entry", "double", "$.gain")})
+        .drop("entry")
         .dropna()
         .withColumn("feature_rank", F.row_number().over(by_gain))
         .where(F.col("feature_rank") <= count)
     )
     popularity = ranked.groupBy("feature").agg(F.count_distinct("folder").alias("candidate_count"))
     return ranked.join(popularity, "feature").select("folder", "feature_rank", "feature", "gain", "candidate_count")
+
+
+def saved_baselines(cards: DataFrame) -> DataFrame:
+    """The training deciles on each card: ``folder, model_version, feature, feature_rank, deciles``.
+
+    A feature counts if its entry's ``quantiles`` are exactly nine JSON numbers, which are returned as they are stored.
+    ``feature_rank`` is its first place among the card's top features, or null.
+    """
+    listed = F.transform(
+        _as("monitoring.top_features_for_PSI", "array<variant>"),
+        lambda name: F.when(F.schema_of_variant(name) == "STRING", _as(name, "string")),
+    )
+    stats = F.explode(_as("monitoring.baseline_feature_stats", "map<string, variant>")).alias("feature", "entry")
+    deciles = F.transform(
+        _as("entry", "array<variant>", "$.quantiles"),
+        lambda value: F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), _as(value, "double")),
+    )
+    rank = F.nullif(F.array_position("listed", F.col("feature")), F.lit(0)).cast("int")
+    return (
+        cards.select("folder", "model_version", listed.alias("listed"), stats)
+        .select("folder", "model_version", "feature", rank.alias("feature_rank"), deciles.alias("deciles"))
+        .where((F.size("deciles") == DECILES) & F.forall("deciles", lambda value: value.isNotNull()))
+    )
+
+
+def _as(value: Column | str, data_type: str, path: str = "$") -> Column:
+    """A part of a loosely typed JSON value as the given type, or null."""
+    return F.try_variant_get(value, path, data_type)

@@ -5,7 +5,7 @@ A loan's window runs from ``months`` calendar months before its start up to, but
 Clicks meet loans by customer and month, never by customer alone. Loans that are measured to be few, as in a single
 month's run, are broadcast, and the clicks stay where they are. Otherwise the clicks are shuffled once, as they are:
 most customers have one row a month, which aggregating would only widen. A broker's id, though, can stand on a third of
-all rows and on many loans, so the rows of such busy customers are first reduced to one per date.
+all rows and on many loans, so the rows of all such busy customers are first reduced to one per date.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from riskmill.feeds import LOAN_KEY, SNAPSHOT_KEY
 from riskmill.functions.dates import month_of
 from riskmill.functions.sql import quoted
 from riskmill.operators.joins import busy_values, fits_broadcast, look_up
-from riskmill.runtime import together
+from riskmill.runtime import materialize
 
 # An optional column of a table of loans, for loans that are described anew by every monthly run. It becomes part of
 # the loan's key, and hides the clicks that lie outside the window of that run's own month.
@@ -81,39 +81,22 @@ class ClickWindow:
     def add_features(self, loans: DataFrame, clicks: DataFrame) -> DataFrame:
         """Add each measure's mean and sum over the window, and its value one month before the start.
 
-        Nulls are ignored and what is missing is 0. Of several rows on last month's date the smallest counts.
+        Nulls are ignored and what is missing is 0. Of several rows on last month's date the smallest counts. The loans
+        are stored first, so whatever they come from is read once.
         """
         last_month = [
             f"coalesce(float(last_month.{quoted(measure)}), float(0)) as {quoted(name)}"
             for measure, name in zip(self.measures, self.last_month)
         ]
-        with_totals = loans.join(self.totals(loans, clicks), loan_keys(loans), "left")
-        return with_totals.selectExpr(*map(quoted, loans.columns), *self.averages_and_sums(), *last_month)
+        stored = materialize(loans, "loans")
+        keys, few_loans = loan_keys(stored), self._are_few(stored)
+        described = stored.join(self._totals(stored, clicks, few_loans), keys, "left")
+        described = described.join(self._last_month_rows(stored, clicks, few_loans), keys, "left")
+        return described.selectExpr(*map(quoted, loans.columns), *self.averages_and_sums(), *last_month)
 
     def totals(self, loans: DataFrame, clicks: DataFrame) -> DataFrame:
-        """Per loan with clicks in its window: ``click_rows``, each measure's sum and count, and ``last_month``."""
-        keys = loan_keys(loans)
-        few_loans, busy = together(
-            loans.sparkSession,
-            lambda: fits_broadcast(loans.select(*keys), copies=self.months + 1),
-            lambda: busy_values(clicks, "customer_id"),
-        )
-        is_busy = F.col("customer_id").isin(busy)
-        row = F.expr(f"struct({', '.join(map(quoted, self.measures))})")
-
-        def per_loan(dated: DataFrame, totals: list[Column], candidate: Column) -> DataFrame:
-            last_month = F.min(F.when(F.col("is_last_month"), candidate)).alias("last_month")
-            return join_lookback(loans, dated, self.months, few_loans).groupBy(*keys).agg(*totals, last_month)
-
-        ordinary = per_loan(clicks.where(~is_busy), self._totals_of_rows(), row)
-        if not busy:
-            return ordinary
-        per_date = clicks.where(is_busy).groupBy(*SNAPSHOT_KEY).agg(*self._totals_of_rows(), F.min(row).alias("row"))
-        return ordinary.union(per_loan(per_date, self.added_totals(), F.col("row")))
-
-    def added_totals(self) -> list[Column]:
-        """The aggregates that turn the totals of any parts of the clicks into the totals of them all."""
-        return [F.expr(f"sum({name}) as {name}") for name in map(quoted, ["click_rows", *self.sums, *self.counts])]
+        """Per loan with clicks in its window: ``click_rows``, and each measure's sum and count."""
+        return self._totals(loans, clicks, self._are_few(loans))
 
     def averages_and_sums(self) -> list[str]:
         """SQL for the mean and sum features, over the columns of ``totals``."""
@@ -123,6 +106,35 @@ class ClickWindow:
         ]
         return averages + [f"coalesce({name}, 0d) as {name}" for name in map(quoted, self.sums)]
 
+    def _are_few(self, loans: DataFrame) -> bool:
+        return fits_broadcast(loans.select(*loan_keys(loans)), copies=self.months + 1)
+
+    def _totals(self, loans: DataFrame, clicks: DataFrame, few_loans: bool) -> DataFrame:
+        def per_loan(dated: DataFrame, totals: list[Column]) -> DataFrame:
+            return join_lookback(loans, dated, self.months, few_loans).groupBy(*loan_keys(loans)).agg(*totals)
+
+        if few_loans:
+            return per_loan(clicks, self._totals_of_rows())
+        busy = materialize(busy_values(clicks, "customer_id"), "busy-customers")
+        if busy.isEmpty():
+            return per_loan(clicks, self._totals_of_rows())
+        busy = F.broadcast(busy) if fits_broadcast(busy) else busy
+        per_date = clicks.join(busy, "customer_id", "left_semi").groupBy(*SNAPSHOT_KEY).agg(*self._totals_of_rows())
+        added = [F.expr(f"sum({name}) as {name}") for name in map(quoted, ["click_rows", *self.sums, *self.counts])]
+        ordinary = clicks.join(busy, "customer_id", "left_anti")
+        return per_loan(ordinary, self._totals_of_rows()).union(per_loan(per_date, added))
+
+    def _last_month_rows(self, loans: DataFrame, clicks: DataFrame, few_loans: bool) -> DataFrame:
+        """Per loan, the smallest row of last month's date. Finding it takes a sort, which the sums are kept out of."""
+        day = F.add_months("loan_start_date", -1)
+        sought = loans.select(*loan_keys(loans), day.alias("snapshot_date"))
+        if RUN_COLUMN in loans.columns:
+            sought = sought.where((day >= F.add_months(RUN_COLUMN, -self.months)) & (day < F.col(RUN_COLUMN)))
+        smallest = F.expr(f"min(struct({', '.join(map(quoted, self.measures))})) as last_month")
+        if few_loans:
+            return clicks.join(F.broadcast(sought), SNAPSHOT_KEY).groupBy(*loan_keys(loans)).agg(smallest)
+        return sought.join(clicks.groupBy(*SNAPSHOT_KEY).agg(smallest), SNAPSHOT_KEY).drop("snapshot_date")
+
     def _totals_of_rows(self) -> list[Column]:
         measures = list(map(quoted, self.measures))
         sums = [f"sum(double({measure})) as {quoted(name)}" for measure, name in zip(measures, self.sums)]

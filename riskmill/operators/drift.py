@@ -10,12 +10,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskmill.functions.numbers import ratio_or_zero
 from riskmill.functions.sql import double_literal, known_double, quoted
 from riskmill.operators.encoding import category_counts
-from riskmill.operators.joins import look_up, union_by_name
+from riskmill.operators.joins import fits_broadcast, look_up, union_by_name
 from riskmill.operators.ordering import approximate_quantiles, exact_quantiles, quantile_lists
+from riskmill.runtime import local_frame
 from riskmill.settings import DriftLimits, MonitoringSettings
 
 BINS = 10
@@ -23,6 +25,7 @@ BINS = 10
 EPSILON = 1e-6
 # An interpolated edge can come out a few bits too low. This much slack keeps a value that equals it in the lower bin.
 EDGE_SLACK = 1e-15
+ROUNDING_NOISE = 1e-12
 
 Edges = Mapping[str, Sequence[float]]
 
@@ -76,6 +79,77 @@ def numeric_psi(
     )
 
 
+def saved_decile_psi(rows: DataFrame, baselines: DataFrame, period: str) -> DataFrame:
+    """The PSI against deciles that were saved without their data, so that each bin is expected to hold a tenth.
+
+    ``baselines`` is a stored table of ``folder, feature, deciles``; those that name no numeric column of ``rows`` are
+    left out. Null and NaN values are dropped, and the rest compare as floats. Values that tie with a decile may lie on
+    either side of it, and are placed so that its share comes as near to the expected one as it can.
+
+    Columns: ``folder, feature, <period>, value_count, psi``.
+    """
+    numeric = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
+    baselines = baselines.where(F.col("feature").isin(numeric))
+    features = sorted(row.feature for row in baselines.select("feature").distinct().collect()) or numeric[:1]
+    ordered, cuts = F.sort_array(F.col("deciles").cast("array<float>")), range(1, BINS)
+    edges = baselines.select(
+        "folder",
+        (F.array_position(F.lit(features), F.col("feature")) - 1).cast("int").alias("variable_no"),
+        *[ordered[cut - 1].alias(f"edge_{cut}") for cut in cuts],
+    )
+    counts = [
+        F.expr(f"count_if(float(value) {test} edge_{cut}) as {name}_{cut}")
+        for cut in cuts
+        for name, test in (("below", "<"), ("up_to", "<="))
+    ]
+    reached = [
+        f"least(greatest({cut} / {BINS}, below_{cut} / value_count), up_to_{cut} / value_count)" for cut in cuts
+    ]
+    shares = [F.expr(f"{upper} - {lower}") for lower, upper in zip(["0d", *reached], [*reached, "1d"])]
+    terms = F.transform(F.array(*shares), lambda share: _psi_term(share, F.lit(1 / BINS)))
+    psi = F.when(F.col("value_count") > 0, F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+    return (
+        _numbered_values(rows, features, period)
+        .join(F.broadcast(edges) if fits_broadcast(edges, copies=2) else edges, "variable_no")
+        .groupBy("folder", "variable_no", period)
+        .agg(F.count("value").alias("value_count"), *counts)
+        .select("folder", _variable_name(features).alias("feature"), period, "value_count", psi.alias("psi"))
+        .withColumn("psi", F.when(F.col("psi") < ROUNDING_NOISE, 0.0).otherwise(F.col("psi")))
+    )
+
+
+def information_value(rows: DataFrame, columns: Sequence[str], label: str = "label") -> DataFrame:
+    """How well each numeric column alone separates the two labels: the PSI between them, null without both.
+
+    The bins are fitted on all rows. Null has a bin of its own, and so has each value of a column with ten at most.
+    Other columns are cut at their deciles, where a value that is more than one decile also gets its own bin.
+    ``rows`` are read several times and should be a stored table.
+
+    Columns: ``variable, information_value``.
+    """
+    edges = fit_edges(rows, columns)
+    edge_table = local_frame(
+        rows.sparkSession, enumerate(edges.get(name, []) for name in columns), "variable_no int, edges array<double>"
+    )
+    counts = _numbered_values(rows, columns, label).groupBy("variable_no", "value").agg(
+        F.count_if(F.col(label) == 1).alias("bad"), F.count_if(F.col(label) == 0).alias("good")
+    )
+    totals = counts.groupBy("variable_no").agg(
+        F.count("value").alias("values"), F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good")
+    )
+    stands_alone = F.expr(f"values <= {BINS} or size(filter(edges, edge -> edge = value)) > 1")
+    below = F.expr("size(filter(edges, edge -> edge < value))")
+    term = _psi_term(F.try_divide("bad", "all_bad"), F.try_divide("good", "all_good"))
+    return (
+        counts.join(F.broadcast(totals.join(edge_table, "variable_no")), "variable_no")
+        .withColumn("bin", F.struct(F.isnull("value"), F.when(stands_alone, F.col("value")), below))
+        .groupBy("variable_no", "all_bad", "all_good", "bin")
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .groupBy(_variable_name(columns))
+        .agg(F.sum(term).alias("information_value"))
+    )
+
+
 def mean_shift(rows: DataFrame, columns: Sequence[str], period: str, baseline: date) -> DataFrame:
     """The CSI as the distance between the two means, in population standard deviations of the baseline.
 

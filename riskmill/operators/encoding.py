@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from riskmill.functions.sql import quoted
 from riskmill.runtime import collect_bounded
+from riskmill.settings import FeatureSettings
 
-# Every category becomes a column. A vocabulary beyond this size is an id or free text taken for a category.
-MAX_CATEGORIES = 10_000
 # The characters that are written as underscores in an indicator's column name.
 NAME_SEPARATORS = "[ /-]"
 
@@ -40,15 +39,19 @@ def category_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return values.unpivot(list(by), None, "variable", "category").groupBy("variable", *by, "category").count()
 
 
-def fit_sorted_indicators(train: DataFrame, columns: Sequence[str]) -> list[Indicator]:
+def fit_sorted_indicators(
+    train: DataFrame, columns: Sequence[str], max_categories: int = FeatureSettings.max_categories
+) -> list[Indicator]:
     """Column by column, the training categories by code point, followed by null if training has a null."""
-    counts = _fitted_counts(train, columns)
+    counts = _fitted_counts(train, columns, max_categories)
     return sorted(counts, key=lambda one: (columns.index(one.column), one.category is None, one.category))
 
 
-def fit_frequent_indicators(train: DataFrame, columns: Sequence[str]) -> list[Indicator]:
+def fit_frequent_indicators(
+    train: DataFrame, columns: Sequence[str], max_categories: int = FeatureSettings.max_categories
+) -> list[Indicator]:
     """Column by column, the non-null training categories, most frequent first and then by code point."""
-    counts = _fitted_counts(train, columns)
+    counts = _fitted_counts(train, columns, max_categories)
     named = [one for one in counts if one.category is not None]
     return sorted(named, key=lambda one: (columns.index(one.column), -counts[one], one.category))
 
@@ -73,6 +76,6 @@ def indicator_columns(indicators: Iterable[Indicator], taken: Iterable[str] = ()
     return columns
 
 
-def _fitted_counts(train: DataFrame, columns: Sequence[str]) -> dict[Indicator, int]:
-    counts = collect_bounded(category_counts(train, columns), MAX_CATEGORIES, "categories") if columns else []
+def _fitted_counts(train: DataFrame, columns: Sequence[str], limit: int) -> dict[Indicator, int]:
+    counts = collect_bounded(category_counts(train, columns), limit, "categories (max_categories)") if columns else []
     return {Indicator(row.variable, row.category): row["count"] for row in counts}

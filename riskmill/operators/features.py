@@ -129,6 +129,14 @@ def add_loan_features(loans: DataFrame, feeds: CleanFeeds, settings: FeatureSett
     return add_loan_type_flags(rows, settings) if LOAN_TYPE_LIST in rows.columns else rows
 
 
+def feeds_for_starts(feeds: CleanFeeds, months: Sequence[date], settings: FeatureSettings) -> CleanFeeds:
+    """The feeds without the months that no loan needs which starts on some day of ``months``."""
+    applied = in_months("snapshot_date", months)
+    clicked = in_months("snapshot_date", [*months, *preceding(months, settings.lookback_months)])
+    attributes, financials = feeds.attributes.where(applied), feeds.financials.where(applied)
+    return replace(feeds, attributes=attributes, financials=financials, clicks=feeds.clicks.where(clicked))
+
+
 def new_loan_features(feeds: CleanFeeds, months: Sequence[date], settings: FeatureSettings) -> DataFrame:
     """The feature store rows of the loans that start in ``months``. No other month than needed is read."""
     clicks = feeds.clicks.where(in_months("snapshot_date", preceding(months, settings.lookback_months)))

@@ -6,22 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.runtime import expect_adaptive_execution
+
 BUSY_ROWS = 50_000
 PROBE_SHARE = 0.002
-MAX_BUSY_VALUES = 1_000
 MAX_BROADCAST_BYTES = 128 * 2**20
 # What a row of a few keys takes in a broadcast hash table, besides its text.
 KEY_ROW_BYTES = 72
 
 
-def busy_values(rows: DataFrame, column: str) -> list:
+def busy_values(rows: DataFrame, column: str) -> DataFrame:
     """The values that appear to stand on many thousands of rows each, judged from a thin draw of the column.
 
     The answer only chooses the route that a value's rows take, so an error in it costs time and never a row.
     """
     drawn = rows.select(column).dropna().sample(PROBE_SHARE, seed=0).groupBy(column).count()
-    busiest = drawn.where(F.col("count") >= BUSY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_BUSY_VALUES)
-    return [row[0] for row in busiest]
+    return drawn.where(F.col("count") >= BUSY_ROWS * PROBE_SHARE).select(column)
 
 
 def fits_broadcast(keys: DataFrame, copies: int = 1) -> bool:
@@ -31,6 +31,12 @@ def fits_broadcast(keys: DataFrame, copies: int = 1) -> bool:
     return size * copies <= MAX_BROADCAST_BYTES
 
 
+def with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. If the keys are few, no row is shuffled."""
+    distinct = keys.distinct()
+    return rows.join(F.broadcast(distinct) if fits_broadcast(distinct) else distinct, keys.columns, "left_semi")
+
+
 def look_up(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a hot key does not end up in one task.
 
@@ -38,6 +44,7 @@ def look_up(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     relies on its partitioning. An aggregate on the same keys, before or after, would rule that out. Joining on the
     keys' hash as well gives the join shuffles of its own, and lets its sorts compare a number before any text.
     """
+    expect_adaptive_execution(rows.sparkSession)
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, details))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 

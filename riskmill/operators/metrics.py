@@ -3,23 +3,33 @@
 Every operator takes rows with a score and a 0/1 label, and returns one row per group of ``by``. Null and NaN scores
 are ignored. AUC is the share of (default, good) pairs in which the default scores higher, ties counting half. Gini
 is ``2 * auc - 1``. KS is the widest gap between the two classes' distribution functions. All three are null for a
-group that lacks a class.
+group that lacks a class. A cut-off is compared in the scores' own type, so a float score of 0.1 is not above 0.1.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.functions.numbers import is_known, ratio_or_zero
+from riskmill.functions.numbers import is_known
 from riskmill.operators.ordering import running_totals, short_running_totals
 from riskmill.settings import PerformanceFloors
 
+logger = logging.getLogger(__name__)
+
 RANKING_METRICS = ("auc", "gini", "ks")
 THRESHOLD_METRICS = ("accuracy", "precision", "recall", "f1")
 METRICS = RANKING_METRICS + THRESHOLD_METRICS
 BREACH_FLAGS = ("auc_breached", "gini_breached", "ks_breached", "breach_flag")
 DEFAULT_CUTOFF = 0.5
+# The threshold metrics as SQL over the confusion counts. A zero denominator gives 0.
+RATES = (
+    "coalesce(try_divide(tp + tn, tp + fp + fn + tn), 0d) as accuracy",
+    "coalesce(try_divide(tp, tp + fp), 0d) as precision",
+    "coalesce(try_divide(tp, tp + fn), 0d) as recall",
+    "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0d) as f1",
+)
 
 
 def rank_metrics(
@@ -37,7 +47,8 @@ def confusion_metrics(
     cutoff: float = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """``tp, fp, fn, tn`` and the threshold metrics of predicting a default for a score strictly above ``cutoff``."""
-    return _add_rates(_classes(scored, by, score, label).groupBy(*by).agg(*_confusion_aggregates(cutoff)))
+    aggregates = _confusion_aggregates(_as_score(cutoff, scored, score))
+    return _add_rates(_classes(scored, by, score, label).groupBy(*by).agg(*aggregates))
 
 
 def confusion_by_cutoff(
@@ -48,11 +59,12 @@ def confusion_by_cutoff(
     label: str = "label",
 ) -> DataFrame:
     """``confusion_metrics`` for each ``cutoff`` from one pass, which counts the scores between two cutoffs as one."""
-    band = sum((F.col("score") > cutoff).cast("int") for cutoff in cutoffs)
+    band = sum((F.col("score") > _as_score(cutoff, scored, score)).cast("int") for cutoff in cutoffs)
     bands = _classes(scored, by, score, label).groupBy(*by, band.alias("band"))
     counts = bands.agg(F.max("score").alias("score"), *[F.sum(name).alias(name) for name in ("positives", "negatives")])
     at_each = counts.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-    return _add_rates(at_each.groupBy(*by, "cutoff").agg(*_confusion_aggregates(F.col("cutoff"))))
+    aggregates = _confusion_aggregates(_as_score(F.col("cutoff"), scored, score))
+    return _add_rates(at_each.groupBy(*by, "cutoff").agg(*aggregates))
 
 
 def all_metrics(
@@ -63,8 +75,25 @@ def all_metrics(
     cutoff: float = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """The columns of both ``rank_metrics`` and ``confusion_metrics``, from one pass over the rows."""
-    ranked = _ranked(scored, by, score, label)
-    return _add_rates(ranked.groupBy(*by).agg(*_ranking_aggregates(), *_confusion_aggregates(cutoff)))
+    aggregates = [*_ranking_aggregates(), *_confusion_aggregates(_as_score(cutoff, scored, score))]
+    return _add_rates(_ranked(scored, by, score, label).groupBy(*by).agg(*aggregates))
+
+
+def known_metrics(names: Sequence[str]) -> list[str]:
+    """The names that are ``METRICS``, each once. Any other is skipped with a warning."""
+    for unknown in sorted(set(names) - set(METRICS)):
+        logger.warning("Skipping the unknown metric %s; there are %s.", unknown, ", ".join(METRICS))
+    return [name for name in dict.fromkeys(names) if name in METRICS]
+
+
+def chosen_metrics(scored: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``row_count, positive_count`` and the given ``METRICS``. Scores are ordered only if one of them needs it."""
+    if set(metrics) & set(RANKING_METRICS):
+        rated = all_metrics(scored, by)
+    else:
+        counts = "tp + fp + fn + tn as row_count", "tp + fn as positive_count"
+        rated = confusion_metrics(scored, by).selectExpr("*", *counts)
+    return rated.select(*by, "row_count", "positive_count", *metrics)
 
 
 def approximate_rank_metrics(
@@ -151,7 +180,11 @@ def _ranking_aggregates() -> list[Column]:
     ]
 
 
-def _confusion_aggregates(cutoff: float | Column) -> list[Column]:
+def _as_score(cutoff: float | Column, scored: DataFrame, score: str) -> Column:
+    return F.lit(cutoff).cast("float" if dict(scored.dtypes)[score] == "float" else "double")
+
+
+def _confusion_aggregates(cutoff: Column) -> list[Column]:
     flagged = F.col("score") > cutoff
     cells = {
         "tp": F.when(flagged, F.col("positives")),
@@ -163,12 +196,4 @@ def _confusion_aggregates(cutoff: float | Column) -> list[Column]:
 
 
 def _add_rates(confusion: DataFrame) -> DataFrame:
-    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    return confusion.withColumns(
-        {
-            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
-            "precision": ratio_or_zero(tp, tp + fp),
-            "recall": ratio_or_zero(tp, tp + fn),
-            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        }
-    )
+    return confusion.selectExpr("*", *RATES)

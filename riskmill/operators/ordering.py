@@ -131,6 +131,20 @@ def quantiles_by_group(rows: DataFrame, columns: Sequence[str], parts: int, by:
     return _sketched_cuts(rows, columns, parts, by, cuts)
 
 
+def banded_cuts(rows: DataFrame, vectors: str, parts: int) -> dict[int, list[float]]:
+    """For each position in a column of arrays, at most ``parts`` ascending values that cut it into about equal parts.
+
+    A cut is the largest value of a band in which a quantile falls, or of the lowest band, so that a rare lowest value
+    can be told from the rest. It takes one aggregate, and unlike a sketch it does not depend on the order of the rows.
+    """
+    values = rows.select(F.posexplode(vectors).alias("position", "value")).where(is_known(F.col("value")))
+    in_bands = values.groupBy("position", _band("value", BAND_BITS))
+    bands = in_bands.agg(F.count("*").alias("n"), F.max("value").alias("top"))
+    is_cut = f"n_below = 0 or n_below * {parts} div n_total < least((n_below + n) * {parts} div n_total, {parts - 1})"
+    cuts = short_running_totals(bands, ["position"], "top", ["n"]).where(is_cut)
+    return dict(cuts.groupBy("position").agg(F.sort_array(F.collect_list("top"))).collect())
+
+
 def quantile_lists(quantiles: DataFrame) -> dict[str, list[float]]:
     """Exact or approximate quantiles as one ascending list per variable."""
     lists: dict[str, list[float]] = {}

@@ -16,9 +16,12 @@ from riskmill.settings import SplitMonths
 FOLD_BUCKETS = 4096
 
 
-def split_by_calendar(rows: DataFrame, day: str, lengths: SplitMonths) -> DataFrame:
-    """Add ``split`` by counting calendar months back from the latest ``day``. Older rows are left out."""
-    latest = rows.agg(F.max(day)).scalar()
+def split_by_calendar(rows: DataFrame, day: str, lengths: SplitMonths, days: DataFrame | None = None) -> DataFrame:
+    """Add ``split`` by counting calendar months back from the latest ``day``. Older rows are left out.
+
+    ``days`` is a table with the same latest day that is cheaper to read than ``rows``.
+    """
+    latest = (rows if days is None else days).agg(F.max(day)).scalar()
     months_back = F.months_between(month_of(latest), month_of(day)).cast("int")
     newest_first = F.lit(lengths.by_month()[::-1])
     return rows.withColumn("split", F.get(newest_first, months_back)).where(F.col("split").isNotNull())

@@ -33,13 +33,13 @@ def build_gold(
 
 
 def build_feature_store(feeds: CleanFeeds, store: Table, ready: Sequence[date], settings: Settings = DEFAULTS) -> None:
-    """Replace the features of the ``ready`` months."""
-    store.replace_partitions(store_features(feeds, ready, settings.features))
+    """Replace the features of the ``ready`` months, also where a month now has none."""
+    store.rebuild(store_features(feeds, ready, settings.features), ready)
 
 
 def build_label_store(ledger: DataFrame, store: Table, ready: Sequence[date], settings: Settings = DEFAULTS) -> None:
-    """Replace the labels that are filed in the ``ready`` months."""
-    store.replace_partitions(monthly_labels(ledger, ready, settings))
+    """Replace the labels that are filed in the ``ready`` months, also where a month now has none."""
+    store.rebuild(monthly_labels(ledger, ready, settings), ready)
 
 
 def months_to_build(feeds: CleanFeeds, months: Sequence[date] | None, settings: Settings = DEFAULTS) -> list[date]:

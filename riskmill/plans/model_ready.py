@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.feeds import LOAN_KEY
+from riskmill.functions.dates import month_of
 from riskmill.functions.sql import quoted
 from riskmill.operators.encoding import fit_frequent_indicators, indicator_columns
-from riskmill.operators.features import CleanFeeds, add_loan_features, unknown_loan_types
+from riskmill.operators.features import CleanFeeds, add_loan_features, feeds_for_starts, unknown_loan_types
 from riskmill.operators.imputation import fill_nulls, fit_fill_rules
 from riskmill.operators.labels import ever_overdue_labels
 from riskmill.operators.splits import split_by_calendar
-from riskmill.runtime import scratch_table, together
+from riskmill.runtime import distinct_dates, scratch_table, together
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Datamart, Table
 
@@ -30,7 +31,8 @@ def build_model_ready(feeds: CleanFeeds, mart: Datamart, settings: Settings = DE
 
     def store_features() -> None:
         loans = mart.split_labels.read().select(*LOAN_KEY, "split")
-        with scratch_table(add_loan_features(loans, feeds, settings.features), "history-features") as features:
+        needed = feeds_for_starts(feeds, distinct_dates(loans, month_of("loan_start_date")), settings.features)
+        with scratch_table(add_loan_features(loans, needed, settings.features), "history-features") as features:
             mart.split_features.replace_all(impute_and_encode(features, settings), rebalance=False)
 
     together(mart.spark, store_features, lambda: _report_loan_types(feeds, mart, settings))
@@ -39,7 +41,7 @@ def build_model_ready(feeds: CleanFeeds, mart: Datamart, settings: Settings = DE
 def store_split_labels(ledger: DataFrame, table: Table, settings: Settings = DEFAULTS) -> None:
     """Store each loan after the warm-up period with its calendar ``split`` and its ever-overdue ``default_flag``."""
     labels = ever_overdue_labels(ledger, settings.history.warmup_end)
-    split = split_by_calendar(labels, "loan_start_date", settings.history.splits)
+    split = split_by_calendar(labels, "loan_start_date", settings.history.splits, days=ledger)
     table.replace_all(split.select(*LOAN_KEY, "split", "default_flag"), rebalance=False)
 
 
@@ -48,7 +50,8 @@ def impute_and_encode(features: DataFrame, settings: Settings = DEFAULTS) -> Dat
     is_train = F.col("split") == "train"
     categorical = [name for name in settings.features.categorical if name in features.columns]
     filled = fill_nulls(features, fit_fill_rules(features.where(is_train), settings.history.fill))
-    indicators = indicator_columns(fit_frequent_indicators(filled.where(is_train), categorical), filled.columns)
+    fitted = fit_frequent_indicators(filled.where(is_train), categorical, settings.features.max_categories)
+    indicators = indicator_columns(fitted, filled.columns)
     encoded = [
         indicator.is_set().cast("double").alias(name, metadata={INDICATOR_NAME: indicator.name})
         for name, indicator in indicators.items()

@@ -16,13 +16,15 @@ from riskmill.operators.labels import add_outcomes, loan_outcomes
 from riskmill.operators.readiness import ready_months
 from riskmill.operators.splits import TrainingWindow, rolling_windows, window_as_of, windows_by_cutoff
 from riskmill.plans.gold import monthly_labels
-from riskmill.runtime import concurrently, materialize, scratch_folder, tune_session
+from riskmill.runtime import concurrently, materialize, scratch_folder
 from riskmill.settings import DEFAULTS
 from riskmill.sources.tables import Datamart, Layer
+from riskmill.streaming.merge import LiveTables
 
 LATE_LEDGER = "lms_loan_late"
 PREDICTIONS = "model_predictions"
 FEED_LINES = "feed_lines"
+BASELINE_CARDS = "baseline_cards"
 
 # The month of single-month runs, the day of single trainings, and the month that drift is measured from.
 RUN_MONTH = date(2024, 6, 1)
@@ -37,7 +39,6 @@ class LendingData:
     """The tables ``<name>.parquet`` of one folder, each a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        tune_session(spark)
         self.spark = spark
         self.tables = Layer(spark, str(data_dir), ".parquet")
         self._opened: dict[str, DataFrame] = {}
@@ -63,6 +64,11 @@ class LendingData:
         """An empty datamart in scratch space."""
         return Datamart(self.spark, scratch_folder(self.spark, "datamart"))
 
+    @cached_property
+    def live(self) -> LiveTables:
+        """The streams' tables in that datamart."""
+        return LiveTables(self.mart)
+
     @cached_property
     def models(self) -> ModelStore:
         """The folder's exported models, with new records going to scratch space."""

@@ -70,3 +70,17 @@ FINANCIAL_FIGURES = """
 SELECT * REPLACE (nullif(credit_mix, '_') AS credit_mix, nullif(payment_behaviour, '!@9#%8') AS payment_behaviour)
 FROM features_financials WHERE customer_id IS NOT NULL
 """
+
+SAVED_BASELINES = """
+SELECT folder, card_json ->> 'model_version' AS model_version, feature,
+    list_position(
+        [(name ->> '$') || if(json_type(name) = 'VARCHAR', '', NULL)
+         FOR name IN json_extract(card_json, '$.monitoring.top_features_for_PSI[*]')], feature)::INT AS feature_rank,
+    [try_cast(number ->> '$' AS DOUBLE) FOR number IN json_extract(entry, '$.quantiles[*]')] AS deciles
+FROM (
+    SELECT folder, card_json, unnest(json_keys(card_json, '$.monitoring.baseline_feature_stats')) AS feature,
+        unnest(json_extract(card_json, '$.monitoring.baseline_feature_stats.*')) AS entry
+    FROM (SELECT folder, if(try(json_type(card_json)) = 'OBJECT', card_json, NULL) AS card_json FROM baseline_cards))
+WHERE json_array_length(entry, '$.quantiles') = 9
+    AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], json_type(entry, '$.quantiles[*]'))
+"""

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from riskmill.feeds import CLICK_MEASURES, CLICKSTREAM, SNAPSHOT_KEY
 from riskmill.functions.dates import in_months, month_of
+from riskmill.models.store import readable_cards
 from riskmill.operators import drift
-from riskmill.operators.cards import DEPLOYED_FOLDER
+from riskmill.operators.cards import DEPLOYED_FOLDER, saved_baselines
 from riskmill.operators.density import density_curves
 from riskmill.operators.features import feature_columns
 from riskmill.operators.ordering import quantiles_by_group
 from riskmill.plans.monitoring import drift_by_month
 from riskmill.plans.training import train_split
-from riskmill.queries.data import BASELINE_MONTH, PREDICTIONS, LendingData
+from riskmill.queries.data import BASELINE_CARDS, BASELINE_MONTH, PREDICTIONS, LendingData
 from riskmill.runtime import materialize
 from riskmill.settings import DEFAULTS
 
@@ -98,15 +99,19 @@ def active_book_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_by_month(data.monitored_features(baseline, "active"), baseline, data.months_since_deployment)
 
 
-def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each numeric feature alone tells defaults from good loans among the train rows.
+def card_baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly drift of each model's top features from the training deciles on its card, without training data."""
+    data = LendingData(spark, data_dir)
+    baselines = materialize(saved_baselines(readable_cards(data.raw(BASELINE_CARDS))), "baselines")
+    psi = drift.saved_decile_psi(data.features(data.months_since_deployment), baselines, "snapshot_date")
+    return psi.withColumn("psi_category", drift.severity("psi", DEFAULTS.monitoring.psi_limits))
 
-    The information value is the PSI of the defaults over the deciles of the good loans.
-    """
+
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric feature alone tells defaults from good loans among the train rows."""
     train = materialize(train_split(LendingData(spark, data_dir).training_set()), "train-rows")
     numeric = [name for name in feature_columns(train) if name not in DEFAULTS.features.categorical]
-    psi = drift.numeric_psi(train, numeric, "label", baseline=0)
-    return psi.where(F.col("label") == 1).selectExpr("variable as feature", "psi as information_value")
+    return drift.information_value(train, numeric).withColumnRenamed("variable", "feature")
 
 
 def _clicks_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``drift``. The helpers take rows of ``variable, period, x``."""
 
-from riskmill.queries.data_sql import FINANCIAL_FIGURES, MEASURES, date_in, each, known, month_of
+from riskmill.queries.data_sql import FINANCIAL_FIGURES, MEASURES, SAVED_BASELINES, date_in, each, known, month_of
 from riskmill.queries.drift import CATEGORICAL, FIGURES
 from riskmill.queries.features_sql import ACTIVE_FEATURE_STORE, GOLD_FEATURE_STORE, NUMERIC_FEATURES, with_click_columns
 from riskmill.queries.splits_sql import LAGGED_TRAINING_SET
@@ -166,6 +166,35 @@ WITH store AS MATERIALIZED ({with_click_columns(ACTIVE_FEATURE_STORE)}), {_STABI
 _TRAIN_ROWS = f"{with_click_columns(LAGGED_TRAINING_SET)} WHERE split = 'train'"
 
 FEATURE_INFORMATION_VALUE = f"""
-SELECT variable AS feature, psi AS information_value
-FROM ({_numeric_psi(_long(_TRAIN_ROWS, "label", NUMERIC_FEATURES), "0")}) WHERE period = 1
+WITH observed AS MATERIALIZED ({_long(_TRAIN_ROWS, "label", NUMERIC_FEATURES)}),
+fitted AS (SELECT variable, ({edges_of("x")})[2:10] AS edges, count(DISTINCT x) AS kinds FROM observed GROUP BY 1),
+bins AS (
+    SELECT variable, sum(period) AS bad, sum(1 - period) AS good FROM observed JOIN fitted USING (variable)
+    GROUP BY variable, x IS NULL, len([edge FOR edge IN edges IF x - edge > 1e-10]),
+        if(kinds <= 10 OR len([edge FOR edge IN edges IF abs(x - edge) <= 1e-10]) > 1, x, NULL))
+SELECT variable AS feature, sum({_PSI_TERM}) AS information_value
+FROM (SELECT variable, bad / nullif(sum(bad) OVER whole, 0) AS a, good / nullif(sum(good) OVER whole, 0) AS e
+      FROM bins WINDOW whole AS (PARTITION BY variable))
+GROUP BY variable
+"""
+
+_SCORED_MONTHS = f"FROM ({with_click_columns(GOLD_FEATURE_STORE)}) WHERE snapshot_date >= DATE '2024-06-01'"
+
+CARD_BASELINE_DRIFT = f"""
+WITH cuts AS (
+    SELECT folder, feature AS variable, unnest(range(1, 11)) AS k, unnest(list_sort(deciles::FLOAT[])) AS edge
+    FROM ({SAVED_BASELINES})),
+reached AS (
+    SELECT folder, variable, period, k, count(x) AS value_count,
+        least(greatest(k / 10, avg((x::FLOAT < edge)::INT)), avg((x::FLOAT <= edge)::INT)) AS c
+    FROM cuts JOIN ({_long(_SCORED_MONTHS, "snapshot_date", NUMERIC_FEATURES)}) USING (variable)
+    GROUP BY folder, variable, period, k),
+summed AS (
+    SELECT folder, variable, period, value_count, sum({_PSI_TERM}) FILTER (value_count > 0) AS total
+    FROM (SELECT *, c - lag(c, 1, 0) OVER (PARTITION BY folder, variable, period ORDER BY k) AS a, 0.1::DOUBLE AS e
+          FROM reached)
+    GROUP BY ALL)
+SELECT folder, variable AS feature, period AS snapshot_date, value_count, if(total < 1e-12, 0, total) AS psi,
+    {severity_of("psi")} AS psi_category
+FROM summed
 """

@@ -5,13 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.feeds import LEDGER
-from riskmill.models.store import ModelStore
+from riskmill.feeds import LEDGER, LOAN_KEY
+from riskmill.models.model import PREDICTION_SCHEMA
+from riskmill.models.store import readable_cards
 from riskmill.months import month_range, shift
-from riskmill.operators.cards import DEPLOYED_FOLDER, auc_trend, candidates, metrics_by_split, top_features
+from riskmill.operators.cards import (
+    DEPLOYED_FOLDER,
+    auc_trend,
+    candidates,
+    metrics_by_split,
+    saved_baselines,
+    top_features,
+)
+from riskmill.plans.gold import build_gold
+from riskmill.plans.inventory import refreshed_months
+from riskmill.plans.late_ledger import refresh_late_ledger
 from riskmill.plans.monitoring import Monitored, monitor, performance_by_month, stored_reports, summarize_reports
 from riskmill.plans.promotion import promote, update_registry
-from riskmill.queries.data import HORIZON, PREDICTIONS, LendingData
+from riskmill.plans.scoring import score_loans
+from riskmill.plans.silver import load_silver_table
+from riskmill.queries.data import BASELINE_CARDS, HORIZON, LATE_LEDGER, PREDICTIONS, LendingData
+from riskmill.runtime import materialize, together
 from riskmill.settings import DEFAULTS
 
 PROMOTION_RUNS = month_range(date(2024, 4, 1), date(2025, 8, 1))
@@ -32,6 +46,14 @@ def candidate_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_features(candidates(LendingData(spark, data_dir).models.cards()), DEFAULTS.training.top_features)
 
 
+def model_card_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training deciles of each candidate's top features, read back from its stored card."""
+    baselines = saved_baselines(candidates(readable_cards(LendingData(spark, data_dir).raw(BASELINE_CARDS))))
+    return baselines.select("*", F.posexplode("deciles").alias("place", "decile_value")).selectExpr(
+        "folder", "feature", "place + 1 as decile", "model_version", "feature_rank", "decile_value"
+    )
+
+
 def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as it is stored after every candidate's out-of-time metrics have been merged into it."""
     models = LendingData(spark, data_dir).models
@@ -51,12 +73,39 @@ def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which candidate is live month by month: the best at deployment, replaced only after a monitoring breach."""
-    return _replay_promotions(spark, data_dir).deployments.read()
+    return _replay_promotions(spark, data_dir).models.deployments.read()
 
 
 def promotion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit log of those promotions, with the trigger and reason of each."""
-    return _replay_promotions(spark, data_dir).promotion_log.read().drop("promoted_at")
+    return _replay_promotions(spark, data_dir).models.promotion_log.read().drop("promoted_at")
+
+
+def promoted_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new loans scored by the candidate that promotion made live, with its own preprocessing."""
+    data = _replay_promotions(spark, data_dir)
+    served = [month for month, live in data.models.live_models(PROMOTION_RUNS).items() if live.folder]
+    score_loans(materialize(data.features(served), "features"), data.models, data.mart.predictions, served)
+    live = data.models.deployments.read().select(F.col("run_month").alias("snapshot_date"), "deployed_folder")
+    scores = data.mart.predictions.read_or_empty(PREDICTION_SCHEMA).join(F.broadcast(live), "snapshot_date")
+    return scores.select(*LOAN_KEY, "snapshot_date", "deployed_folder", "model_version", "prediction_score")
+
+
+def late_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the store, carry the late ledger rows through it, and show each month's sizes and how its alert changed."""
+    data = LendingData(spark, data_dir)
+    mart, feeds, predictions = data.mart, data.feeds, data.raw(PREDICTIONS)
+    together(
+        spark,
+        lambda: mart.bronze.table(LEDGER).replace_all(data.raw(LEDGER)),
+        lambda: load_silver_table(LEDGER, data.tables, mart.silver),
+        lambda: build_gold(feeds, mart),
+    )
+    tables = Monitored(predictions, mart.silver.table(LEDGER).read(), mart.feature_store.read())
+    monitor(tables, data.models, mart.reports, [shift(month, HORIZON) for month in _scoring_months(data)])
+    reports_before = materialize(stored_reports(mart), "reports")
+    refresh_late_ledger(mart, data.models, data.raw(LATE_LEDGER), feeds=feeds, predictions=predictions)
+    return refreshed_months(mart, reports_before, stored_reports(mart))
 
 
 def _scoring_months(data: LendingData) -> list[date]:
@@ -64,8 +113,8 @@ def _scoring_months(data: LendingData) -> list[date]:
     return month_range(DEFAULTS.deployment_date, latest) if latest else []
 
 
-def _replay_promotions(spark: SparkSession, data_dir: str) -> ModelStore:
+def _replay_promotions(spark: SparkSession, data_dir: str) -> LendingData:
     data = LendingData(spark, data_dir)
     reports = performance_by_month(data.raw(PREDICTIONS), data.clean(LEDGER), _scoring_months(data))
     promote(data.models, reports, PROMOTION_RUNS)
-    return data.models
+    return data

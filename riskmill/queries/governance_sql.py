@@ -2,9 +2,12 @@
 
 from riskmill.operators.governance import REGISTRY_METRICS
 from riskmill.operators.metrics import METRICS
-from riskmill.queries.data_sql import date_in, each, months_after, union_of
+from riskmill.queries.data_sql import SAVED_BASELINES, date_in, each, months_after, union_of
 from riskmill.queries.drift_sql import STABILITY_REPORT
+from riskmill.queries.features_sql import GOLD_FEATURE_STORE, with_click_columns
+from riskmill.queries.labels_sql import GOLD_LABEL_STORE
 from riskmill.queries.performance_sql import RANKING_METRICS, THRESHOLD_METRICS, with_breach_flags
+from riskmill.queries.scoring_sql import candidate_scores
 from riskmill.settings import SPLITS
 
 
@@ -121,3 +124,40 @@ SELECT run_month, deployed_folder AS promoted_model, oot_auc,
     if(action = 'promote', 'monitoring_breach', 'initial_deployment') AS reason
 FROM ({PROMOTION_DECISIONS}) WHERE action IN ('deploy', 'promote')
 """
+
+MODEL_CARD_BASELINES = f"""
+SELECT folder, feature, unnest(range(1, 10))::INT AS decile, model_version, feature_rank,
+    unnest(deciles) AS decile_value
+FROM ({SAVED_BASELINES}) WHERE folder <> 'deployed_model'
+"""
+
+_SERVED_LOANS = f"""
+FROM ({with_click_columns(GOLD_FEATURE_STORE)})
+JOIN (SELECT run_month AS snapshot_date, deployed_folder AS folder FROM ({PROMOTION_DECISIONS})) USING (snapshot_date)
+"""
+
+PROMOTED_MODEL_SCORES = f"""
+SELECT customer_id, loan_start_date, loan_start_date AS snapshot_date, folder AS deployed_folder,
+    coalesce(try(card_json ->> 'model_version'), folder) AS model_version, prediction_score
+FROM ({candidate_scores(_SERVED_LOANS)}) JOIN model_cards USING (folder)
+"""
+
+
+def _with_late_rows(statement: str) -> str:
+    return statement.replace("lms_loan_daily", "whole_ledger")
+
+
+LATE_LEDGER_REFRESH = f"""
+WITH whole_ledger AS MATERIALIZED (FROM lms_loan_daily UNION ALL SELECT * EXCLUDE (received_at) FROM lms_loan_late)
+SELECT snapshot_date, ledger_rows, coalesce(feature_rows, 0) AS feature_rows, coalesce(label_rows, 0) AS label_rows,
+    coalesce(default_rows, 0) AS default_rows, earlier.auc AS old_auc, later.auc AS new_auc,
+    earlier.breach_flag AS old_breach_flag, later.breach_flag AS new_breach_flag
+FROM (SELECT snapshot_date, count(*) AS ledger_rows FROM whole_ledger
+      WHERE customer_id IS NOT NULL AND day(snapshot_date) = 1 GROUP BY 1)
+LEFT JOIN (SELECT snapshot_date, count(*) AS feature_rows FROM ({_with_late_rows(GOLD_FEATURE_STORE)}) GROUP BY 1)
+    USING (snapshot_date)
+LEFT JOIN (SELECT snapshot_date, count(*) AS label_rows, sum(label)::BIGINT AS default_rows
+           FROM ({_with_late_rows(GOLD_LABEL_STORE)}) GROUP BY 1) USING (snapshot_date)
+LEFT JOIN ({_MONTHLY_PERFORMANCE}) earlier ON earlier.label_snapshot = snapshot_date
+LEFT JOIN ({_with_late_rows(_MONTHLY_PERFORMANCE)}) later ON later.label_snapshot = snapshot_date
+"""

@@ -48,14 +48,15 @@ def silver_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financials_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' raw financials files read by the declared schema, whatever their headers and faulty lines."""
-    feed = FEEDS[FINANCIALS]
-    return read_branch_files(LendingData(spark, data_dir).raw(FEED_LINES), feed.file_name, feed.columns)
+    data, feed = LendingData(spark, data_dir), FEEDS[FINANCIALS]
+    return read_branch_files(data.raw(FEED_LINES), feed.file_name, feed.columns, data.mart.bronze)
 
 
 def clickstream_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' clickstream files as one typed table, with nulls for the columns that a file lacks."""
     columns = {"customer_id": "string", "snapshot_date": "date", **dict.fromkeys(BRANCH_MEASURES, "float")}
-    return read_branch_files(LendingData(spark, data_dir).raw(FEED_LINES), FEEDS[CLICKSTREAM].file_name, columns)
+    data = LendingData(spark, data_dir)
+    return read_branch_files(data.raw(FEED_LINES), FEEDS[CLICKSTREAM].file_name, columns, data.mart.bronze)
 
 
 def ledger_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from riskmill.operators.metrics import (
     rank_metrics,
 )
 from riskmill.queries.data import BASELINE_MONTH, HORIZON, PREDICTIONS, LendingData
+from riskmill.runtime import materialize
 from riskmill.settings import DEFAULTS
 
 CUTOFFS = tuple(step / 20 for step in range(1, 20))
@@ -55,7 +56,7 @@ def breach_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version rated exactly over all the loans that it ever scored, with the months that they span."""
-    outcomes = LendingData(spark, data_dir).scored_outcomes()
+    outcomes = materialize(LendingData(spark, data_dir).scored_outcomes().drop("customer_id"), "scored-outcomes")
     spans = outcomes.groupBy("model_version").agg(
         F.min("snapshot_date").alias("first_month"), F.max("snapshot_date").alias("last_month")
     )

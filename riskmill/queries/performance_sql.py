@@ -34,7 +34,7 @@ def _confusion(outcomes: str, by: str) -> str:
     FROM (
         SELECT {by}, count(*) FILTER (flagged AND label = 1) AS tp, count(*) FILTER (flagged AND label = 0) AS fp,
             count(*) FILTER (NOT flagged AND label = 1) AS fn, count(*) FILTER (NOT flagged AND label = 0) AS tn
-        FROM (SELECT *, prediction_score::DOUBLE > cutoff AS flagged FROM ({outcomes})) GROUP BY {by})
+        FROM (SELECT *, prediction_score > cutoff::FLOAT AS flagged FROM ({outcomes})) GROUP BY {by})
     """
 
 

@@ -1,12 +1,14 @@
 """Imputation, encoding and scaling. Whatever is fitted is fitted on the training months alone."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.feeds import ATTRIBUTES, FEEDS, FINANCIALS, LOAN_KEY, SNAPSHOT_KEY
-from riskmill.models.inputs import fit_inputs, input_vector
+from riskmill.models.inputs import ModelInput, fit_inputs, input_vector
 from riskmill.operators.encoding import fit_frequent_indicators, fit_sorted_indicators, indicator_array
 from riskmill.operators.features import feature_columns
 from riskmill.operators.imputation import (
@@ -104,7 +106,19 @@ def null_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training-set row as one numeric vector. The column's metadata lists the ``input_names`` in order."""
     rows = materialize(LendingData(spark, data_dir).training_set(), "training-set")
-    inputs = fit_inputs(train_split(rows), DEFAULTS)
+    return _as_vectors(rows, fit_inputs(train_split(rows), DEFAULTS))
+
+
+def scaled_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``design_matrix`` with its imputed inputs standardized, from preprocessing that was saved and loaded again."""
+    data = LendingData(spark, data_dir)
+    rows = materialize(data.training_set(), "training-set")
+    scaling = replace(DEFAULTS, training=replace(DEFAULTS.training, scale=True))
+    data.models.save_inputs("scaled", fit_inputs(train_split(rows), scaling))
+    return _as_vectors(rows, data.models.load_inputs("scaled"))
+
+
+def _as_vectors(rows: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
     vector = input_vector(inputs, rows).alias("features", metadata={"input_names": [one.name for one in inputs]})
     return rows.select(*LOAN_KEY, "split", "label", vector)
 

@@ -68,22 +68,34 @@ FROM (SELECT unnest({FEATURES}) AS column_name, count(*) AS train_rows, unnest([
       FROM train)
 """
 
-DESIGN_MATRIX = f"""
-{_TRAINING_SET},
-cells AS (
-    SELECT customer_id, loan_start_date, split, unnest({NUMERIC_FEATURES}) AS feature,
-        unnest([{", ".join(map(known, NUMERIC_FEATURES))}]) AS x
-    FROM training_set),
-fitted AS (
-    SELECT feature, coalesce(median(x) FILTER (split = 'train'), 0) AS fill,
-        list_contains({_WITH_RULE}, feature) OR bool_or(split = 'train' AND x IS NULL) AS leads,
-        coalesce(list_position({_WITH_RULE}, feature), 4 + list_position({NUMERIC_FEATURES}, feature)) AS place
-    FROM cells GROUP BY 1),
-numbers AS (
-    SELECT customer_id, loan_start_date, list(coalesce(x, fill) ORDER BY place) FILTER (leads) AS first_group,
-        list(coalesce(x, fill) ORDER BY place) FILTER (NOT leads) AS third_group
-    FROM cells JOIN fitted USING (feature) GROUP BY 1, 2)
-SELECT customer_id, loan_start_date, split, label,
-    first_group || ({each(_INDICATORS, TEXT_FEATURES, " || ")})::DOUBLE[] || third_group AS features
-FROM (SELECT *, {each(_VOCABULARY, TEXT_FEATURES)} FROM training_set) JOIN numbers USING (customer_id, loan_start_date)
-"""
+
+def _design_matrix(leading_value: str) -> str:
+    return f"""
+    {_TRAINING_SET},
+    cells AS (
+        SELECT customer_id, loan_start_date, split, unnest({NUMERIC_FEATURES}) AS feature,
+            unnest([{", ".join(map(known, NUMERIC_FEATURES))}]) AS x
+        FROM training_set),
+    fitted AS (
+        SELECT feature, coalesce(median(x) FILTER (split = 'train'), 0) AS fill,
+            list_contains({_WITH_RULE}, feature) OR bool_or(split = 'train' AND x IS NULL) AS leads,
+            coalesce(list_position({_WITH_RULE}, feature), 4 + list_position({NUMERIC_FEATURES}, feature)) AS place
+        FROM cells GROUP BY 1),
+    moments AS (
+        SELECT *, coalesce(x, fill) AS filled, avg(filled) FILTER (split = 'train') OVER alike AS mean,
+            stddev_pop(filled) FILTER (split = 'train') OVER alike AS sd
+        FROM cells JOIN fitted USING (feature) WINDOW alike AS (PARTITION BY feature)),
+    numbers AS (
+        SELECT customer_id, loan_start_date, list({leading_value} ORDER BY place) FILTER (leads) AS first_group,
+            list(filled ORDER BY place) FILTER (NOT leads) AS third_group
+        FROM moments GROUP BY 1, 2)
+    SELECT customer_id, loan_start_date, split, label,
+        first_group || ({each(_INDICATORS, TEXT_FEATURES, " || ")})::DOUBLE[] || third_group AS features
+    FROM (SELECT *, {each(_VOCABULARY, TEXT_FEATURES)} FROM training_set)
+    JOIN numbers USING (customer_id, loan_start_date)
+    """
+
+
+DESIGN_MATRIX = _design_matrix("filled")
+
+SCALED_DESIGN_MATRIX = _design_matrix("(filled - coalesce(mean, 0)) / coalesce(nullif(sd, 0), 1)")

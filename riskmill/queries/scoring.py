@@ -1,4 +1,6 @@
-"""Scoring with the deployed model."""
+"""Scoring with the stored models."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +9,17 @@ from riskmill.feeds import LOAN_KEY, SNAPSHOT_KEY
 from riskmill.models.inputs import audit_inputs, input_vector
 from riskmill.models.model import PREDICTION_SCHEMA
 from riskmill.operators.cards import DEPLOYED_FOLDER
+from riskmill.operators.labels import add_lagged_labels
 from riskmill.operators.metrics import rank_metrics
+from riskmill.plans.gold import monthly_labels
 from riskmill.plans.scoring import score_loans
-from riskmill.queries.data import LendingData
+from riskmill.plans.shadow import rate_candidates
+from riskmill.queries.data import HORIZON, LendingData
 from riskmill.runtime import materialize
+from riskmill.settings import DEFAULTS
+
+# A name that is no metric is skipped with a warning.
+SHADOW_METRICS = ("auc", "ks", "f1", "no_such_metric")
 
 
 def align_to_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +56,12 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     both = stored.join(issued, SNAPSHOT_KEY).select("snapshot_date", "label", "stored", "issued")
     scores = both.unpivot(["snapshot_date", "label"], None, "scorer", "prediction_score")
     return rank_metrics(materialize(scores, "compared-scores"), ["snapshot_date", "scorer"])
+
+
+def candidate_shadow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored candidates side by side, by a choice of metrics, on every matured month after their training."""
+    data = LendingData(spark, data_dir)
+    labels = monthly_labels(data.feeds.ledger, data.ready_months)
+    labelled = materialize(add_lagged_labels(data.features(data.ready_months), labels, HORIZON), "labelled")
+    settings = replace(DEFAULTS, training=replace(DEFAULTS.training, metrics=SHADOW_METRICS))
+    return rate_candidates(labelled, data.models, settings)

@@ -1,7 +1,8 @@
 """DuckDB SQL for the results of ``scoring``."""
 
-from riskmill.queries.data_sql import each
+from riskmill.queries.data_sql import date_in, each, months_after
 from riskmill.queries.features_sql import GOLD_FEATURE_STORE, NUMERIC_FEATURES, TEXT_FEATURES, with_click_columns
+from riskmill.queries.labels_sql import GOLD_LABEL_STORE
 from riskmill.queries.performance_sql import PREDICTION_OUTCOMES, ranking_by
 
 _NUMBER_CASES = each("WHEN '@' THEN @::DOUBLE", NUMERIC_FEATURES, " ")
@@ -65,3 +66,50 @@ CHAMPION_CHALLENGER = ranking_by(
     """,
     "snapshot_date, scorer",
 )
+
+
+def candidate_scores(loans: str) -> str:
+    """``folder, customer_id, loan_start_date, prediction_score`` for feature rows that each name a ``folder``."""
+    return f"""
+    WITH RECURSIVE vectors AS MATERIALIZED (
+        SELECT folder, customer_id, loan_start_date, input_no,
+            CASE input_kind
+                WHEN 'imputed' THEN
+                    (coalesce(nullif(CASE source_column {_NUMBER_CASES} END, 'NaN'::DOUBLE), fill_value)
+                     - coalesce(scale_mean, 0)) / coalesce(nullif(scale_sd, 0), 1)
+                WHEN 'indicator' THEN (CASE source_column {_TEXT_CASES} END IS NOT DISTINCT FROM category)::INT
+                ELSE CASE source_column {_NUMBER_CASES} ELSE 0 END
+            END AS x
+        FROM ({loans}) JOIN candidate_inputs USING (folder)),
+    walk AS (
+        SELECT folder, customer_id, loan_start_date, tree_no, node_no
+        FROM (SELECT DISTINCT folder, customer_id, loan_start_date FROM vectors) JOIN candidate_trees USING (folder)
+        WHERE node_no = 0
+        UNION ALL
+        SELECT folder, customer_id, loan_start_date, tree_no,
+            if(coalesce(x < node_value, null_goes_left), left_no, right_no)
+        FROM walk JOIN candidate_trees USING (folder, tree_no, node_no)
+        LEFT JOIN vectors USING (folder, customer_id, loan_start_date, input_no)
+        WHERE left_no <> -1)
+    SELECT folder, customer_id, loan_start_date, 1 / (1 + exp(-sum(node_value ORDER BY tree_no))) AS prediction_score
+    FROM walk JOIN candidate_trees USING (folder, tree_no, node_no) WHERE left_no = -1
+    GROUP BY folder, customer_id, loan_start_date
+    """
+
+
+_SHADOWED_LOANS = f"""
+FROM ({with_click_columns(GOLD_FEATURE_STORE)})
+JOIN (SELECT DISTINCT folder FROM candidate_trees) ON snapshot_date > {date_in("replace(folder, '_', '-')")}
+"""
+
+CANDIDATE_SHADOW_METRICS = f"""
+WITH scored AS MATERIALIZED (
+    SELECT folder, loan_start_date AS snapshot_date, label, prediction_score
+    FROM ({candidate_scores(_SHADOWED_LOANS)}) JOIN ({GOLD_LABEL_STORE}) labels USING (customer_id, loan_start_date)
+    WHERE labels.snapshot_date = {months_after("loan_start_date", 4)})
+SELECT folder, snapshot_date, unnest(['auc', 'ks', 'f1']) AS metric, row_count, positive_count,
+    unnest([auc, ks, f1]) AS metric_value
+FROM ({ranking_by("FROM scored", "folder, snapshot_date")})
+JOIN (SELECT folder, snapshot_date, coalesce(2 * sum(flagged * label) / nullif(sum(flagged + label), 0), 0) AS f1
+      FROM (SELECT *, (prediction_score > 0.5)::INT AS flagged FROM scored) GROUP BY ALL) USING (folder, snapshot_date)
+"""

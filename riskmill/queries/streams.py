@@ -23,7 +23,7 @@ from riskmill.streaming.scoring import score_arriving_loans
 def stream_silver_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver ledger, to which each arriving row is added exactly once."""
     data = LendingData(spark, data_dir)
-    silver = data.mart.live_ledger
+    silver = data.live.ledger
     append_to_silver(_arrivals(data, LEDGER), silver, _new_run(spark)).awaitTermination()
     return silver.read()
 
@@ -31,7 +31,7 @@ def stream_silver_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's ever-overdue label, kept current as regular and late ledger rows arrive."""
     data = LendingData(spark, data_dir)
-    labels = data.mart.live_labels
+    labels = data.live.labels
     ledger = _arrivals(data, LEDGER).unionByName(_arrivals(data, LEDGER, LATE_LEDGER))
     upsert_labels(ledger, labels, _new_run(spark)).awaitTermination()
     return labels.read().drop("start_month")
@@ -40,7 +40,7 @@ def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's three-month activity averages and sums, kept current as clicks arrive."""
     data = LendingData(spark, data_dir)
-    activity = data.mart.live_activity
+    activity = data.live.activity
     update_click_features(_arrivals(data, CLICKSTREAM), data.raw(LEDGER), activity, _new_run(spark)).awaitTermination()
     window = click_window(DEFAULTS.features)
     return activity.read().selectExpr(*LOAN_KEY, "click_rows", *window.averages, *window.sums)
@@ -51,14 +51,14 @@ def stream_loan_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     data = LendingData(spark, data_dir)
     model = data.models.load(DEPLOYED_FOLDER)
     feeds = replace(data.feeds, ledger=_arrivals(data, LEDGER))
-    score_arriving_loans(feeds, model, data.mart.live_predictions, _new_run(spark)).awaitTermination()
-    return data.mart.live_predictions.read().drop("snapshot_date")
+    score_arriving_loans(feeds, model, data.live.predictions, _new_run(spark)).awaitTermination()
+    return data.live.predictions.read().drop("snapshot_date")
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring month's confusion counts and rates, kept current as the ledger's outcomes arrive."""
     data = LendingData(spark, data_dir)
-    ledger, metrics = _arrivals(data, LEDGER), data.mart.live_confusion
+    ledger, metrics = _arrivals(data, LEDGER), data.live.confusion
     update_confusion_metrics(ledger, data.raw(PREDICTIONS), metrics, _new_run(spark)).awaitTermination()
     return metrics.read()
 
@@ -66,7 +66,7 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI of the categorical financials against the baseline month, kept current as applications arrive."""
     data = LendingData(spark, data_dir)
-    drift = data.mart.live_drift
+    drift = data.live.drift
     baseline = data.financial_figures().where(F.col("snapshot_date") == BASELINE_MONTH)
     update_category_drift(_arrivals(data, FINANCIALS), baseline, CATEGORICAL, drift, _new_run(spark)).awaitTermination()
     return drift.read()

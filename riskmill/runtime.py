@@ -1,7 +1,8 @@
 """What jobs need from the session: shared scratch space, checked collects and concurrent actions."""
 
-import tempfile
+import os
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHARED_FOLDER_VARIABLE = "RISKMILL_SHARED_DIR"
 MAX_CONCURRENT_ACTIONS = 12
 MAX_DISTINCT_DATES = 200_000
 # Feed and feature rows have twenty to a hundred columns. Whole-stage code for them is one method that HotSpot compiles
@@ -32,18 +34,19 @@ def tune_session(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def expect_adaptive_execution(spark: SparkSession) -> None:
+    """Warn if the session has turned off what splits a hot key in a join, or a hot date in a write, between tasks."""
+    if spark.conf.get("spark.sql.adaptive.enabled") != "true":
+        warnings.warn("spark.sql.adaptive.enabled is off, so a hot key or date will go to a single task.", stacklevel=2)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
+    """A folder that every executor can reach: the one that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may leave it unset; it then gets a temporary folder.
+    Where that is unset, it is ``$RISKMILL_SHARED_DIR`` or else a folder in the session's warehouse.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskmill-"))
-        folder = context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    folder = named or os.environ.get(SHARED_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_riskmill"
     return folder.rstrip("/")
 
 
@@ -52,14 +55,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

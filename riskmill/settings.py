@@ -10,7 +10,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any, Literal, get_args, get_origin
 
-from riskmill.feeds import CLICK_MEASURES, FEEDS, Feed
+from riskmill.feeds import CLICK_MEASURES, CLICKSTREAM, FEEDS, FINANCIALS, Feed
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,8 @@ class FeatureSettings:
     )
     no_loan_type: str = "No_Loan"
     categorical: tuple[str, ...] = ("occupation", "credit_mix", "payment_of_min_amount", "payment_behaviour")
+    # Every category becomes a column. More than this many in all stop the run; none is ever dropped.
+    max_categories: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -126,12 +128,20 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The monthly retraining. ``imputed`` columns lead the input vector; ``scale`` standardizes that group."""
+    """The monthly retraining.
+
+    ``imputed`` columns lead the input vector; ``scale`` standardizes that group. ``metrics`` are those by which cards
+    and shadow scoring rate a model. A fit runs in ``tasks`` tasks, by default the session's parallelism. Importing a
+    model with more than ``max_model_rows`` inputs or nodes stops the run; none is ever cut short.
+    """
 
     splits: SplitMonths = SplitMonths(train=6, val=1, test=1, oot=1)
     imputed: tuple[str, ...] = ("age", "num_bank_accounts", "changed_credit_limit", "monthly_balance")
     scale: bool = False
     search: SearchSettings = field(default_factory=SearchSettings)
+    metrics: tuple[str, ...] = ("auc", "gini", "ks", "accuracy", "precision", "recall", "f1")
+    tasks: int | None = None
+    max_model_rows: int = 1_000_000
     top_features: int = 20
     version_prefix: str = "credit_model_"
 
@@ -178,12 +188,13 @@ class Settings:
     """The whole configuration.
 
     A loan is labelled ``horizon_months`` after its start. Nothing is scored before ``deployment_date``.
-    ``multi_line_csv`` allows line breaks inside quoted fields, at the price that a file can no longer be
-    split between tasks.
+    Turning ``multi_line_csv`` off lets tasks share one large file, and is safe only if no quoted field holds a line
+    break. ``branch_feeds`` are the feeds that outside branches deliver too.
     """
 
     feeds: Mapping[str, Feed] = field(default_factory=lambda: FEEDS)
-    multi_line_csv: bool = False
+    branch_feeds: tuple[str, ...] = (FINANCIALS, CLICKSTREAM)
+    multi_line_csv: bool = True
     horizon_months: int = 4
     deployment_date: date = date(2024, 6, 1)
     features: FeatureSettings = FeatureSettings()

@@ -20,6 +20,11 @@ class Folder:
         """The full paths of the entries that match a glob pattern."""
         return [found.getPath().toString() for found in self._file_system.globStatus(self._entry(pattern)) or []]
 
+    def first_matching(self, pattern: str) -> str | None:
+        """The first of ``matching``, if there is any."""
+        found = self._file_system.globStatus(self._entry(pattern))
+        return found[0].getPath().toString() if found else None
+
     def read_text(self, name: str) -> str | None:
         """The text of a file, or None if there is no such file."""
         if not self.exists(name):

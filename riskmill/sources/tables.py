@@ -1,7 +1,7 @@
 """Stored tables: plain Parquet or JSON folders that any Spark job can read."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskmill.functions.dates import on_dates
 from riskmill.functions.sql import quoted
-from riskmill.runtime import empty_frame
+from riskmill.runtime import empty_frame, expect_adaptive_execution
 from riskmill.sources.files import Folder
 
 SCHEMA_FILE = "_schema.json"
@@ -43,7 +43,7 @@ class Table:
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. Columns that a partition lacks are null."""
         reader = self.spark.read.format(self.file_format)
-        if schema := self._stored_schema():
+        if schema := self.stored_schema():
             rows = reader.schema(schema).load(self.path).select(*map(quoted, schema.names))
         else:
             rows = reader.load(self.path)
@@ -67,10 +67,30 @@ class Table:
         self.declare(rows.schema)
         self._write(rows, "dynamic", rebalance)
 
+    def replace_among(self, rows: DataFrame, values: Sequence[date | str]) -> list[date | str]:
+        """``replace_partitions``, returning those of the partitions ``values`` that got rows."""
+        before = list(map(self._a_file_of, values))
+        self.replace_partitions(rows)
+        return [value for value, old_file in zip(values, before) if self._a_file_of(value) != old_file]
+
+    def rebuild(self, rows: DataFrame, values: Sequence[date | str]) -> list[date | str]:
+        """``replace_among``, after which those of the partitions that got no rows hold none."""
+        filled = self.replace_among(rows, values)
+        for value in values:
+            if value not in filled and self._a_file_of(value):
+                nothing = empty_frame(self.spark, rows.drop(self.partition_column).schema)
+                nothing.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{self._partition(value)}")
+        return filled
+
+    def stored_schema(self) -> StructType | None:
+        """The columns declared so far, if any."""
+        text = self._folder.read_text(SCHEMA_FILE)
+        return StructType.fromJson(json.loads(text)) if text else None
+
     def declare(self, schema: StructType | str) -> None:
         """Add new columns to the table's schema. Changing a type would make stored files unreadable."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = self._stored_schema() or StructType()
+        stored = self.stored_schema() or StructType()
         types = {column.name.lower(): column.dataType.simpleString() for column in stored}
         for column in schema:
             offered = column.dataType.simpleString()
@@ -80,6 +100,7 @@ class Table:
             self._folder.write_text(SCHEMA_FILE, StructType([*stored, *added]).json())
 
     def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> None:
+        expect_adaptive_execution(self.spark)
         arranged = rows.hint("rebalance", self.partition_column) if rebalance else rows
         (
             arranged.write.format(self.file_format)
@@ -89,9 +110,12 @@ class Table:
             .save(self.path)
         )
 
-    def _stored_schema(self) -> StructType | None:
-        text = self._folder.read_text(SCHEMA_FILE)
-        return StructType.fromJson(json.loads(text)) if text else None
+    def _partition(self, value: date | str) -> str:
+        return f"{self.partition_column}={value}"
+
+    def _a_file_of(self, value: date | str) -> str | None:
+        """Every write names its files anew, so this changes exactly when the partition is replaced."""
+        return self._folder.first_matching(f"{self._partition(value)}/part-*")
 
 
 @dataclass(frozen=True)
@@ -108,10 +132,7 @@ class Layer:
 
 
 class Datamart:
-    """Where the jobs keep their tables: raw rows in bronze, clean rows in silver, model data in gold.
-
-    Streams have tables of their own under ``live``, so that no table has two writers.
-    """
+    """Where the jobs keep their tables: raw rows in bronze, clean rows in silver, model data in gold."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -126,10 +147,3 @@ class Datamart:
         self.unknown_loan_types = self.gold.table("unknown_loan_types", "first_seen")
         self.predictions = self.gold.table("predictions")
         self.reports = self.gold.table("monitoring_reports", "report_month", "json")
-        live = Layer(spark, f"{path}/live")
-        self.live_ledger = live.table("silver_ledger")
-        self.live_labels = live.table("labels", "start_month")
-        self.live_activity = live.table("activity", "start_month")
-        self.live_predictions = live.table("predictions")
-        self.live_confusion = live.table("confusion_metrics")
-        self.live_drift = live.table("category_drift")

@@ -1,6 +1,6 @@
 """Reading a feed's files as they arrive, and starting a stream on them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,10 +13,14 @@ from riskmill.sources.csv_files import CSV_DIALECT
 def read_arrivals(
     spark: SparkSession, path: str, feed: Feed, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The cleaned rows of the Parquet or CSV files that arrive under a folder or glob, by the declared schema."""
+    """The cleaned rows of the Parquet or CSV files that arrive under a folder or glob, by the declared columns.
+
+    CSV fields are read as text, as in bronze, so that cleaning sees every value as it was delivered.
+    """
     reader = spark.readStream.format(file_format).schema(feed.schema)
     if file_format == "csv":
-        reader = reader.options(**CSV_DIALECT, enforceSchema=False)
+        as_text = replace(feed, columns=dict.fromkeys(feed.columns, "string")).schema
+        reader = reader.schema(as_text).options(**CSV_DIALECT, enforceSchema=False, multiLine=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return clean(reader.load(path), feed.cleaning)
@@ -38,8 +42,3 @@ class StreamRun:
         """Start the stream, or resume it from its checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.checkpoint}/progress").trigger(**trigger).start()
-
-    @property
-    def journal(self) -> str:
-        """The folder in which a ``TableMerger`` of this stream stages its batches."""
-        return f"{self.checkpoint}/journal"

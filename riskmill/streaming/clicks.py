@@ -1,37 +1,45 @@
 """Click features that follow the clickstream as its files arrive."""
 
+from datetime import MAXYEAR
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskmill.feeds import LOAN_KEY
 from riskmill.functions.dates import month_of
 from riskmill.functions.sql import quoted
+from riskmill.months import shift
 from riskmill.operators.features import click_window, distinct_loans
-from riskmill.runtime import empty_frame
+from riskmill.operators.joins import with_keys_of
+from riskmill.runtime import distinct_dates
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun
-from riskmill.streaming.merge import TableMerger
+from riskmill.streaming.merge import MergedTable
 
 
 def update_click_features(
-    clicks: DataFrame, ledger: DataFrame, activity: Table, run: StreamRun, settings: Settings = DEFAULTS
+    clicks: DataFrame, ledger: DataFrame, activity: MergedTable, run: StreamRun, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Keep the averages and sums of each loan of a ledger at rest current, in a table partitioned by ``start_month``.
 
-    Each batch is reduced to sums and counts per loan, which are added to the stored ones.
+    The ledger is read once, when the stream starts, and its loans are stored by month of start. A batch reads only the
+    months that its clicks can bear on, takes its own customers' loans from them, and adds its sums and counts.
     """
-    window = click_window(settings.features)
-    loans = distinct_loans(ledger)
-
-    def changes(rows: DataFrame) -> DataFrame:
-        return window.totals(loans, rows).drop("last_month").withColumn("start_month", month_of("loan_start_date"))
-
-    def combine(totals: DataFrame) -> DataFrame:
-        added = totals.groupBy(*LOAN_KEY, "start_month").agg(*window.added_totals())
-        features = window.averages_and_sums()
-        return added.selectExpr(*LOAN_KEY, "click_rows", *features, *map(quoted, window.counts), "start_month")
-
-    merger = TableMerger(activity, run.journal, combine)
-    activity.declare(combine(changes(empty_frame(activity.spark, clicks.schema))).schema)
-    return run.start(clicks.writeStream.foreachBatch(lambda rows, batch_id: merger.merge(changes(rows), batch_id)))
+    window, start_month = click_window(settings.features), month_of("loan_start_date")
+    loans = Table(activity.spark, f"{run.checkpoint}/loans", "start_month")
+    loans.replace_all(distinct_loans(ledger).withColumn("start_month", start_month))
+
+    def add_batch(rows: DataFrame, batch_id: int) -> None:
+        days = [day for day in distinct_dates(rows, month_of("snapshot_date")) if day.year < MAXYEAR]
+        months = {shift(day, ahead) for day in days for ahead in range(window.months + 1)}
+        concerned = with_keys_of(loans.read(months).select(*LOAN_KEY), rows.select("customer_id"))
+        activity.merge(window.totals(concerned, rows).withColumn("start_month", start_month), batch_id)
+
+    totals = {"click_rows": "bigint", **dict.fromkeys(window.sums, "double"), **dict.fromkeys(window.counts, "bigint")}
+    columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in totals.items())
+    schema = StructType.fromDDL(f"customer_id string, loan_start_date date, {columns}, start_month date")
+    shown = [*LOAN_KEY, "click_rows", *window.averages_and_sums(), "start_month"]
+    activity.declare(schema, dict.fromkeys(totals, "sum"), shown)
+    return run.start(clicks.writeStream.foreachBatch(add_batch))

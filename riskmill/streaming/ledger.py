@@ -1,16 +1,14 @@
 """Tables that follow the ledger as its files arrive. ``ledger`` is a stream from ``read_arrivals``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskmill.feeds import LOAN_KEY
 from riskmill.functions.dates import month_of
 from riskmill.operators.labels import overdue_history
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun
-from riskmill.streaming.merge import TableMerger
+from riskmill.streaming.merge import MergedTable
 
 
 def append_to_silver(ledger: DataFrame, silver: Table, run: StreamRun) -> StreamingQuery:
@@ -24,20 +22,15 @@ def append_to_silver(ledger: DataFrame, silver: Table, run: StreamRun) -> Stream
     return run.start(writer.option("path", silver.path))
 
 
-def upsert_labels(ledger: DataFrame, labels: Table, run: StreamRun, settings: Settings = DEFAULTS) -> StreamingQuery:
+def upsert_labels(
+    ledger: DataFrame, labels: MergedTable, run: StreamRun, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Keep each loan's ever-overdue label current in a table that is partitioned by ``start_month``."""
 
     def changes(rows: DataFrame) -> DataFrame:
         history = overdue_history(rows, settings.history.warmup_end)
         return history.withColumn("start_month", month_of("loan_start_date"))
 
-    def combine(histories: DataFrame) -> DataFrame:
-        return histories.groupBy(*LOAN_KEY, "start_month").agg(
-            F.max("default_flag").alias("default_flag"),
-            F.min("first_overdue_date").alias("first_overdue_date"),
-            F.max("last_snapshot_date").alias("last_snapshot_date"),
-        )
-
-    merger = TableMerger(labels, run.journal, combine)
-    labels.declare(changes(ledger).schema)
-    return run.start(ledger.writeStream.foreachBatch(lambda rows, batch_id: merger.merge(changes(rows), batch_id)))
+    combine = {"default_flag": "max", "first_overdue_date": "min", "last_snapshot_date": "max"}
+    labels.declare(changes(ledger).schema, combine)
+    return run.start(ledger.writeStream.foreachBatch(lambda rows, batch_id: labels.merge(changes(rows), batch_id)))

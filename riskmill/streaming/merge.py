@@ -1,51 +1,112 @@
-"""Merging micro-batches into a keyed table, exactly once.
+"""Tables that take each micro-batch exactly once, at a cost in proportion to the batch.
 
 No row may be dropped for being late, so no watermark could ever evict a loan from a state store. The running values
-are therefore kept in the stored table itself, of which a batch reads and rewrites only the months that it touches.
+are therefore kept in the stored table itself, as segments that are combined when they are read:
+
+    segments/<first>-<end>/    the changes of the batches from first up to end, one row per key
+
+A batch writes a segment of its own and touches no other. Every eighth batch compacts the last eight, every 64th the
+last 64, and so on. So a row is rewritten a logarithmic number of times, and a reader meets as few segments. Which
+segments make up the table follows from the number of batches alone. Replaced ones stay, for readers that are still at
+work, until a retention rule removes them.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskmill.functions.sql import quoted
 from riskmill.operators.joins import union_by_name
-from riskmill.runtime import distinct_dates
+from riskmill.runtime import empty_frame
 from riskmill.sources.files import Folder
-from riskmill.sources.tables import Table
+from riskmill.sources.tables import Datamart, Layer, Table
+
+FAN_IN = 8
+DEFINITION_FILE = "_definition.json"
 
-STAGED_BATCH = "staged_batch"
 
+def segment_spans(batches: int) -> list[range]:
+    """The runs of batch ids that have a segment each once there have been so many batches, longest first."""
+    spans, end, length = [], batches, 1
+    while end:
+        if end % (length * FAN_IN):
+            spans.append(range(end - length, end))
+            end -= length
+        else:
+            length *= FAN_IN
+    return spans[::-1]
 
-class TableMerger:
-    """Folds changes into a table with ``combine``, which reduces any rows to one per key.
 
-    The touched partitions are first written whole to a journal and then copied into the table. When Spark repeats a
-    batch after a failure and finds it in the journal, only the copy is repeated. So a sum never counts a batch twice,
-    and a partition that was lost halfway through being replaced comes back.
-    """
+class MergedTable:
+    """A table that one stream writes, with its segments partitioned by ``partition_column``."""
 
-    def __init__(self, table: Table, journal: str, combine: Callable[[DataFrame], DataFrame]):
-        self._table = table
-        self._journal = Folder(table.spark, journal)
-        self._combine = combine
+    def __init__(self, spark: SparkSession, path: str, partition_column: str = "snapshot_date"):
+        self.spark = spark
+        self.path = str(path)
+        self.partition_column = partition_column
+        self._folder = Folder(spark, path)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Apply one batch, and return the new content of the partitions that it touched."""
-        staged_rows = f"{self._journal.path}/rows"
-        if self._journal.read_text(STAGED_BATCH) != str(batch_id):
-            self._stage(changes, staged_rows)
-            self._journal.write_text(STAGED_BATCH, str(batch_id))
-        merged = self._table.spark.read.parquet(staged_rows)
-        self._table.replace_partitions(merged)
-        return merged
+    def declare(self, schema: StructType, combine: Mapping[str, str], shown: Sequence[str] = ("*",)) -> None:
+        """Store what a reader needs to know.
 
-    def _stage(self, changes: DataFrame, path: str) -> None:
-        if not self._table.has_partitions():
-            self._combine(changes).write.mode("overwrite").parquet(path)
+        ``combine`` names the aggregate, such as "sum", of each value column; the other columns are the key. Without
+        any, batches only add rows. ``shown`` are the SQL expressions that ``read`` makes of the combined columns.
+        """
+        definition = {"schema": schema.jsonValue(), "combine": dict(combine), "shown": list(shown)}
+        self._folder.write_text(DEFINITION_FILE, json.dumps(definition))
+
+    def batches(self) -> int:
+        """How many batches are committed. Two marks take turns, so a write that is cut short spoils only one."""
+        return max(int(self._folder.read_text(f"_committed_{turn}") or 0) for turn in (0, 1))
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch that has one row per key. One that Spark repeats after it was committed is passed over."""
+        if batch_id + 1 == (committed := self.batches()):
             return
-        changes.persist()
-        try:
-            stored = self._table.read(distinct_dates(changes, self._table.partition_column))
-            self._combine(union_by_name([changes, stored])).write.mode("overwrite").parquet(path)
-        finally:
-            changes.unpersist()
+        if batch_id != committed:
+            raise ValueError(f"{self.path} holds {committed} batches, so batch {batch_id} is from another checkpoint.")
+        span = segment_spans(batch_id + 1)[-1]
+        absorbed = [self._segment(old).read() for old in segment_spans(batch_id) if old.start in span]
+        self._segment(span).replace_all(self._combined([changes, *absorbed]))
+        self._folder.write_text(f"_committed_{batch_id % 2}", str(batch_id + 1))
+
+    def read(self, dates: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
+        """One row per key, in all partitions or the given ones, as it is now or as it was before a batch."""
+        definition, wanted = self._definition(), None if dates is None else list(dates)
+        spans = segment_spans(self.batches() if before_batch is None else before_batch)
+        parts = [self._segment(span).read(wanted) for span in spans]
+        schema = StructType.fromJson(definition["schema"])
+        rows = self._combined(parts) if parts else empty_frame(self.spark, schema)
+        return rows.select(*map(quoted, schema.names)).selectExpr(*definition["shown"])
+
+    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
+        rows, combine = union_by_name(parts), self._definition()["combine"]
+        if len(parts) == 1 or not combine:
+            return rows
+        aggregates = [F.expr(f"{function}({quoted(name)}) as {quoted(name)}") for name, function in combine.items()]
+        return rows.groupBy(*[quoted(name) for name in rows.columns if name not in combine]).agg(*aggregates)
+
+    def _definition(self) -> dict:
+        if not (text := self._folder.read_text(DEFINITION_FILE)):
+            raise FileNotFoundError(f"No stream has written {self.path} yet.")
+        return json.loads(text)
+
+    def _segment(self, span: range) -> Table:
+        return Table(self.spark, f"{self.path}/segments/{span.start}-{span.stop}", self.partition_column)
+
+
+class LiveTables:
+    """The streams' tables in a datamart. They lie apart, under ``live``, so that no table has two writers."""
+
+    def __init__(self, mart: Datamart):
+        live = Layer(mart.spark, f"{mart.path}/live")
+        self.ledger = live.table("silver_ledger")
+        self.drift = live.table("category_drift")
+        self.labels = MergedTable(mart.spark, f"{live.path}/labels", "start_month")
+        self.activity = MergedTable(mart.spark, f"{live.path}/activity", "start_month")
+        self.predictions = MergedTable(mart.spark, f"{live.path}/predictions")
+        self.confusion = MergedTable(mart.spark, f"{live.path}/confusion_metrics")

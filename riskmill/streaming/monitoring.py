@@ -5,44 +5,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskmill.feeds import LOAN_KEY
 from riskmill.functions.dates import on_dates
 from riskmill.operators.drift import categorical_psi, compare_categories, severity
 from riskmill.operators.encoding import category_counts
+from riskmill.operators.joins import with_keys_of
 from riskmill.operators.labels import add_outcomes, is_horizon_row
-from riskmill.operators.metrics import confusion_metrics
-from riskmill.runtime import distinct_dates
+from riskmill.operators.metrics import RATES, confusion_metrics
+from riskmill.runtime import distinct_dates, scratch_table
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun
-from riskmill.streaming.merge import TableMerger
+from riskmill.streaming.merge import MergedTable
 
-CONFUSION_SCHEMA = (
-    "snapshot_date date, tp bigint, fp bigint, fn bigint, tn bigint,"
-    " accuracy double, precision double, recall double, f1 double"
-)
+CELLS = ("tp", "fp", "fn", "tn")
+CONFUSION_SCHEMA = "snapshot_date date, tp bigint, fp bigint, fn bigint, tn bigint"
 CATEGORY_DRIFT_SCHEMA = "variable string, snapshot_date date, value_count bigint, psi double, psi_category string"
 
 
 def update_confusion_metrics(
-    ledger: DataFrame, predictions: DataFrame, metrics: Table, run: StreamRun, settings: Settings = DEFAULTS
+    ledger: DataFrame, predictions: DataFrame, metrics: MergedTable, run: StreamRun, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Keep each scoring month's confusion counts and rates current as the outcomes arrive in a ledger stream.
 
-    A later row can turn a loan's label from 0 to 1, so counts cannot be added up. The labels are kept beside the
-    checkpoint, and the months that a batch touches are rated afresh.
+    A later row can turn a loan's label from 0 to 1, so the labels are kept beside the checkpoint. A batch counts the
+    scores of just the loans whose label it sets or turns, and takes back what a turned label had counted.
     """
-    outcomes = Table(metrics.spark, f"{run.checkpoint}/outcomes", "loan_start_date")
-    merger = TableMerger(outcomes, run.journal, lambda rows: rows.groupBy(*LOAN_KEY).agg(F.max("label").alias("label")))
+    outcomes = MergedTable(metrics.spark, f"{run.checkpoint}/outcomes", "loan_start_date")
+
+    def counted(scores: DataFrame, labelled: DataFrame, sign: int) -> DataFrame:
+        counts = confusion_metrics(add_outcomes(scores, labelled), ["snapshot_date"])
+        return counts.select("snapshot_date", *[(sign * F.col(cell)).alias(cell) for cell in CELLS])
 
     def rate_batch(rows: DataFrame, batch_id: int) -> None:
-        current = merger.merge(rows, batch_id)
-        scored = predictions.where(on_dates("snapshot_date", distinct_dates(current, "loan_start_date")))
-        metrics.replace_partitions(confusion_metrics(add_outcomes(scored, current), ["snapshot_date"]))
+        months = distinct_dates(rows, "loan_start_date")
+        arrived = rows.groupBy(*LOAN_KEY).agg(F.max("label").alias("label"))
+        known = with_keys_of(outcomes.read(months, before_batch=batch_id), rows.select(*LOAN_KEY))
+        compared = arrived.join(known.withColumnRenamed("label", "old_label"), LOAN_KEY, "left")
+        with scratch_table(compared.where("old_label is null or label > old_label"), "changed-labels") as changed:
+            loans = changed.select("customer_id", F.col("loan_start_date").alias("snapshot_date"))
+            scores = with_keys_of(predictions.where(on_dates("snapshot_date", months)), loans)
+            turned = changed.where("old_label is not null").withColumn("label", F.col("old_label"))
+            both = counted(scores, changed, 1).union(counted(scores, turned, -1)).groupBy("snapshot_date")
+            metrics.merge(both.agg(*[F.sum(cell).alias(cell) for cell in CELLS]), batch_id)
+            outcomes.merge(changed.drop("old_label"), batch_id)
 
-    metrics.declare(CONFUSION_SCHEMA)
     labels = ledger.where(is_horizon_row(settings.horizon_months)).select(*LOAN_KEY, F.col("dpd_flag").alias("label"))
+    outcomes.declare(labels.schema, {"label": "max"})
+    metrics.declare(StructType.fromDDL(CONFUSION_SCHEMA), dict.fromkeys(CELLS, "sum"), ["*", *RATES])
     return run.start(labels.writeStream.foreachBatch(rate_batch))
 
 
@@ -61,15 +73,12 @@ def update_category_drift(
     period = "snapshot_date"
     baseline_counts = Table(drift.spark, f"{run.checkpoint}/baseline", "variable")
     baseline_counts.replace_all(category_counts(baseline, columns))
-    merger = TableMerger(
-        Table(drift.spark, f"{run.checkpoint}/counts"),
-        run.journal,
-        lambda counts: counts.groupBy("variable", period, "category").agg(F.sum("count").alias("count")),
-    )
+    counts = MergedTable(drift.spark, f"{run.checkpoint}/counts")
+    counts.declare(category_counts(baseline, columns, [period]).schema, {"count": "sum"})
 
     def measure_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = merger.merge(category_counts(batch, columns, [period]), batch_id)
-        compared = compare_categories(counts, baseline_counts.read(), period)
+        counts.merge(category_counts(batch, columns, [period]), batch_id)
+        compared = compare_categories(counts.read(distinct_dates(batch, period)), baseline_counts.read(), period)
         psi = categorical_psi(compared, period).where("value_count > 0")
         drift.replace_partitions(psi.withColumn("psi_category", severity("psi", settings.monitoring.psi_limits)))
 

@@ -5,37 +5,38 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskmill.feeds import LOAN_KEY
 from riskmill.models.model import PREDICTION_SCHEMA, Model
 from riskmill.operators.features import CleanFeeds, distinct_loans, is_new_loan, new_loan_features
+from riskmill.operators.joins import with_keys_of
 from riskmill.plans.gold import months_to_build
 from riskmill.runtime import distinct_dates
 from riskmill.settings import DEFAULTS, Settings
-from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun
-from riskmill.streaming.merge import TableMerger
+from riskmill.streaming.merge import MergedTable
 
 
 def score_arriving_loans(
-    feeds: CleanFeeds, model: Model, predictions: Table, run: StreamRun, settings: Settings = DEFAULTS
+    feeds: CleanFeeds, model: Model, predictions: MergedTable, run: StreamRun, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Add one prediction per loan, however often its opening row comes. ``feeds.ledger`` is the stream.
 
     The model is loaded by the caller, so a store that lacks a part of it fails before the stream starts. A batch reads
-    only those months of the other feeds that its loans need, and a loan that has a score keeps it.
+    only those months of the other feeds that its loans need, and only adds rows: a loan that has a score keeps it.
     """
     start = F.col("loan_start_date")
     is_opening = is_new_loan() & (start >= settings.deployment_date) & (F.dayofmonth(start) == 1)
-    merger = TableMerger(predictions, run.journal, combine=lambda rows: rows)
 
     def score_batch(rows: DataFrame, batch_id: int) -> None:
         loans = distinct_loans(rows)
         months = months_to_build(feeds, distinct_dates(rows, start), settings)
-        if predictions.has_partitions():
-            loans = loans.join(predictions.read(months), LOAN_KEY, "left_anti")
+        if batch_id:
+            scored = predictions.read(months, before_batch=batch_id).select(*LOAN_KEY)
+            loans = loans.join(with_keys_of(scored, loans), LOAN_KEY, "left_anti")
         unscored = replace(feeds, ledger=loans.withColumn("snapshot_date", start))
-        merger.merge(model.predict(new_loan_features(unscored, months, settings.features)), batch_id)
+        predictions.merge(model.predict(new_loan_features(unscored, months, settings.features)), batch_id)
 
-    predictions.declare(PREDICTION_SCHEMA)
+    predictions.declare(StructType.fromDDL(PREDICTION_SCHEMA), combine={})
     return run.start(feeds.ledger.where(is_opening).select(*LOAN_KEY).writeStream.foreachBatch(score_batch))

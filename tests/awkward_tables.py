@@ -29,8 +29,14 @@ SCHEMAS = {
         "node_id bigint, tree_no bigint, node_no bigint, left_no bigint, right_no bigint, input_no bigint,"
         " node_value double, null_goes_left boolean"
     ),
+    "baseline_cards": "folder string, card_json string",
 }
-MODEL_TABLES = ("model_cards", "model_registry", "model_inputs", "model_trees")
+SCHEMAS["candidate_inputs"] = f"folder string, {SCHEMAS['model_inputs']}, scale_mean double, scale_sd double"
+SCHEMAS["candidate_trees"] = f"folder string, {SCHEMAS['model_trees']}"
+MODEL_TABLES = (
+    *("model_cards", "model_registry", "model_inputs", "model_trees"),
+    *("baseline_cards", "candidate_inputs", "candidate_trees"),
+)
 
 NUMBER_TEXTS = [
     *["0", "3", "7", "11", "12", "28", "35", "120", "121", "2_3", "_5_", "__", "_", "", " 24 ", "-1", "-0.5", "-0.00"],
@@ -175,7 +181,7 @@ def _card(end: str, oot_auc: float | None, **changes) -> str:
 
 
 def _model_tables() -> dict[str, list]:
-    partly_unreadable = [{"feature": "a", "gain": "?"}, {"feature": "b", "gain": 1}]
+    partly_unreadable = [{"feature": "a", "gain": "?"}, 3, [], {"feature": "b", "gain": 1}]
     cards = [
         ("deployed_model", _card("2024-01-01", 0.75)),
         ("2023-12-01", _card("2023-12-01", 0.75, results=None, cv_auc=0)),
@@ -218,4 +224,28 @@ def _model_tables() -> dict[str, list]:
         nodes.append((tree_no, 1, 3, 4, second, second_bound, True))
         nodes += [(tree_no, leaf, -1, -1, 0, (leaf - 3) / (tree_no + 2) + 0.01, False) for leaf in (2, 3, 4)]
     trees = [(node_id, *node) for node_id, node in enumerate(nodes)]
-    return dict(zip(MODEL_TABLES, (cards, registry, inputs, trees)))
+    scalings = {"2024-01-01": (None, None), "2024_01_01": (5.0, 0.0), "2024-02-15": (-3.0, 2.0)}
+    scalings |= {"2024-09-01": (None, 0.5), "2023-07-01": (1.0, None), "sandbox": (None, None)}
+    with_inputs = scalings | {"2024-05-01": (0.0, 1.0)}
+    candidate_inputs = [(folder, *one, *scaling) for folder, scaling in with_inputs.items() for one in inputs]
+    candidate_trees = [(folder, *node) for folder in [*scalings, "2024-06-01"] for node in trees]
+    tables = cards, registry, inputs, trees, _baseline_cards(), candidate_inputs, candidate_trees
+    return dict(zip(MODEL_TABLES, tables))
+
+
+def _baseline_cards() -> list[tuple]:
+    deciles = {"quantiles": [-1, 0, 0, 0, 0.1, 3, 2.5, 1e3, 1e21]}
+    stats = {name: deciles for name in ("age", "AGE", "a.b `é", "occupation", "fe_19_lm", "monthly_inhand_salary")}
+    stats |= {"short": {"quantiles": [1]}, "text": {"quantiles": [*range(8), "9"]}, "null": {"quantiles": [None] * 9}}
+    stats |= {"number": 3, "none": None, "quoted": json.dumps(deciles), "unlisted": {**deciles, "note": {"a": 1}}}
+    listed = ["fe_19_lm", None, 3, "age", "a.b `é", "age"]
+    monitoring = {"top_features_for_PSI": listed, "baseline_feature_stats": stats}
+    whole = json.dumps({"model_version": "v", "monitoring": monitoring})
+    return [
+        ("deployed_model", whole),
+        ("2024-01-01", whole),
+        ("2024-02-01", whole[:-1]),
+        ("2024-03-01", json.dumps({"monitoring": {"top_features_for_PSI": "age", "baseline_feature_stats": stats}})),
+        ("2024-04-01", json.dumps({"monitoring": {"baseline_feature_stats": [deciles]}})),
+        ("2024-05-01", ""),
+    ]

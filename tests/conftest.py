@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskmill.feeds import FEEDS
+from riskmill.runtime import tune_session
 from riskmill.sources.csv_files import CSV_DIALECT
 from tests.awkward_tables import MODEL_TABLES, awkward_tables, patchy_tables, write_tables
 
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    tune_session(session)
     return session
 
 

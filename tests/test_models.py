@@ -1,16 +1,18 @@
 import json
+import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskmill.models.boosting import TreeSettings, export_model, fit_model, training_vectors
+from riskmill.models.boosting import Fit, TreeSettings, fit_model, grow_together, held_out_scores, training_vectors
 from riskmill.models.inputs import fit_inputs, input_vector
 from riskmill.models.model import Model, TreeNode
 from riskmill.models.search import draw_settings, search_model
 from riskmill.models.store import IncompleteModel, ModelStore
+from riskmill.runtime import shared_folder
 from riskmill.settings import DEFAULTS, SearchSettings
 from tests.support import assert_same_rows, frame, values
 
@@ -49,13 +51,29 @@ def test_inputs_are_ordered_filled_and_scaled(spark):
     assert unseen.select(input_vector(inputs, unseen)).first()[0] == [2, 3, 0, 0, 0, 2]
 
 
-def test_exported_trees_score_as_mllib_does(train):
-    inputs = fit_inputs(train, DEFAULTS)
-    vectors = training_vectors(train, inputs, "customer_id")
-    boosted = SMALL.classifier().fit(vectors)
-    expected = boosted.transform(vectors).select("customer_id", vector_to_array("probability")[1])
-    scored = export_model(boosted, "v1", inputs).model.add_score(train)
-    assert_same_rows(scored.select("customer_id", "prediction_score"), expected)
+def test_exported_trees_score_as_the_binned_ones_do_and_a_fit_leaves_nothing_behind(spark, train):
+    with training_vectors(train.withColumn("fold", F.lit(0)), fit_inputs(train, DEFAULTS), DEFAULTS) as vectors:
+        assert vectors.rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        fit = Fit(vectors, replace(SMALL, n_estimators=12))
+        grow_together([fit])
+        log_odds = values(held_out_scores([fit], [12]), "prediction_score")
+    scored = fit.export("v1").model.add_score(train).select("prediction_score")
+    assert_same_rows(scored, [(1 / (1 + math.exp(-fit.prior - each)),) for each in log_odds])
+    assert not list(Path(shared_folder(spark)).glob("training-vectors-*"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "penalties, leaf",
+    [({}, 1.0), ({"l2": 3}, 0.5), ({"l1": 0.5}, 0.75), ({"min_gain": 2.5}, 0.0), ({"min_leaf": 5}, 0.0)],
+)
+def test_one_split_by_hand(spark, penalties, leaf):
+    """Each side has four rows with residuals of a half and weights of a quarter: 2 / (1 + l2), for a gain of 2."""
+    keys = "string(id) as customer_id", "date'2024-01-01' as loan_start_date"
+    rows = spark.range(8).selectExpr(*keys, "id as x", "int(id > 3) as label")
+    stump = TreeSettings(n_estimators=1, max_depth=1, learning_rate=1, **penalties)
+    scores = values(fit_model(rows, "v", stump, DEFAULTS).model.add_score(rows), "prediction_score")
+    assert [math.log(score / (1 - score)) for score in scores] == pytest.approx([-leaf] * 4 + [leaf] * 4, abs=1e-5)
 
 
 def test_the_planted_signal_ranks_first(fitted):
@@ -64,7 +82,8 @@ def test_the_planted_signal_ranks_first(fitted):
 
 
 def test_a_fit_does_not_depend_on_the_layout_of_its_rows(train, fitted):
-    again = fit_model(train.repartition(5), "v1", SMALL, DEFAULTS)
+    many_tasks = replace(DEFAULTS, training=replace(DEFAULTS.training, tasks=70))
+    again = fit_model(train.repartition(5), "v1", SMALL, many_tasks)
     assert_same_rows(again.model.add_score(train), fitted.model.add_score(train))
 
 
@@ -108,3 +127,12 @@ def test_without_both_classes_in_each_fold_the_train_auc_stands_in(train):
     assert all(trial.cv_auc > 0.9 for trial in search.trials)
     search = search_model(train.withColumn("label", F.lit(0)), "v1", searching(grid={"n_estimators": (1, 2)}))
     assert (search.best.trial_no, search.best.cv_auc) == (1, None)
+
+
+def test_a_single_setting_is_cross_validated_and_rates_as_it_does_among_others(train):
+    stumps = {"max_depth": (1,), "learning_rate": (1.0,)}
+    alone = search_model(train, "v1", searching(grid={"n_estimators": (2,), **stumps}))
+    among = search_model(train, "v1", searching(grid={"n_estimators": (2, 14), **stumps}))
+    assert [trial.cv_auc for trial in among.trials if trial.trees == alone.best.trees] == [alone.best.cv_auc]
+    assert 0.8 < alone.best.cv_auc < among.best.cv_auc
+    assert alone.fitted == fit_model(train, "v1", alone.best.trees, DEFAULTS)

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskmill.feeds import CLICKSTREAM
+from riskmill.feeds import CLICKSTREAM, LEDGER
 from riskmill.operators import joins
 from riskmill.operators.features import new_loan_features
 from riskmill.operators.joins import busy_values, look_up
@@ -17,10 +17,10 @@ from riskmill.operators.ordering import exact_quantiles
 from riskmill.plans.silver import load_silver, read_silver
 from riskmill.queries import features, features_sql, streams, streams_sql
 from riskmill.queries.data import LendingData
-from riskmill.runtime import materialize, scratch_table, shared_folder, tune_session
+from riskmill.runtime import WIDE_ROW_SETTINGS, materialize, scratch_table, shared_folder, tune_session
 from riskmill.settings import DEFAULTS
 from tests.awkward_tables import BROKER
-from tests.support import assert_matches_sql, day, physical_plan
+from tests.support import assert_matches_sql, day, physical_plan, values
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -43,7 +43,7 @@ def final_plan(rows) -> str:
 
 def test_a_key_with_a_third_of_the_rows_is_found_busy(spark):
     rows = spark.range(600_000).selectExpr("case id % 3 when 0 then 'broker' when 1 then string(id) end as k")
-    assert busy_values(rows, "k") == ["broker"]
+    assert values(busy_values(rows, "k"), "k") == ["broker"]
 
 
 @pytest.mark.parametrize(
@@ -59,9 +59,9 @@ def test_a_key_with_a_third_of_the_rows_is_found_busy(spark):
 def test_every_route_of_the_clicks_gives_the_same_features(spark, awkward_dir, monkeypatch, query, sql, room):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
     monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
-    monkeypatch.setattr(joins, "BUSY_ROWS", 2)
-    monkeypatch.setattr(joins, "MAX_BUSY_VALUES", 5)
-    assert busy_values(LendingData(spark, awkward_dir).raw(CLICKSTREAM), "customer_id")[0] == BROKER
+    monkeypatch.setattr(joins, "BUSY_ROWS", 40)
+    busy = values(busy_values(LendingData(spark, awkward_dir).raw(CLICKSTREAM), "customer_id"), "customer_id")
+    assert BROKER in busy and 1 < len(busy) < 15
     with configured(spark, NO_AUTOMATIC_BROADCAST):
         assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
@@ -91,7 +91,22 @@ def test_one_months_features_read_only_the_partitions_that_they_need(spark, awkw
     load_silver(data.tables, data.mart.silver)
     plan = physical_plan(new_loan_features(read_silver(data.mart.silver), [day("2024-06")], DEFAULTS.features))
     filters = re.findall(r"PartitionFilters: \[(.*)\]", plan)
-    assert len(filters) == len(re.findall(r"ReadSchema", plan)) and all("2024-06-01" in one for one in filters)
+    assert len(filters) == len(re.findall(r"Location: .*/silver/", plan)) > 0
+    assert all("2024-06-01" in one for one in filters)
+
+
+@pytest.mark.parametrize("room", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_click_sums_are_hash_aggregated_over_loans_that_were_stored_once(spark, awkward_dir, monkeypatch, room):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    plan = physical_plan(features.loan_click_features(spark, awkward_dir))
+    summing = [node for node in plan.split("\n\n") if "partial_sum" in node]
+    assert summing and all("HashAggregate" in node for node in summing) and LEDGER not in plan
+
+
+def test_any_number_of_customers_can_be_busy(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "BUSY_ROWS", 2)
+    assert busy_values(spark.range(6_000).selectExpr("id % 3000 as k"), "k").count() == 3_000
 
 
 def test_features_that_nobody_uses_are_not_read(spark, awkward_dir):
@@ -106,11 +121,24 @@ def test_exact_statistics_pass_over_their_input_once(spark):
     assert final_plan(rank_metrics(rows)).count("Scan parquet") == 1
 
 
-def test_a_cluster_must_name_its_shared_folder(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_the_shared_folder_is_never_a_machines_own(spark, monkeypatch):
+    monkeypatch.setenv("RISKMILL_SHARED_DIR", "hdfs:///scratch/")
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    unset = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert (shared_folder(spark), shared_folder(unset)) == (spark.conf.get("spark.checkpoint.dir"), "hdfs:///scratch")
+    monkeypatch.delenv("RISKMILL_SHARED_DIR")
+    assert shared_folder(unset) == "hdfs:///warehouse/_riskmill"
+
+
+def test_a_query_leaves_the_sessions_settings_alone(spark, awkward_dir):
+    fresh = spark.newSession()
+    features.loan_type_flags(fresh, awkward_dir).collect()
+    assert [fresh.conf.get(name, None) for name in WIDE_ROW_SETTINGS] == [None, None]
+
+
+def test_turning_adaptive_execution_off_brings_a_warning(spark):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(UserWarning, match="hot key"):
+        look_up(spark.range(1), spark.range(1), ["id"])
 
 
 def test_a_scratch_table_removes_its_own_folder_and_no_other(spark):
@@ -124,3 +152,4 @@ def test_tuning_leaves_what_the_session_has_set(spark):
     with configured(spark, {"spark.sql.codegen.maxFields": "77"}):
         tune_session(spark)
         assert spark.conf.get("spark.sql.codegen.maxFields") == "77"
+    tune_session(spark)

@@ -9,10 +9,10 @@ from riskmill.operators.cleaning import NumberRule
 from riskmill.queries.catalog import QUERIES
 from riskmill.settings import DEFAULTS, load_settings
 from riskmill.sources.tables import Datamart
+from riskmill.streaming.merge import LiveTables
 from tests.support import assert_same_rows, day, values
 
 SHORT_CYCLE = """
-multi_line_csv = true
 horizon_months = 2
 deployment_date = 2023-09-01
 [training]
@@ -73,6 +73,8 @@ def test_the_jobs_run_one_by_one_from_the_command_line(spark, raw_folder, tmp_pa
         f"registry {models}",
         f"score {mart} {models} --month 2023-09",
         f"monitor {mart} {models} --month 2023-11",
+        f"shadow {mart} {models}",
+        f"branches --raw {raw_folder} --mart {tmp_path}/branches --month 2023-06",
         f"stream-ledger {ledger} {mart}",
         f"stream-labels {ledger} {mart}",
         f"stream-clicks {clicks} {mart}",
@@ -83,10 +85,11 @@ def test_the_jobs_run_one_by_one_from_the_command_line(spark, raw_folder, tmp_pa
         main([*command.split(), "--settings", str(tmp_path / "settings.toml")])
 
     stored = Datamart(spark, tmp_path / "mart")
+    live = LiveTables(stored)
     registry = ModelStore(spark, tmp_path / "store").registry()
     assert registry.select("model_version", "currently_deployed").collect() == [("credit_model_2023-06-01", "Yes")]
     assert values(stored.reports.read(), "prediction_snapshot") == [day("2023-09")]
-    assert values(stored.reports.read(), "performance.f1") == values(stored.live_confusion.read(), "f1")
-    assert_same_rows(stored.live_predictions.read([day("2023-09")]), stored.predictions.read())
-    others = (stored.split_features, stored.live_ledger, stored.live_labels, stored.live_activity, stored.live_drift)
-    assert all(table.has_partitions() for table in others)
+    assert values(stored.reports.read(), "performance.f1") == values(live.confusion.read(), "f1")
+    assert_same_rows(live.predictions.read([day("2023-09")]), stored.predictions.read())
+    others = (stored.split_features, live.ledger, live.labels, live.activity, live.drift)
+    assert not any(table.read().isEmpty() for table in others)

@@ -1,21 +1,22 @@
 import csv
 import io
+import logging
 import random
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskmill.feeds import ATTRIBUTES, FEEDS, LEDGER, Feed
-from riskmill.plans.bronze import load_bronze
+from riskmill.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, LEDGER
+from riskmill.plans.bronze import load_branch_deliveries, load_bronze, rejected_file_table
+from riskmill.plans.gold import build_label_store
+from riskmill.plans.inventory import delivery_inventory
 from riskmill.plans.silver import load_silver
 from riskmill.queries.loading import financials_csv_parse
-from riskmill.settings import DEFAULTS
-from riskmill.sources.csv_files import CSV_DIALECT, read_feed
+from riskmill.sources.csv_files import CSV_DIALECT, open_delivery
 from riskmill.sources.csv_lines import split_fields
 from riskmill.sources.tables import Datamart, Table
-from tests.support import assert_same_rows, day, frame, values
+from tests.support import assert_same_rows, clean_feed, day, frame, values
 
 MAY, JUNE = day("2024-05"), day("2024-06")
 SCHEMA = "snapshot_date date, n int"
@@ -60,15 +61,58 @@ def test_csv_values_survive_and_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         'snapshot_date,Age,Customer_ID,customer_name,branch\n2024-06-01,23_,A ," Zoë ""Z"", b\\",\nsoon,"",B,x,07\n'
     )
-    rows = read_feed(spark, str(tmp_path / "a.csv"), FEEDS[ATTRIBUTES])
+    with open_delivery(spark, tmp_path / "a.csv", any_case=list(FEEDS[ATTRIBUTES].columns)) as delivery:
+        rows = delivery.rows()
     assert rows.columns == ["snapshot_date", "age", "customer_id", "customer_name", "branch"]
     assert_same_rows(rows, [(JUNE, "23_", "A ", ' Zoë "Z", b\\', None), (None, None, "B", "x", "07")])
 
 
-def test_a_feed_that_declares_nothing_has_its_types_inferred(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("customer_id,snapshot_date,score\nA,2024-06-01,7\nB,soon,8\n")
-    rows = read_feed(spark, str(tmp_path / "a.csv"), Feed("a.csv"))
-    assert_same_rows(rows, [("A", JUNE, 7), ("B", None, 8)])
+def test_no_value_is_lost_to_a_type(spark, tmp_path):
+    mart, numbers = Datamart(spark, tmp_path / "mart"), ["2.5", "4.0", " 7", "err"]
+    lines = "".join(f"A,{number},2024-06-01\n" for number in numbers)
+    (tmp_path / FEEDS[LEDGER].file_name).write_text(f"customer_id,installment_num,snapshot_date\n{lines}")
+    load_bronze(tmp_path, mart.bronze, [JUNE])
+    load_silver(mart.bronze, mart.silver, [JUNE])
+    assert values(mart.bronze.table(LEDGER).read(), "installment_num") == numbers
+    assert values(mart.silver.table(LEDGER).read(), "mob") == [2, 4, 7, None]
+
+
+def test_files_with_different_headers_load_by_name_and_each_month_is_logged(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "riskmill")
+    mart, folder = Datamart(spark, tmp_path / "mart"), tmp_path / FEEDS[LEDGER].file_name
+    (folder / "north east").mkdir(parents=True)
+    (folder / "a.csv").write_text("\ufeffcustomer_id,snapshot_date\r\nA,2024-06-01\r\n")
+    other_layout = 'Snapshot_Date,note,customer_id\n2024-06-01,"x\ny",B,surplus\n2024-06-01\n'
+    (folder / "north east" / "b.csv").write_text(other_layout)
+    load_bronze(tmp_path, mart.bronze, [MAY, JUNE])
+    stored = mart.bronze.table(LEDGER).read().select("customer_id", "note")
+    assert_same_rows(stored, [("A", None), ("B", "x\ny"), (None, None)])
+    assert f"Loaded 3 rows of {LEDGER} for {JUNE}" in caplog.text and f"{LEDGER} has no rows for {MAY}" in caplog.text
+
+
+def test_branch_columns_compare_exactly_and_a_mended_file_is_no_longer_rejected(spark, tmp_path):
+    bronze, folder = Datamart(spark, tmp_path / "mart").bronze, tmp_path / FEEDS[CLICKSTREAM].file_name
+    folder.mkdir()
+    (folder / "a.csv").write_text("Fe,snapshot_date\n2.5,2024-05-01 10:00\nerr,2024-05-01\n9,2024-5-1\n")
+    (folder / "b.csv").write_text("fe,as_of\n4,2024-06-01\n")
+    load_branch_deliveries(tmp_path, bronze, [MAY, JUNE])
+    assert [Path(file).name for file in values(rejected_file_table(bronze).read(), "file")] == ["b.csv"]
+    (folder / "b.csv").write_text("fe,snapshot_date\n4,2024-06-01\n")
+    load_branch_deliveries(tmp_path, bronze, [JUNE])
+    assert rejected_file_table(bronze).read().isEmpty()
+    totals = delivery_inventory(bronze, [CLICKSTREAM], [MAY, JUNE]).where("column_name != 'snapshot_date'")
+    assert_same_rows(
+        totals.drop("feed", "status"),
+        [(MAY, "Fe", 2, 2, 2.5), (MAY, "fe", 2, 0, 0.0), (JUNE, "Fe", 1, 0, 0.0), (JUNE, "fe", 1, 1, 4.0)],
+    )
+
+
+def test_a_gold_month_that_is_rebuilt_without_rows_loses_its_old_ones(spark, tmp_path):
+    store = Table(spark, tmp_path / "labels")
+    loan = {"customer_id": "A", "loan_start_date": day("2024-01"), "installment_num": 4}
+    build_label_store(clean_feed(spark, LEDGER, [loan | {"snapshot_date": m} for m in (MAY, JUNE)]), store, [MAY, JUNE])
+    build_label_store(clean_feed(spark, LEDGER, []), store, [JUNE])
+    assert values(store.read(), "snapshot_date") == [MAY]
 
 
 def test_bronze_skips_a_missing_file_and_keeps_a_month_without_rows(spark, tmp_path, caplog):
@@ -89,10 +133,10 @@ def test_bronze_fails_on_a_file_without_snapshot_date(spark, tmp_path):
         load_bronze(tmp_path, Datamart(spark, tmp_path / "mart").bronze, [JUNE])
 
 
-def test_line_breaks_in_quoted_fields_can_be_allowed(spark, tmp_path):
+def test_line_breaks_in_quoted_fields_survive_by_default(spark, tmp_path):
     mart = Datamart(spark, tmp_path / "mart")
     (tmp_path / FEEDS[ATTRIBUTES].file_name).write_text('customer_name,snapshot_date\n"two\nlines",2024-06-01\n')
-    load_bronze(tmp_path, mart.bronze, None, replace(DEFAULTS, multi_line_csv=True))
+    load_bronze(tmp_path, mart.bronze, [JUNE])
     assert values(mart.bronze.table(ATTRIBUTES).read(), "customer_name") == ["two\nlines"]
 
 
@@ -130,5 +174,6 @@ def test_any_text_survives_a_delivery(spark, tmp_path, writer, line_breaks):
         path.write_text(as_csv([names, *rows]))
     else:
         frame(spark, rows, ", ".join(f"{name} string" for name in names)).write.options(**CSV_DIALECT).csv(str(path))
-    delivered = read_feed(spark, str(path), FEEDS[ATTRIBUTES], multi_line=bool(line_breaks))
+    with open_delivery(spark, path) as delivery:
+        delivered = delivery.rows(multi_line=bool(line_breaks))
     assert_same_rows(delivered, [(*[text or None for text in row[:3]], JUNE) for row in rows])

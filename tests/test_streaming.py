@@ -17,11 +17,14 @@ from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun, read_arrivals
 from riskmill.streaming.clicks import update_click_features
 from riskmill.streaming.ledger import append_to_silver, upsert_labels
-from riskmill.streaming.merge import TableMerger
+from riskmill.streaming.merge import MergedTable, segment_spans
 from riskmill.streaming.monitoring import update_category_drift, update_confusion_metrics
 from riskmill.streaming.scoring import score_arriving_loans
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, day, frame, open_tables, values
 
+SUMS = "snapshot_date date, n bigint"
+JANUARY, FEBRUARY = day("2024-01"), day("2024-02")
+
 
 @pytest.fixture
 def data(spark, awkward_dir):
@@ -32,7 +35,7 @@ def data(spark, awkward_dir):
 def check_stream(spark, awkward_dir, tmp_path):
     """Deliver the shuffled rows in three files. The stream dies after writing the second, before committing it."""
 
-    def check(start, table: Table, sql: str, feed: str, *more_tables: str) -> None:
+    def check(start, table: Table | MergedTable, sql: str, feed: str, *more_tables: str) -> None:
         sources = [pq.read_table(Path(awkward_dir) / f"{name}.parquet") for name in (feed, *more_tables)]
         rows = pa.concat_tables(source.select(list(FEEDS[feed].columns)) for source in sources)
         inbox, run, third = tmp_path / "inbox", StreamRun(str(tmp_path / "checkpoint")), len(rows) // 3 + 1
@@ -53,32 +56,32 @@ def check_stream(spark, awkward_dir, tmp_path):
 
 
 def test_silver_ledger(data, check_stream):
-    check_stream(append_to_silver, data.mart.live_ledger, streams_sql.STREAM_SILVER_LEDGER, LEDGER)
+    check_stream(append_to_silver, data.live.ledger, streams_sql.STREAM_SILVER_LEDGER, LEDGER)
 
 
 def test_labels(data, check_stream):
-    check_stream(upsert_labels, data.mart.live_labels, streams_sql.STREAM_LABEL_UPSERT, LEDGER, LATE_LEDGER)
+    check_stream(upsert_labels, data.live.labels, streams_sql.STREAM_LABEL_UPSERT, LEDGER, LATE_LEDGER)
 
 
 def test_click_features(data, check_stream):
     def start(clicks, table, run):
         return update_click_features(clicks, data.raw(LEDGER), table, run)
 
-    check_stream(start, data.mart.live_activity, streams_sql.STREAM_CLICK_FEATURES, CLICKSTREAM)
+    check_stream(start, data.live.activity, streams_sql.STREAM_CLICK_FEATURES, CLICKSTREAM)
 
 
 def test_scoring(data, check_stream):
     def start(ledger, table, run):
         return score_arriving_loans(replace(data.feeds, ledger=ledger), data.models.load(DEPLOYED_FOLDER), table, run)
 
-    check_stream(start, data.mart.live_predictions, streams_sql.STREAM_LOAN_SCORING, LEDGER)
+    check_stream(start, data.live.predictions, streams_sql.STREAM_LOAN_SCORING, LEDGER)
 
 
 def test_confusion_metrics(data, check_stream):
     def start(ledger, table, run):
         return update_confusion_metrics(ledger, data.raw(PREDICTIONS), table, run)
 
-    check_stream(start, data.mart.live_confusion, streams_sql.STREAM_CONFUSION_COUNTS, LEDGER)
+    check_stream(start, data.live.confusion, streams_sql.STREAM_CONFUSION_COUNTS, LEDGER)
 
 
 def test_category_drift(data, check_stream):
@@ -86,11 +89,11 @@ def test_category_drift(data, check_stream):
         baseline = data.financial_figures().where(F.col("snapshot_date") == BASELINE_MONTH)
         return update_category_drift(rows, baseline, CATEGORICAL, table, run)
 
-    check_stream(start, data.mart.live_drift, streams_sql.STREAM_CATEGORY_DRIFT, FINANCIALS)
+    check_stream(start, data.live.drift, streams_sql.STREAM_CATEGORY_DRIFT, FINANCIALS)
 
 
 def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, data, tmp_path):
-    inbox, labels = tmp_path / "inbox", data.mart.live_labels
+    inbox, labels = tmp_path / "inbox", data.live.labels
     inbox.mkdir()
     run = StreamRun(str(tmp_path / "checkpoint"), interval="1 second")
     stream = upsert_labels(read_arrivals(spark, str(inbox), FEEDS[LEDGER]), labels, run)
@@ -105,13 +108,54 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, data, tmp
         stream.stop()
 
 
-def test_a_partition_that_was_lost_while_being_replaced_comes_back(spark, tmp_path):
-    table, schema = Table(spark, tmp_path / "t"), "snapshot_date date, n bigint"
-    merger = TableMerger(table, tmp_path / "j", lambda rows: rows.groupBy("snapshot_date").agg(F.sum("n").alias("n")))
-    merger.merge(frame(spark, [(day("2024-01"), 1), (day("2024-02"), 5)], schema), 0)
-    batch = frame(spark, [(day("2024-01"), 2)], schema)
-    merger.merge(batch, 1)
-    for lost in (tmp_path / "t/snapshot_date=2024-01-01").iterdir():
+@pytest.fixture
+def sums(spark, tmp_path):
+    """A table that adds up ``n`` per month, and a way to give it a batch."""
+    table = MergedTable(spark, tmp_path / "sums")
+    table.declare(frame(spark, [], SUMS).schema, {"n": "sum"})
+    return table, lambda batch_id, *rows: table.merge(frame(spark, rows, SUMS), batch_id)
+
+
+def test_a_batch_that_failed_halfway_or_is_repeated_counts_once(sums, tmp_path):
+    table, merge = sums
+    merge(0, (JANUARY, 1), (FEBRUARY, 5))
+    merge(1, (JANUARY, 2))
+    for lost in [*tmp_path.glob("sums/segments/1-2/*/*.parquet"), *tmp_path.glob("sums/*_committed_1*")]:
         lost.unlink()
-    merger.merge(batch, 1)
-    assert_same_rows(table.read(), [(day("2024-01"), 3), (day("2024-02"), 5)])
+    assert_same_rows(table.read(), [(JANUARY, 1), (FEBRUARY, 5)])
+    for _ in range(2):
+        merge(1, (JANUARY, 2))
+    assert_same_rows(table.read(), [(JANUARY, 3), (FEBRUARY, 5)])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        merge(0, (JANUARY, 2))
+
+
+def test_segments_are_compacted_and_earlier_states_stay_readable(sums):
+    table, merge = sums
+    for batch_id in range(10):
+        merge(batch_id, (JANUARY, batch_id))
+    assert [values(table.read(before_batch=end), "n") for end in (0, 7, 8, None)] == [[], [21], [28], [45]]
+    assert len(table.read().inputFiles()) == 3
+    assert segment_spans(74) == [range(0, 64), range(64, 72), range(72, 73), range(73, 74)]
+
+
+def test_a_small_batch_writes_its_own_rows_and_does_not_read_the_ledger(spark, data, awkward_dir, tmp_path):
+    inbox, ledger, activity = tmp_path / "inbox", tmp_path / "ledger.parquet", data.live.activity
+    inbox.mkdir()
+    pq.write_table(pq.read_table(f"{awkward_dir}/{CLICKSTREAM}.parquet"), inbox / "all.parquet")
+    loans = [{"customer_id": f"C{number}", "loan_start_date": FEBRUARY} for number in range(14)]
+    pq.write_table(arrow_table(loans, FEEDS[LEDGER].schema), ledger)
+    clicks, run = read_arrivals(spark, str(inbox), FEEDS[CLICKSTREAM]), StreamRun(str(tmp_path / "run"), "1 second")
+    stream = update_click_features(clicks, spark.read.parquet(str(ledger)), activity, run)
+    try:
+        stream.processAllAvailable()
+        first_files = set(activity.read().inputFiles())
+        ledger.unlink()
+        click = {"customer_id": "C1", "snapshot_date": JANUARY}
+        pq.write_table(arrow_table([click], FEEDS[CLICKSTREAM].schema), tmp_path / "one.parquet")
+        (inbox / "one.parquet").hardlink_to(tmp_path / "one.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    (added,) = set(activity.read().inputFiles()) ^ first_files
+    assert values(spark.read.parquet(added), "customer_id") == ["C1"]

@@ -1,5 +1,7 @@
 """Fitted trees have no SQL, so they are held to their accuracy on months that they have not seen."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from riskmill.queries import training
 from riskmill.queries.data_sql import LOAN_OUTCOMES
 from riskmill.queries.features_sql import GOLD_FEATURE_STORE
 from riskmill.queries.splits_sql import LAGGED_TRAINING_SET, ROLLING_SPLIT_STATS
-from tests.support import assert_matches_sql, day, pairwise_auc, records
+from tests.support import assert_matches_sql, day, pairwise_auc, records, values
 
 USEFUL_AUC = 0.62
 
@@ -26,6 +28,15 @@ def test_trees_rank_held_out_loans_and_are_calibrated_on_train(spark, sample_dir
     assert auc_of([row for row in rows if row.split != "train"]) > USEFUL_AUC
 
 
+def test_with_five_thousand_train_rows_the_trees_are_good_and_find_the_main_causes(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
+    rows = training.train_boosted_trees(spark, larger_dir).collect()
+    assert sum(row.split == "train" for row in rows) >= 5_000
+    assert auc_of([row for row in rows if row.split != "train"]) >= 0.74
+    top_ten = set(values(training.feature_importance(spark, larger_dir).where("feature_rank <= 10"), "feature"))
+    assert len({"outstanding_debt", "interest_rate", "delay_from_due_date"} & top_ten) >= 2
+
+
 def test_importances_are_ranked_shares(spark, sample_dir):
     rows = training.feature_importance(spark, sample_dir).orderBy("feature_rank").collect()
     assert [row.feature_rank for row in rows] == list(range(1, 21))
