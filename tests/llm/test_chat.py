@@ -45,7 +45,7 @@ def test_a_malformed_rendering_is_refused(rendering):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, -1, None, None)]
     rows += [(None, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
     audit = audit_chats(format_chats(with_clashes(frame(spark, rows, TURNS))))
     first = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]

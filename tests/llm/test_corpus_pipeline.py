@@ -13,7 +13,8 @@ COLUMNS = "doc_id long, text string, source string, n_chars long, score string,
 
 
 def tables(folder, texts, labels) -> str:
-    rows = [(number, text, ["a", "b", None][number % 3], len(text or ""), "s", "e", "r") for number, text in enumerate(texts)]
+    sources = ["a", "b", None]
+    rows = [(number, text, sources[number % 3], len(text or ""), *"ser") for number, text in enumerate(texts)]
     pq.write_table(arrow_table([*rows, *rows[1:2]], COLUMNS), folder / "documents.parquet")
     pq.write_table(arrow_table(enumerate(labels), LABELS), folder / "labels.parquet")
     return str(folder)

@@ -60,7 +60,8 @@ def test_every_possible_pair_meets_in_a_band_with_enough_segments(threshold):
     for size in range(1, 200):
         for larger in range(size, similarity.largest_partner(size) + 1):
             band = similarity.bands(larger)[0]
-            assert band in similarity.bands(size) and similarity.segments(band) > similarity.max_difference(size, larger)
+            assert band in similarity.bands(size)
+            assert similarity.segments(band) > similarity.max_difference(size, larger)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

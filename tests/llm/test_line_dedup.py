@@ -13,7 +13,8 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     for row, word in enumerate(one, 1):
         diagonal, costs[0] = costs[0], row
         for column, theirs in enumerate(other, 1):
-            diagonal, costs[column] = costs[column], min(diagonal + (word != theirs), costs[column] + 1, costs[column - 1] + 1)
+            cheapest = min(diagonal + (word != theirs), costs[column] + 1, costs[column - 1] + 1)
+            diagonal, costs[column] = costs[column], cheapest
     return costs[-1]
 
 
@@ -67,5 +68,5 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
 def test_no_line_of_the_sample_documents_is_left_twice(spark, sample_dir):
     rows = queries.deduplicated_lines(spark, sample_dir).collect()
     lines = [tuple(words_of(line)) for row in rows for line in row.text.split("\n") if words_of(line)]
-    (before,) = records("SELECT count(DISTINCT l) AS n FROM (SELECT unnest(split(text, chr(10))) l FROM documents)", sample_dir)
-    assert len(lines) == len(set(lines)) > 0.95 * before["n"]
+    before = records("SELECT DISTINCT unnest(split(text, chr(10))) FROM documents", sample_dir)
+    assert len(lines) == len(set(lines)) > 0.95 * len(before)

@@ -18,7 +18,8 @@ SMALL = MixSettings(block_words=16, shard_blocks=50)
 def rows():
     rng = random.Random(2)
     texts = [" ".join(f"{number}.{at}" for at in range(rng.choice([1, 5, 16, 40, 300]))) for number in range(400)]
-    sourced = [(number, text, rng.choice(["a", "a", "a", "B", "é", None])) for number, text in enumerate(texts + ODD_TEXTS)]
+    sources = ["a", "a", "a", "B", "é", None]
+    sourced = [(number, text, rng.choice(sources)) for number, text in enumerate(texts + ODD_TEXTS)]
     return [*sourced, (None, "no id", "a"), (900, "", "wordless")]
 
 
@@ -76,13 +77,15 @@ def test_the_texts_of_the_mix_are_the_words_that_the_layout_names(mixture, docs,
         expected[span.doc.id, span.epoch] += words_of(original[span.doc.id])[span.first_word :][: span.n_words]
     taken = mixture.texts(docs).collect()
     assert {(row.doc_id, row.epoch): words_of(row.text) for row in taken} == expected and len(taken) == len(expected)
-    assert all(row.text == original[row.doc_id] for row in taken if words_of(row.text) == words_of(original[row.doc_id]))
+    whole = [row for row in taken if words_of(row.text) == words_of(original[row.doc_id])]
+    assert all(row.text == original[row.doc_id] for row in whole)
 
 
 def test_a_mix_depends_on_its_seed_and_not_on_the_partitioning(docs):
     def layout(table, seed):
         settings = MixSettings(block_words=16, seed=seed)
-        return mix_sources(table, {"a": 1, None: 1}, settings).layout.select("shard", "slot", "doc.id", "n_words").collect()
+        drawn = mix_sources(table, {"a": 1, None: 1}, settings)
+        return drawn.layout.select("shard", "slot", "doc.id", "n_words").collect()
 
     first = layout(docs, 0)
     assert_same_rows(layout(docs.repartition(7), 0), first)

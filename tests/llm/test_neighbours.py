@@ -44,7 +44,8 @@ def test_recall_against_brute_force(spark, kind):
     if kind == "a third are copies":
         vectors[::3] = vectors[0]
     else:
-        vectors = (0.3 * vectors + rng.standard_normal((30, 24))[rng.integers(30, size=3000)]) * rng.uniform(1, 2, (3000, 1))
+        centres = rng.standard_normal((30, 24))[rng.integers(30, size=3000)]
+        vectors = (0.3 * vectors + centres) * rng.uniform(1, 2, (3000, 1))
     vectors = vectors.astype(np.float32)
     rows = with_clashes(frame(spark, enumerate(vectors.tolist()), VECTORS))
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 10, CurveSearch(tile_values=24 * 30))

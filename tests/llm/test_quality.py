@@ -91,7 +91,8 @@ def test_the_forest_rejects_junk_that_passes_the_fixed_rules(spark, corpus):
     texts, labels = corpus
     known = frame(spark, enumerate(labels[:500]), LABELS)
     rows = by_id(apply_quality_rules(documents(spark, [*texts, *ODD_TEXTS]), known))
-    assert not any(row.base_failed for row in rows[:800]) and all(row.base_failed and not row.kept for row in rows[800:])
+    assert not any(row.base_failed for row in rows[:800])
+    assert all(row.base_failed and not row.kept for row in rows[800:])
     assert np.mean([row.kept == label for row, label in zip(rows[500:], labels[500:])]) > 0.97
     assert all(plain_counts(text).items() <= row.asDict().items() for text, row in zip([*texts, *ODD_TEXTS], rows))
 

@@ -41,7 +41,7 @@ def test_many_nested_rules_decide_as_a_scan_of_all_rules_does(spark):
     rules = [(rng.choice(["allow", "block"]), host(3), path(3)) for _ in range(400)]
     urls = [f"http://{host(5).replace('b', 'B')}{path(5)}{rng.choice(['', '?/a', '#x'])}" for _ in range(2000)]
     urls += [f"http://{number}.a.ab/a" for number in range(1000)] + [urls[0]] * 50
-    urls += [None, "", "a/a", "://", "x://?a", "x://a://b/", "http://a:80/a", "http://a./a", "http://a/" + "a" * 100_000]
+    urls += [None, "", "a/a", "://", "x://?a", "x://a://b/", "http://a:80/a", "http://a./a", "x://a/" + "a" * 100_000]
     assert judged(spark, urls, rules) == [brute_force(url, rules) for url in urls]
 
 
