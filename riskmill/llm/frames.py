@@ -57,6 +57,11 @@ def hash_sample(rows: DataFrame, size: int, *identity: Column | str, seed: int =
     return rows.where(draw <= int(share * HASH_RANGE)).orderBy(draw).limit(size)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by key to all shuffle partitions. Adaptive execution would merge few rows that mean much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def slice_count(weight: Column, limit: int) -> Column:
     """Into how many slices a group of that weight must be hashed for each to weigh about ``limit`` at most."""
     return F.greatest(F.ceil(weight / limit), F.lit(1)).cast("int")

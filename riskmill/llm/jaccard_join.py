@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskmill.llm.batches import list_array, text_slices
 from riskmill.llm.components import connected_components
-from riskmill.llm.frames import attach, broadcast_if_small, document_key, each_slice, slice_count, whole_text
+from riskmill.llm.frames import attach, broadcast_if_small, document_key, slice_count, spread, whole_text
 from riskmill.llm.shingle_sets import Similarity, hashed_sets, segment_keys, tile_links
 from riskmill.runtime import materialize
 
@@ -140,7 +140,7 @@ def _contending_sets(texts: DataFrame, profiles: DataFrame, similarity: Similari
     own_subsets = unshared.groupBy("entry").agg(F.count("*").alias("own_subsets"))
 
     parts = profiles.select("doc", "fingerprint", "spare_units", F.inline("bands"))
-    parts = parts.groupBy("fingerprint", "spare_units", "band", "entry", "max_difference").agg(F.min("doc").alias("doc"))
+    parts = parts.groupBy(parts.drop("doc").columns).agg(F.min("doc").alias("doc"))
     open_parts = parts.join(own_subsets, "entry", "left").where("coalesce(own_subsets, 0) <= max_difference")
     contenders = open_parts.groupBy("doc", "fingerprint", "spare_units").agg(F.collect_list("band").alias("bands"))
     contenders = materialize(contenders.withColumn("node", F.monotonically_increasing_id()), "contending-sets")
@@ -171,12 +171,10 @@ def _shared_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
                         }
                     )
 
-    index = (
-        sets.select("node", "bands", "text")
-        .repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
-        .mapInArrow(index_entries, "node long, segment long, key long, whole boolean")
-    )
-    lists = index.groupBy("key").agg(F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("deletions"))
+    dealt = spread(sets.select("node", "bands", "text"), "node")
+    index = dealt.mapInArrow(index_entries, "node long, segment long, key long, whole boolean")
+    whole = F.col("whole")
+    lists = index.groupBy("key").agg(F.count_if(whole).alias("wholes"), F.count_if(~whole).alias("deletions"))
     lists = materialize(lists.where("wholes > 0 and wholes + deletions > 1"), "index-lists")
     return materialize(index.join(broadcast_if_small(lists, 48), "key"), "shared-postings")
 
@@ -211,17 +209,20 @@ def _allocated_hits(sets: DataFrame, postings: DataFrame) -> DataFrame:
 def _linked_components(sets: DataFrame, hits: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with its ``root``."""
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // block_sets))
-    texts = sets.select("node", "text", weight.alias("weight"))
+    weights, texts = sets.select("node", weight.alias("weight")), sets.select("node", "text")
 
-    hits = _unsettled(hits.withColumn("component", F.col("node")))
-    roots = connected_components(_verified_links(texts, hits, similarity, every_block=False))
+    hits = _in_blocks(_unsettled(hits.withColumn("component", F.col("node"))), weights)
+    postponed = ~F.col("probes") & (F.col("slice") > 0)
+    roots = connected_components(_verified_links(hits.where(~postponed), texts, similarity))
+    if hits.where(postponed).isEmpty():
+        return roots
 
-    relabelled = hits.drop("component", "anchor").join(broadcast_if_small(roots, 48), "node", "left")
-    hits = _unsettled(relabelled.withColumn("component", F.coalesce("root", "node")).drop("root"))
+    open_keys = broadcast_if_small(materialize(hits.where(postponed).select("key").distinct(), "open-keys"), 32)
+    hits = hits.join(open_keys, "key", "left_semi").join(broadcast_if_small(roots, 48), "node", "left")
+    hits = _unsettled(hits.select("node", "key", "probes", F.coalesce("root", "node").alias("component")))
     if hits.isEmpty():
         return roots
-    links = _verified_links(texts, hits, similarity, every_block=True)
-    return connected_components(links.union(roots))
+    return connected_components(_verified_links(_in_blocks(hits, weights), texts, similarity).union(roots))
 
 
 def _unsettled(hits: DataFrame) -> DataFrame:
@@ -231,52 +232,37 @@ def _unsettled(hits: DataFrame) -> DataFrame:
         ((F.min("component") < F.max("component")) & F.bool_or("probes") & ~F.bool_and("probes")).alias("unsettled"),
     )
     keys = materialize(keys.where("unsettled").drop("unsettled"), "unsettled-keys")
-    return materialize(hits.join(broadcast_if_small(keys, 48), "key"), "unsettled-hits")
+    return materialize(hits.join(broadcast_if_small(keys, 32), "key"), "unsettled-hits")
 
 
-def _blocked(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each set with its keys and its block: a ``slice`` of a ``family`` of sets that hit the same lists.
+def _in_blocks(hits: DataFrame, weights: DataFrame) -> DataFrame:
+    """The hits with their set's block: a ``slice`` of a ``family`` of sets that hit the same lists.
 
-    A component of more than a block is a ``settled`` family by itself, inside which nothing needs to be compared.
+    A component of more than a block is a family by itself, inside which nothing needs to be compared. It goes by the
+    complement of its number, which is negative.
     """
-    members = hits.groupBy("node", "component").agg(
-        F.min("anchor").alias("anchor"),
-        F.collect_set(F.when(F.col("probes"), F.col("key"))).alias("probed"),
-        F.collect_set(F.when(~F.col("probes"), F.col("key"))).alias("held"),
-    )
-    members = materialize(members.join(texts, "node"), "candidate-sets")
-    sizes = members.groupBy("component").agg((F.sum("weight") > BLOCK_BYTES).alias("settled"))
-    family = F.struct("settled", F.when(F.col("settled"), F.col("component")).otherwise(F.col("anchor")).alias("name"))
+    members = hits.groupBy("node", "component").agg(F.min("anchor").alias("anchor")).join(weights, "node")
+    sizes = members.groupBy("component").agg((F.sum("weight") > BLOCK_BYTES).alias("is_large"))
+    family = F.when(F.col("is_large"), F.bitwise_not("component")).otherwise(F.col("anchor"))
     placed = members.join(sizes, "component").select("node", "weight", family.alias("family"))
     families = placed.groupBy("family").agg(slice_count(F.sum("weight"), BLOCK_BYTES).alias("slices"))
-    placed = placed.join(families, "family").withColumn("slice", F.pmod(F.hash("node"), F.col("slices")))
-    return members.join(broadcast_if_small(materialize(placed.drop("weight"), "blocks"), 96), "node")
-
-
-def _verified_links(texts: DataFrame, hits: DataFrame, similarity: Similarity, every_block: bool) -> DataFrame:
-    """Links between components, from each probing block against the first or every block of the families it hits."""
-    members = _blocked(texts, hits)
-    probing, holding = (
-        members.select(F.col("family").alias(side), F.col("slices").alias(f"{side}_slices"), F.explode(keys).alias("key"))
-        for side, keys in (("prober", "probed"), ("holder", "held"))
+    blocks = placed.join(families, "family").select("node", "family", F.pmod(F.hash("node"), "slices").alias("slice"))
+    return hits.drop("anchor").join(broadcast_if_small(materialize(blocks, "blocks"), 48), "node")
+
+
+def _verified_links(hits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between components. A set goes to the tile of two blocks only if a key of its own leads there."""
+    probes, own, other = F.col("probes"), F.struct("family", "slice"), F.col("other")
+    opposite = hits.select("key", (~probes).alias("probes"), own.alias("other")).distinct()
+    met = hits.join(opposite, ["key", "probes"]).where((F.col("family") >= 0) | (F.col("family") != other["family"]))
+    tile = F.when(probes, F.xxhash64(own, other)).otherwise(F.xxhash64(other, own))
+    dealt = met.groupBy(tile.alias("tile"), "node", "component").agg(
+        F.collect_list(F.when(probes, F.col("key"))).alias("probed"),
+        F.collect_list(F.when(~probes, F.col("key"))).alias("held"),
     )
-    meetings = probing.distinct().join(holding.distinct(), "key").drop("key")
-    meetings = meetings.where("not (prober = holder and prober.settled)").distinct()
-    tiles = meetings.withColumn("prober_slice", each_slice("prober_slices"))
-    tiles = tiles.withColumn("holder_slice", each_slice("holder_slices") if every_block else F.lit(0))
-    tile = ["prober", "prober_slice", "holder", "holder_slice"]
-    tiles = broadcast_if_small(materialize(tiles.select(*tile), "tiles"), 128)
-
-    def blocks(side: str, keys: str) -> DataFrame:
-        in_block = (F.col("family") == F.col(side)) & (F.col("slice") == F.col(f"{side}_slice"))
-        dealt = members.where(F.size(keys) > 0).join(tiles, in_block)
-        return dealt.select(*tile, F.lit(side == "prober").alias("probes"), "component", F.col(keys).alias("keys"), "text")
 
     def verify(rows: pa.Table) -> pa.Table:
-        sets = rows.select(["component", "keys", "text"]).to_struct_array().combine_chunks()
-        probes = rows["probes"].to_numpy()
-        links = np.array(tile_links(sets.filter(probes), sets.filter(~probes), similarity), np.int64).reshape(-1, 2)
+        links = np.array(tile_links(rows.combine_chunks().to_batches()[0], similarity), np.int64).reshape(-1, 2)
         return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
-    dealt = blocks("prober", "probed").unionByName(blocks("holder", "held"))
-    return dealt.groupBy(*tile).applyInArrow(verify, "one long, other long")
+    return dealt.join(texts, "node").groupBy("tile").applyInArrow(verify, "one long, other long")

@@ -17,6 +17,9 @@ BAND_GROWTH = 1.5
 SPARE_SEGMENTS = 0.25
 MATRIX_CELLS = 1 << 22
 
+# Owners and their items, side by side.
+Entries = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,48 +86,53 @@ def segment_keys(shingles: np.ndarray, band: int, similarity: Similarity) -> tup
     return keys, segment_of
 
 
-def tile_links(probing: pa.StructArray, indexed: pa.StructArray, similarity: Similarity) -> list[tuple[int, int]]:
-    """Links between components that join whatever the similar pairs of two blocks join: fewer than there are sets.
+def tile_links(sets: pa.RecordBatch, similarity: Similarity) -> list[tuple[int, int]]:
+    """Links between components that join whatever the similar pairs of a tile join: fewer than there are sets.
 
-    Both blocks hold ``component``, ``keys`` and ``text``. Only sets that share a key and are not yet connected are
-    compared, and they are compared on their words, not on hashes.
+    Each set has its ``component``, ``text``, and ``probed`` and ``held`` keys. Two are compared only if one probes a
+    key that the other holds and they are not yet connected. They are compared on their words, not on hashes.
     """
-    keys = pa.concat_arrays([probing.field("keys"), indexed.field("keys")])
-    key_numbers = keys.flatten().dictionary_encode().indices.to_numpy()
-    shared_keys, _ = _overlaps(pc.list_parent_indices(keys).to_numpy(), key_numbers, len(probing), len(indexed))
-    ones, others = probing.field("component").to_numpy(), indexed.field("component").to_numpy()
-    candidates = (shared_keys > 0) & (ones[:, None] != others)
-    rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    if not len(rows):
+    probed, held = (_entries(sets[side]) for side in ("probed", "held"))
+    rows, columns, shared_keys = _overlaps(probed, held)
+    components = sets["component"].to_numpy()
+    candidates = (shared_keys > 0) & (components[rows, None] != components[columns])
+    if not candidates.any():
         return []
 
-    texts = pa.concat_arrays([probing.field("text").take(rows), indexed.field("text").take(columns)])
-    words = Words(pc.ascii_lower(texts))
+    words = Words(pc.ascii_lower(sets["text"]))
     starts = words.window_starts(similarity.width, short_texts=True)
-    shingles = number_rows(words.window_columns(starts, similarity.width))
-    shared, sizes = _overlaps(words.owner[starts], shingles, len(rows), len(columns))
-    union = sizes[: len(rows), None] + sizes[len(rows) :] - shared
-    row, column = np.nonzero(candidates[np.ix_(rows, columns)] & similarity.holds(shared, union))
-    return _spanning_links(ones[rows], others[columns], row, column)
-
-
-def _overlaps(owner: np.ndarray, items: np.ndarray, left: int, right: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct items each of the first ``left`` owners shares with each other one, and how many each has."""
-    owners = left + right
-    entries = np.sort(items.astype(np.int64) * owners + owner)
-    items, owner = np.divmod(entries[np.diff(entries, prepend=-1) > 0], owners)
-    sizes = np.bincount(owner, minlength=owners)
-
-    on_left = np.bincount(items, owner < left)
-    on_both = (on_left > 0) & (on_left < np.bincount(items))
-    column, owner = (np.cumsum(on_both) - 1)[items][on_both[items]], owner[on_both[items]]
-    shared, columns, step = np.zeros((left, right), np.int64), int(on_both.sum()), max(MATRIX_CELLS // owners, 1)
-    for first in range(0, columns, step):
-        part = slice(*np.searchsorted(column, [first, first + step]))
-        matrix = np.zeros((owners, min(step, columns - first)), np.float32)
-        matrix[owner[part], column[part] - first] = 1
-        shared += (matrix[:left] @ matrix[left:].T).astype(np.int64)
-    return shared, sizes
+    entries = np.sort(number_rows(words.window_columns(starts, similarity.width)) * len(sets) + words.owner[starts])
+    shingle, owner = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(sets))
+    sides = [(owner[taken], shingle[taken]) for taken in (np.isin(owner, rows), np.isin(owner, columns))]
+    shared, sizes = _overlaps(*sides)[2], np.bincount(owner)
+    similar = similarity.holds(shared, sizes[rows, None] + sizes[columns] - shared)
+    return _spanning_links(components[rows], components[columns], *np.nonzero(candidates & similar))
+
+
+def _entries(lists: pa.ListArray) -> Entries:
+    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+
+
+def _overlaps(left: Entries, right: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The owners on each side, and how many items each left one shares with each right one.
+
+    This is a product of 0/1 matrices over the items that both sides have, a bounded number of items at a time.
+    """
+    common, sides = np.intersect1d(left[1], right[1]), []
+    for owner, items in (left, right):
+        owners, row = np.unique(owner, return_inverse=True)
+        taken = np.flatnonzero(np.isin(items, common))
+        taken = taken[np.argsort(items[taken], kind="stable")]
+        sides.append((owners, row[taken], np.searchsorted(common, items[taken])))
+    shape = [len(owners) for owners, _, _ in sides]
+    shared, step = np.zeros(shape, np.int64), max(MATRIX_CELLS // sum(shape), 1)
+    for first in range(0, len(common), step):
+        matrices = [np.zeros((height, min(step, len(common) - first)), np.float32) for height in shape]
+        for matrix, (_, row, column) in zip(matrices, sides):
+            part = slice(*np.searchsorted(column, [first, first + step]))
+            matrix[row[part], column[part] - first] = 1
+        shared += (matrices[0] @ matrices[1].T).astype(np.int64)
+    return sides[0][0], sides[1][0], shared
 
 
 def _spanning_links(ones: np.ndarray, others: np.ndarray, row: np.ndarray, column: np.ndarray) -> list[tuple[int, int]]:
