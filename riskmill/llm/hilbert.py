@@ -67,5 +67,5 @@ class Curves:
 
     def positions(self, points: np.ndarray) -> np.ndarray:
         """A row per point: how far along each curve it lies, from 0 up to 1."""
-        passed = [(np.searchsorted(marks[1:], keys, "right"), len(marks)) for marks, keys in zip(self.marks, self.keys(points))]
-        return np.column_stack([count / total for count, total in passed])
+        curves = zip(self.marks, self.keys(points))
+        return np.column_stack([np.searchsorted(marks[1:], keys, "right") / len(marks) for marks, keys in curves])

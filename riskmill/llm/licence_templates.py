@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice, and the phrases of it that a match must hold word for word. Without any, the whole notice must stand."""
+    """A notice, and the phrases of it that a match must hold word for word; without any, all of it."""
 
     label: str
     notice: str
@@ -58,7 +58,11 @@ NOTICE_TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         ("hereby granted", "free of charge"),
     ),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("Mozilla Public License", "2.0")),
+    Template(
+        "mpl-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        ("Mozilla Public License", "2.0"),
+    ),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain",

@@ -77,7 +77,7 @@ def nearest_neighbours(
 
     Scores are inner products in double precision, ties go to the smaller id, and a query never finds its own id. With
     ``k`` candidates or fewer it gets them all. Rows without an id, and vectors that are null, zero, or hold a null or
-    non-finite component, take no part. Shorter vectors are padded with zeros. Of an id's rows the smallest vector holds.
+    non-finite component, take no part. Shorter vectors are padded with zeros. Of an id's vectors the smallest holds.
     """
     queries = materialize(_usable(queries, id_col, vector_col), "query-vectors")
     # Equal vectors tie, so only their k + 1 smallest ids can be among anyone's k best.
@@ -147,7 +147,8 @@ def _window_hits(
     """Each query's best ``k`` in each tile. A crowded range is cut into tiles: slices of queries by slices of rows."""
     index = materialize(candidates.withColumn("ranges", _range_numbers(space, curves, ranges, False)), "curve-index")
     asking = materialize(queries.withColumn("ranges", _range_numbers(space, curves, ranges, True)), "curve-queries")
-    index, asking = (rows.select("id", "vector", F.posexplode("ranges").alias("curve", "range")) for rows in (index, asking))
+    on_each_curve = "id", "vector", F.posexplode("ranges").alias("curve", "range")
+    index, asking = index.select(*on_each_curve), asking.select(*on_each_curve)
     window = F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(ranges - 1)))
     rows = index.withColumn("asks", F.lit(False)).unionByName(
         asking.withColumn("range", F.explode(window)).withColumn("asks", F.lit(True))

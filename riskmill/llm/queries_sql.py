@@ -9,7 +9,8 @@ with recursive worded as (
 ), placed as (
     select doc_id, len(words) as n_words, unnest(words) as word, generate_subscripts(words, 1) as place from worded
 ), shingles as (
-    select distinct doc_id, concat_ws(' ', word, lead(word, 1) over w, lead(word, 2) over w, lead(word, 3) over w) as shingle
+    select distinct doc_id,
+           concat_ws(' ', word, lead(word, 1) over w, lead(word, 2) over w, lead(word, 3) over w) as shingle
     from placed
     window w as (partition by doc_id order by place)
     qualify place <= greatest(n_words - 3, 1)
