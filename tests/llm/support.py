@@ -37,8 +37,8 @@ def prose(rng: random.Random, words: int) -> str:
 
 def junk(rng: random.Random, words: int) -> str:
     """Prose spoilt by symbols, shouting or bars."""
-    plain = words_of(prose(rng, words))
-    return rng.choice(["### ".join(plain), "!! ".join(plain).upper(), " | ".join(plain)])
+    plain = prose(rng, words)
+    return rng.choice([plain.replace(" ", "### "), plain.replace(" ", "!! ").upper(), plain.replace(" ", " | ")])
 
 
 def documents(spark: SparkSession, texts) -> DataFrame:
