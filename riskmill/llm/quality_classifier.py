@@ -3,6 +3,7 @@
 The trees are fitted on a bounded sample of the labelled documents. Scoring is one pass without a shuffle.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +21,17 @@ CUTOFF = 0.3
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown. ``max_rows`` bounds the labelled documents whose statistics are collected."""
+    """How the trees are grown. ``max_rows`` bounds the labelled documents whose statistics are collected.
+
+    Each tree sees a random ``feature_share`` of the features, so that a verdict rests on several signs, not on one.
+    """
 
     max_rows: int = 50_000
     trees: int = 80
     depth: int = 4
     bins: int = 64
     learning_rate: float = 0.1
+    feature_share: float = 0.4
     l2: float = 1.0
     min_leaf_weight: float = 0.25
     seed: int = 0
@@ -102,13 +107,15 @@ def boost(features: np.ndarray, labels: np.ndarray, boosting: Boosting) -> Quali
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     forest = Forest.unsplit(boosting.trees, boosting.depth)
     margins, everyone = np.full(len(labels), prior), np.arange(len(labels))
+    random = np.random.default_rng(boosting.seed)
     for tree in range(boosting.trees):
+        seen = random.permutation(len(binned))[: math.ceil(len(binned) * boosting.feature_share)]
         chances = _sigmoid(margins)
         residuals, weights = labels - chances, chances * (1 - chances)
         place = np.zeros(len(labels), np.int64)
         for width in 2 ** np.arange(boosting.depth):
-            feature, last_left, splits = _best_splits(binned, place, width, residuals, weights, boosting)
-            level = slice(width - 1, 2 * width - 1)
+            best, last_left, splits = _best_splits(binned[seen], place, width, residuals, weights, boosting)
+            feature, level = seen[best], slice(width - 1, 2 * width - 1)
             forest.feature[tree, level] = feature
             forest.threshold[tree, level] = np.where(splits, edges[feature, last_left], np.inf)
             place = 2 * place + (splits[place] & (binned[feature[place], everyone] > last_left[place]))
