@@ -25,6 +25,7 @@ class QualityRules:
     """The fixed limits and the forest.
 
     Each tree is grown on ``2 ** depth`` documents, so the statistics of ``trees * 2 ** depth`` are collected at most.
+    Small samples keep a common kind of junk from hiding among its own copies.
     The calibrated threshold rejects no more than ``max_good_loss`` of the documents that are labelled good.
     """
 
@@ -40,10 +41,9 @@ class QualityRules:
         "sentence_end_share",
         "top_word_share",
         "repeat_share",
-        "dup_line_share",
     )
-    trees: int = 128
-    depth: int = 8
+    trees: int = 256
+    depth: int = 6
     max_good_loss: float = 0.01
     seed: int = 0
 
