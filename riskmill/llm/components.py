@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.operators.joins import look_up
 from riskmill.runtime import materialize
 
 
@@ -19,21 +20,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Each edge with the ``lowest`` of the smaller neighbours of one of its ends, null if that has none."""
+    return look_up(edges, edges.groupBy("node").agg(F.min("root")).toDF(end, "lowest"), [end], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("root") == F.col("hub"), "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return _with_lowest_neighbour(edges, "root").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, to the smallest of them."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("node") == F.col("hub"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return _with_lowest_neighbour(edges, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -20,15 +20,19 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from riskmill.llm.batches import list_array, text_slices
 from riskmill.llm.components import connected_components
-from riskmill.llm.frames import attach, broadcast_if_small, document_key, slice_count, spread, whole_text
+from riskmill.llm.frames import attach, broadcast_if_small, document_key, slice_count, whole_text
 from riskmill.llm.shingle_sets import Similarity, hashed_sets, segment_keys, tile_links
+from riskmill.operators.joins import look_up
 from riskmill.runtime import materialize
 
 BLOCK_SETS = 512
 BLOCK_BYTES = 2 << 20
+PROFILE = "fingerprint binary, n_shingles long, bands array<struct<band: long, entry: long, max_difference: long>>"
 
 
 def jaccard_components(
@@ -86,7 +90,9 @@ def _grouped(docs: DataFrame, width: int, threshold: float, id_col: str, text_co
     merged = names.join(roots, "node").join(names.toDF("root", "root_fingerprint"), "root")
     worded = profiles.where("n_shingles > 0").join(merged, "fingerprint", "left")
     worded = worded.select("doc", "n_shingles", F.coalesce("root_fingerprint", "fingerprint").alias("component"))
-    led = worded.join(worded.groupBy("component").agg(F.min("doc").alias("leader")), "component").drop("component")
+    worded = materialize(worded, "memberships")
+    leaders = materialize(worded.groupBy("component").agg(F.min("doc").alias("leader")), "component-leaders")
+    led = worded.join(leaders, "component").drop("component")
     return led.unionByName(profiles.where("n_shingles = 0").select("doc", "n_shingles", F.col("doc").alias("leader")))
 
 
@@ -96,23 +102,17 @@ def _entry(shingles: np.ndarray, band: int) -> int:
 
 
 def _profile(similarity: Similarity, text: Column) -> Column:
-    """A set's fingerprint and size, the units of its own band that it may leave unspent, and H in each of its bands."""
-    band_type = pa.struct({"band": pa.int64(), "entry": pa.int64(), "max_difference": pa.int64()})
-    profile_type = pa.struct(
-        {"fingerprint": pa.binary(), "n_shingles": pa.int64(), "spare_units": pa.int64(), "bands": pa.list_(band_type)}
-    )
+    """A set's fingerprint and size, and H in each of its bands."""
 
     def describe(shingles: np.ndarray) -> tuple:
         size = len(shingles)
         bands, largest = similarity.bands(size), similarity.largest_partner(size)
-        spare = 2 * similarity.segments(bands[0]) - similarity.max_difference(size, size) - 1 if bands else 0
         parts = [(band, _entry(shingles, band), similarity.max_difference(size, min(band, largest))) for band in bands]
-        return xxhash.xxh3_128_digest(shingles), size, spare, parts
+        return xxhash.xxh3_128_digest(shingles), size, parts
 
-    @F.arrow_udf(
-        "fingerprint binary, n_shingles long, spare_units long,"
-        " bands array<struct<band: long, entry: long, max_difference: long>>"
-    )
+    profile_type = to_arrow_type(StructType.fromDDL(PROFILE))
+
+    @F.arrow_udf(PROFILE)
     def shingle_profile(texts: pa.Array) -> pa.Array:
         return pa.array(map(describe, hashed_sets(texts, similarity.width)), profile_type)
 
@@ -139,44 +139,56 @@ def _contending_sets(texts: DataFrame, profiles: DataFrame, similarity: Similari
     unshared = holders.agg(F.min("entry").alias("entry"), F.max("entry").alias("last")).where("entry = last")
     own_subsets = unshared.groupBy("entry").agg(F.count("*").alias("own_subsets"))
 
-    parts = profiles.select("doc", "fingerprint", "spare_units", F.inline("bands"))
+    parts = profiles.select("doc", "fingerprint", F.inline("bands"))
     parts = parts.groupBy(parts.drop("doc").columns).agg(F.min("doc").alias("doc"))
     open_parts = parts.join(own_subsets, "entry", "left").where("coalesce(own_subsets, 0) <= max_difference")
-    contenders = open_parts.groupBy("doc", "fingerprint", "spare_units").agg(F.collect_list("band").alias("bands"))
+    contenders = open_parts.groupBy("doc", "fingerprint").agg(F.collect_list("band").alias("bands"))
     contenders = materialize(contenders.withColumn("node", F.monotonically_increasing_id()), "contending-sets")
     with_text = texts.join(broadcast_if_small(contenders, 192), "doc").drop("doc")
     return materialize(with_text.distinct(), "contending-texts")
 
 
-def _shared_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index entries that meet another set's, with the numbers of ``wholes`` and ``deletions`` under their key.
+def _index_entries(sets: DataFrame, similarity: Similarity, whole: bool) -> DataFrame:
+    """The keys of each set's whole subsets, or of those with one shingle deleted.
 
-    An entry is a whole subset or one with a shingle deleted. It has its ``segment`` only in the set's own band.
+    An entry has its ``segment`` only in the set's own band, of whose units the set may leave ``spare_units`` unspent.
     """
 
-    def index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch["node"].to_pylist(), batch["bands"].to_pylist())
             for (node, bands), shingles in zip(rows, hashed_sets(batch["text"], similarity.width)):
+                size = len(shingles)
                 for band in bands:
-                    keys, segment_of = segment_keys(shingles, band, similarity)
-                    segments = np.concatenate([np.arange(len(keys)), segment_of])
-                    at_home = band == similarity.bands(len(shingles))[0]
+                    keys, segments = segment_keys(shingles, band, similarity)
+                    spare_units = 2 * len(keys) - (similarity.max_difference(size, size) + 1)
+                    keys, segments = (keys, np.arange(len(keys))) if whole else (keys[segments] - shingles, segments)
+                    at_home = band == similarity.bands(size)[0]
                     yield pa.record_batch(
                         {
-                            "node": np.full(len(segments), node),
-                            "segment": segments if at_home else pa.nulls(len(segments), pa.int64()),
-                            "key": np.concatenate([keys, keys[segment_of] - shingles]).view(np.int64),
-                            "whole": np.arange(len(segments)) < len(keys),
+                            "node": np.full(len(keys), node),
+                            "spare_units": np.full(len(keys), spare_units),
+                            "segment": segments if at_home else pa.nulls(len(keys), pa.int64()),
+                            "key": keys.view(np.int64),
                         }
                     )
 
-    dealt = spread(sets.select("node", "bands", "text"), "node")
-    index = dealt.mapInArrow(index_entries, "node long, segment long, key long, whole boolean")
-    whole = F.col("whole")
+    schema = "node long, spare_units long, segment long, key long"
+    return sets.select("node", "bands", "text").mapInArrow(entries, schema).withColumn("whole", F.lit(whole))
+
+
+def _shared_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The index entries that meet another set's, with the numbers of ``wholes`` and ``deletions`` under their key.
+
+    Deletions are many, and matter only where they equal a whole subset. The others are shuffled once and dropped.
+    """
+    subsets = materialize(_index_entries(sets, similarity, whole=True), "subset-entries")
+    subset_keys = materialize(subsets.select("key").distinct(), "subset-keys")
+    deletions = _index_entries(sets, similarity, whole=False).join(subset_keys, "key")
+    index, whole = subsets.unionByName(materialize(deletions, "deletion-entries")), F.col("whole")
     lists = index.groupBy("key").agg(F.count_if(whole).alias("wholes"), F.count_if(~whole).alias("deletions"))
-    lists = materialize(lists.where("wholes > 0 and wholes + deletions > 1"), "index-lists")
-    return materialize(index.join(broadcast_if_small(lists, 48), "key"), "shared-postings")
+    lists = materialize(lists.where("wholes + deletions > 1"), "index-lists")
+    return materialize(index.join(lists, "key"), "shared-postings")
 
 
 def _allocated_hits(sets: DataFrame, postings: DataFrame) -> DataFrame:
@@ -187,14 +199,14 @@ def _allocated_hits(sets: DataFrame, postings: DataFrame) -> DataFrame:
     """
     whole = F.col("whole")
     own = postings.where(F.col("segment").isNotNull())
-    costs = own.groupBy("node", "segment").agg(
+    costs = own.groupBy("node", "spare_units", "segment").agg(
         F.sum(F.when(whole, F.col("wholes") - 1).otherwise(0)).alias("first"),
         F.sum(F.when(whole, F.col("wholes") - 1 + F.col("deletions")).otherwise(F.col("wholes"))).alias("both"),
     )
-    units = costs.select("node", "segment", F.posexplode(F.array("first", "both")).alias("edits", "cost"))
+    units = costs.select("*", F.posexplode(F.array("first", "both")).alias("edits", "cost"))
     dearest = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("edits"), F.desc("segment"))
     units = units.where("cost > 0").withColumn("place", F.row_number().over(dearest))
-    spent = units.join(sets.select("node", "spare_units"), "node").where("place > spare_units")
+    spent = units.where("place > spare_units").select("node", "segment", "edits")
 
     # Whole subsets are listed under their key and deletions under its complement, since two deletions are no match.
     probes = own.join(spent, ["node", "segment"]).where(whole | (F.col("edits") == 1))
@@ -232,7 +244,7 @@ def _unsettled(hits: DataFrame) -> DataFrame:
         ((F.min("component") < F.max("component")) & F.bool_or("probes") & ~F.bool_and("probes")).alias("unsettled"),
     )
     keys = materialize(keys.where("unsettled").drop("unsettled"), "unsettled-keys")
-    return materialize(hits.join(broadcast_if_small(keys, 32), "key"), "unsettled-hits")
+    return materialize(hits.join(keys, "key"), "unsettled-hits")
 
 
 def _in_blocks(hits: DataFrame, weights: DataFrame) -> DataFrame:
@@ -244,9 +256,10 @@ def _in_blocks(hits: DataFrame, weights: DataFrame) -> DataFrame:
     members = hits.groupBy("node", "component").agg(F.min("anchor").alias("anchor")).join(weights, "node")
     sizes = members.groupBy("component").agg((F.sum("weight") > BLOCK_BYTES).alias("is_large"))
     family = F.when(F.col("is_large"), F.bitwise_not("component")).otherwise(F.col("anchor"))
-    placed = members.join(sizes, "component").select("node", "weight", family.alias("family"))
+    placed = look_up(members, sizes, ["component"]).select("node", "weight", family.alias("family"))
     families = placed.groupBy("family").agg(slice_count(F.sum("weight"), BLOCK_BYTES).alias("slices"))
-    blocks = placed.join(families, "family").select("node", "family", F.pmod(F.hash("node"), "slices").alias("slice"))
+    own_slice = F.pmod(F.hash("node"), "slices").alias("slice")
+    blocks = look_up(placed, families, ["family"]).select("node", "family", own_slice)
     return hits.drop("anchor").join(broadcast_if_small(materialize(blocks, "blocks"), 48), "node")
 
 
