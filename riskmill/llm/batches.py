@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
-def slices(values: pa.Array, sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def slices[Values: (pa.Array, pa.RecordBatch)](values: Values, sizes: pa.Array, limit: int) -> Iterator[Values]:
     """Consecutive runs of whole values whose sizes add up to about ``limit``, which bounds working memory."""
     filled = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]):

@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from riskmill.llm.batches import list_array, offsets_of, run_sums, slices, text_slices
-from riskmill.llm.frames import whole_text
+from riskmill.llm.batches import list_array, offsets_of, run_sums, slices
 from riskmill.llm.perfect_hash import PerfectHash
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -54,39 +54,60 @@ class Vocabulary:
         pairs = (line.split() for line in lines if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, or null."""
+        spelled = self.whole_tokens.keys.take(pc.index_in(lists.flatten(), pa.array(self.ids))).cast(pa.binary())
+        joined = pc.binary_join(list_array(pc.list_value_length(lists).fill_null(0).to_numpy(), spelled), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    packed: bool = False,
+    decoded_col: str | None = None,
 ) -> DataFrame:
-    """Every row with the token ids of its whole text: none for a null or empty one. No string is a special token."""
+    """Every row with the token ids of its whole text: none for a null or empty one. No string is a special token.
+
+    The ids are a list, or if ``packed`` little-endian 32-bit words, as training files hold them. ``decoded_col`` adds
+    what they decode to in the same pass, which needs half the Python workers that a following ``decode_ids`` would.
+    """
+    added = [StructField(ids_col, BinaryType() if packed else ArrayType(IntegerType()))]
+    added += [StructField(decoded_col, BinaryType())] if decoded_col else []
+    docs = docs.withColumn(text_col, F.make_valid_utf8(F.col(text_col).cast("string")))
+    kept = docs.drop(*[column.name for column in added]).schema
+    schema = StructType([*kept, *added])
 
-    @F.arrow_udf("array<int>")
-    def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(part) for part in text_slices(texts, SLICE_BYTES)])
+        for batch in batches:
+            for part in slices(batch, pc.binary_length(batch[text_col]), SLICE_BYTES):
+                ids = encoder.encode(part[text_col].fill_null(""))
+                results = [_packed(ids) if packed else ids, *([vocabulary.decode(ids)] if decoded_col else [])]
+                yield pa.record_batch([*part.select(kept.names).columns, *results], schema.names)
 
-    return docs.withColumn(ids_col, bpe_encode(whole_text(text_col)))
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_ids(
     rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded"
 ) -> DataFrame:
-    """Every row with the bytes that its ids stand for; null if the list is null or holds a null or unknown id."""
-    tokens, token_ids = vocabulary.whole_tokens.keys.cast(pa.binary()), pa.array(vocabulary.ids)
+    """Every row with the bytes that its list of ids stands for; null if that is null or holds a null or unknown id."""
 
     @F.arrow_udf("binary")
     def bpe_decode(lists: pa.Array) -> pa.Array:
-        decoded = []
-        for part in slices(lists, pc.list_value_length(lists), SLICE_BYTES):
-            spelled = tokens.take(pc.index_in(part.flatten(), token_ids))
-            lengths = pc.list_value_length(part).fill_null(0).to_numpy()
-            decoded.append(pc.if_else(part.is_valid(), pc.binary_join(list_array(lengths, spelled), b""), None))
-        return pa.concat_arrays(decoded)
+        parts = slices(lists, pc.list_value_length(lists), SLICE_BYTES)
+        return pa.concat_arrays([vocabulary.decode(part) for part in parts])
 
     return rows.withColumn(bytes_col, bpe_decode(F.col(ids_col).cast("array<int>")))
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return pa.array([own.values.to_numpy().astype(ID_TYPE).tobytes() for own in ids], pa.binary())
+
+
 class Encoder:
     """Encodes the batches of one task, remembering a bounded number of recent merges."""
 

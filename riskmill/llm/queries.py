@@ -1,12 +1,9 @@
 """The corpus operators applied, with production settings, to the tables ``<name>.parquet`` of a folder."""
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.llm.bpe import Vocabulary, decode_ids, encode_texts
+from riskmill.llm.bpe import Vocabulary, encode_texts
 from riskmill.llm.jaccard_join import jaccard_components
 from riskmill.llm.licence_scan import scan_licences
 from riskmill.llm.line_dedup import dedup_lines
@@ -57,16 +54,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    vocabulary = Vocabulary.load()
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, Vocabulary.load(), packed=True, decoded_col="decoded").select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
