@@ -7,7 +7,7 @@ and read back as the next stage's ``docs``. All but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.llm.bpe import Vocabulary, decode_ids, encode_texts
+from riskmill.llm.bpe import Vocabulary, encode_texts
 from riskmill.llm.frames import free_name, whole_text
 from riskmill.llm.jaccard_join import drop_near_duplicates
 from riskmill.llm.line_dedup import dedup_lines
@@ -42,8 +42,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with ``token_ids`` in the place of its text, ``n_tokens``, and whether they decode to the text."""
-    vocabulary, decoded = Vocabulary.load(), free_name(docs, "decoded")
-    rows = decode_ids(encode_texts(docs, vocabulary), vocabulary, bytes_col=decoded)
+    decoded = free_name(docs, "decoded")
+    rows = encode_texts(docs, Vocabulary.load(), decoded_col=decoded)
     checks = {"n_tokens": F.size("token_ids"), "round_trips": F.col(decoded) == whole_text("text").cast("binary")}
     return rows.withColumns(checks).drop(decoded, "text")
 
