@@ -11,11 +11,11 @@ Texts are read twice and never shuffled.
 """
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from riskmill.llm.licence_templates import BASE_TEMPLATES, NOTICE_TEMPLATES, Tem
 from riskmill.runtime import local_frame
 
 # Runs of digits, small letters and anything beyond ASCII.
-LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LICENCE_WORD = r"[0-9a-z\P{ASCII}]+"
 INDEX_SCHEMA = (
     "anchor string, template int, label string, base boolean, anchor_offset int, length int,"
     " postings array<struct<word: string, offset: int, weight: double>>,"
@@ -49,8 +49,8 @@ def scan_licences(
 
     Positions count words from 0. ``n_base`` counts the matches of base templates, overlapping ones too, ``first_word``
     and ``last_word`` are their first and last start, and ``base_labels`` their labels. ``labels`` covers all matches;
-    both are sorted and joined by commas. ``score`` is the best match's. Without a match, as in a null or empty text, the
-    positions are null, the labels empty and the score 0. Rows that repeat id and text give one row.
+    both are sorted and joined by commas. ``score`` is the best match's. Without a match, as in a null or empty text,
+    the positions are null, the labels empty and the score 0. Rows that repeat id and text give one row.
     """
     words = F.regexp_extract_all(ascii_lower(whole_text(text_col)), F.lit(LICENCE_WORD), 0)
     files = docs.select(document_key(id_col, text_col).alias("doc"), words.alias("words"))
@@ -88,7 +88,7 @@ def inverse_document_frequencies(files: DataFrame, vocabulary: Sequence[str]) ->
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(LICENCE_WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return regex.findall(LICENCE_WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
 
 def _index_entry(number: int, template: Template, base: bool, idf: Mapping[str, float], slack: int) -> tuple:
