@@ -49,7 +49,7 @@ def dedup_lines(
 
 
 def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int) -> DataFrame:
-    """The ``place`` (``doc``, ``line_no``) of each line of ``texts`` (``doc``, ``text``) that repeats an earlier one."""
+    """For rows of ``doc, text``: the ``place`` (``doc``, ``line_no``) of each line that repeats an earlier one."""
     if not 0 <= max_edits < min_near_words:
         raise ValueError("max_edits must be at least 0 and less than min_near_words.")
     words = F.col("words")
@@ -64,7 +64,8 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int) -> Dat
     ).where(F.col("digest").isNotNull())
 
     firsts = marks.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-    copies = marks.join(firsts.where("uses > 1"), "digest").where(F.col("place") != F.col("first")).select("place")
+    firsts = broadcast_if_small(materialize(firsts.where("uses > 1").drop("uses"), "repeated-lines"), 128)
+    copies = marks.join(firsts, "digest").where(F.col("place") != F.col("first")).select("place")
     if max_edits == 0:
         return copies
     copies = materialize(copies, "copied-lines")
