@@ -17,7 +17,7 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import BLANK, WORD, attach, broadcast_if_small, document_key, each_slice, free_name
+from riskmill.llm.frames import BLANK, WORD, attach, broadcast_if_small, document_key, each_slice, free_name, spread
 from riskmill.runtime import collect_bounded, local_frame, materialize
 
 Source = str | None
@@ -68,7 +68,8 @@ class Mixture:
         A document that is taken whole keeps its text to the byte.
         """
         takes = self.layout.groupBy("doc", "epoch").agg(
-            F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
+            F.sum("n_words").alias("taken"),
+            F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"),
         )
         take = F.struct("epoch", F.when(F.col("taken") < F.col("size"), F.col("spans")).alias("spans"))
         takes = takes.join(self.documents, "doc").groupBy("doc").agg(F.collect_list(take).alias("takes"))
@@ -79,7 +80,8 @@ class Mixture:
         words = F.when(spans.isNotNull(), F.regexp_extract_all(self.text_col, F.lit(f"{WORD}{BLANK}*"), 0))
         passes = joined.withColumn(name, F.explode(F.col(name)["takes"])).withColumn(words_name, words)
         stretches = F.transform(spans, lambda span: F.slice(words_name, span["first_word"] + 1, span["n_words"]))
-        text = F.when(F.col(words_name).isNull(), F.col(self.text_col)).otherwise(F.array_join(F.flatten(stretches), ""))
+        cut = F.array_join(F.flatten(stretches), "")
+        text = F.when(F.col(words_name).isNull(), F.col(self.text_col)).otherwise(cut)
         return passes.withColumns({self.text_col: text, "epoch": F.col(name)["epoch"]}).drop(name, words_name)
 
 
@@ -135,7 +137,7 @@ def mix_sources(
 def source_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], settings: MixSettings
 ) -> dict[Source, Fraction]:
-    """Share the budget by weight. A target stops at ``max_epochs`` times its source, and the others share the excess."""
+    """Share the budget by weight. A target stops at ``max_epochs`` times its source; the others share the excess."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("A source cannot have a negative weight.")
     weighed = {name: Fraction(weights[name]) for name in sizes if weights.get(name)}
@@ -216,7 +218,8 @@ def _slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
     """
     size, length = F.col("source_size"), settings.block_words
     blocks, full_blocks, turn = _div(size + length - 1, length), _div(size, length), F.col("turn")
-    draws = counts.withColumn("step", each_slice("slots")).withColumn("draw", F.col("start") + F.col("step"))
+    steps = spread(counts, "shard").withColumn("step", each_slice("slots"))
+    draws = steps.withColumn("draw", F.col("start") + F.col("step"))
     draws = draws.withColumns({"epoch": _div(F.col("draw"), blocks).cast("int"), "turn": F.col("draw") % blocks})
     secret = F.xxhash64(F.lit(settings.seed), "source_no", "epoch")
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(secret, "draw"), "source_no", "draw")
