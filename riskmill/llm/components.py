@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.llm.frames import working_table
 from riskmill.operators.joins import look_up
-from riskmill.runtime import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     and every pass is stored. Even a chain needs only a logarithmic number of passes.
     """
     ordered = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    edges = materialize(ordered.where("node != root").distinct(), "links")
+    edges = working_table(ordered.where("node != root").distinct(), "links")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = working_table(_small_star(_large_star(edges)), "links")
     return edges
 
 

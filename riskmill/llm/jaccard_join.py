@@ -25,7 +25,15 @@ from pyspark.sql.types import StructType
 
 from riskmill.llm.batches import list_array, text_slices
 from riskmill.llm.components import connected_components
-from riskmill.llm.frames import attach, broadcast_if_small, document_key, slice_count, whole_text
+from riskmill.llm.frames import (
+    attach,
+    broadcast_if_small,
+    document_key,
+    slice_count,
+    whole_text,
+    working_table,
+    working_tables,
+)
 from riskmill.llm.shingle_sets import Similarity, hashed_sets, segment_keys, tile_links
 from riskmill.operators.joins import look_up
 from riskmill.runtime import materialize
@@ -50,8 +58,9 @@ def jaccard_components(
     A null or wordless text has no shingles and links with nothing. Repeated rows get the same result, and a null id
     names a component only if it has no other. ``block_sets`` sizes the tiles and never changes the result.
     """
-    groups = _grouped(docs, width, threshold, id_col, text_col, block_sets)
-    return groups.select(F.col("doc.id").alias(id_col), "n_shingles", F.col("leader.id").alias("component_id"))
+    columns = F.col("doc.id").alias(id_col), "n_shingles", F.col("leader.id").alias("component_id")
+    with working_tables():
+        return materialize(_grouped(docs, width, threshold, id_col, text_col, block_sets).select(*columns), "groups")
 
 
 def drop_near_duplicates(
@@ -61,8 +70,9 @@ def drop_near_duplicates(
 
     Documents without words all stay. Of rows that repeat id and text, the smallest stays.
     """
-    groups = _grouped(docs, width, threshold, id_col, text_col, BLOCK_SETS)
-    leaders = materialize(groups.where("doc = leader").groupBy("doc").count(), "group-leaders")
+    with working_tables():
+        groups = _grouped(docs, width, threshold, id_col, text_col, BLOCK_SETS)
+        leaders = materialize(groups.where("doc = leader").groupBy("doc").count(), "group-leaders")
     key = document_key(id_col, text_col)
     single, _ = attach(docs, key, broadcast_if_small(leaders.where("count = 1").select("doc"), 96), "left_semi")
     repeats = leaders.where("count > 1").select("doc")
@@ -80,7 +90,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float, id_col: str, text_co
     similarity = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(document_key(id_col, text_col).alias("doc"), whole_text(text_col).alias("text"))
     profiled = texts.select("doc", _profile(similarity, F.col("text")).alias("profile")).select("doc", "profile.*")
-    profiles = materialize(profiled, "shingle-profiles")
+    profiles = working_table(profiled, "shingle-profiles")
 
     sets = _contending_sets(texts, profiles, similarity)
     hits = _allocated_hits(sets, _shared_postings(sets, similarity))
@@ -90,8 +100,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float, id_col: str, text_co
     merged = names.join(roots, "node").join(names.toDF("root", "root_fingerprint"), "root")
     worded = profiles.where("n_shingles > 0").join(merged, "fingerprint", "left")
     worded = worded.select("doc", "n_shingles", F.coalesce("root_fingerprint", "fingerprint").alias("component"))
-    worded = materialize(worded, "memberships")
-    leaders = materialize(worded.groupBy("component").agg(F.min("doc").alias("leader")), "component-leaders")
+    worded = working_table(worded, "memberships")
+    leaders = working_table(worded.groupBy("component").agg(F.min("doc").alias("leader")), "component-leaders")
     led = worded.join(leaders, "component").drop("component")
     return led.unionByName(profiles.where("n_shingles = 0").select("doc", "n_shingles", F.col("doc").alias("leader")))
 
@@ -143,9 +153,9 @@ def _contending_sets(texts: DataFrame, profiles: DataFrame, similarity: Similari
     parts = parts.groupBy(parts.drop("doc").columns).agg(F.min("doc").alias("doc"))
     open_parts = parts.join(own_subsets, "entry", "left").where("coalesce(own_subsets, 0) <= max_difference")
     contenders = open_parts.groupBy("doc", "fingerprint").agg(F.collect_list("band").alias("bands"))
-    contenders = materialize(contenders.withColumn("node", F.monotonically_increasing_id()), "contending-sets")
+    contenders = working_table(contenders.withColumn("node", F.monotonically_increasing_id()), "contending-sets")
     with_text = texts.join(broadcast_if_small(contenders, 192), "doc").drop("doc")
-    return materialize(with_text.distinct(), "contending-texts")
+    return working_table(with_text.distinct(), "contending-texts")
 
 
 def _index_entries(sets: DataFrame, similarity: Similarity, whole: bool) -> DataFrame:
@@ -182,13 +192,13 @@ def _shared_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     Deletions are many, and matter only where they equal a whole subset. The others are shuffled once and dropped.
     """
-    subsets = materialize(_index_entries(sets, similarity, whole=True), "subset-entries")
-    subset_keys = materialize(subsets.select("key").distinct(), "subset-keys")
+    subsets = working_table(_index_entries(sets, similarity, whole=True), "subset-entries")
+    subset_keys = working_table(subsets.select("key").distinct(), "subset-keys")
     deletions = _index_entries(sets, similarity, whole=False).join(subset_keys, "key")
-    index, whole = subsets.unionByName(materialize(deletions, "deletion-entries")), F.col("whole")
+    index, whole = subsets.unionByName(working_table(deletions, "deletion-entries")), F.col("whole")
     lists = index.groupBy("key").agg(F.count_if(whole).alias("wholes"), F.count_if(~whole).alias("deletions"))
-    lists = materialize(lists.where("wholes + deletions > 1"), "index-lists")
-    return materialize(index.join(lists, "key"), "shared-postings")
+    lists = working_table(lists.where("wholes + deletions > 1"), "index-lists")
+    return working_table(index.join(lists, "key"), "shared-postings")
 
 
 def _allocated_hits(sets: DataFrame, postings: DataFrame) -> DataFrame:
@@ -215,7 +225,7 @@ def _allocated_hits(sets: DataFrame, postings: DataFrame) -> DataFrame:
     hits = probes.select("node", sought.alias("key"), F.lit(True).alias("probes")).unionByName(
         postings.select("node", held.alias("key"), F.lit(False).alias("probes"))
     )
-    return materialize(hits, "probe-hits")
+    return working_table(hits, "probe-hits")
 
 
 def _linked_components(sets: DataFrame, hits: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
@@ -229,7 +239,7 @@ def _linked_components(sets: DataFrame, hits: DataFrame, similarity: Similarity,
     if hits.where(postponed).isEmpty():
         return roots
 
-    open_keys = broadcast_if_small(materialize(hits.where(postponed).select("key").distinct(), "open-keys"), 32)
+    open_keys = broadcast_if_small(working_table(hits.where(postponed).select("key").distinct(), "open-keys"), 32)
     hits = hits.join(open_keys, "key", "left_semi").join(broadcast_if_small(roots, 48), "node", "left")
     hits = _unsettled(hits.select("node", "key", "probes", F.coalesce("root", "node").alias("component")))
     if hits.isEmpty():
@@ -243,8 +253,8 @@ def _unsettled(hits: DataFrame) -> DataFrame:
         F.min("component").alias("anchor"),
         ((F.min("component") < F.max("component")) & F.bool_or("probes") & ~F.bool_and("probes")).alias("unsettled"),
     )
-    keys = materialize(keys.where("unsettled").drop("unsettled"), "unsettled-keys")
-    return materialize(hits.join(keys, "key"), "unsettled-hits")
+    keys = working_table(keys.where("unsettled").drop("unsettled"), "unsettled-keys")
+    return working_table(hits.join(keys, "key"), "unsettled-hits")
 
 
 def _in_blocks(hits: DataFrame, weights: DataFrame) -> DataFrame:
@@ -260,7 +270,7 @@ def _in_blocks(hits: DataFrame, weights: DataFrame) -> DataFrame:
     families = placed.groupBy("family").agg(slice_count(F.sum("weight"), BLOCK_BYTES).alias("slices"))
     own_slice = F.pmod(F.hash("node"), "slices").alias("slice")
     blocks = look_up(placed, families, ["family"]).select("node", "family", own_slice)
-    return hits.drop("anchor").join(broadcast_if_small(materialize(blocks, "blocks"), 48), "node")
+    return hits.drop("anchor").join(broadcast_if_small(working_table(blocks, "blocks"), 48), "node")
 
 
 def _verified_links(hits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -16,7 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import BLANK, attach, broadcast_if_small, document_key, free_name
+from riskmill.llm.frames import (
+    BLANK,
+    attach,
+    broadcast_if_small,
+    document_key,
+    free_name,
+    working_table,
+    working_tables,
+)
 from riskmill.runtime import materialize
 
 
@@ -34,8 +42,9 @@ def dedup_lines(
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
-    removals = _lines_by_document(repeated_lines(texts, max_edits, min_near_words), "removed-lines")
-    joined, finding = attach(docs, key, removals)
+    with working_tables():
+        removals = materialize(_by_document(repeated_lines(texts, max_edits, min_near_words)), "removed-lines")
+    joined, finding = attach(docs, key, _broadcast_if_few(removals))
 
     lines_name = free_name(joined, "lines")
     lines, removed = F.col(lines_name), F.col(finding)["line_numbers"]
@@ -54,7 +63,7 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int) -> Dat
         raise ValueError("max_edits must be at least 0 and less than min_near_words.")
     words = F.col("words")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    marks = materialize(
+    marks = working_table(
         lines.withColumn("words", _words(F.col("line"))).select(
             F.struct("doc", "line_no").alias("place"),
             F.when(F.size(words) > 0, F.unhex(F.md5(F.concat_ws(" ", words)))).alias("digest"),
@@ -64,11 +73,11 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int) -> Dat
     ).where(F.col("digest").isNotNull())
 
     firsts = marks.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-    firsts = broadcast_if_small(materialize(firsts.where("uses > 1").drop("uses"), "repeated-lines"), 128)
+    firsts = broadcast_if_small(working_table(firsts.where("uses > 1").drop("uses"), "repeated-lines"), 128)
     copies = marks.join(firsts, "digest").where(F.col("place") != F.col("first")).select("place")
     if max_edits == 0:
         return copies
-    copies = materialize(copies, "copied-lines")
+    copies = working_table(copies, "copied-lines")
     contenders = _words_at(texts, _sharing_a_piece(marks).join(copies, "place", "left_anti"))
     return copies.unionByName(_verified(_variant_pairs(contenders, max_edits), contenders, max_edits))
 
@@ -98,23 +107,26 @@ def _piece_hashes(words: Column, max_edits: int) -> Column:
 def _sharing_a_piece(marks: DataFrame) -> DataFrame:
     pieces = marks.select("place", F.xxhash64("digest").alias("line"), F.explode("pieces").alias("piece"))
     shared = pieces.groupBy("piece").agg((F.min("line") < F.max("line")).alias("shared")).where("shared")
-    shared = broadcast_if_small(materialize(shared.select("piece"), "shared-pieces"), 32)
+    shared = broadcast_if_small(working_table(shared.select("piece"), "shared-pieces"), 32)
     return pieces.join(shared, "piece", "left_semi").select("place")
 
 
-def _lines_by_document(places: DataFrame, purpose: str) -> DataFrame:
+def _by_document(places: DataFrame) -> DataFrame:
     numbers = F.sort_array(F.collect_set("place.line_no")).alias("line_numbers")
-    by_document = materialize(places.groupBy(F.col("place.doc").alias("doc")).agg(numbers), purpose)
+    return places.groupBy(F.col("place.doc").alias("doc")).agg(numbers)
+
+
+def _broadcast_if_few(by_document: DataFrame) -> DataFrame:
     return broadcast_if_small(by_document, 96 + 4 * F.size("line_numbers"))
 
 
 def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The ``words`` of the lines at the given places."""
-    wanted = texts.join(_lines_by_document(places, "contending-places"), "doc")
+    wanted = texts.join(_broadcast_if_few(working_table(_by_document(places), "contending-places")), "doc")
     lines = wanted.select("doc", "line_numbers", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.array_contains("line_numbers", F.col("line_no")))
-    stored = materialize(lines.select(F.struct("doc", "line_no").alias("place"), "line").distinct(), "contending-lines")
-    return stored.select("place", _words(F.col("line")).alias("words"))
+    placed = lines.select(F.struct("doc", "line_no").alias("place"), "line").distinct()
+    return working_table(placed, "contending-lines").select("place", _words(F.col("line")).alias("words"))
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -151,9 +163,9 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _variant_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of a ``place`` and an ``earlier`` one that have a variant in common."""
-    variants = materialize(_variants(lines, max_edits), "line-variants")
+    variants = working_table(_variants(lines, max_edits), "line-variants")
     shared = variants.groupBy("variant").count().where("count > 1").select("variant")
-    variants = variants.join(broadcast_if_small(materialize(shared, "shared-variants"), 32), "variant", "left_semi")
+    variants = variants.join(broadcast_if_small(working_table(shared, "shared-variants"), 32), "variant", "left_semi")
     earliest = variants.groupBy("variant", "positions").agg(F.min("place").alias("earlier"))
     pairs = variants.select("variant", "place").join(earliest, "variant").where(F.col("earlier") < F.col("place"))
     return pairs.select("place", "earlier").distinct()

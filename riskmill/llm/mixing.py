@@ -62,6 +62,17 @@ class Mixture:
         taken = self.layout.groupBy("doc").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, "doc", "left").fillna(0, "taken")
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix as a trainer reads it: a row per ``shard`` and ``slot``, with its ``source`` and its ``words``."""
+        span = F.struct("shard", "slot", "source", "block_offset", "first_word", "n_words")
+        spans = self.layout.groupBy("doc").agg(F.collect_list(span).alias("spans"))
+        texts = docs.select(self.key.alias("doc"), F.col(self.text_col).alias("text")).dropDuplicates(["doc"])
+        split = texts.join(spans, "doc").select("spans", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+        stretch = F.struct("block_offset", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words"))
+        stretches = split.select("words", F.inline("spans")).select("shard", "slot", "source", stretch.alias("stretch"))
+        in_order = F.sort_array(F.collect_list("stretch"))["words"]
+        return stretches.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("words"))
+
     def texts(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, once per ``epoch`` that takes any of their words, with the words taken as the text.
 

@@ -8,6 +8,7 @@ How narrow the ranges may be depends on the data, so it is measured: some querie
 ranges are the narrowest whose windows hold ``target_recall`` of the true neighbours.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -20,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.llm.batches import list_array, offsets_of
-from riskmill.llm.frames import each_slice, hash_sample, slice_count
+from riskmill.llm.frames import each_slice, hash_sample, slice_count, working_table, working_tables
 from riskmill.llm.hilbert import Curves
 from riskmill.runtime import empty_frame, materialize
 
+logger = logging.getLogger(__name__)
+
 HITS = "query_id long, vec_id long, score double"
 SCORES_AT_ONCE = 1 << 20
 
@@ -79,23 +82,29 @@ def nearest_neighbours(
     ``k`` candidates or fewer it gets them all. Rows without an id, and vectors that are null, zero, or hold a null or
     non-finite component, take no part. Shorter vectors are padded with zeros. Of an id's vectors the smallest holds.
     """
-    queries = materialize(_usable(queries, id_col, vector_col), "query-vectors")
+    with working_tables():
+        hits = _search(_usable(queries, id_col, vector_col), _usable(candidates, id_col, vector_col), k, search)
+        return materialize(_ranked(hits, k), "neighbours")
+
+
+def _search(queries: DataFrame, candidates: DataFrame, k: int, search: CurveSearch) -> DataFrame:
+    queries = working_table(queries, "query-vectors")
     # Equal vectors tie, so only their k + 1 smallest ids can be among anyone's k best.
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = _usable(candidates, id_col, vector_col).withColumn("copy", among_equals).where(F.col("copy") <= k + 1)
-    candidates = materialize(candidates.drop("copy"), "candidate-vectors")
+    candidates = candidates.withColumn("copy", among_equals).where(F.col("copy") <= k + 1)
+    candidates = working_table(candidates.drop("copy"), "candidate-vectors")
 
     width = F.max(F.size("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
     query_width, (candidate_width, max_norm) = queries.agg(width).first()[0], candidates.agg(width, F.max(norm)).first()
     if not query_width or not candidate_width:
-        return _ranked(empty_frame(queries.sparkSession, HITS), k)
+        return empty_frame(queries.sparkSession, HITS)
     space = Space(max(query_width, candidate_width), max_norm)
 
     sample = hash_sample(candidates, max(search.sample_values // space.width, 1), "id", seed=search.seed).toArrow()
     curves = Curves.fit(space.lifted(sample["vector"], as_queries=False), search.curves, search.seed)
     ranges = _calibrated_ranges(queries, candidates, k, space, curves, search)
-    return _ranked(_window_hits(queries, candidates, k, space, curves, ranges, search), k)
+    return _window_hits(queries, candidates, k, space, curves, ranges, search)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -129,6 +138,8 @@ def _calibrated_ranges(
     ranges, most = 1, min(map(len, curves.marks)) // (k + 1)
     while (finer := ranges + 1 + ranges // 16) <= most and recall(finer) >= search.target_recall:
         ranges = finer
+    if truth.num_rows:
+        logger.info("With %d ranges per curve, %d probes have a recall of %.3f.", ranges, len(probes), recall(ranges))
     return ranges
 
 
@@ -145,8 +156,8 @@ def _window_hits(
     queries: DataFrame, candidates: DataFrame, k: int, space: Space, curves: Curves, ranges: int, search: CurveSearch
 ) -> DataFrame:
     """Each query's best ``k`` in each tile. A crowded range is cut into tiles: slices of queries by slices of rows."""
-    index = materialize(candidates.withColumn("ranges", _range_numbers(space, curves, ranges, False)), "curve-index")
-    asking = materialize(queries.withColumn("ranges", _range_numbers(space, curves, ranges, True)), "curve-queries")
+    index = working_table(candidates.withColumn("ranges", _range_numbers(space, curves, ranges, False)), "curve-index")
+    asking = working_table(queries.withColumn("ranges", _range_numbers(space, curves, ranges, True)), "curve-queries")
     on_each_curve = "id", "vector", F.posexplode("ranges").alias("curve", "range")
     index, asking = index.select(*on_each_curve), asking.select(*on_each_curve)
     window = F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(ranges - 1)))
@@ -161,7 +172,7 @@ def _window_hits(
         F.bool_or(asks).alias("wanted"),
     )
     # There is at most one size per curve and sampled vector.
-    rows = rows.join(F.broadcast(materialize(sizes.where("wanted"), "range-sizes")), ["curve", "range"])
+    rows = rows.join(F.broadcast(working_table(sizes.where("wanted"), "range-sizes")), ["curve", "range"])
     own = F.pmod(F.hash("id"), F.when(asks, F.col("query_slices")).otherwise(F.col("row_slices")))
     rows = rows.withColumn("met", each_slice(F.when(asks, F.col("row_slices")).otherwise(F.col("query_slices"))))
     query_slice, row_slice = F.when(asks, own).otherwise(F.col("met")), F.when(asks, F.col("met")).otherwise(own)

@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import ascii_lower, attach, broadcast_if_small, hash_sample, whole_text
+from riskmill.llm.frames import (
+    ascii_lower,
+    attach,
+    broadcast_if_small,
+    hash_sample,
+    whole_text,
+    working_table,
+    working_tables,
+)
 from riskmill.runtime import local_frame, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,10 +51,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_co
     host, path = (F.regexp_extract(whole_text(url_col), URL_PARTS, group) for group in (1, 2))
     address = F.struct(ascii_lower(host).alias("host"), path.alias("path"))
     addresses = pages.select(address.alias("doc")).where("doc.host != ''").distinct()
-    winners = _range_join(materialize(addresses, "addresses"), _canonical(rules)).groupBy("doc").agg(
-        F.max(F.struct(F.length("rule"), "labels", "verdict", "rule")).alias("winner")
-    )
-    winners = materialize(winners.select("doc", "winner.rule", "winner.verdict"), "fitting-rules")
+    with working_tables():
+        fitting = _range_join(working_table(addresses, "addresses"), working_table(_canonical(rules), "url-rules"))
+        precedence = F.struct(F.length("rule"), "labels", "verdict", "rule")
+        winners = fitting.groupBy("doc").agg(F.max(precedence).alias("best"))
+        winners = materialize(winners.select("doc", "best.rule", "best.verdict"), "fitting-rules")
     size = 96 + F.octet_length(F.concat("doc.host", "doc.path", "rule"))
     joined, name = attach(pages, address, broadcast_if_small(winners, size))
     verdict = F.coalesce(F.col(name)["verdict"], F.when(host == "", BLOCK).otherwise(default))
@@ -74,7 +83,6 @@ def _canonical(rules: DataFrame) -> DataFrame:
 
 def _range_join(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """For each address (``doc``) and suffix of its host, the longest rule of exactly that host that fits."""
-    rules = materialize(rules, "url-rules")
     depths = F.lit([row.labels for row in rules.select("labels").distinct().collect()]).cast("array<int>")
     labels = _reversed_labels(F.col("doc.host"))
     probes = addresses.withColumn("labels", F.explode(depths)).where(F.col("labels") <= F.size(labels))

@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from riskmill.llm import frames, queries, queries_sql
 from riskmill.llm.components import connected_components
 from riskmill.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from riskmill.llm.shingle_sets import Similarity
+from riskmill.runtime import shared_folder
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, ascii_lower, by_id, documents, with_clashes, words_of
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
@@ -72,6 +74,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(5, "A  b"), (2, "c"), (2, "d"), (None, "e"), (3, None), (4, " ")])
 
 
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    groups = jaccard_components(documents(spark, ["a b c d e", "a b c d"]), width=1)
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1 and by_id(groups) == [(0, 5, 0), (1, 4, 0)]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(frame(spark, [], DOCUMENTS)).isEmpty()
     with pytest.raises(ValueError, match="threshold"):

@@ -81,6 +81,14 @@ def test_the_texts_of_the_mix_are_the_words_that_the_layout_names(mixture, docs,
     assert all(row.text == original[row.doc_id] for row in whole)
 
 
+def test_the_blocks_hold_the_same_words_in_the_documents_own_order(mixture, docs):
+    blocks = values(mixture.blocks(docs.union(docs)), "words")
+    taken = Counter(word for text in values(mixture.texts(docs), "text") for word in words_of(text))
+    assert Counter(word for block in blocks for word in block) == taken and max(map(len, blocks)) == 16
+    neighbours = [(one.split("."), other.split(".")) for block in blocks for one, other in zip(block, block[1:])]
+    assert all(int(other[1]) == int(one[1]) + 1 for one, other in neighbours if one[0] == other[0] and one[1:])
+
+
 def test_a_mix_depends_on_its_seed_and_not_on_the_partitioning(docs):
     def layout(table, seed):
         settings = MixSettings(block_words=16, seed=seed)
