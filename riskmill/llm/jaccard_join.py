@@ -248,13 +248,16 @@ def _linked_components(sets: DataFrame, hits: DataFrame, similarity: Similarity,
 
 
 def _unsettled(hits: DataFrame) -> DataFrame:
-    """The hits on keys that are both probed and held and span several components, the least of which is ``anchor``."""
-    keys = hits.groupBy("key").agg(
-        F.min("component").alias("anchor"),
-        ((F.min("component") < F.max("component")) & F.bool_or("probes") & ~F.bool_and("probes")).alias("unsettled"),
+    """The hits that face another component across their key, with the key's least component as ``anchor``."""
+    component, probes = F.col("component"), F.col("probes")
+    probers, holders = (
+        F.array(F.min(F.when(side, component)), F.max(F.when(side, component))) for side in (probes, ~probes)
     )
-    keys = working_table(keys.where("unsettled").drop("unsettled"), "unsettled-keys")
-    return working_table(hits.join(keys, "key"), "unsettled-hits")
+    keys = hits.groupBy("key").agg(probers.alias("probers"), holders.alias("holders"))
+    keys = working_table(keys.where("probers[0] < holders[1] or holders[0] < probers[1]"), "unsettled-keys")
+    faced = F.when(probes, F.col("holders")).otherwise(F.col("probers"))
+    facing = hits.join(keys, "key").where(faced != F.array(component, component))
+    return working_table(facing.selectExpr(*hits.columns, "least(probers[0], holders[0]) as anchor"), "unsettled-hits")
 
 
 def _in_blocks(hits: DataFrame, weights: DataFrame) -> DataFrame:
@@ -270,7 +273,8 @@ def _in_blocks(hits: DataFrame, weights: DataFrame) -> DataFrame:
     families = placed.groupBy("family").agg(slice_count(F.sum("weight"), BLOCK_BYTES).alias("slices"))
     own_slice = F.pmod(F.hash("node"), "slices").alias("slice")
     blocks = look_up(placed, families, ["family"]).select("node", "family", own_slice)
-    return hits.drop("anchor").join(broadcast_if_small(working_table(blocks, "blocks"), 48), "node")
+    blocks = broadcast_if_small(working_table(blocks, "blocks"), 48)
+    return working_table(hits.drop("anchor").join(blocks, "node"), "hits-in-blocks")
 
 
 def _verified_links(hits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
