@@ -8,6 +8,7 @@ group that lacks a class. A cut-off is compared in the scores' own type, so a fl
 
 import logging
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ THRESHOLD_METRICS = ("accuracy", "precision", "recall", "f1")
 METRICS = RANKING_METRICS + THRESHOLD_METRICS
 BREACH_FLAGS = ("auc_breached", "gini_breached", "ks_breached", "breach_flag")
 DEFAULT_CUTOFF = 0.5
+LEAST_CHANCE = 1e-15
 # The threshold metrics as SQL over the confusion counts. A zero denominator gives 0.
 RATES = (
     "coalesce(try_divide(tp + tn, tp + fp + fn + tn), 0d) as accuracy",
@@ -39,6 +41,52 @@ def rank_metrics(
     return _ranked(scored, by, score, label).groupBy(*by).agg(*_ranking_aggregates())
 
 
+def auc_intervals(
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    score: str = "prediction_score",
+    label: str = "label",
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The exact ``auc`` with its ``standard_error`` (DeLong et al., 1988), and ``auc_low, auc_high`` within 0 to 1.
+
+    The error comes from how much each row's share of won pairs varies within its class, which the same running totals
+    give as the AUC. It is null unless each class has two rows.
+    """
+
+    def variance_from(own: str, other: str) -> str:
+        beaten, rows = f"double(2 * {other}_below + {other})", f"double(sum({own}))"
+        scatter = f"greatest({rows} * sum({own} * pow({beaten}, 2)) - pow(sum({own} * {beaten}), 2), 0)"
+        return f"try_divide({scatter}, pow(2 * {rows} * sum({other}), 2) * ({rows} - 1))"
+
+    error = F.expr(f"sqrt({variance_from('positives', 'negatives')} + {variance_from('negatives', 'positives')})")
+    rated = _ranked(scored, by, score, label).groupBy(*by).agg(*_ranking_aggregates(), error.alias("standard_error"))
+    reach = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    low, high = F.greatest(F.col("auc") - reach, F.lit(0.0)), F.least(F.col("auc") + reach, F.lit(1.0))
+    bounds = {"auc_low": F.when(reach.isNotNull(), low), "auc_high": F.when(reach.isNotNull(), high)}
+    return rated.drop("gini", "ks").withColumns(bounds)
+
+
+def calibration(
+    scored: DataFrame, by: Sequence[str] = (), score: str = "prediction_score", label: str = "label"
+) -> DataFrame:
+    """Whether the scores hold as probabilities: ``row_count, mean_score, default_rate, brier, log_loss, excess_z``.
+
+    ``excess_z`` is by how many standard deviations the defaults exceed what the scores foretell, null if all scores
+    are certain. In the log loss, an outcome counts as no less likely than ``LEAST_CHANCE``.
+    """
+    chance, outcome = F.col("score").cast("double"), F.col("positives")
+    foretold = F.greatest(F.when(outcome == 1, chance).otherwise(1 - chance), F.lit(LEAST_CHANCE))
+    return _classes(scored, by, score, label).groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.avg(chance).alias("mean_score"),
+        F.avg(outcome).alias("default_rate"),
+        F.avg((outcome - chance) ** 2).alias("brier"),
+        F.avg(-F.ln(foretold)).alias("log_loss"),
+        F.try_divide(F.sum(outcome - chance), F.sqrt(F.sum(chance * (1 - chance)))).alias("excess_z"),
+    )
+
+
 def confusion_metrics(
     scored: DataFrame,
     by: Sequence[str] = (),

@@ -10,6 +10,8 @@ from riskmill.operators.metrics import (
     RANKING_METRICS,
     add_breach_flags,
     approximate_rank_metrics,
+    auc_intervals,
+    calibration,
     confusion_by_cutoff,
     confusion_metrics,
     rank_metrics,
@@ -33,6 +35,17 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_metrics(LendingData(spark, data_dir).scored_outcomes(), ["snapshot_date"])
 
 
+def auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's AUC with its 95% interval, which tells a clear breach from the noise of a small month."""
+    intervals = auc_intervals(LendingData(spark, data_dir).scored_outcomes(), ["snapshot_date"])
+    return intervals.withColumn("clearly_breached", F.col("auc_high") < DEFAULTS.monitoring.floors.auc)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's scores hold as probabilities of default, which no ranking metric shows."""
+    return calibration(LendingData(spark, data_dir).scored_outcomes(), ["snapshot_date"])
+
+
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's confusion counts, accuracy, precision, recall and F1 at a cut-off of 0.5."""
     return confusion_metrics(LendingData(spark, data_dir).scored_outcomes(), ["snapshot_date"])

@@ -92,3 +92,30 @@ FROM (
     FROM ({PREDICTION_OUTCOMES}))
 WHERE edges IS NOT NULL GROUP BY 1, 2
 """
+
+AUC_CONFIDENCE = f"""
+WITH shares AS (
+    SELECT snapshot_date, label,
+        if(label = 1,
+           (sum(1 - label) OVER up_to - sum(1 - label) OVER tied / 2) / nullif(sum(1 - label) OVER whole, 0),
+           (sum(label) OVER up_to - sum(label) OVER tied / 2) / nullif(sum(label) OVER whole, 0)) AS beaten
+    FROM ({PREDICTION_OUTCOMES})
+    WINDOW whole AS (PARTITION BY snapshot_date), tied AS (PARTITION BY snapshot_date, prediction_score),
+        up_to AS (PARTITION BY snapshot_date ORDER BY prediction_score))
+SELECT * EXCLUDE (reach), if(auc - reach < 0, 0, auc - reach) AS auc_low,
+    if(auc + reach > 1, 1, auc + reach) AS auc_high, auc_high < 0.70 AS clearly_breached
+FROM (
+    SELECT snapshot_date, count(*) AS row_count, sum(label)::BIGINT AS positive_count,
+        avg(beaten) FILTER (label = 1) AS auc,
+        sqrt(var_samp(beaten) FILTER (label = 1) / sum(label) + var_samp(beaten) FILTER (label = 0) / sum(1 - label))
+            AS standard_error,
+        1.959963984540054 * standard_error AS reach
+    FROM shares GROUP BY 1)
+"""
+
+SCORE_CALIBRATION = f"""
+SELECT snapshot_date, count(*) AS row_count, avg(p) AS mean_score, avg(label) AS default_rate,
+    avg((label - p) ** 2) AS brier, avg(-ln(greatest(if(label = 1, p, 1 - p), 1e-15))) AS log_loss,
+    sum(label - p) / nullif(sqrt(sum(p * (1 - p))), 0) AS excess_z
+FROM (SELECT *, prediction_score::DOUBLE AS p FROM ({PREDICTION_OUTCOMES})) GROUP BY 1
+"""

@@ -184,6 +184,11 @@ FROM_HISTORY = {
         ],
     ),
     "segment_performance": ("true", [("v", "Fair", 3, 2, 1.0, 1.0, 1.0), ("v", "Unknown", 2, 1, 0.5, 0.0, 0.0)]),
+    "auc_confidence": ("true", [(JAN, 5, 3, 5 / 6, 1 / 6, (5 - 1.959963984540054) / 6, 1.0, False)]),
+    "score_calibration": (
+        "true",
+        [(JAN, 5, 0.45, 0.6, 0.1625, -(4 * log(0.75) + log(0.25)) / 5, (3 - 2.25) / (5 * 0.1875) ** 0.5)],
+    ),
     "score_band_outcomes": ("true", [(JAN, 1, 3, 1, 1 / 3, 0.25), (JAN, 8, 2, 2, 1.0, 0.75)]),
     "cutoff_tradeoffs": (
         "cutoff in (0.2d, 0.25d)",
