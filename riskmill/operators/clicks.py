@@ -18,7 +18,7 @@ from riskmill.feeds import LOAN_KEY, SNAPSHOT_KEY
 from riskmill.functions.dates import month_of
 from riskmill.functions.sql import quoted
 from riskmill.operators.joins import busy_values, fits_broadcast, look_up
-from riskmill.runtime import materialize
+from riskmill.runtime import working_table
 
 # An optional column of a table of loans, for loans that are described anew by every monthly run. It becomes part of
 # the loan's key, and hides the clicks that lie outside the window of that run's own month.
@@ -88,7 +88,7 @@ class ClickWindow:
             f"coalesce(float(last_month.{quoted(measure)}), float(0)) as {quoted(name)}"
             for measure, name in zip(self.measures, self.last_month)
         ]
-        stored = materialize(loans, "loans")
+        stored = working_table(loans, "loans")
         keys, few_loans = loan_keys(stored), self._are_few(stored)
         described = stored.join(self._totals(stored, clicks, few_loans), keys, "left")
         described = described.join(self._last_month_rows(stored, clicks, few_loans), keys, "left")
@@ -115,7 +115,7 @@ class ClickWindow:
 
         if few_loans:
             return per_loan(clicks, self._totals_of_rows())
-        busy = materialize(busy_values(clicks, "customer_id"), "busy-customers")
+        busy = working_table(busy_values(clicks, "customer_id"), "busy-customers")
         if busy.isEmpty():
             return per_loan(clicks, self._totals_of_rows())
         busy = F.broadcast(busy) if fits_broadcast(busy) else busy

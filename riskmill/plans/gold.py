@@ -10,7 +10,7 @@ from riskmill.functions.dates import on_dates
 from riskmill.operators.features import CleanFeeds, store_features
 from riskmill.operators.labels import snapshot_labels
 from riskmill.operators.readiness import ready_months
-from riskmill.runtime import together
+from riskmill.runtime import together, working_tables
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Datamart, Table
 
@@ -34,7 +34,8 @@ def build_gold(
 
 def build_feature_store(feeds: CleanFeeds, store: Table, ready: Sequence[date], settings: Settings = DEFAULTS) -> None:
     """Replace the features of the ``ready`` months, also where a month now has none."""
-    store.rebuild(store_features(feeds, ready, settings.features), ready)
+    with working_tables():
+        store.rebuild(store_features(feeds, ready, settings.features), ready)
 
 
 def build_label_store(ledger: DataFrame, store: Table, ready: Sequence[date], settings: Settings = DEFAULTS) -> None:

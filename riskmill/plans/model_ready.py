@@ -13,7 +13,7 @@ from riskmill.operators.features import CleanFeeds, add_loan_features, feeds_for
 from riskmill.operators.imputation import fill_nulls, fit_fill_rules
 from riskmill.operators.labels import ever_overdue_labels
 from riskmill.operators.splits import split_by_calendar
-from riskmill.runtime import distinct_dates, scratch_table, together
+from riskmill.runtime import distinct_dates, together, working_table, working_tables
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Datamart, Table
 
@@ -32,7 +32,8 @@ def build_model_ready(feeds: CleanFeeds, mart: Datamart, settings: Settings = DE
     def store_features() -> None:
         loans = mart.split_labels.read().select(*LOAN_KEY, "split")
         needed = feeds_for_starts(feeds, distinct_dates(loans, month_of("loan_start_date")), settings.features)
-        with scratch_table(add_loan_features(loans, needed, settings.features), "history-features") as features:
+        with working_tables():
+            features = working_table(add_loan_features(loans, needed, settings.features), "history-features")
             mart.split_features.replace_all(impute_and_encode(features, settings), rebalance=False)
 
     together(mart.spark, store_features, lambda: _report_loan_types(feeds, mart, settings))

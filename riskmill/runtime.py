@@ -5,7 +5,8 @@ import uuid
 import warnings
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import date
 from typing import Any, TypeVar
 
@@ -26,6 +27,8 @@ MAX_DISTINCT_DATES = 200_000
 # late or never, and until then it runs several times slower than the code that Spark generates operator by operator.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "20", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
+_open_tables: ContextVar[ExitStack | None] = ContextVar("open_tables", default=None)
+
 
 def tune_session(spark: SparkSession) -> None:
     """Apply those of ``WIDE_ROW_SETTINGS`` that the session has not set. They change speed, never a result."""
@@ -77,6 +80,20 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
 
 
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """A block at whose end each ``working_table`` that its thread made is removed. Results must be stored apart."""
+    with ExitStack() as tables:
+        tables.callback(_open_tables.reset, _open_tables.set(tables))
+        yield
+
+
+def working_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for an intermediate result, which lasts as long as any enclosing ``working_tables`` block."""
+    tables = _open_tables.get()
+    return tables.enter_context(scratch_table(rows, purpose)) if tables else materialize(rows, purpose)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all of a result that ought to be small. A larger one is an error; it is never cut short."""
     collected = rows.limit(limit + 1).collect()

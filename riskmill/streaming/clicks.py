@@ -12,7 +12,7 @@ from riskmill.functions.sql import quoted
 from riskmill.months import shift
 from riskmill.operators.features import click_window, distinct_loans
 from riskmill.operators.joins import with_keys_of
-from riskmill.runtime import distinct_dates
+from riskmill.runtime import distinct_dates, working_table, working_tables
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.sources.tables import Table
 from riskmill.streaming.arrivals import StreamRun
@@ -31,15 +31,17 @@ def update_click_features(
     loans = Table(activity.spark, f"{run.checkpoint}/loans", "start_month")
     loans.replace_all(distinct_loans(ledger).withColumn("start_month", start_month))
 
+    @working_tables()
     def add_batch(rows: DataFrame, batch_id: int) -> None:
         days = [day for day in distinct_dates(rows, month_of("snapshot_date")) if day.year < MAXYEAR]
         months = {shift(day, ahead) for day in days for ahead in range(window.months + 1)}
         concerned = with_keys_of(loans.read(months).select(*LOAN_KEY), rows.select("customer_id"))
-        activity.merge(window.totals(concerned, rows).withColumn("start_month", start_month), batch_id)
+        totals = window.totals(working_table(concerned, "loans"), rows)
+        activity.merge(totals.withColumn("start_month", start_month), batch_id)
 
-    totals = {"click_rows": "bigint", **dict.fromkeys(window.sums, "double"), **dict.fromkeys(window.counts, "bigint")}
-    columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in totals.items())
+    summed = {"click_rows": "bigint", **dict.fromkeys(window.sums, "double"), **dict.fromkeys(window.counts, "bigint")}
+    columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in summed.items())
     schema = StructType.fromDDL(f"customer_id string, loan_start_date date, {columns}, start_month date")
     shown = [*LOAN_KEY, "click_rows", *window.averages_and_sums(), "start_month"]
-    activity.declare(schema, dict.fromkeys(totals, "sum"), shown)
+    activity.declare(schema, dict.fromkeys(summed, "sum"), shown)
     return run.start(clicks.writeStream.foreachBatch(add_batch))

@@ -12,7 +12,7 @@ from riskmill.models.model import PREDICTION_SCHEMA, Model
 from riskmill.operators.features import CleanFeeds, distinct_loans, is_new_loan, new_loan_features
 from riskmill.operators.joins import with_keys_of
 from riskmill.plans.gold import months_to_build
-from riskmill.runtime import distinct_dates
+from riskmill.runtime import distinct_dates, working_tables
 from riskmill.settings import DEFAULTS, Settings
 from riskmill.streaming.arrivals import StreamRun
 from riskmill.streaming.merge import MergedTable
@@ -29,6 +29,7 @@ def score_arriving_loans(
     start = F.col("loan_start_date")
     is_opening = is_new_loan() & (start >= settings.deployment_date) & (F.dayofmonth(start) == 1)
 
+    @working_tables()
     def score_batch(rows: DataFrame, batch_id: int) -> None:
         loans = distinct_loans(rows)
         months = months_to_build(feeds, distinct_dates(rows, start), settings)
