@@ -1,35 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.runtime import materialize, scratch_table
-
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_BYTES = 32 << 20
 HASH_RANGE = 1 << 62
 
-_open_tables: ContextVar[ExitStack | None] = ContextVar("open_tables", default=None)
-
-
-@contextmanager
-def working_tables() -> Iterator[None]:
-    """A block at whose end each ``working_table`` that was made in it is removed. Results must be stored apart."""
-    with ExitStack() as tables:
-        tables.callback(_open_tables.reset, _open_tables.set(tables))
-        yield
-
-
-def working_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows as a table in the shared folder, which cuts their lineage and outlives any executor."""
-    tables = _open_tables.get()
-    return tables.enter_context(scratch_table(rows, purpose)) if tables else materialize(rows, purpose)
-
 
 def whole_text(column: str) -> Column:
     """A text column with null as the empty text, and U+FFFD in the place of bytes that are not UTF-8."""

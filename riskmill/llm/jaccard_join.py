@@ -25,18 +25,10 @@ from pyspark.sql.types import StructType
 
 from riskmill.llm.batches import list_array, text_slices
 from riskmill.llm.components import connected_components
-from riskmill.llm.frames import (
-    attach,
-    broadcast_if_small,
-    document_key,
-    slice_count,
-    whole_text,
-    working_table,
-    working_tables,
-)
+from riskmill.llm.frames import attach, broadcast_if_small, document_key, slice_count, whole_text
 from riskmill.llm.shingle_sets import Similarity, hashed_sets, segment_keys, tile_links
 from riskmill.operators.joins import look_up
-from riskmill.runtime import materialize
+from riskmill.runtime import materialize, working_table, working_tables
 
 BLOCK_SETS = 512
 BLOCK_BYTES = 2 << 20

@@ -16,16 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import (
-    BLANK,
-    attach,
-    broadcast_if_small,
-    document_key,
-    free_name,
-    working_table,
-    working_tables,
-)
-from riskmill.runtime import materialize
+from riskmill.llm.frames import BLANK, attach, broadcast_if_small, document_key, free_name
+from riskmill.runtime import materialize, working_table, working_tables
 
 
 def dedup_lines(

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.llm.batches import list_array, offsets_of
-from riskmill.llm.frames import each_slice, hash_sample, slice_count, working_table, working_tables
+from riskmill.llm.frames import each_slice, hash_sample, slice_count
 from riskmill.llm.hilbert import Curves
-from riskmill.runtime import empty_frame, materialize
+from riskmill.runtime import empty_frame, materialize, working_table, working_tables
 
 logger = logging.getLogger(__name__)
 

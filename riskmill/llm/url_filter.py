@@ -13,16 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import (
-    ascii_lower,
-    attach,
-    broadcast_if_small,
-    hash_sample,
-    whole_text,
-    working_table,
-    working_tables,
-)
-from riskmill.runtime import local_frame, materialize
+from riskmill.llm.frames import ascii_lower, attach, broadcast_if_small, hash_sample, whole_text
+from riskmill.runtime import local_frame, materialize, working_table, working_tables
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
