@@ -78,17 +78,18 @@ def encode_texts(
     added += [StructField(decoded_col, BinaryType())] if decoded_col else []
     docs = docs.withColumn(text_col, F.make_valid_utf8(F.col(text_col).cast("string")))
     kept = docs.drop(*[column.name for column in added]).schema
-    schema = StructType([*kept, *added])
+    schema, names = StructType([*kept, *added]), docs.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in batches:
+        for batch in (batch.rename_columns(names) for batch in batches):
             for part in slices(batch, pc.binary_length(batch[text_col]), SLICE_BYTES):
                 ids = encoder.encode(part[text_col].fill_null(""))
                 results = [_packed(ids) if packed else ids, *([vocabulary.decode(ids)] if decoded_col else [])]
                 yield pa.record_batch([*part.select(kept.names).columns, *results], schema.names)
 
-    return docs.mapInArrow(encode, schema)
+    # mapInArrow cannot address a column with a dot in its name, so the columns travel under numbers.
+    return docs.toDF(*map(str, range(len(names)))).mapInArrow(encode, schema)
 
 
 def decode_ids(

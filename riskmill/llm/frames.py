@@ -1,5 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row. A plain column may be inlined into a loop over an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """A small value that tells documents apart even if ids are null or repeated, and orders them by id."""
     return F.struct(

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import BLANK, attach, broadcast_if_small, document_key, free_name
+from riskmill.llm.frames import BLANK, attach, broadcast_if_small, document_key, let
 from riskmill.runtime import materialize, working_table, working_tables
 
 
@@ -38,15 +38,17 @@ def dedup_lines(
         removals = materialize(_by_document(repeated_lines(texts, max_edits, min_near_words)), "removed-lines")
     joined, finding = attach(docs, key, _broadcast_if_few(removals))
 
-    lines_name = free_name(joined, "lines")
-    lines, removed = F.col(lines_name), F.col(finding)["line_numbers"]
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda number: lines[number])
+    removed, all_lines = F.col(finding)["line_numbers"], F.split(text_col, "\n")
+
+    def kept(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda at: lines[at])
+
     results = {
-        text_col: F.when(removed.isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
+        text_col: F.when(removed.isNull(), F.col(text_col)).otherwise(F.array_join(let(all_lines, kept), "\n")),
+        "n_lines": F.coalesce(F.array_size(all_lines), F.lit(0)),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
-    return joined.withColumn(lines_name, F.split(text_col, "\n")).withColumns(results).drop(finding, lines_name)
+    return joined.withColumns(results).drop(finding)
 
 
 def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int) -> DataFrame:
@@ -115,8 +117,11 @@ def _broadcast_if_few(by_document: DataFrame) -> DataFrame:
 def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The ``words`` of the lines at the given places."""
     wanted = texts.join(_broadcast_if_few(working_table(_by_document(places), "contending-places")), "doc")
-    lines = wanted.select("doc", "line_numbers", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.array_contains("line_numbers", F.col("line_no")))
+
+    def picked(lines: Column) -> Column:
+        return F.transform("line_numbers", lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
+
+    lines = wanted.select("doc", F.inline(let(F.split("text", "\n"), picked)))
     placed = lines.select(F.struct("doc", "line_no").alias("place"), "line").distinct()
     return working_table(placed, "contending-lines").select("place", _words(F.col("line")).alias("words"))
 

@@ -17,7 +17,7 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import BLANK, WORD, attach, broadcast_if_small, document_key, each_slice, free_name, spread
+from riskmill.llm.frames import BLANK, WORD, attach, broadcast_if_small, document_key, each_slice, let, spread
 from riskmill.runtime import collect_bounded, local_frame, materialize
 
 Source = str | None
@@ -87,13 +87,14 @@ class Mixture:
         takes = broadcast_if_small(materialize(takes, "mix-takes"), 96 + F.length(F.to_json("takes")))
         joined, name = attach(docs, self.key, takes, "inner")
 
-        spans, words_name = F.col(name)["spans"], free_name(joined, "words")
-        words = F.when(spans.isNotNull(), F.regexp_extract_all(self.text_col, F.lit(f"{WORD}{BLANK}*"), 0))
-        passes = joined.withColumn(name, F.explode(F.col(name)["takes"])).withColumn(words_name, words)
-        stretches = F.transform(spans, lambda span: F.slice(words_name, span["first_word"] + 1, span["n_words"]))
-        cut = F.array_join(F.flatten(stretches), "")
-        text = F.when(F.col(words_name).isNull(), F.col(self.text_col)).otherwise(cut)
-        return passes.withColumns({self.text_col: text, "epoch": F.col(name)["epoch"]}).drop(name, words_name)
+        spans, all_words = F.col(name)["spans"], F.regexp_extract_all(self.text_col, F.lit(f"{WORD}{BLANK}*"), 0)
+
+        def taken(words: Column) -> Column:
+            return F.flatten(F.transform(spans, lambda span: F.slice(words, span["first_word"] + 1, span["n_words"])))
+
+        text = F.when(spans.isNull(), F.col(self.text_col)).otherwise(F.array_join(let(all_words, taken), ""))
+        passes = joined.withColumn(name, F.explode(F.col(name)["takes"]))
+        return passes.withColumns({self.text_col: text, "epoch": F.col(name)["epoch"]}).drop(name)
 
 
 def repeating_weights(*pattern: float) -> Weights:

@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id long, text string"
 LABELS = "doc_id long, quality int"
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Ünï\u00a0cödé \u2003 😀 İ \u212a\x00", "a\r\nb\n\nb\n", "x" * 50_000]
 # Names that the operators use for their own working columns.
-CLASHING = "doc id key place words lines line finding counts label size node root row take spans range host_".split()
+CLASHING = "doc id key place words lines line finding counts label size node root row take spans range a.b".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -58,6 +58,12 @@ def test_a_template_on_many_documents_and_a_very_long_line(spark):
     assert removed == [[], *[[1]] * 1_999, [], [0], []]
 
 
+def test_a_text_of_very_many_lines_takes_linear_time_even_under_a_filter(spark):
+    lines = [f"entry {number}\nthe job number {number} has ended without any error" for number in range(30_000)]
+    (row,) = dedup_lines(documents(spark, ["\n".join(lines)])).where("text != ''").collect()
+    assert row.n_lines == 60_000 and row.removed_lines == list(range(3, 60_000, 2))
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     rows = [(None, "a\nz"), (1, "a\na"), (1, "a\na"), (2, "a"), (3, None)]
     expected = [(None, "z", 2, [0]), (1, "a", 2, [1]), (1, "a", 2, [1]), (2, "", 1, [0]), (3, None, 0, [])]
