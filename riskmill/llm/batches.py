@@ -7,14 +7,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices[Values: (pa.Array, pa.RecordBatch)](values: Values, sizes: pa.Array, limit: int) -> Iterator[Values]:
-    """Consecutive runs of whole values whose sizes add up to about ``limit``, which bounds working memory."""
+    """Consecutive runs of whole values whose sizes add up to about ``limit``, which bounds working memory.
+
+    Arrow's allocator would keep what a run has freed for as long as the worker lives, so it is told to hand that back.
+    """
     filled = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]):
         yield values.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:

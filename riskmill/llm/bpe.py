@@ -27,7 +27,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of that vocabulary: contractions, runs of letters, digits or other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 REMEMBERED_MERGES = 1 << 17
 REMEMBERED_BYTES = 64
 ID_TYPE = np.dtype("<i4")
