@@ -16,9 +16,13 @@ from riskmill.llm.quality_classifier import CUTOFF, fit_quality_model
 from riskmill.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from riskmill.runtime import materialize
 
+# Whole texts make Arrow batches of Spark's default size weigh 64 MB, several copies of which each task would hold.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one; without labels all stay."""
+    _limit_arrow_batches(spark)
     model = fit_quality_model(docs, training_labels(spark, sf_dir))
     return docs.where(model.score("text") >= CUTOFF)
 
@@ -31,6 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -42,6 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with ``token_ids`` in the place of its text, ``n_tokens``, and whether they decode to the text."""
+    _limit_arrow_batches(spark)
     decoded = free_name(docs, "decoded")
     rows = encode_texts(docs, Vocabulary.load(), decoded_col=decoded)
     checks = {"n_tokens": F.size("token_ids"), "round_trips": F.col(decoded) == whole_text("text").cast("binary")}
@@ -65,6 +71,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session names a size. This changes memory, never a result."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
+
 def _enclosed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole ``row``, where no column that an operator adds can replace one of the table's."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
