@@ -96,10 +96,11 @@ def test_branch_columns_compare_exactly_and_a_mended_file_is_no_longer_rejected(
     (folder / "a.csv").write_text("Fe,snapshot_date\n2.5,2024-05-01 10:00\nerr,2024-05-01\n9,2024-5-1\n")
     (folder / "b.csv").write_text("fe,as_of\n4,2024-06-01\n")
     load_branch_deliveries(tmp_path, bronze, [MAY, JUNE])
-    assert [Path(file).name for file in values(rejected_file_table(bronze).read(), "file")] == ["b.csv"]
+    rejected = rejected_file_table(bronze, folder.name)
+    assert [Path(file).name for file in values(rejected.read(), "file")] == ["b.csv"]
     (folder / "b.csv").write_text("fe,snapshot_date\n4,2024-06-01\n")
     load_branch_deliveries(tmp_path, bronze, [JUNE])
-    assert rejected_file_table(bronze).read().isEmpty()
+    assert rejected.read().isEmpty()
     totals = delivery_inventory(bronze, [CLICKSTREAM], [MAY, JUNE]).where("column_name != 'snapshot_date'")
     assert_same_rows(
         totals.drop("feed", "status"),
