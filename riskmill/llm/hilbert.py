@@ -66,6 +66,10 @@ class Curves:
         return keys
 
     def positions(self, points: np.ndarray) -> np.ndarray:
-        """A row per point: how far along each curve it lies, from 0 up to 1."""
-        curves = zip(self.marks, self.keys(points))
-        return np.column_stack([np.searchsorted(marks[1:], keys, "right") / len(marks) for marks, keys in curves])
+        """A row per point: how far along each curve it lies, from 0 up to 1, interpolated between the marks."""
+        columns = []
+        for marks, keys in zip(self.marks, self.keys(points)):
+            bounds = np.concatenate([[0], marks[1:], [1 << AXES * BITS]])
+            passed = np.searchsorted(bounds, keys, "right") - 1
+            columns.append((passed + (keys - bounds[passed]) / np.diff(bounds)[passed]) / len(marks))
+        return np.minimum(np.column_stack(columns), 1 - 1e-12)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.llm.batches import list_array, offsets_of
-from riskmill.llm.frames import each_slice, hash_sample, slice_count
+from riskmill.llm.frames import broadcast_if_small, each_slice, hash_sample, slice_count
 from riskmill.llm.hilbert import Curves
 from riskmill.runtime import empty_frame, materialize, working_table, working_tables
 
@@ -35,13 +35,15 @@ SCORES_AT_ONCE = 1 << 20
 class CurveSearch:
     """The curves are fitted on a sample of at most ``sample_values`` components, and the ranges on ``probe_queries``.
 
-    Either side of a tile holds about ``tile_values`` components at most.
+    A large table is cut into ranges of ``min_range_rows`` on average at the finest. Either side of a tile holds about
+    ``tile_values`` components at most.
     """
 
     curves: int = 16
     target_recall: float = 0.95
     sample_values: int = 1 << 21
     probe_queries: int = 200
+    min_range_rows: int = 256
     tile_values: int = 1 << 20
     seed: int = 0
 
@@ -103,8 +105,16 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, search: CurveSear
 
     sample = hash_sample(candidates, max(search.sample_values // space.width, 1), "id", seed=search.seed).toArrow()
     curves = Curves.fit(space.lifted(sample["vector"], as_queries=False), search.curves, search.seed)
-    ranges = _calibrated_ranges(queries, candidates, k, space, curves, search)
-    return _window_hits(queries, candidates, k, space, curves, ranges, search)
+    # Each of so many ranges holds over k sampled rows. Narrower ones may leave a query short, which then tries these.
+    filled = max(min(map(len, curves.marks)) // (k + 1), 1)
+    most = max(filled, candidates.count() // search.min_range_rows)
+    ranges = _calibrated_ranges(queries, candidates, k, space, curves, most, search)
+    hits = _window_hits(queries, candidates, k, space, curves, ranges, search)
+    if ranges <= filled:
+        return hits
+    found = working_table(_ranked(hits, k), "first-neighbours")
+    short = queries.join(found.where(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
+    return found.drop("rank").unionByName(_window_hits(short, candidates, k, space, curves, filled, search))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -121,7 +131,7 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _calibrated_ranges(
-    queries: DataFrame, candidates: DataFrame, k: int, space: Space, curves: Curves, search: CurveSearch
+    queries: DataFrame, candidates: DataFrame, k: int, space: Space, curves: Curves, most: int, search: CurveSearch
 ) -> int:
     """The most ranges per curve at which the probe queries still find ``target_recall`` of their true neighbours."""
     probes = hash_sample(queries, search.probe_queries, "id", seed=search.seed).toArrow().sort_by("id")
@@ -135,7 +145,7 @@ def _calibrated_ranges(
     def recall(ranges: int) -> float:
         return (np.abs(np.floor(asked * ranges) - np.floor(answers * ranges)).min(axis=1) <= 1).mean()
 
-    ranges, most = 1, min(map(len, curves.marks)) // (k + 1)
+    ranges = 1
     while (finer := ranges + 1 + ranges // 16) <= most and recall(finer) >= search.target_recall:
         ranges = finer
     if truth.num_rows:
@@ -171,8 +181,7 @@ def _window_hits(
         slice_count(F.count_if(~asks), tile_rows).alias("row_slices"),
         F.bool_or(asks).alias("wanted"),
     )
-    # There is at most one size per curve and sampled vector.
-    rows = rows.join(F.broadcast(working_table(sizes.where("wanted"), "range-sizes")), ["curve", "range"])
+    rows = rows.join(broadcast_if_small(working_table(sizes.where("wanted"), "range-sizes"), 64), ["curve", "range"])
     own = F.pmod(F.hash("id"), F.when(asks, F.col("query_slices")).otherwise(F.col("row_slices")))
     rows = rows.withColumn("met", each_slice(F.when(asks, F.col("row_slices")).otherwise(F.col("query_slices"))))
     query_slice, row_slice = F.when(asks, own).otherwise(F.col("met")), F.when(asks, F.col("met")).otherwise(own)

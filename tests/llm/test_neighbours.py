@@ -1,3 +1,4 @@
+import logging
 from itertools import product
 
 import numpy as np
@@ -52,6 +53,18 @@ def test_recall_against_brute_force(spark, kind):
     assert recall(found, vectors, 10) >= 0.9
 
 
+@pytest.mark.parametrize("target, least", [(0.95, 0.9), (0.0, 0.0)], ids=["calibrated", "too narrow"])
+def test_ranges_may_be_finer_than_the_sample_and_every_query_still_gets_k(spark, caplog, target, least):
+    caplog.set_level(logging.INFO, "riskmill")
+    angles = np.random.default_rng(4).uniform(0, 6, 4000)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    search = CurveSearch(curves=2, target_recall=target, sample_values=2 * 200, min_range_rows=1)
+    assert recall(nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 30, search), vectors, 30) >= least
+    (ranges,) = [record.args[0] for record in caplog.records if "ranges per curve" in record.msg]
+    assert ranges > 200 // 31
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0]), (2, [2.0, 5.0]), (4, [-1.0, 1.0]), (None, [9.0, 9.0])]
