@@ -1,7 +1,6 @@
 import pytest
 
 from riskmill.months import month_range, shift
-from riskmill.operators import encoding
 from riskmill.operators.encoding import Indicator, fit_frequent_indicators, fit_sorted_indicators, indicator_columns
 from riskmill.operators.imputation import Scale, fit_medians, fit_modes, fit_scales, standardize
 from riskmill.operators.splits import (
@@ -78,7 +77,6 @@ def test_indicators_with_like_names_get_columns_of_their_own():
     ]
 
 
-def test_an_oversized_vocabulary_is_refused_and_not_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 5)
+def test_an_oversized_vocabulary_is_refused_and_not_cut_short(spark):
     with pytest.raises(ValueError, match="more than 5 categories"):
-        fit_sorted_indicators(spark.range(6).selectExpr("string(id) as t"), ["t"])
+        fit_sorted_indicators(spark.range(6).selectExpr("string(id) as t"), ["t"], max_categories=5)
