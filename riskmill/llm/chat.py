@@ -15,7 +15,7 @@ from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -30,6 +30,9 @@ from riskmill.llm.frames import whole_text
 TURNS_PER_PART = 1024
 PIECE_CHARS = 1 << 20
 ROWS_AT_ONCE = 256
+PIECE = "part long, piece int, whole boolean, text string, loss_spans array<struct<start: int, end: int>>"
+AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+AUDIT_CHARS = 2 * 64
 
 
 class Turn(NamedTuple):
@@ -148,12 +151,12 @@ def format_chats(
     text_col: str = "text",
     piece_chars: int = PIECE_CHARS,
 ) -> DataFrame:
-    """Rendered conversations: ``conv_id``, ``part``, ``piece``, ``text``, and ``loss_spans`` in code points.
+    """Rendered chats: ``conv_id``, ``part``, ``piece``, ``whole``, ``text``, and ``loss_spans`` in code points.
 
-    An ordinary conversation is one row. A huge one is split between turns: into parts by turn number, which go to
-    different tasks, and these into pieces of about ``piece_chars``. Its rows concatenate in order of part (null last)
-    and piece. Turns are ordered by number, null last, then by role and text, and repeated rows all stay. A null role or
-    text is an empty one, and the rows without an id form one conversation.
+    An ordinary conversation is one row, in part 0, which is marked ``whole``. A huge one is split between turns: into
+    parts by turn number, which go to different tasks, and these into pieces of about ``piece_chars``. Its rows
+    concatenate in order of part (null last) and piece. Turns are ordered by number, null last, then by role and text,
+    and repeated rows all stay. A null role or text is an empty one, and the rows without an id form one conversation.
     """
     rows = turns.select(
         F.col(id_col).alias("conv_id"),
@@ -162,17 +165,21 @@ def format_chats(
         whole_text(role_col).alias("role"),
         whole_text(text_col).alias("text"),
     )
-    schema = _with_id(rows, "part long, piece int, text string, loss_spans array<struct<start: int, end: int>>")
+    schema = _with_id(rows, PIECE)
 
     def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int]]:
         for (conv_id, part), members in groupby(_records(batches), itemgetter("conv_id", "part")):
-            for number, piece in enumerate(_pieces(members, piece_chars)):
+            first = next(members)
+            pieces = _pieces(members if first["notice"] else chain([first], members), piece_chars)
+            for number, (piece, following) in enumerate(pairwise(chain(pieces, [None]))):
+                whole = part == 0 and not first["notice"] and number == 0 and following is None
                 text, spans = template.render(piece)
-                yield (conv_id, part, number, text, spans), len(text)
+                yield (conv_id, part, number, whole, text, spans), len(text)
 
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(
-        "conv_id", "part", F.asc_nulls_last("turn"), "role", "text"
-    )
+    # A notice, which sorts before its turns, tells part 0 that the conversation has other parts.
+    notices = rows.where("part is distinct from 0").selectExpr("conv_id", "0L as part", "true as notice").distinct()
+    dealt = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "part")
+    ordered = dealt.sortWithinPartitions("conv_id", "part", F.desc("notice"), F.asc_nulls_last("turn"), "role", "text")
     return ordered.mapInArrow(lambda batches: _batched(render_parts(batches), schema), schema)
 
 
@@ -180,27 +187,47 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     """What a reader of ``format_chats``' output recovers from each conversation, to compare with its source.
 
     ``turns_sha256`` digests the role and text of the ``n_turns`` parsed turns, each followed by a line feed.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be split, so each
-    conversation's pieces stream through one task in order, in constant memory.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A ``whole`` conversation is read
+    where it lies, so its text is not shuffled again. A digest cannot be split, so the pieces of any other stream
+    through one task in order, in constant memory.
     """
-    schema = _with_id(
-        formatted, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
+    halfway, schema = _with_id(formatted, f"{PIECE}, audit struct<{AUDIT}>"), _with_id(formatted, AUDIT)
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int]]:
-        for conv_id, pieces in groupby(_records(batches), itemgetter("conv_id")):
-            turns, loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
-            for piece in pieces:
-                parsed = template.parse(piece["text"])
-                masked = "".join(template.unescape(piece["text"][s["start"] : s["end"]]) for s in piece["loss_spans"])
-                turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
-                loss.update(masked.encode())
-                n_turns, loss_chars, chars = n_turns + len(parsed), loss_chars + len(masked), chars + len(piece["text"])
-            yield (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars), 2 * 64
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
+        for piece in _records(batches):
+            if piece["whole"]:
+                yield {"conv_id": piece["conv_id"], "audit": _read_back([piece], template)}, AUDIT_CHARS
+            else:
+                yield piece, len(piece["text"])
 
-    ordered = formatted.select("conv_id", "part", "piece", "text", "loss_spans").repartition("conv_id")
-    ordered = ordered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
-    return ordered.mapInArrow(lambda batches: _batched(read_back(batches), schema), schema)
+    def read_others(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
+        for conv_id, pieces in groupby(_records(batches), itemgetter("conv_id")):
+            first = next(pieces)
+            yield {"conv_id": conv_id} | (first["audit"] or _read_back(chain([first], pieces), template)), AUDIT_CHARS
+
+    pieces = formatted.select(_with_id(formatted, PIECE).names)
+    dealt = pieces.mapInArrow(lambda batches: _batched(read_whole(batches), halfway), halfway).repartition("conv_id")
+    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
+    return ordered.mapInArrow(lambda batches: _batched(read_others(batches), schema), schema)
+
+
+def _read_back(pieces: Iterable[dict], template: ChatTemplate) -> dict:
+    """The fields of ``AUDIT`` for the pieces of one conversation, given in order."""
+    turns, loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+    for piece in pieces:
+        text = piece["text"]
+        parsed = template.parse(text)
+        masked = "".join(template.unescape(text[span["start"] : span["end"]]) for span in piece["loss_spans"])
+        turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
+        loss.update(masked.encode())
+        n_turns, loss_chars, chars = n_turns + len(parsed), loss_chars + len(masked), chars + len(text)
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": chars,
+    }
 
 
 def _with_id(rows: DataFrame, other_columns: str) -> StructType:
@@ -231,7 +258,7 @@ def _pieces(turns: Iterable[dict], piece_chars: int) -> Iterator[list[tuple[str,
     return _runs(((pair, len(pair[0]) + len(pair[1]) + 1) for pair in pairs), piece_chars)
 
 
-def _batched(weighed_rows: Iterable[tuple[tuple, int]], schema: StructType) -> Iterator[pa.RecordBatch]:
+def _batched(weighed_rows: Iterable[tuple[tuple | dict, int]], schema: StructType) -> Iterator[pa.RecordBatch]:
     row_type = pa.struct(to_arrow_schema(schema))
     for rows in _runs(weighed_rows, PIECE_CHARS):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))

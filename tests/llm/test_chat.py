@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from riskmill.llm.chat import ChatSyntaxError, ChatTemplate, audit_chats, format_chats
 from tests.llm.support import ODD_TEXTS, by_id, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, values
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -61,3 +61,12 @@ def test_a_huge_conversation_comes_in_pieces_that_join_up(spark):
     pieces = [row.text for row in formatted.orderBy("part", "piece").collect()]
     assert "".join(pieces) == TEMPLATE.render(turns)[0] and max(map(len, pieces)) < 10_000
     assert by_id(audit_chats(formatted), "conv_id") == [(*digests(3, turns), sum(map(len, pieces)))]
+
+
+def test_only_a_conversation_in_one_row_is_whole_and_the_order_of_rows_does_not_matter(spark):
+    numbers = {1: [0, 1], 2: [0, 5_000], 3: [0, None], 4: [-1, 0], 5: [5_000], 6: range(40), None: [0, 5_000, 9_000]}
+    rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    formatted = format_chats(frame(spark, rows, TURNS), piece_chars=100)
+    assert values(formatted.where("whole"), "conv_id") == [1]
+    expected = [digests(conv_id, [row[2:] for row in rows if row[0] == conv_id]) for conv_id in numbers]
+    assert_same_rows(audit_chats(formatted.repartition(5)).drop("formatted_chars"), expected)
