@@ -42,16 +42,12 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """A stored table, marked for broadcast if it measures ``BROADCAST_BYTES`` at most. A larger one is shuffled."""
-    size = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
-
+    """A stored table, marked for broadcast if it measures ``BROADCAST_BYTES`` at most.
 
-def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
-    """Join ``findings`` on their column ``doc``. They arrive as one struct column, whose name is returned too."""
-    name = free_name(docs, "finding")
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    return docs.join(packed, key == F.col(name)["doc"], how), name
+    A larger one is marked for a shuffle, as Spark would go by its compressed size and might broadcast it all the same.
+    """
+    size = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("merge")
 
 
 def hash_sample(rows: DataFrame, size: int, *identity: Column | str, seed: int = 0) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from riskmill.llm.batches import list_array, text_slices
 from riskmill.llm.components import connected_components
-from riskmill.llm.frames import attach, broadcast_if_small, document_key, slice_count, whole_text
+from riskmill.llm.findings import attach
+from riskmill.llm.frames import broadcast_if_small, document_key, slice_count, whole_text
 from riskmill.llm.shingle_sets import Similarity, hashed_sets, segment_keys, tile_links
 from riskmill.operators.joins import look_up
 from riskmill.runtime import materialize, working_table, working_tables
@@ -64,13 +65,14 @@ def drop_near_duplicates(
     """
     with working_tables():
         groups = _grouped(docs, width, threshold, id_col, text_col, BLOCK_SETS)
-        leaders = materialize(groups.where("doc = leader").groupBy("doc").count(), "group-leaders")
+        uses = groups.groupBy("doc", F.expr("doc = leader").alias("leads")).count()
+        surplus = materialize(uses.where("not leads or count > 1").select("doc", "leads"), "surplus-documents")
     key = document_key(id_col, text_col)
-    single, _ = attach(docs, key, broadcast_if_small(leaders.where("count = 1").select("doc"), 96), "left_semi")
-    repeats = leaders.where("count > 1").select("doc")
+    single, _ = attach(docs, key, surplus.select("doc"), 96, "left_anti")
+    repeats = surplus.where("leads").select("doc")
     if repeats.isEmpty():
         return single
-    repeated, _ = attach(docs, key, broadcast_if_small(repeats, 96), "left_semi")
+    repeated, _ = attach(docs, key, repeats, 96, "left_semi")
     rows = repeated.select(key.alias("doc"), F.struct("*").alias("row"))
     return single.union(rows.groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
@@ -146,8 +148,8 @@ def _contending_sets(texts: DataFrame, profiles: DataFrame, similarity: Similari
     open_parts = parts.join(own_subsets, "entry", "left").where("coalesce(own_subsets, 0) <= max_difference")
     contenders = open_parts.groupBy("doc", "fingerprint").agg(F.collect_list("band").alias("bands"))
     contenders = working_table(contenders.withColumn("node", F.monotonically_increasing_id()), "contending-sets")
-    with_text = texts.join(broadcast_if_small(contenders, 192), "doc").drop("doc")
-    return working_table(with_text.distinct(), "contending-texts")
+    with_text, finding = attach(texts, F.col("doc"), contenders, 192, "inner")
+    return working_table(with_text.select("text", f"{finding}.*").drop("doc").distinct(), "contending-texts")
 
 
 def _index_entries(sets: DataFrame, similarity: Similarity, whole: bool) -> DataFrame:

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import BLANK, attach, broadcast_if_small, document_key, let
+from riskmill.llm.findings import attach
+from riskmill.llm.frames import BLANK, broadcast_if_small, document_key, let
 from riskmill.runtime import materialize, working_table, working_tables
 
 
@@ -36,7 +37,7 @@ def dedup_lines(
     texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
     with working_tables():
         removals = materialize(_by_document(repeated_lines(texts, max_edits, min_near_words)), "removed-lines")
-    joined, finding = attach(docs, key, _broadcast_if_few(removals))
+    joined, finding = attach(docs, key, removals, _listed_bytes())
 
     removed, all_lines = F.col(finding)["line_numbers"], F.split(text_col, "\n")
 
@@ -110,16 +111,18 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(F.col("place.doc").alias("doc")).agg(numbers)
 
 
-def _broadcast_if_few(by_document: DataFrame) -> DataFrame:
-    return broadcast_if_small(by_document, 96 + 4 * F.size("line_numbers"))
+def _listed_bytes() -> Column:
+    return 96 + 4 * F.size("line_numbers")
 
 
 def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The ``words`` of the lines at the given places."""
-    wanted = texts.join(_broadcast_if_few(working_table(_by_document(places), "contending-places")), "doc")
+    listed = working_table(_by_document(places), "contending-places")
+    wanted, finding = attach(texts, F.col("doc"), listed, _listed_bytes(), "inner")
+    numbers = F.col(finding)["line_numbers"]
 
     def picked(lines: Column) -> Column:
-        return F.transform("line_numbers", lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
+        return F.transform(numbers, lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
 
     lines = wanted.select("doc", F.inline(let(F.split("text", "\n"), picked)))
     placed = lines.select(F.struct("doc", "line_no").alias("place"), "line").distinct()

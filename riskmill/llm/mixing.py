@@ -17,7 +17,8 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import BLANK, WORD, attach, broadcast_if_small, document_key, each_slice, let, spread
+from riskmill.llm.findings import attach
+from riskmill.llm.frames import BLANK, WORD, document_key, each_slice, let, spread
 from riskmill.runtime import collect_bounded, local_frame, materialize
 
 Source = str | None
@@ -84,8 +85,8 @@ class Mixture:
         )
         take = F.struct("epoch", F.when(F.col("taken") < F.col("size"), F.col("spans")).alias("spans"))
         takes = takes.join(self.documents, "doc").groupBy("doc").agg(F.collect_list(take).alias("takes"))
-        takes = broadcast_if_small(materialize(takes, "mix-takes"), 96 + F.length(F.to_json("takes")))
-        joined, name = attach(docs, self.key, takes, "inner")
+        takes = materialize(takes, "mix-takes")
+        joined, name = attach(docs, self.key, takes, 96 + F.length(F.to_json("takes")), "inner")
 
         spans, all_words = F.col(name)["spans"], F.regexp_extract_all(self.text_col, F.lit(f"{WORD}{BLANK}*"), 0)
 

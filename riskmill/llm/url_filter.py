@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.llm.frames import ascii_lower, attach, broadcast_if_small, hash_sample, whole_text
+from riskmill.llm.findings import attach
+from riskmill.llm.frames import ascii_lower, hash_sample, whole_text
 from riskmill.runtime import local_frame, materialize, working_table, working_tables
 
 ALLOW, BLOCK = "allow", "block"
@@ -49,7 +50,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_co
         winners = fitting.groupBy("doc").agg(F.max(precedence).alias("best"))
         winners = materialize(winners.select("doc", "best.rule", "best.verdict"), "fitting-rules")
     size = 96 + F.octet_length(F.concat("doc.host", "doc.path", "rule"))
-    joined, name = attach(pages, address, broadcast_if_small(winners, size))
+    joined, name = attach(pages, address, winners, size)
     verdict = F.coalesce(F.col(name)["verdict"], F.when(host == "", BLOCK).otherwise(default))
     results = {"host": address["host"], "path": address["path"], "rule": F.col(name)["rule"], "verdict": verdict}
     return joined.withColumns(results).drop(name)

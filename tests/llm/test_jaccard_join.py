@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from riskmill.llm import frames, queries, queries_sql
+from riskmill.llm import findings, frames, queries, queries_sql
 from riskmill.llm.components import connected_components
 from riskmill.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from riskmill.llm.shingle_sets import Similarity
@@ -42,6 +42,7 @@ def drifting_copies(rng: random.Random, length: int, copies: int, vocabulary: in
 @pytest.mark.parametrize("width, threshold, block_sets", [(4, "0.85", 512), (5, "0.8", 4), (1, "0.6", 7)])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, block_sets):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0 if width == 5 else frames.BROADCAST_BYTES)
+    monkeypatch.setattr(findings, "BROADCAST_BYTES", 0 if width == 5 else frames.BROADCAST_BYTES)
     rng = random.Random(width)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *drifting_copies(rng, 90, 150, 10_000), *drifting_copies(rng, 8_000, 2, 10_000)]
     for length in (1, 2, 4, 6, 9, 13, 20, 30, 45, 70, 110, 170, 400):

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from riskmill.llm import frames, queries
+from riskmill.llm import findings, frames, queries
 from riskmill.llm.line_dedup import dedup_lines
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, runs_python, words_of
 from tests.support import assert_same_rows, frame, records
@@ -38,6 +38,7 @@ def brute_force(texts: list[str | None], max_edits: int, min_near_words: int) ->
 @pytest.mark.parametrize("max_edits, min_near_words", [(0, 1), (1, 2), (1, 6), (2, 5)])
 def test_lines_go_exactly_where_comparing_all_pairs_says(spark, monkeypatch, max_edits, min_near_words):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0 if min_near_words == 6 else frames.BROADCAST_BYTES)
+    monkeypatch.setattr(findings, "BROADCAST_BYTES", 0 if min_near_words == 6 else frames.BROADCAST_BYTES)
     rng = random.Random(max_edits)
 
     def line() -> str:
