@@ -12,7 +12,7 @@ Only ids and sizes are shuffled, and no step holds a whole source in one task.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, cycle
+from itertools import accumulate, cycle, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -211,12 +211,12 @@ def _shard_counts(sources: DataFrame, draws: Sequence[int], settings: MixSetting
     Each slot picks a source in proportion to the ``draws`` needed. So that totals are exact and not only expected, a
     source that has had enough leaves its further slots out, and one closing shard holds what the others still lack.
     """
-    ends, total = list(accumulate(draws)), sum(draws)
-    ticket = F.pmod(F.xxhash64(F.lit(settings.seed), "id"), F.lit(max(total, 1)))
-    picked = F.size(F.filter(F.lit(ends).cast("array<long>"), lambda end: end <= ticket))
-    picks = sources.sparkSession.range(total).select(
-        _div(F.col("id"), settings.shard_blocks).alias("shard"), picked.alias("source_no")
+    total = sum(draws)
+    tickets = sources.sparkSession.range(total).select(
+        _div(F.col("id"), settings.shard_blocks).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(settings.seed), "id"), F.lit(max(total, 1))).alias("ticket"),
     )
+    picks = with_ticket_owner(tickets, draws)
     closing = sources.select(F.lit(-(-total // settings.shard_blocks)).cast("long"), "source_no", "draws")
     counts = picks.groupBy("shard", "source_no").agg(F.count("*").alias("slots")).union(closing)
     numbered = _with_start(counts.withColumn("band", _div(F.col("shard"), SHARDS_PER_BAND)), "slots", "shard")
@@ -224,6 +224,23 @@ def _shard_counts(sources: DataFrame, draws: Sequence[int], settings: MixSetting
     return numbered.join(F.broadcast(sources), "source_no").withColumn("slots", wanted).where("slots > 0")
 
 
+def with_ticket_owner(tickets: DataFrame, shares: Sequence[int]) -> DataFrame:
+    """The rows with the ``source_no`` that owns their ``ticket``, where sources own runs of ``shares`` tickets in turn.
+
+    Tickets are cut into about as many even cells as there are sources, and each source is listed under the cells that
+    it reaches into. That table has at most two rows per source, so a ticket costs the same however many there are.
+    """
+    width, ticket = sum(shares) // max(len(shares), 1) + 1, F.col("ticket")
+    cells = [
+        (cell, number, first, end)
+        for number, (first, end) in enumerate(pairwise(accumulate(shares, initial=0)))
+        for cell in range(first // width, (end - 1) // width + 1)
+    ]
+    guide = local_frame(tickets.sparkSession, cells, "cell long, source_no int, first long, end long")
+    owns = (F.col("cell") == _div(ticket, width)) & (F.col("first") <= ticket) & (ticket < F.col("end"))
+    return tickets.join(F.broadcast(guide), owns).drop("cell", "first", "end")
+
+
 def _slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
     """A row per slot: its block, and how many words its source's quota still allows.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmill.llm import mixing, queries
-from riskmill.llm.mixing import MixSettings, mix_sources, permuted, repeating_weights, source_targets
+from riskmill.llm.mixing import MixSettings, mix_sources, permuted, repeating_weights, source_targets, with_ticket_owner
 from tests.llm.support import ODD_TEXTS, runs_python, with_clashes, words_of
 from tests.support import assert_same_rows, frame, values
 
@@ -51,6 +51,12 @@ def test_the_permutation_hits_every_index_once(spark, size):
     assert sorted(shuffled[0]) == sorted(shuffled[1]) == list(range(size)) and (size < 3 or shuffled[0] != shuffled[1])
 
 
+@pytest.mark.parametrize("shares", [[1], [0, 7, 0, 0, 2, 0], [9_000, *[0, 1, 5] * 9_000]], ids=["one", "gaps", "many"])
+def test_every_ticket_has_one_owner_and_each_source_its_share(spark, shares):
+    owned = with_ticket_owner(spark.range(sum(shares)).toDF("ticket"), shares).orderBy("ticket")
+    assert values(owned, "source_no") == np.repeat(np.arange(len(shares)), shares).tolist()
+
+
 def test_each_source_gives_its_target_and_no_document_more_than_twice(mixture, rows):
     usage, taken = mixture.usage().collect(), Counter()
     assert sorted(row.size for row in usage) == sorted(len(words_of(text)) for _, text, _ in rows)
