@@ -6,8 +6,8 @@ themselves. The others are merged from their bytes, lowest rank first, with a he
 
 import base64
 import os
+import struct
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -28,7 +28,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SLICE_BYTES = 1 << 19
-REMEMBERED_MERGES = 1 << 17
+REMEMBERED_MERGES = 1 << 18
 REMEMBERED_BYTES = 64
 ID_TYPE = np.dtype("<i4")
 
@@ -115,7 +115,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._split = regex.compile(vocabulary.pattern).findall
-        self._merge_remembered = lru_cache(REMEMBERED_MERGES)(self._merge)
+        self._merges = Merges(vocabulary.ranks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -129,18 +129,31 @@ class Encoder:
         pieces = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         found = self._vocabulary.whole_tokens.find(pieces)
         missed = found < 0
-        merged = [
-            self._merge_remembered(piece) if len(piece) <= REMEMBERED_BYTES else self._merge(piece)
-            for piece in pieces[missed]
-        ]
+        merged = list(map(self._merges.__getitem__, pieces[missed]))
         lengths = np.ones(len(pieces), np.int64)
-        lengths[missed] = [len(packed) // ID_TYPE.itemsize for packed in merged]
+        lengths[missed] = np.fromiter(map(len, merged), np.int64, len(merged)) // ID_TYPE.itemsize
         ids = np.repeat(self._vocabulary.ids[found], lengths)
         ids[np.repeat(missed, lengths)] = np.frombuffer(b"".join(merged), ID_TYPE)
         return list_array(lengths, ids)
 
-    def _merge(self, piece: bytes) -> bytes:
-        return np.array(merge_bytes(piece, self._vocabulary.ranks), ID_TYPE).tobytes()
+
+class Merges(dict[bytes, bytes]):
+    """The packed ids of pre-tokens, merged on first use. It starts afresh once it holds ``REMEMBERED_MERGES``.
+
+    Frequent pre-tokens are soon back, and a hit is a plain lookup without the bookkeeping of an LRU cache.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = merge_bytes(piece, self._ranks)
+        packed = struct.pack(f"<{len(ids)}i", *ids)
+        if len(piece) <= REMEMBERED_BYTES:
+            if len(self) >= REMEMBERED_MERGES:
+                self.clear()
+            self[piece] = packed
+        return packed
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -7,8 +7,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskmill.llm import queries
-from riskmill.llm.bpe import SPLIT_PATTERN, Encoder, Vocabulary, decode_ids, encode_texts, merge_bytes
+from riskmill.llm import bpe, queries
+from riskmill.llm.bpe import SPLIT_PATTERN, Encoder, Merges, Vocabulary, decode_ids, encode_texts, merge_bytes
 from riskmill.llm.perfect_hash import PerfectHash
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents
 from tests.support import assert_same_rows, frame, records, values
@@ -45,6 +45,26 @@ def test_any_text_gets_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
     assert Encoder(vocabulary).encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_a_space_beside_any_kind_of_white_space_splits_as_in_tiktoken(vocabulary, expected_ids):
+    blanks = [chr(point) for point in range(0x3100) if chr(point).isspace()]
+    texts = [f"a{one} {other}{end}" for one in ["", *blanks] for other in blanks for end in ("", "b", " b", "\n\n")]
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_remembered_merges_stay_bounded_and_right(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_MERGES", 3)
+    merges = Merges(vocabulary.ranks)
+    for word in [f" zq{'xv' * length}" for length in range(40)] * 2:
+        ids = expected_ids(word)
+        assert merges[word.encode()] == struct.pack(f"<{len(ids)}I", *ids)
+        assert len(merges) <= 3 and max(map(len, merges)) <= bpe.REMEMBERED_BYTES
+
+
+def test_another_pattern_may_make_tokens_that_span_spaces():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a b": 256}
+    assert Encoder(Vocabulary(ranks, r"[^,]+|,")).encode(pa.array(["a b,a b"])).to_pylist() == [[256, ord(","), 256]]
+
+
 def test_odd_and_very_long_texts_come_back_to_the_byte(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "<|endoftext|>", "many words, " * 200_000]
     rows = by_id(decode_ids(encode_texts(documents(spark, texts), vocabulary), vocabulary))
