@@ -9,6 +9,8 @@ linear without losing a match:
   with a near line, and need not emit any.
 - Lines that reach a variant by deleting the same positions are interchangeable as partners, so the join takes only the
   earliest of them. A million lines that differ in a timestamp make a million pairs.
+
+Long lines are allowed more edits than variants can cover, and are matched with each other in ``long_lines``.
 """
 
 from functools import reduce
@@ -18,17 +20,25 @@ from pyspark.sql import functions as F
 
 from riskmill.llm.findings import attach
 from riskmill.llm.frames import BLANK, broadcast_if_small, document_key, let
+from riskmill.llm.long_lines import end_hashes, near_long_lines
 from riskmill.runtime import materialize, working_table, working_tables
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_near_words: int = 8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_near_words: int = 8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words_per_edit: int = 20,
 ) -> DataFrame:
     """Every row with its text less the repeated lines, ``n_lines`` as it had, and the ``removed_lines`` (from 0).
 
     Lines end at ``\\n`` and compare as sequences of words, so spacing is ignored and case is not. A line goes if an
     earlier one, by id and then line number, is equal to it, or if both have ``min_near_words`` words and lie within
-    ``max_edits`` inserted, deleted or replaced words. The earlier line counts even if it goes itself.
+    ``max_edits`` inserted, deleted or replaced words. That bound grows to one edit per ``words_per_edit`` words of
+    the longer line, so by default lines that are 95% the same are near. With ``max_edits=0`` only equal lines go. The
+    earlier line counts even if it goes itself.
 
     Lines without a word stay. A null text stays null and has no lines; a text that loses all lines becomes empty.
     Rows that repeat id and text are one document and get the same result.
@@ -36,7 +46,8 @@ def dedup_lines(
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
     with working_tables():
-        removals = materialize(_by_document(repeated_lines(texts, max_edits, min_near_words)), "removed-lines")
+        places = repeated_lines(texts, max_edits, min_near_words, words_per_edit)
+        removals = materialize(_by_document(places), "removed-lines")
     joined, finding = attach(docs, key, removals, _listed_bytes())
 
     removed, all_lines = F.col(finding)["line_numbers"], F.split(text_col, "\n")
@@ -52,17 +63,28 @@ def dedup_lines(
     return joined.withColumns(results).drop(finding)
 
 
-def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int) -> DataFrame:
+def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int, words_per_edit: int) -> DataFrame:
     """For rows of ``doc, text``: the ``place`` (``doc``, ``line_no``) of each line that repeats an earlier one."""
     if not 0 <= max_edits < min_near_words:
         raise ValueError("max_edits must be at least 0 and less than min_near_words.")
-    words = F.col("words")
+    if words_per_edit < 3:
+        raise ValueError("words_per_edit must be at least 3.")
+    words, no_hashes = F.col("words"), F.array().cast("array<long>")
+    # From this length on, a line can be near one that is more than max_edits away.
+    long_from = (max_edits + 1) * (words_per_edit - 1)
+    # The two kinds overlap, so that two near lines are both short or both long.
+    short, long = F.col("length") < long_from + max_edits, F.col("length") >= long_from
+    pieces = F.concat(
+        F.when(short, _piece_hashes(words, max_edits)).otherwise(no_hashes),
+        F.when(long & F.lit(max_edits > 0), end_hashes(words, words_per_edit)).otherwise(no_hashes),
+    )
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("words", _words(F.col("line"))).withColumn("length", F.size(words))
     marks = working_table(
-        lines.withColumn("words", _words(F.col("line"))).select(
+        lines.select(
             F.struct("doc", "line_no").alias("place"),
             F.when(F.size(words) > 0, F.unhex(F.md5(F.concat_ws(" ", words)))).alias("digest"),
-            F.when(F.size(words) >= min_near_words, _piece_hashes(words, max_edits)).alias("pieces"),
+            F.when(F.size(words) >= min_near_words, pieces).alias("pieces"),
         ),
         "line-marks",
     ).where(F.col("digest").isNotNull())
@@ -74,7 +96,9 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int) -> Dat
         return copies
     copies = working_table(copies, "copied-lines")
     contenders = _words_at(texts, _sharing_a_piece(marks).join(copies, "place", "left_anti"))
-    return copies.unionByName(_verified(_variant_pairs(contenders, max_edits), contenders, max_edits))
+    short_lines, long_lines = (contenders.where(kind).drop("length") for kind in (short, long))
+    near = _verified(_variant_pairs(short_lines, max_edits), short_lines, max_edits)
+    return copies.unionByName(near).unionByName(near_long_lines(long_lines, words_per_edit))
 
 
 def _words(line: Column) -> Column:
@@ -116,7 +140,7 @@ def _listed_bytes() -> Column:
 
 
 def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``words`` of the lines at the given places."""
+    """The ``words`` of the lines at the given places, and their number as ``length``."""
     listed = working_table(_by_document(places), "contending-places")
     wanted, finding = attach(texts, F.col("doc"), listed, _listed_bytes(), "inner")
     numbers = F.col(finding)["line_numbers"]
@@ -126,7 +150,8 @@ def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     lines = wanted.select("doc", F.inline(let(F.split("text", "\n"), picked)))
     placed = lines.select(F.struct("doc", "line_no").alias("place"), "line").distinct()
-    return working_table(placed, "contending-lines").select("place", _words(F.col("line")).alias("words"))
+    stored = working_table(placed.withColumn("length", F.size(_words(F.col("line")))), "contending-lines")
+    return stored.select("place", "length", _words(F.col("line")).alias("words"))
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:

@@ -94,6 +94,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line of the corpus, exactly or but for one word."""
+    """Each document without the lines that repeat an earlier one, exactly or but for one word, or one word in 20."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")

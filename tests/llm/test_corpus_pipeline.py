@@ -27,6 +27,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     one_line = words_of(prose(rng, 300))
     near_copy = [*one_line[:100], "changed", *one_line[101:200], "again", *one_line[201:]]
     texts += [" ".join(one_line), " ".join(near_copy), texts[1], f"{prose(rng, 200)}\n{texts[2].splitlines()[0]}"]
+    texts.append(f"{' '.join(near_copy[:150])}\n{' '.join(near_copy[150:])}")
     folder = tables(tmp_path, texts, labels)
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -38,8 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     good, cleaned, distinct, mixed, encoded = results
     ids = [Counter(row.doc_id for row in rows) for rows in results]
 
-    assert set(ids[0]) == {number for number, label in enumerate([*labels, 1, 1, 1, 1]) if label}
-    assert ids[0] - ids[1] == {242: 1} and ids[1] - ids[2] == {241: 1, 1: 1}
+    assert set(ids[0]) == {number for number, label in enumerate([*labels, 1, 1, 1, 1, 1]) if label}
+    assert ids[0] - ids[1] == {241: 1, 242: 1} and ids[1] - ids[2] == {244: 1, 1: 1}
     assert [row.doc_id for row in cleaned if row.text != texts[row.doc_id]] == [243]
     words = [sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], abs=2) and max(ids[3].values()) == 2 and ids[4] == ids[3]
@@ -47,6 +48,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_no_paragraph_of_a_near_copy_outlasts_both_deduplication_stages(spark, tmp_path):
+    # The paragraphs and the changes to them are made up for the test.
+    rng = random.Random(3)
+    first, second, third, own = (words_of(prose(rng, 174)) for _ in range(4))
+    edited = [*second[:40], "changed", *second[41:130], "again", *second[131:]]
+    shifted = ["added", *third[:80], *third[82:], "too"]
+    texts = ["\n".join(map(" ".join, doc)) for doc in ([first, second, third], [first, edited, third], [own, shifted])]
+    folder = tables(tmp_path, texts, [])
+
+    docs = corpus_pipeline.remove_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    kept = corpus_pipeline.keep_one_per_group(spark, materialize(docs, "lines"), folder)
+    assert {row.doc_id: row.text for row in kept.collect()} == {0: texts[0], 2: " ".join(own)}
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, texts):
     rows = corpus_pipeline.run(spark, tables(tmp_path, texts, [])).collect()

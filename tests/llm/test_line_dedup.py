@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -18,10 +19,13 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return costs[-1]
 
 
-def brute_force(texts: list[str | None], max_edits: int, min_near_words: int) -> list[str | None]:
+def brute_force(
+    texts: list[str | None], max_edits: int, min_near_words: int, words_per_edit: int = 20
+) -> list[str | None]:
     def repeats(words: list[str], earlier: list[str]) -> bool:
-        comparable = min(len(words), len(earlier)) >= min_near_words and abs(len(words) - len(earlier)) <= max_edits
-        return words == earlier or (comparable and edit_distance(words, earlier) <= max_edits)
+        edits = max_edits and max(max_edits, max(len(words), len(earlier)) // words_per_edit)
+        comparable = min(len(words), len(earlier)) >= min_near_words and abs(len(words) - len(earlier)) <= edits
+        return words == earlier or (comparable and edit_distance(words, earlier) <= edits)
 
     seen, results = [], []
     for text in texts:
@@ -51,12 +55,42 @@ def test_lines_go_exactly_where_comparing_all_pairs_says(spark, monkeypatch, max
     assert all(row.lines == "lines" and row.finding == "finding" for row in rows) and not runs_python(cleaned)
 
 
+@pytest.mark.parametrize("max_edits, words_per_edit, spellings", [(1, 20, 500), (1, 20, 2), (2, 5, 30)])
+def test_edited_long_lines_go_exactly_where_comparing_all_pairs_says(spark, max_edits, words_per_edit, spellings):
+    # The words and their corruptions are made up for the test.
+    rng, vocabulary, texts = random.Random(spellings), [f"é{number}" for number in range(spellings)], []
+    for length in [times * words_per_edit + more for times in (2, 3, 4, 6) for more in (-3, -2, -1, 0, 1)]:
+        original = rng.choices(vocabulary, k=length)
+        for edits in (0, 1, 2, *(length // words_per_edit + more for more in (0, 0, 1, 2))):
+            words = list(original)
+            for _ in range(edits):
+                at, (deleted, inserted) = rng.randrange(len(words)), rng.choice([(1, 1), (1, 0), (0, 1)])
+                words[at : at + deleted] = rng.choices(vocabulary, k=inserted)
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    rows = by_id(dedup_lines(documents(spark, texts), max_edits, words_per_edit=words_per_edit))
+    assert [row.text for row in rows] == brute_force(texts, max_edits, 8, words_per_edit)
+
+
+def test_one_word_in_twenty_of_the_longer_line_may_differ_wherever_it_stands(spark):
+    texts, expected = [], []
+    for length, surplus, step, order in product((39, 40, 59, 60, 174, 400), (0, 1), (1, 4, 9, 10, 13), (1, -1)):
+        edits = length // 20 + surplus
+        for in_front in {0, edits // 2, (edits + 1) // 2, edits}:
+            words = [f"{len(texts)}w{at}" for at in range(length)]
+            gone = {*range(length)[::step][:in_front], *range(length)[::-step][: edits - in_front]}
+            texts += [" ".join(words), " ".join(word for at, word in enumerate(words) if at not in gone)][::order]
+            expected += [[], [] if surplus else [0]]
+    assert [row.removed_lines for row in by_id(dedup_lines(documents(spark, texts)))] == expected
+
+
 def test_a_template_on_many_documents_and_a_very_long_line(spark):
     long = [f"w{number}" for number in range(30_000)]
     texts = [f"Own line {number}\nThis page was last changed at {number} by the editor" for number in range(2_000)]
     texts += [" ".join(long), " ".join([*long[:20_000], *long[20_001:]]), " ".join([*long[:-2], "x", "y"])]
+    texts.append(" ".join(long[:28_000]))
     removed = [row.removed_lines for row in by_id(dedup_lines(documents(spark, texts)))]
-    assert removed == [[], *[[1]] * 1_999, [], [0], []]
+    assert removed == [[], *[[1]] * 1_999, [], [0], [0], []]
 
 
 def test_a_text_of_very_many_lines_takes_linear_time_even_under_a_filter(spark):
