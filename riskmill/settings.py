@@ -188,8 +188,8 @@ class Settings:
     """The whole configuration.
 
     A loan is labelled ``horizon_months`` after its start. Nothing is scored before ``deployment_date``.
-    Turning ``multi_line_csv`` off lets tasks share one large file, and is safe only if no quoted field holds a line
-    break. ``branch_feeds`` are the feeds that outside branches deliver too.
+    With ``multi_line_csv``, a file whose quoted fields hold line breaks is parsed whole by one task, while tasks share
+    the others. Without, every line break ends a row. ``branch_feeds`` are the feeds that outside branches deliver too.
     """
 
     feeds: Mapping[str, Feed] = field(default_factory=lambda: FEEDS)

@@ -141,6 +141,45 @@ def test_line_breaks_in_quoted_fields_survive_by_default(spark, tmp_path):
     assert values(mart.bronze.table(ATTRIBUTES).read(), "customer_name") == ["two\nlines"]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_tasks_share_a_large_file_unless_its_rows_span_lines(spark, tmp_path, line_end):
+    notes = [f'note "{number}", closed' for number in range(10_000)]
+    text = as_csv([["note", "snapshot_date"], *([note, str(JUNE)] for note in notes)]).replace("\n", line_end)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+
+    def assert_shared(expected: list[str]) -> None:
+        with open_delivery(session, tmp_path) as delivery:
+            rows = delivery.rows().select("note", F.spark_partition_id().alias("task")).collect()
+        assert sorted(row.note for row in rows) == sorted(expected)
+        assert len({row.task for row in rows}) >= 5
+
+    (tmp_path / "a.csv").write_text(text)
+    assert_shared(notes)
+    (tmp_path / "late break 100%.csv").write_text(f'{text}"two\nlines",{JUNE}{line_end}')
+    assert_shared([*notes, *notes, "two\nlines"])
+
+
+def test_odd_files_give_the_rows_of_parsing_each_whole(spark, tmp_path):
+    # The faulty lines are made up for the test.
+    rng, parts = random.Random(5), [*'aa,,"" \t\\\n', "\ra"]
+    bodies = ['5" disk,"x\ny",5"', *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(300))]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_text(f"id,a,b,snapshot_date\n{number},{body}a\nlast,a,b\n")
+    (tmp_path / "returns.csv").write_text("id,a,b,snapshot_date\rA,a,b\rB,a,b\r")
+    (tmp_path / "blanks.csv").write_text("\r\nid,a,b,snapshot_date\r\n  \r\n\r\nC,a,b\r\n")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True).schema("id string, a string, b string, day string")
+    expected = [tuple(row)[:3] for row in reader.csv(str(tmp_path)).collect()]
+    with open_delivery(spark, tmp_path) as delivery:
+        assert_same_rows(delivery.rows().drop("snapshot_date"), expected)
+
+
+def test_mixed_line_ends_leave_no_carriage_return_in_a_value(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"snapshot_date,note\n{JUNE},a\r\n\r\n{JUNE},b\n")
+    with open_delivery(spark, tmp_path) as delivery:
+        assert_same_rows(delivery.rows(), [(JUNE, "a"), (JUNE, "b")])
+
+
 def test_each_rejected_branch_file_is_reported(spark, awkward_dir, caplog):
     rows = financials_csv_parse(spark, awkward_dir)
     assert "Rejecting file 2 " in caplog.text
