@@ -1,7 +1,7 @@
 """Large sources are stored by the tasks that read them, without a shuffle or a sort."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from riskmill.feeds import CLICKSTREAM, FEEDS
 from riskmill.plans.bronze import load_bronze
@@ -61,3 +61,9 @@ def test_a_writes_own_settings_yield_to_the_sessions_and_stay_out_of_it(spark):
         assert spark.conf.get(OPEN_FILES) == "0"
     assert not spark.catalog.listTables("global_temp", "rows_*")
     assert spark.getActiveSession().conf.get(OPEN_FILES) == "0"
+
+
+def test_a_session_that_was_given_an_application_setting_can_be_copied(spark):
+    given = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {"spark.driver.memory": "77g"})
+    with under_settings(given.range(3), {OPEN_FILES: "9"}) as rows:
+        assert rows.count() == 3
