@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskmill.operators import joins
 from riskmill.operators.clicks import ClickWindow
 from riskmill.operators.key_filter import key_filter
-from riskmill.queries import features, features_sql
+from riskmill.queries import features, features_sql, splits, splits_sql
 from riskmill.runtime import materialize
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from tests.test_scale import NO_AUTOMATIC_BROADCAST, configured
@@ -61,3 +61,9 @@ def test_loans_that_start_on_any_day_get_their_features_without_a_shuffle_of_the
 @pytest.mark.parametrize("name", ["loan_click_features", "active_book_features"])
 def test_sifted_clicks_give_the_same_features(spark, awkward_dir, many_loans, name):
     assert_matches_sql(getattr(features, name)(spark, awkward_dir), getattr(features_sql, name.upper()), awkward_dir)
+
+
+def test_the_splits_keep_every_loan_without_a_shuffle_of_the_clicks(spark, awkward_dir, many_loans):
+    rows = splits.model_ready_splits(spark, awkward_dir)
+    loans = rows.select("customer_id", "loan_start_date", "split", "default_flag")
+    assert_matches_sql(loans, splits_sql.CALENDAR_SPLIT, awkward_dir)
