@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from riskmill.feeds import CLICKSTREAM, FEEDS
 from riskmill.plans.bronze import load_bronze
+from riskmill.plans.silver import load_silver_table
 from riskmill.runtime import under_settings
 from riskmill.sources import tables
 from riskmill.sources.tables import Layer, needs_rebalance
@@ -67,3 +68,11 @@ def test_a_session_that_was_given_an_application_setting_can_be_copied(spark):
     given = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {"spark.driver.memory": "77g"})
     with under_settings(given.range(3), {OPEN_FILES: "9"}) as rows:
         assert rows.count() == 3
+
+
+def test_silver_is_stored_from_bronze_without_a_sort(spark, tmp_path, direct_writes):
+    rows, (bronze, silver) = deliver(spark, tmp_path, 80), (Layer(spark, str(tmp_path / name)) for name in "bs")
+    bronze.table(CLICKSTREAM).replace_all(rows)
+    load_silver_table(CLICKSTREAM, bronze, silver)
+    assert direct_writes == [silver.table(CLICKSTREAM).path]
+    assert_same_rows(silver.table(CLICKSTREAM).read(), rows)
