@@ -76,3 +76,11 @@ def test_silver_is_stored_from_bronze_without_a_sort(spark, tmp_path, direct_wri
     load_silver_table(CLICKSTREAM, bronze, silver)
     assert direct_writes == [silver.table(CLICKSTREAM).path]
     assert_same_rows(silver.table(CLICKSTREAM).read(), rows)
+
+
+def test_months_of_a_large_delivery_are_stored_directly_and_replace_no_other(spark, tmp_path, direct_writes):
+    rows, bronze = deliver(spark, tmp_path, 4), Layer(spark, str(tmp_path / "bronze"))
+    for month in ("2024-01", "2024-02", "2024-02"):
+        load_bronze(str(tmp_path), bronze, [day(month)])
+    assert direct_writes == [bronze.table(CLICKSTREAM).path] * 3
+    assert_same_rows(bronze.table(CLICKSTREAM).read(), rows.where("snapshot_date < '2024-03-01'"))
