@@ -27,6 +27,7 @@ from riskmill.plans.silver import load_silver_table
 from riskmill.queries.data import BASELINE_CARDS, HORIZON, LATE_LEDGER, PREDICTIONS, LendingData
 from riskmill.runtime import materialize, together
 from riskmill.settings import DEFAULTS
+from riskmill.sources.tables import needs_rebalance
 
 PROMOTION_RUNS = month_range(date(2024, 4, 1), date(2025, 8, 1))
 
@@ -95,9 +96,10 @@ def late_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store, carry the late ledger rows through it, and show each month's sizes and how its alert changed."""
     data = LendingData(spark, data_dir)
     mart, feeds, predictions = data.mart, data.feeds, data.raw(PREDICTIONS)
+    ledger, ledger_files = data.raw(LEDGER), data.tables.table(LEDGER).path
     together(
         spark,
-        lambda: mart.bronze.table(LEDGER).replace_all(data.raw(LEDGER)),
+        lambda: mart.bronze.table(LEDGER).replace_all(ledger, needs_rebalance(ledger, ledger_files)),
         lambda: load_silver_table(LEDGER, data.tables, mart.silver),
         lambda: build_gold(feeds, mart),
     )

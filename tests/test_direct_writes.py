@@ -84,3 +84,11 @@ def test_months_of_a_large_delivery_are_stored_directly_and_replace_no_other(spa
         load_bronze(str(tmp_path), bronze, [day(month)])
     assert direct_writes == [bronze.table(CLICKSTREAM).path] * 3
     assert_same_rows(bronze.table(CLICKSTREAM).read(), rows.where("snapshot_date < '2024-03-01'"))
+
+
+def test_a_large_table_without_partitions_goes_to_silver_without_a_shuffle(spark, tmp_path, direct_writes):
+    rows, (flat, silver) = deliver(spark, tmp_path, 4), (Layer(spark, str(tmp_path / name)) for name in "fs")
+    rows.write.parquet(flat.table(CLICKSTREAM).path)
+    load_silver_table(CLICKSTREAM, flat, silver)
+    assert direct_writes == [silver.table(CLICKSTREAM).path]
+    assert_same_rows(silver.table(CLICKSTREAM).read(), rows)
