@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskmill.operators import joins
 from riskmill.operators.clicks import ClickWindow
 from riskmill.operators.key_filter import key_filter
-from riskmill.queries import features, features_sql, splits, splits_sql
+from riskmill.queries import features, features_sql, scoring, scoring_sql, splits, splits_sql
 from riskmill.runtime import materialize
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from tests.test_scale import NO_AUTOMATIC_BROADCAST, configured
@@ -67,3 +67,7 @@ def test_the_splits_keep_every_loan_without_a_shuffle_of_the_clicks(spark, awkwa
     rows = splits.model_ready_splits(spark, awkward_dir)
     loans = rows.select("customer_id", "loan_start_date", "split", "default_flag")
     assert_matches_sql(loans, splits_sql.CALENDAR_SPLIT, awkward_dir)
+
+
+def test_model_inputs_are_audited_without_a_shuffle_of_the_clicks(spark, awkward_dir, many_loans):
+    assert_matches_sql(scoring.model_input_audit(spark, awkward_dir), scoring_sql.MODEL_INPUT_AUDIT, awkward_dir)
