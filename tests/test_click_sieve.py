@@ -71,3 +71,7 @@ def test_the_splits_keep_every_loan_without_a_shuffle_of_the_clicks(spark, awkwa
 
 def test_model_inputs_are_audited_without_a_shuffle_of_the_clicks(spark, awkward_dir, many_loans):
     assert_matches_sql(scoring.model_input_audit(spark, awkward_dir), scoring_sql.MODEL_INPUT_AUDIT, awkward_dir)
+
+
+def test_the_feature_store_is_built_without_a_shuffle_of_the_clicks(spark, awkward_dir, many_loans):
+    assert_matches_sql(features.gold_feature_store(spark, awkward_dir), features_sql.GOLD_FEATURE_STORE, awkward_dir)
