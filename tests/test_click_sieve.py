@@ -75,3 +75,8 @@ def test_model_inputs_are_audited_without_a_shuffle_of_the_clicks(spark, awkward
 
 def test_the_feature_store_is_built_without_a_shuffle_of_the_clicks(spark, awkward_dir, many_loans):
     assert_matches_sql(features.gold_feature_store(spark, awkward_dir), features_sql.GOLD_FEATURE_STORE, awkward_dir)
+
+
+def test_candidates_are_rated_without_a_shuffle_of_the_clicks(spark, awkward_dir, many_loans):
+    rated = scoring.candidate_shadow_metrics(spark, awkward_dir)
+    assert_matches_sql(rated, scoring_sql.CANDIDATE_SHADOW_METRICS, awkward_dir)
