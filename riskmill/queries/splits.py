@@ -23,7 +23,8 @@ def model_ready_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     data = LendingData(spark, data_dir)
     build_model_ready(data.feeds, data.mart)
     features = with_click_lists(name_set_indicators(data.mart.split_features.read(), "hot_columns"))
-    return data.mart.split_labels.read().join(features, [*LOAN_KEY, "split"])
+    # Each task hashes its share of the labels, so the wide feature rows are neither sorted nor spilled.
+    return data.mart.split_labels.read().hint("shuffle_hash").join(features, [*LOAN_KEY, "split"])
 
 
 def mature_training_months(spark: SparkSession, data_dir: str) -> DataFrame:

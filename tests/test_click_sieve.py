@@ -80,3 +80,9 @@ def test_the_feature_store_is_built_without_a_shuffle_of_the_clicks(spark, awkwa
 def test_candidates_are_rated_without_a_shuffle_of_the_clicks(spark, awkward_dir, many_loans):
     rated = scoring.candidate_shadow_metrics(spark, awkward_dir)
     assert_matches_sql(rated, scoring_sql.CANDIDATE_SHADOW_METRICS, awkward_dir)
+
+
+def test_stored_splits_meet_their_labels_without_a_sort(spark, awkward_dir):
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        plan = physical_plan(splits.model_ready_splits(spark, awkward_dir))
+    assert "ShuffledHashJoin Inner BuildLeft" in plan and "Sort" not in plan
