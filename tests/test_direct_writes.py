@@ -92,3 +92,14 @@ def test_a_large_table_without_partitions_goes_to_silver_without_a_shuffle(spark
     load_silver_table(CLICKSTREAM, flat, silver)
     assert direct_writes == [silver.table(CLICKSTREAM).path]
     assert_same_rows(silver.table(CLICKSTREAM).read(), rows)
+
+
+@pytest.mark.parametrize("rebalance", [False, True])
+def test_tables_are_packed_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path, rebalance):
+    rows = spark.range(100).selectExpr("id", "date'2024-01-01' as snapshot_date")
+    for codec, settings in {"zstd": {}, "snappy": {"spark.sql.parquet.compression.codec": "snappy"}}.items():
+        table = Layer(spark, str(tmp_path)).table(codec)
+        with configured(spark, settings):
+            table.replace_all(rows, rebalance)
+        assert {file.suffixes[-2] for file in (tmp_path / codec).rglob("*.parquet")} == {f".{codec}"}
+        assert_same_rows(table.read(), rows)
