@@ -4,7 +4,8 @@ import pytest
 
 from riskmill.operators import features, joins
 from riskmill.operators.features import settle_repeats, smallest_row_per_key
-from riskmill.queries import scoring, scoring_sql
+from riskmill.queries import features_sql, scoring, scoring_sql
+from riskmill.queries.features import gold_feature_store
 from riskmill.runtime import materialize
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan
 from tests.test_scale import NO_AUTOMATIC_BROADCAST, configured
@@ -45,3 +46,8 @@ def test_model_inputs_are_audited_from_applications_that_were_not_all_sorted(spa
     assert_matches_sql(scoring.model_input_audit(spark, awkward_dir), scoring_sql.MODEL_INPUT_AUDIT, awkward_dir)
     uses = [table.groupBy("customer_id", "snapshot_date").count() for table in sorted_rows]
     assert len(uses) == 2 and all(table.where("count = 1").isEmpty() for table in uses)
+
+
+def test_the_feature_store_is_the_same_from_applications_that_were_not_all_sorted(spark, awkward_dir, sorted_rows):
+    assert_matches_sql(gold_feature_store(spark, awkward_dir), features_sql.GOLD_FEATURE_STORE, awkward_dir)
+    assert len(sorted_rows) == 2
