@@ -13,6 +13,7 @@ linear without losing a match:
 Long lines are allowed more edits than variants can cover, and are matched with each other in ``long_lines``.
 """
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskmill.llm.findings import attach
 from riskmill.llm.frames import BLANK, broadcast_if_small, document_key, let
-from riskmill.llm.long_lines import end_hashes, near_long_lines
+from riskmill.llm.long_lines import EndRuns, near_long_lines
 from riskmill.runtime import materialize, working_table, working_tables
 
 
@@ -69,40 +70,54 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int, words_
         raise ValueError("max_edits must be at least 0 and less than min_near_words.")
     if words_per_edit < 3:
         raise ValueError("words_per_edit must be at least 3.")
-    words, no_hashes = F.col("words"), F.array().cast("array<long>")
     # From this length on, a line can be near one that is more than max_edits away.
     long_from = (max_edits + 1) * (words_per_edit - 1)
     # The two kinds overlap, so that two near lines are both short or both long.
     short, long = F.col("length") < long_from + max_edits, F.col("length") >= long_from
-    pieces = F.concat(
-        F.when(short, _piece_hashes(words, max_edits)).otherwise(no_hashes),
-        F.when(long & F.lit(max_edits > 0), end_hashes(words, words_per_edit)).otherwise(no_hashes),
-    )
+    comparable = (F.col("length") >= min_near_words) & F.lit(max_edits > 0)
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("words", _words(F.col("line"))).withColumn("length", F.size(words))
-    marks = working_table(
-        lines.select(
-            F.struct("doc", "line_no").alias("place"),
-            F.when(F.size(words) > 0, F.unhex(F.md5(F.concat_ws(" ", words)))).alias("digest"),
-            F.when(F.size(words) >= min_near_words, pieces).alias("pieces"),
-        ),
-        "line-marks",
-    ).where(F.col("digest").isNotNull())
-
-    firsts = marks.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-    firsts = broadcast_if_small(working_table(firsts.where("uses > 1").drop("uses"), "repeated-lines"), 128)
-    copies = marks.join(firsts, "digest").where(F.col("place") != F.col("first")).select("place")
+    lines = lines.withColumn("words", _words(F.col("line"))).withColumn("length", F.size("words"))
+    pieces = _pieces(lines, short & comparable, long & comparable, max_edits, EndRuns(words_per_edit))
+    pieces = working_table(pieces, "line-marks")
+    marks = pieces.where(F.col("digest").isNotNull()).select("place", "digest", "line")
+
+    copies = _copies(marks)
     if max_edits == 0:
         return copies
     copies = working_table(copies, "copied-lines")
-    contenders = _words_at(texts, _sharing_a_piece(marks).join(copies, "place", "left_anti"))
+    contenders = _words_at(texts, _sharing_a_piece(marks, pieces).join(copies, "place", "left_anti"))
     short_lines, long_lines = (contenders.where(kind).drop("length") for kind in (short, long))
     near = _verified(_variant_pairs(short_lines, max_edits), short_lines, max_edits)
     return copies.unionByName(near).unionByName(near_long_lines(long_lines, words_per_edit))
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, BLANK), "")
+    # Splitting at a single character takes no regular expression, and few lines have any blank but the space.
+    has_others = reduce(operator.or_, (line.contains(blank) for blank in "\t\v\f\r"))
+    return F.array_remove(F.split(F.when(has_others, F.regexp_replace(line, BLANK, " ")).otherwise(line), " "), "")
+
+
+def _pieces(lines: DataFrame, short: Column, long: Column, max_edits: int, ends: EndRuns) -> DataFrame:
+    """A row for each ``piece`` of each ``line``, both as hashes. One row of a line has its ``place`` and ``digest``.
+
+    The pieces of a long line are its end runs; those of a short one take the offsets after these. They are rows, not
+    a list, because Spark compiles a loop over rows but interprets a lambda over a list.
+    """
+    words, offset, last = F.col("words"), F.col("offset"), F.col("last")
+    lowest, highest = ends.span(F.col("length"))
+    described = lines.select(
+        F.struct("doc", "line_no").alias("place"),
+        words,
+        F.when(F.size(words) > 0, F.unhex(F.md5(F.concat_ws(" ", words)))).alias("digest"),
+        F.when(short, _piece_hashes(words, max_edits)).otherwise(F.array().cast("array<long>")).alias("even"),
+        F.when(long, lowest).otherwise(0).alias("first"),
+        F.when(long, highest).otherwise(-1).alias("last"),
+    ).withColumn("line", F.xxhash64("digest"))
+    offsets = F.sequence("first", F.greatest(last + F.size("even"), F.lit(0)))
+    rows = described.withColumn("offset", F.explode(offsets)).where((offset > last) | ends.has_run(offset))
+    piece = F.when(offset > last, F.get("even", offset - last - 1)).otherwise(ends.run_hash(words, offset))
+    once = [F.when(offset == 0, F.col(name)).alias(name) for name in ("place", "digest")]
+    return rows.select("line", piece.alias("piece"), *once)
 
 
 def _piece_hashes(words: Column, max_edits: int) -> Column:
@@ -123,11 +138,22 @@ def _piece_hashes(words: Column, max_edits: int) -> Column:
     return F.array(*hashes)
 
 
-def _sharing_a_piece(marks: DataFrame) -> DataFrame:
-    pieces = marks.select("place", F.xxhash64("digest").alias("line"), F.explode("pieces").alias("piece"))
+def _copies(marks: DataFrame) -> DataFrame:
+    """The places whose line equals an earlier one. Finding the earliest takes a sort, which unique lines are spared."""
+    repeated = working_table(marks.groupBy("line").count().where("count > 1").select("line"), "repeated-lines")
+    repeats = marks.join(broadcast_if_small(repeated, 32), "line", "left_semi").drop("line")
+    repeats = working_table(repeats, "repeated-marks")
+    firsts = working_table(repeats.groupBy("digest").agg(F.min("place").alias("first")), "first-places")
+    copies = repeats.join(broadcast_if_small(firsts, 128), "digest").where(F.col("place") != F.col("first"))
+    return copies.select("place")
+
+
+def _sharing_a_piece(marks: DataFrame, pieces: DataFrame) -> DataFrame:
+    pieces = pieces.where(F.col("piece").isNotNull())
     shared = pieces.groupBy("piece").agg((F.min("line") < F.max("line")).alias("shared")).where("shared")
     shared = broadcast_if_small(working_table(shared.select("piece"), "shared-pieces"), 32)
-    return pieces.join(shared, "piece", "left_semi").select("place")
+    sharing = working_table(pieces.join(shared, "piece", "left_semi").select("line").distinct(), "sharing-lines")
+    return marks.join(broadcast_if_small(sharing, 32), "line", "left_semi").select("place")
 
 
 def _by_document(places: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ The earliest holders are tried first, which settles a group of near copies in li
 them meets all other holders. No match is lost, so many lines that just miss each other take quadratic work.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.llm.frames import broadcast_if_small, let
@@ -19,36 +21,50 @@ SKETCH_WORDS = 4
 FIRST_LETTER = 0x10000
 
 
-def end_hashes(words: Column, words_per_edit: int) -> Column:
-    """Hashes of which two near lines share at least one, if both are long enough for two edits.
+@dataclass(frozen=True)
+class EndRuns:
+    """Runs of words of which two near lines share at least one, if both are long enough for two edits.
 
     Half of k + 1 runs are laid off from each end. From one of the ends, some run i is whole and has at most i edits
-    before it, so the other line holds it within i words of the same position.
+    before it, so the other line holds it within i words of the same position. A run's offset counts up from 0 at the
+    start of the line, or down from -1 at its end.
     """
-    width, length = (words_per_edit - 1) // 2, F.size(words)
-    edits = _most_edits(length, words_per_edit)
 
-    def offsets(runs: Column) -> Column:
-        def in_reach(at: Column) -> Column:
-            return F.least(at % width, width - 1 - at % width) * width <= at
+    words_per_edit: int
+
+    @property
+    def width(self) -> int:
+        return (self.words_per_edit - 1) // 2
+
+    def span(self, length: Column) -> tuple[Column, Column]:
+        """The lowest and the highest offset in a line of that length."""
+        edits = _most_edits(length, self.words_per_edit)
+        behind, ahead = (F.shiftright(count, 1) * (self.width + 1) for count in (edits - 1, edits))
+        return -behind - 1, ahead
 
-        return F.filter(F.sequence(F.lit(0), (runs.cast("int") - 1) * (width + 1)), in_reach)
+    def has_run(self, offset: Column) -> Column:
+        """Whether edits can have moved a run to this offset of the span."""
+        at, width = F.greatest(offset, -offset - 1), self.width
+        return F.least(at % width, width - 1 - at % width) * width <= at
 
-    starts = F.concat(offsets(edits / 2 + 1), F.transform(offsets((edits + 1) / 2), lambda at: length - width - at))
-    return F.transform(starts, lambda at: _run_hash(words, at, width))
+    def run_hash(self, words: Column, offset: Column) -> Column:
+        """The hash of the run at an offset."""
+        start = F.when(offset < 0, F.size(words) - self.width + offset + 1).otherwise(offset)
+        return _run_hash(words, start, self.width)
 
 
 def near_long_lines(lines: DataFrame, words_per_edit: int) -> DataFrame:
     """For rows of ``place, words``: the places whose line is near an earlier one."""
-    width, words = words_per_edit // 3, F.col("words")
-    runs = F.transform(F.sequence(F.lit(0), F.size(words) - width), lambda at: _run_hash(words, at, width))
-    line = F.struct("place", F.size(words).alias("length"), _sketch(words).alias("sketch"))
-    hashed = working_table(lines.select(line.alias("line"), runs.alias("runs")), "line-runs")
+    width = words_per_edit // 3
+    sketches = broadcast_if_small(working_table(_sketches(lines), "line-sketches"), 320)
 
-    holders = hashed.select(F.col("line").alias("holder"), F.explode(F.array_distinct("runs")).alias("run"))
-    probes = working_table(_rarest_runs(hashed, holders, width, words_per_edit), "rarest-runs")
+    def described(runs: DataFrame, name: str) -> DataFrame:
+        return runs.join(sketches, "place").select(F.struct("place", "length", "sketch").alias(name), "run")
+
+    probes = working_table(described(_rarest_runs(lines, width, words_per_edit), "line"), "rarest-runs")
     wanted = broadcast_if_small(probes.select("run").distinct(), 32)
-    holders = working_table(holders.join(wanted, "run", "left_semi"), "run-holders")
+    holders = _runs(lines, width, step=1).join(wanted, "run", "left_semi").distinct()
+    holders = working_table(described(holders, "holder"), "run-holders")
 
     earliest = holders.groupBy("run", "holder.length").agg(F.min("holder").alias("holder"))
     tried = working_table(_pairs(probes, earliest, words_per_edit), "first-pairs")
@@ -68,31 +84,33 @@ def _most_edits(length: Column, words_per_edit: int) -> Column:
 
 
 def _run_hash(words: Column, start: Column, width: int) -> Column:
-    # A slice would copy the whole line for every run.
-    return F.xxhash64(*(words[start + step] for step in range(width)))
-
+    return F.xxhash64(F.slice(words, start + 1, width))
 
-def _sketch(words: Column) -> Column:
-    """A few hundred bits, of which each word flips one. An edit therefore changes two at most."""
 
-    def part(bits: Column, number: int) -> Column:
-        def flip(total: Column, bit: Column) -> Column:
-            return total.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64))
+def _runs(lines: DataFrame, width: int, step: int) -> DataFrame:
+    """Each line's ``place`` and ``length`` with the hash of the ``run`` at every ``step``-th word."""
+    words = F.col("words")
+    starts = lines.withColumn("at", F.explode(F.sequence(F.lit(0), F.size(words) - width, F.lit(step))))
+    return starts.select("place", F.size(words).alias("length"), _run_hash(words, F.col("at"), width).alias("run"))
 
-        return F.aggregate(F.filter(bits, lambda bit: F.shiftright(bit, 6) == number), F.lit(0).cast("long"), flip)
 
-    flipped = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(64 * SKETCH_WORDS)))
-    return let(flipped, lambda bits: F.array(*(part(bits, number) for number in range(SKETCH_WORDS))))
+def _sketches(lines: DataFrame) -> DataFrame:
+    """Per ``place``, a ``sketch`` of a few hundred bits. Each word flips one, so an edit changes two at most."""
+    bit = F.pmod(F.hash("word"), F.lit(64 * SKETCH_WORDS))
+    flips = lines.select("place", F.explode_outer("words").alias("word")).withColumn("bit", bit)
+    parts = (F.expr(f"bit_xor(if(bit div 64 = {at}, shiftleft(1L, bit % 64), 0L))") for at in range(SKETCH_WORDS))
+    return flips.groupBy("place").agg(F.array(*parts).alias("sketch"))
 
 
-def _rarest_runs(hashed: DataFrame, holders: DataFrame, width: int, words_per_edit: int) -> DataFrame:
-    """Each ``line`` with those of its k + 1 rarest disjoint runs that another line holds too."""
-    shared = working_table(holders.groupBy("run").count().where("count > 1"), "shared-runs")
-    disjoint = hashed.select("line", F.explode(F.filter("runs", lambda _, at: at % width == 0)).alias("run"))
-    counted = disjoint.join(shared.hint("merge"), "run", "left").fillna({"count": 1})
-    ranked = counted.groupBy("line").agg(F.sort_array(F.collect_list(F.struct("count", "run"))).alias("runs"))
-    rarest = F.slice("runs", 1, _most_edits(F.col("line.length"), words_per_edit) + 1)
-    return ranked.select("line", F.inline(F.array_distinct(rarest))).where("count > 1").drop("count")
+def _rarest_runs(lines: DataFrame, width: int, words_per_edit: int) -> DataFrame:
+    """Each line with those of its k + 1 rarest disjoint runs that occur more than once."""
+    shared = working_table(_runs(lines, width, step=1).groupBy("run").count().where("count > 1"), "shared-runs")
+    counted = _runs(lines, width, step=width).join(shared.hint("merge"), "run")
+    # The hash lets the sort compare a number first.
+    commonest_first = Window.partitionBy(F.xxhash64("place"), "place").orderBy(F.desc("count"), "run")
+    spare = F.floor(F.col("length") / width) - _most_edits(F.col("length"), words_per_edit) - 1
+    rarest = counted.withColumn("rank", F.row_number().over(commonest_first)).where(F.col("rank") > spare)
+    return rarest.select("place", "length", "run").distinct()
 
 
 def _pairs(probes: DataFrame, holders: DataFrame, words_per_edit: int) -> DataFrame:

@@ -3,10 +3,11 @@ from itertools import product
 
 import pytest
 
-from riskmill.llm import findings, frames, queries
+from riskmill.llm import findings, frames, line_dedup, long_lines, queries
 from riskmill.llm.line_dedup import dedup_lines
+from riskmill.runtime import working_table
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, runs_python, words_of
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, physical_plan, records
 
 
 def edit_distance(one: list[str], other: list[str]) -> int:
@@ -111,3 +112,19 @@ def test_no_line_of_the_sample_documents_is_left_twice(spark, sample_dir):
     lines = [tuple(words_of(line)) for row in rows for line in row.text.split("\n") if words_of(line)]
     before = records("SELECT DISTINCT unnest(split(text, chr(10))) FROM documents", sample_dir)
     assert len(lines) == len(set(lines)) > 0.95 * len(before)
+
+
+def test_runs_of_words_are_hashed_without_interpreted_lambdas(spark, monkeypatch):
+    plans = {}
+
+    def recorded(rows, purpose):
+        plans[purpose] = physical_plan(rows)
+        return working_table(rows, purpose)
+
+    for module in (line_dedup, long_lines):
+        monkeypatch.setattr(module, "working_table", recorded)
+    words = [f"w{number}" for number in range(60)]
+    texts = [*(blank.join(words) for blank in " \t\v\f\r"), " ".join(words[3:]), " ".join(words[:-4])]
+    assert [row.removed_lines for row in by_id(dedup_lines(documents(spark, texts)))] == [[], *[[0]] * 5, []]
+    hashing = ("line-marks", "line-sketches", "shared-runs", "rarest-runs", "run-holders")
+    assert not any("lambdafunction" in plans[purpose] for purpose in hashing)
