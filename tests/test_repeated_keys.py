@@ -51,3 +51,9 @@ def test_model_inputs_are_audited_from_applications_that_were_not_all_sorted(spa
 def test_the_feature_store_is_the_same_from_applications_that_were_not_all_sorted(spark, awkward_dir, sorted_rows):
     assert_matches_sql(gold_feature_store(spark, awkward_dir), features_sql.GOLD_FEATURE_STORE, awkward_dir)
     assert len(sorted_rows) == 2
+
+
+def test_candidates_are_rated_the_same_from_applications_that_were_not_all_sorted(spark, awkward_dir, sorted_rows):
+    rated = scoring.candidate_shadow_metrics(spark, awkward_dir)
+    assert_matches_sql(rated, scoring_sql.CANDIDATE_SHADOW_METRICS, awkward_dir)
+    assert len(sorted_rows) == 2
