@@ -85,10 +85,13 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int, words_
     if max_edits == 0:
         return copies
     copies = working_table(copies, "copied-lines")
-    contenders = _words_at(texts, _sharing_a_piece(marks, pieces).join(copies, "place", "left_anti"))
-    short_lines, long_lines = (contenders.where(kind).drop("length") for kind in (short, long))
+    contenders = _sharing_a_piece(marks, pieces).join(copies, "place", "left_anti")
+    numbered = _numbered(working_table(contenders, "sharing-places"))
+    lines = _lines_at(texts, numbered)
+    short_lines = lines.where(short).select("place", F.split("text", " ").alias("words"))
     near = _verified(_variant_pairs(short_lines, max_edits), short_lines, max_edits)
-    return copies.unionByName(near).unionByName(near_long_lines(long_lines, words_per_edit))
+    near = near.unionByName(near_long_lines(lines.where(long), words_per_edit)).toDF("number")
+    return copies.unionByName(numbered.join(near.hint("merge"), "number", "left_semi").select("place"))
 
 
 def _words(line: Column) -> Column:
@@ -165,19 +168,26 @@ def _listed_bytes() -> Column:
     return 96 + 4 * F.size("line_numbers")
 
 
-def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``words`` of the lines at the given places, and their number as ``length``."""
-    listed = working_table(_by_document(places), "contending-places")
-    wanted, finding = attach(texts, F.col("doc"), listed, _listed_bytes(), "inner")
-    numbers = F.col(finding)["line_numbers"]
+def _numbered(places: DataFrame) -> DataFrame:
+    """Distinct places, each with a ``number`` that rises with it and is far cheaper to join, group and compare."""
+    return working_table(places.orderBy("place").withColumn("number", F.monotonically_increasing_id()), "line-numbers")
 
-    def picked(lines: Column) -> Column:
-        return F.transform(numbers, lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
 
-    lines = wanted.select("doc", F.inline(let(F.split("text", "\n"), picked)))
-    placed = lines.select(F.struct("doc", "line_no").alias("place"), "line").distinct()
-    stored = working_table(placed.withColumn("length", F.size(_words(F.col("line")))), "contending-lines")
-    return stored.select("place", "length", _words(F.col("line")).alias("words"))
+def _lines_at(texts: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The numbered lines, with that number as ``place``, their words as ``text`` and the ``length`` in words."""
+    entries = F.collect_list(F.struct("place.line_no", "number")).alias("entries")
+    listed = working_table(numbered.groupBy(F.col("place.doc").alias("doc")).agg(entries), "contending-places")
+    wanted, finding = attach(texts, F.col("doc"), listed, 96 + 32 * F.size("entries"), "inner")
+
+    def picked(lines: Column) -> Column:
+        return F.transform(
+            F.col(finding)["entries"],
+            lambda entry: F.struct(entry["number"].alias("place"), lines[entry["line_no"]].alias("line")),
+        )
+
+    lines = wanted.select(F.inline(let(F.split("text", "\n"), picked)))
+    placed = lines.select("place", F.concat_ws(" ", _words(F.col("line"))).alias("text")).distinct()
+    return working_table(placed.withColumn("length", F.size(F.split("text", " "))), "contending-lines")
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:

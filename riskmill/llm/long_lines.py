@@ -4,8 +4,9 @@ Deletion variants multiply with each further edit, so long lines are matched by
 k + 1 disjoint runs whole. A line therefore looks up only its k + 1 rarest runs, which a common passage seldom is among,
 and the edit distance to the lines that hold them is verified on the whole words.
 
-The earliest holders are tried first, which settles a group of near copies in linear work. A line that is near none of
-them meets all other holders. No match is lost, so many lines that just miss each other take quadratic work.
+Each run's first holder is tried first. It is known from counting the runs, so a group of near copies is settled without
+listing who else holds what. Only a line that is near none of these has the other holders listed. It meets the earliest
+of each length, and then the rest. No match is lost, so many lines that just miss each other take quadratic work.
 """
 
 from dataclasses import dataclass
@@ -54,24 +55,33 @@ class EndRuns:
 
 
 def near_long_lines(lines: DataFrame, words_per_edit: int) -> DataFrame:
-    """For rows of ``place, words``: the places whose line is near an earlier one."""
-    width = words_per_edit // 3
-    sketches = broadcast_if_small(working_table(_sketches(lines), "line-sketches"), 320)
-
-    def described(runs: DataFrame, name: str) -> DataFrame:
-        return runs.join(sketches, "place").select(F.struct("place", "length", "sketch").alias(name), "run")
-
-    probes = working_table(described(_rarest_runs(lines, width, words_per_edit), "line"), "rarest-runs")
-    wanted = broadcast_if_small(probes.select("run").distinct(), 32)
-    holders = _runs(lines, width, step=1).join(wanted, "run", "left_semi").distinct()
-    holders = working_table(described(holders, "holder"), "run-holders")
+    """The places whose line is near an earlier one.
 
-    earliest = holders.groupBy("run", "holder.length").agg(F.min("holder").alias("holder"))
-    tried = working_table(_pairs(probes, earliest, words_per_edit), "first-pairs")
-    found = working_table(_verified(tried, lines, words_per_edit), "near-long-lines")
-    unsettled = probes.join(found, F.col("line.place") == F.col("place"), "left_anti")
-    others = _pairs(unsettled, holders, words_per_edit).join(tried, ["place", "earlier"], "left_anti")
-    return found.unionByName(_verified(working_table(others, "other-pairs"), lines, words_per_edit))
+    A line has a number as its ``place``, a ``text`` with single spaces between its words, and their ``length``.
+    """
+    width = words_per_edit // 3
+    runs = working_table(_runs(lines, width), "line-runs")
+    probes = working_table(_rarest_runs(runs, width, words_per_edit), "rarest-runs")
+    sketches = broadcast_if_small(working_table(_sketches(lines), "line-sketches"), 160)
+    own, theirs = sketches.toDF("place", "own"), sketches.toDF("earlier", "theirs")
+
+    firsts = probes.select("place", F.col("first").alias("earlier")).distinct()
+    tried = working_table(_pairs(firsts.join(own, "place").join(theirs, "earlier"), words_per_edit), "first-pairs")
+    found = working_table(_verified(tried, lines, words_per_edit), "near-first-holders")
+
+    # A run with two holders has none but its first and the line that looks it up.
+    probes = probes.where("holders > 2").join(broadcast_if_small(found, 32), "place", "left_anti")
+    probes = working_table(probes.join(own, "place"), "unsettled-runs")
+    holders = working_table(_other_holders(runs, probes, words_per_edit).join(theirs, "earlier"), "run-holders")
+    earliest = holders.groupBy("run", "theirs.length").agg(F.min(F.struct("earlier", "theirs")).alias("holder"))
+    for partners in (earliest.select("run", "holder.*"), holders):
+        unsettled = probes.join(broadcast_if_small(found, 32), "place", "left_anti")
+        pairs = _pairs(unsettled.join(partners, "run"), words_per_edit)
+        pairs = working_table(pairs.join(broadcast_if_small(tried, 64), pairs.columns, "left_anti"), "other-pairs")
+        if not pairs.isEmpty():
+            found = found.unionByName(working_table(_verified(pairs, lines, words_per_edit), "near-other-holders"))
+            tried = tried.unionByName(pairs)
+    return found
 
 
 def _allowed_edits(length: Column, other_length: Column, words_per_edit: int) -> Column:
@@ -87,40 +97,60 @@ def _run_hash(words: Column, start: Column, width: int) -> Column:
     return F.xxhash64(F.slice(words, start + 1, width))
 
 
-def _runs(lines: DataFrame, width: int, step: int) -> DataFrame:
-    """Each line's ``place`` and ``length`` with the hash of the ``run`` at every ``step``-th word."""
-    words = F.col("words")
-    starts = lines.withColumn("at", F.explode(F.sequence(F.lit(0), F.size(words) - width, F.lit(step))))
-    return starts.select("place", F.size(words).alias("length"), _run_hash(words, F.col("at"), width).alias("run"))
+def _runs(lines: DataFrame, width: int) -> DataFrame:
+    """Each line's ``place`` and ``length`` with the hash of every distinct ``run`` in it.
+
+    ``disjoint`` is how often the run occurs when the line is cut at every ``width``-th word. Lines are dealt by place
+    beforehand, so that their runs are grouped without a shuffle.
+    """
+    words = lines.repartition("place").withColumn("words", F.split("text", " "))
+    starts = words.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
+    runs = starts.groupBy("place", "length", _run_hash(F.col("words"), F.col("at"), width).alias("run"))
+    return runs.agg(F.count_if(F.col("at") % width == 0).alias("disjoint"))
 
 
 def _sketches(lines: DataFrame) -> DataFrame:
-    """Per ``place``, a ``sketch`` of a few hundred bits. Each word flips one, so an edit changes two at most."""
+    """Per ``place``, its ``length`` and a few hundred ``bits``. Each word flips one, so an edit changes two at most."""
     bit = F.pmod(F.hash("word"), F.lit(64 * SKETCH_WORDS))
-    flips = lines.select("place", F.explode_outer("words").alias("word")).withColumn("bit", bit)
+    flips = lines.select("place", "length", F.explode(F.split("text", " ")).alias("word")).withColumn("bit", bit)
     parts = (F.expr(f"bit_xor(if(bit div 64 = {at}, shiftleft(1L, bit % 64), 0L))") for at in range(SKETCH_WORDS))
-    return flips.groupBy("place").agg(F.array(*parts).alias("sketch"))
+    sketches = flips.groupBy("place", "length").agg(F.array(*parts).alias("bits"))
+    return sketches.select("place", F.struct("length", "bits").alias("sketch"))
+
 
+def _rarest_runs(runs: DataFrame, width: int, words_per_edit: int) -> DataFrame:
+    """Each line with those of its k + 1 rarest disjoint runs that an earlier line holds.
 
-def _rarest_runs(lines: DataFrame, width: int, words_per_edit: int) -> DataFrame:
-    """Each line with those of its k + 1 rarest disjoint runs that occur more than once."""
-    shared = working_table(_runs(lines, width, step=1).groupBy("run").count().where("count > 1"), "shared-runs")
-    counted = _runs(lines, width, step=width).join(shared.hint("merge"), "run")
-    # The hash lets the sort compare a number first.
-    commonest_first = Window.partitionBy(F.xxhash64("place"), "place").orderBy(F.desc("count"), "run")
+    A run comes with the number of its ``holders`` and the ``first`` of them.
+    """
+    shared = runs.groupBy("run").agg(F.count("*").alias("holders"), F.min("place").alias("first"))
+    shared = working_table(shared.where("holders > 1"), "shared-runs")
+    counted = runs.where("disjoint > 0").join(shared.hint("merge"), "run").where(F.col("first") < F.col("place"))
+    commonest_first = Window.partitionBy("place").orderBy(F.desc("holders"), "run")
+    rank = F.sum("disjoint").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     spare = F.floor(F.col("length") / width) - _most_edits(F.col("length"), words_per_edit) - 1
-    rarest = counted.withColumn("rank", F.row_number().over(commonest_first)).where(F.col("rank") > spare)
-    return rarest.select("place", "length", "run").distinct()
+    return counted.withColumn("rank", rank).where(F.col("rank") > spare).drop("rank", "disjoint")
+
+
+def _other_holders(runs: DataFrame, probes: DataFrame, words_per_edit: int) -> DataFrame:
+    """Each probed ``run`` with its holders after the first that are ``earlier`` than a prober, and about as long."""
+    place, length = F.col("place"), F.col("length")
+    edits = _most_edits(length, words_per_edit)
+    wanted = probes.groupBy("run", "first").agg(
+        F.max(place).alias("last"), F.min(length - edits).alias("shortest"), F.max(length + edits).alias("longest")
+    )
+    wanted = broadcast_if_small(working_table(wanted, "wanted-runs"), 64)
+    fitting = (F.col("first") < place) & (place < F.col("last")) & length.between(F.col("shortest"), F.col("longest"))
+    return runs.join(wanted, "run").where(fitting).select("run", place.alias("earlier"))
 
 
-def _pairs(probes: DataFrame, holders: DataFrame, words_per_edit: int) -> DataFrame:
-    """Pairs of a ``place`` and an ``earlier`` one that share a run, unless lengths or sketches rule them out."""
-    line, holder = F.col("line"), F.col("holder")
-    edits = _allowed_edits(line["length"], holder["length"], words_per_edit)
-    flips = sum(F.bit_count(line["sketch"][at].bitwiseXOR(holder["sketch"][at])) for at in range(SKETCH_WORDS))
-    possible = (F.abs(line["length"] - holder["length"]) <= edits) & (flips <= 2 * edits)
-    pairs = probes.join(holders, "run").where(possible & (holder["place"] < line["place"]))
-    return pairs.select("line.place", holder["place"].alias("earlier")).distinct()
+def _pairs(meetings: DataFrame, words_per_edit: int) -> DataFrame:
+    """The distinct pairs of a ``place`` and an ``earlier`` one that the sketches ``own`` and ``theirs`` leave open."""
+    own, theirs = F.col("own"), F.col("theirs")
+    edits = _allowed_edits(own["length"], theirs["length"], words_per_edit)
+    flips = sum(F.bit_count(own["bits"][at].bitwiseXOR(theirs["bits"][at])) for at in range(SKETCH_WORDS))
+    possible = (F.abs(own["length"] - theirs["length"]) <= edits) & (flips <= 2 * edits)
+    return meetings.where(possible & (F.col("earlier") < F.col("place"))).select("place", "earlier").distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
@@ -152,7 +182,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFr
     near = (differing <= edits) | (stretch <= edits) | let(F.array_distinct(words), within_edits)
 
     paired = pairs.select(F.explode(F.array("place", "earlier")).alias("place")).distinct()
-    lines = lines.join(broadcast_if_small(paired, 96), "place", "left_semi")
-    earlier = lines.select(F.col("place").alias("earlier"), words.alias("other"))
+    lines = lines.join(broadcast_if_small(paired, 32), "place", "left_semi")
+    earlier = lines.select(F.col("place").alias("earlier"), F.col("text").alias("other_text"))
     both = pairs.join(earlier.hint("merge"), "earlier").join(lines.hint("merge"), "place")
-    return both.where(near).select("place")
+    # The words come out of a generator, or the optimizer would split the texts anew wherever the filter names them.
+    split = F.struct(F.split("text", " ").alias("words"), F.split("other_text", " ").alias("other"))
+    return both.select("place", F.inline(F.array(split))).where(near).select("place")

@@ -128,3 +128,32 @@ def test_runs_of_words_are_hashed_without_interpreted_lambdas(spark, monkeypatch
     assert [row.removed_lines for row in by_id(dedup_lines(documents(spark, texts)))] == [[], *[[0]] * 5, []]
     hashing = ("line-marks", "line-sketches", "shared-runs", "rarest-runs", "run-holders")
     assert not any("lambdafunction" in plans[purpose] for purpose in hashing)
+
+
+def listed_holders(spark, monkeypatch, texts: list[str]) -> tuple[list[list[int]], int]:
+    """The lines that each text loses, and how many holders of runs were listed to find them."""
+    sizes = {}
+
+    def counted(rows, purpose):
+        table = working_table(rows, purpose)
+        sizes[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(long_lines, "working_table", counted)
+    return [row.removed_lines for row in by_id(dedup_lines(documents(spark, texts)))], sizes["run-holders"]
+
+
+def test_a_group_of_near_copies_is_settled_without_listing_who_holds_its_runs(spark, monkeypatch):
+    # The words and their corruptions are made up for the test.
+    words = [*(f"w{number}" for number in range(100)), *["again", "and"] * 50]
+    texts = [" ".join(words), *(" ".join([*words[:at], f"own{at}", *words[at:]]) for at in range(200))]
+    assert listed_holders(spark, monkeypatch, texts) == ([[], *[[0]] * 200], 0)
+
+
+def test_a_line_finds_its_only_partner_behind_earlier_holders_of_all_its_runs(spark):
+    # Made up for the test: turns of one ring of words, which have the same runs and sketch but are far apart.
+    ring = [f"w{number}" for number in range(60)]
+    turns = [" ".join(ring[at:] + ring[:at]) for at in (0, 10, 20, 30, 21, 1, 45)]
+    texts = [" ".join(ring * 2), *turns]
+    kept = [row.text for row in by_id(dedup_lines(documents(spark, texts)))]
+    assert kept == brute_force(texts, 1, 8) == [*texts[:5], "", "", texts[7]]
