@@ -24,6 +24,9 @@ from riskmill.llm.frames import BLANK, broadcast_if_small, document_key, let
 from riskmill.llm.long_lines import EndRuns, near_long_lines
 from riskmill.runtime import materialize, working_table, working_tables
 
+# The working tables hold mostly hashes, for which Parquet would build a dictionary only to find it of no use.
+HASH_TABLE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -46,7 +49,7 @@ def dedup_lines(
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
-    with working_tables():
+    with working_tables(HASH_TABLE_OPTIONS):
         places = repeated_lines(texts, max_edits, min_near_words, words_per_edit)
         removals = materialize(_by_document(places), "removed-lines")
     joined, finding = attach(docs, key, removals, _listed_bytes())
@@ -76,17 +79,18 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int, words_
     short, long = F.col("length") < long_from + max_edits, F.col("length") >= long_from
     comparable = (F.col("length") >= min_near_words) & F.lit(max_edits > 0)
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("words", _words(F.col("line"))).withColumn("length", F.size("words"))
+    lines = lines.withColumn("text", _single_spaced(F.col("line"))).withColumn("words", F.split("text", " "))
+    lines = lines.withColumn("length", F.size("words"))
     pieces = _pieces(lines, short & comparable, long & comparable, max_edits, EndRuns(words_per_edit))
-    pieces = working_table(pieces, "line-marks")
-    marks = pieces.where(F.col("digest").isNotNull()).select("place", "digest", "line")
+    marks = working_table(_suspects(working_table(pieces, "line-marks")), "suspect-marks")
 
-    copies = _copies(marks)
+    firsts = marks.groupBy("digest", "sharing").agg(F.min("place").alias("first"), F.count("*").alias("count"))
+    firsts = working_table(firsts, "first-places")
+    repeated = broadcast_if_small(firsts.where("count > 1").select("digest", "first"), 128)
+    copies = marks.join(repeated, "digest").where(F.col("place") != F.col("first")).select("place")
     if max_edits == 0:
         return copies
-    copies = working_table(copies, "copied-lines")
-    contenders = _sharing_a_piece(marks, pieces).join(copies, "place", "left_anti")
-    numbered = _numbered(working_table(contenders, "sharing-places"))
+    numbered = _numbered(firsts.where("sharing").select(F.col("first").alias("place")))
     lines = _lines_at(texts, numbered)
     short_lines = lines.where(short).select("place", F.split("text", " ").alias("words"))
     near = _verified(_variant_pairs(short_lines, max_edits), short_lines, max_edits)
@@ -94,10 +98,10 @@ def repeated_lines(texts: DataFrame, max_edits: int, min_near_words: int, words_
     return copies.unionByName(numbered.join(near.hint("merge"), "number", "left_semi").select("place"))
 
 
-def _words(line: Column) -> Column:
-    # Splitting at a single character takes no regular expression, and few lines have any blank but the space.
-    has_others = reduce(operator.or_, (line.contains(blank) for blank in "\t\v\f\r"))
-    return F.array_remove(F.split(F.when(has_others, F.regexp_replace(line, BLANK, " ")).otherwise(line), " "), "")
+def _single_spaced(line: Column) -> Column:
+    # Few lines have any blank but single spaces, and the others need no regular expression.
+    has_others = reduce(operator.or_, (line.contains(blank) for blank in ("  ", *"\t\v\f\r")))
+    return F.trim(F.when(has_others, F.regexp_replace(line, f"{BLANK}+", " ")).otherwise(line))
 
 
 def _pieces(lines: DataFrame, short: Column, long: Column, max_edits: int, ends: EndRuns) -> DataFrame:
@@ -111,7 +115,7 @@ def _pieces(lines: DataFrame, short: Column, long: Column, max_edits: int, ends:
     described = lines.select(
         F.struct("doc", "line_no").alias("place"),
         words,
-        F.when(F.size(words) > 0, F.unhex(F.md5(F.concat_ws(" ", words)))).alias("digest"),
+        F.when(F.col("text") != "", F.unhex(F.md5("text"))).alias("digest"),
         F.when(short, _piece_hashes(words, max_edits)).otherwise(F.array().cast("array<long>")).alias("even"),
         F.when(long, lowest).otherwise(0).alias("first"),
         F.when(long, highest).otherwise(-1).alias("last"),
@@ -141,22 +145,19 @@ def _piece_hashes(words: Column, max_edits: int) -> Column:
     return F.array(*hashes)
 
 
-def _copies(marks: DataFrame) -> DataFrame:
-    """The places whose line equals an earlier one. Finding the earliest takes a sort, which unique lines are spared."""
-    repeated = working_table(marks.groupBy("line").count().where("count > 1").select("line"), "repeated-lines")
-    repeats = marks.join(broadcast_if_small(repeated, 32), "line", "left_semi").drop("line")
-    repeats = working_table(repeats, "repeated-marks")
-    firsts = working_table(repeats.groupBy("digest").agg(F.min("place").alias("first")), "first-places")
-    copies = repeats.join(broadcast_if_small(firsts, 128), "digest").where(F.col("place") != F.col("first"))
-    return copies.select("place")
-
+def _suspects(pieces: DataFrame) -> DataFrame:
+    """``place`` and ``digest`` of the lines that occur twice or are ``sharing`` a piece with a different one.
 
-def _sharing_a_piece(marks: DataFrame, pieces: DataFrame) -> DataFrame:
-    pieces = pieces.where(F.col("piece").isNotNull())
+    Finding the earliest occurrence takes a sort, which all other lines are spared.
+    """
+    marks, pieces = (pieces.where(F.col(name).isNotNull()) for name in ("digest", "piece"))
+    repeated = marks.groupBy("line").count().where("count > 1").select("line", F.lit(False).alias("sharing"))
     shared = pieces.groupBy("piece").agg((F.min("line") < F.max("line")).alias("shared")).where("shared")
     shared = broadcast_if_small(working_table(shared.select("piece"), "shared-pieces"), 32)
-    sharing = working_table(pieces.join(shared, "piece", "left_semi").select("line").distinct(), "sharing-lines")
-    return marks.join(broadcast_if_small(sharing, 32), "line", "left_semi").select("place")
+    sharing = pieces.join(shared, "piece", "left_semi").select("line", F.lit(True).alias("sharing"))
+    suspects = repeated.unionByName(sharing).groupBy("line").agg(F.max("sharing").alias("sharing"))
+    suspects = broadcast_if_small(working_table(suspects, "suspect-lines"), 48)
+    return marks.join(suspects, "line").select("place", "digest", "sharing")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -186,7 +187,7 @@ def _lines_at(texts: DataFrame, numbered: DataFrame) -> DataFrame:
         )
 
     lines = wanted.select(F.inline(let(F.split("text", "\n"), picked)))
-    placed = lines.select("place", F.concat_ws(" ", _words(F.col("line"))).alias("text")).distinct()
+    placed = lines.select("place", _single_spaced(F.col("line")).alias("text")).distinct()
     return working_table(placed.withColumn("length", F.size(F.split("text", " "))), "contending-lines")
 
 

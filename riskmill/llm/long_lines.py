@@ -26,9 +26,11 @@ FIRST_LETTER = 0x10000
 class EndRuns:
     """Runs of words of which two near lines share at least one, if both are long enough for two edits.
 
-    Half of k + 1 runs are laid off from each end. From one of the ends, some run i is whole and has at most i edits
-    before it, so the other line holds it within i words of the same position. A run's offset counts up from 0 at the
-    start of the line, or down from -1 at its end.
+    Half of k + 1 segments are laid off from each end. From one of the ends, some segment i is whole and has at most i
+    edits before it, so the other line holds it within i words of the same position. The first i + 1 runs of the segment
+    in each line then meet. Where it has fewer, its ``n`` runs meet one of every ``n``-th run of the other line.
+
+    A run's offset counts up from 0 at the start of the line, or down from -1 at its end.
     """
 
     words_per_edit: int
@@ -37,16 +39,25 @@ class EndRuns:
     def width(self) -> int:
         return (self.words_per_edit - 1) // 2
 
+    @property
+    def segment(self) -> int:
+        return 2 * (self.words_per_edit - 1) // 3
+
+    @property
+    def runs_per_segment(self) -> int:
+        return self.segment - self.width + 1
+
     def span(self, length: Column) -> tuple[Column, Column]:
         """The lowest and the highest offset in a line of that length."""
-        edits = _most_edits(length, self.words_per_edit)
-        behind, ahead = (F.shiftright(count, 1) * (self.width + 1) for count in (edits - 1, edits))
+        edits, slack = _most_edits(length, self.words_per_edit), self.runs_per_segment - 1
+        behind, ahead = (F.shiftright(count, 1) * (self.segment + 1) + slack for count in (edits - 1, edits))
         return -behind - 1, ahead
 
     def has_run(self, offset: Column) -> Column:
-        """Whether edits can have moved a run to this offset of the span."""
-        at, width = F.greatest(offset, -offset - 1), self.width
-        return F.least(at % width, width - 1 - at % width) * width <= at
+        """Whether the run at this offset of the span is needed to meet a near line."""
+        at, segment, runs = F.greatest(offset, -offset - 1), self.segment, self.runs_per_segment
+        leading = (at % segment < runs) & (at % segment * segment <= at)
+        return leading | ((at >= runs * (segment - 1)) & (at % runs == 0))
 
     def run_hash(self, words: Column, offset: Column) -> Column:
         """The hash of the run at an offset."""
@@ -156,31 +167,38 @@ def _pairs(meetings: DataFrame, words_per_edit: int) -> DataFrame:
 def _verified(pairs: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
     """The places whose line is within the allowed edits of the earlier one.
 
-    Pairs that differ in few positions, or in one short stretch, are settled in linear time. For the others, each
-    distinct word of the line becomes a letter and all other words a further one, so that the distance in letters is the
-    distance in words.
+    Pairs that differ in few positions, or in one short stretch, are settled in linear time. The others lose the words
+    that they agree on at both ends. Each distinct word that is left of the line becomes a letter and all other words a
+    further one, so that the distance in letters is the distance in words.
     """
     words, other = F.col("words"), F.col("other")
     edits = _allowed_edits(F.size(words), F.size(other), words_per_edit)
-
-    def within_edits(vocabulary: Column) -> Column:
-        def spelled(line: Column) -> Column:
-            codes = F.transform(line, lambda word: F.hex(F.array_position(vocabulary, word) + FIRST_LETTER))
-            return F.decode(F.unhex(F.concat_ws("", F.transform(codes, lambda code: F.lpad(code, 8, "0")))), "UTF-32")
-
-        return F.call_function("levenshtein", spelled(words), spelled(other), edits) >= 0
+    shorter, longer = F.least(F.size(words), F.size(other)), F.greatest(F.size(words), F.size(other))
 
     def same(one: Column, two: Column) -> Column:
         return F.zip_with(one, two, lambda own, theirs: own.eqNullSafe(theirs))
 
-    def agreed(one: Column, two: Column) -> Column:
-        return F.array_position(F.array_append(same(one, two), False), False) - 1
+    def agreed(flags: Column) -> Column:
+        return F.array_position(F.array_append(flags, False), False).cast("int") - 1
+
+    def spelled(line: Column, vocabulary: Column) -> Column:
+        codes = F.transform(line, lambda word: F.lpad(F.hex(F.array_position(vocabulary, word) + FIRST_LETTER), 8, "0"))
+        return F.decode(F.unhex(F.concat_ws("", codes)), "UTF-32")
+
+    def rests_are_near(ends: Column) -> Column:
+        at_ends = F.least(ends[0] + ends[1], shorter)
+        rests = [F.slice(line, ends[0] + 1, F.size(line) - at_ends) for line in (words, other)]
+
+        def within_edits(vocabulary: Column) -> Column:
+            return F.call_function("levenshtein", *(spelled(rest, vocabulary) for rest in rests), edits) >= 0
+
+        return (longer - at_ends <= edits) | let(F.array_distinct(rests[0]), within_edits)
 
-    differing = F.size(F.array_remove(same(words, other), True))
-    at_ends = F.least(agreed(words, other) + agreed(F.reverse(words), F.reverse(other)), F.size(words), F.size(other))
-    stretch = F.greatest(F.size(words), F.size(other)) - at_ends
-    near = (differing <= edits) | (stretch <= edits) | let(F.array_distinct(words), within_edits)
+    def is_near(flags: Column) -> Column:
+        ends = F.array(agreed(flags), agreed(same(F.reverse(words), F.reverse(other))))
+        return (F.size(F.array_remove(flags, True)) <= edits) | let(ends, rests_are_near)
 
+    near = let(same(words, other), is_near)
     paired = pairs.select(F.explode(F.array("place", "earlier")).alias("place")).distinct()
     lines = lines.join(broadcast_if_small(paired, 32), "place", "left_semi")
     earlier = lines.select(F.col("place").alias("earlier"), F.col("text").alias("other_text"))

@@ -1,7 +1,9 @@
 import random
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskmill.llm import findings, frames, line_dedup, long_lines, queries
 from riskmill.llm.line_dedup import dedup_lines
@@ -157,3 +159,36 @@ def test_a_line_finds_its_only_partner_behind_earlier_holders_of_all_its_runs(sp
     texts = [" ".join(ring * 2), *turns]
     kept = [row.text for row in by_id(dedup_lines(documents(spark, texts)))]
     assert kept == brute_force(texts, 1, 8) == [*texts[:5], "", "", texts[7]]
+
+
+def test_the_marks_of_all_lines_take_no_dictionary_and_their_places_are_read_once(spark, monkeypatch):
+    plans, encodings = [], set()
+
+    def recorded(rows, purpose):
+        if any("line-marks" in path for path in rows.inputFiles()):
+            plans.append(physical_plan(rows))
+        table = working_table(rows, purpose)
+        for path in table.inputFiles() if purpose == "line-marks" else []:
+            for group in pq.read_metadata(path).to_dict()["row_groups"]:
+                encodings.update(*(column["encodings"] for column in group["columns"]))
+        return table
+
+    monkeypatch.setattr(line_dedup, "working_table", recorded)
+    texts = ["a b c d e f g h", " a  b c\td e f g h ", "a b c d e f g i\n  ", "a b\n  "]
+    assert [row.removed_lines for row in by_id(dedup_lines(documents(spark, texts)))] == [[], [0], [0], []]
+    assert "PLAIN" in encodings and not any("DICTIONARY" in encoding for encoding in encodings)
+    assert sum("place#" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("words_per_edit", [3, 4, 5, 11, 20, 33])
+def test_few_end_runs_meet_however_far_edits_move_a_whole_segment(spark, words_per_edit):
+    ends = long_lines.EndRuns(words_per_edit)
+    offsets = F.filter(F.sequence(*ends.span(F.col("id") * (words_per_edit - 1))), ends.has_run)
+    for edits, taken in spark.range(2, 60).select("id", offsets).collect():
+        length = edits * (words_per_edit - 1)
+        assert (words_per_edit != 20 or len(taken) < length / 2.8) and (edits + 1) * ends.segment <= length
+        for own, segments in ((set(taken), edits // 2 + 1), ({-at - 1 for at in taken}, (edits + 1) // 2)):
+            assert max(own) + ends.width <= length
+            for number in range(segments):
+                inside = own.intersection(range(number * ends.segment, (number + 1) * ends.segment - ends.width + 1))
+                assert all(any(at + shift in own for at in inside) for shift in range(-number, number + 1))
