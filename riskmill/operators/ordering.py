@@ -2,11 +2,13 @@
 
 Rows are first counted per distinct value, which takes care of ties however heavy. The distinct values are then
 cut into bands on a logarithmic scale. Only the values inside a band are sorted together, and the bands' totals
-supply what lies below. A band depends on nothing but the value, so there is no sample to draw and a task that
+supply what lies below. A band depends on nothing but the values, so there is no sample to draw and a task that
 is run again sees the same bands.
 
 There are 1,024 bands for each doubling of magnitude. That leaves room for about 11,000 floats or 1.5 million
 ints in a band. 64-bit values get a second, finer level, after which no sort holds more than about four million.
+Such fine bands mostly hold a single value, so running totals use them only where a count finds the values crowded,
+and sixteen wide bands for each doubling elsewhere.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +21,8 @@ from riskmill.functions.sql import known_double, quoted
 
 BAND_BITS = 10
 FINER_BITS = 21
+WIDE_BITS = 4
+MAX_WIDE_BAND_VALUES = 1 << 20
 # Lifts the base-2 logarithm of the smallest double above 0, so that the sign alone separates the negatives.
 EXPONENT_OFFSET = 1100
 NARROW_TYPES = ("tinyint", "smallint", "int", "float")
@@ -31,10 +35,12 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, amounts: Se
     ``counts`` has one row per group and ``value``, which is never null or NaN. Group keys may be null.
     """
     if dict(counts.dtypes)[value] in NARROW_TYPES:
-        bands = [_band(value, BAND_BITS)]
-    else:
-        bands = [_band(value, BAND_BITS + FINER_BITS), F.shiftright("band", FINER_BITS)]
-    return _banded_totals(counts, by, value, amounts, bands)
+        return _banded_totals(counts, by, value, amounts, [_band(value, BAND_BITS)])
+    fine, spare_bits = _band(value, BAND_BITS + FINER_BITS), BAND_BITS + FINER_BITS - WIDE_BITS
+    wide = F.shiftleft(F.shiftright(fine, spare_bits), spare_bits)
+    marked = _mark_crowded(counts, F.struct(*by, wide.alias("band")), amounts)
+    bands = [F.when(F.col("crowded"), fine).otherwise(wide), F.shiftright("band", FINER_BITS)]
+    return _banded_totals(marked, by, value, amounts, bands).drop("crowded")
 
 
 def short_running_totals(counts: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
@@ -170,6 +176,15 @@ def _sketched_cuts(
     )
 
 
+def _mark_crowded(counts: DataFrame, cell: Column, amounts: Sequence[str]) -> DataFrame:
+    """Add ``crowded``, true in a cell with too many rows for one sort. Only those few cells are broadcast."""
+    # Naming the amounts keeps them from being pruned, so that this pass reuses the shuffle behind the counts.
+    with_amounts = F.coalesce(*amounts).isNotNull()
+    size = F.count_if(with_amounts) + F.count_if(~with_amounts)
+    crowded = counts.groupBy(cell.alias("cell")).agg((size > MAX_WIDE_BAND_VALUES).alias("crowded")).where("crowded")
+    return counts.withColumn("cell", cell).join(F.broadcast(crowded), "cell", "left").drop("cell")
+
+
 def _banded_totals(
     counts: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str], bands: Sequence[Column]
 ) -> DataFrame:

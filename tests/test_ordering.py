@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from riskmill.operators import ordering
 from riskmill.operators.ordering import approximate_quantiles, exact_quantiles, quantiles_by_group, running_totals
 from tests.support import assert_same_rows, frame
 
@@ -64,3 +65,21 @@ def test_running_totals_equal_a_plain_cumulative_sum(spark, number_type):
     totals = running_totals(frame(spark, rows, f"g string, x {number_type}, n bigint"), ["g"], "x", ["n"])
     assert {(row.g, row.x, row.n_below, row.n_total) for row in totals.collect()} == set(expected)
     assert_same_rows(totals.groupBy("g").count(), [("a", len(ordered)), (None, len(ordered))])
+
+
+def test_only_crowded_doubles_are_cut_into_fine_bands(spark, monkeypatch):
+    levels, banded_totals = [], ordering._banded_totals
+
+    def counted(counts, *arguments):
+        levels.append(dict(counts.groupBy("g").count().collect()))
+        return banded_totals(counts, *arguments)
+
+    monkeypatch.setattr(ordering, "_banded_totals", counted)
+    monkeypatch.setattr(ordering, "MAX_WIDE_BAND_VALUES", 500, raising=False)
+    spread = np.concatenate([np.linspace(-2, -1, 1_000), [0.0], np.linspace(1, 2, 1_000)])
+    crowd = 1.5 + np.arange(600) / 1e6
+    groups = {"spread": spread.tolist(), None: np.unique(np.concatenate([spread, crowd, -crowd])).tolist()}
+    rows = frame(spark, [(group, x, 1) for group in groups for x in groups[group]], "g string, x double, n bigint")
+    expected = [(group, x, 1, at, len(values)) for group, values in groups.items() for at, x in enumerate(values)]
+    assert_same_rows(running_totals(rows, ["g"], "x", ["n"]), expected)
+    assert levels[1]["spread"] < 40 and 1_200 < levels[1][None] < 1_500
