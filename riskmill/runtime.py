bronze_history_load: read gzipped deliveries once

Symptom: Loading bronze read every CSV file twice, the first time only to find its header and whether tasks can share it, which they never can for gzip.
Evidence: On 0.10 GB the header pass read and sorted 8.3 million lines in 25 CPU s, with up to 109 MB in a task, and each feed's header table was then scanned four times.
Fix: For gzipped files with one LF-ended header, tasks read just the first line and the files are parsed whole; one pass over the headers decides this. Other deliveries, and those whose rows show mixed line ends, keep the full scan and their old rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1836 -> 1558 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.03 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 8791 -> 8099 s, shuffle 3.65 -> 3.65 GB, spill 0.27 -> 0.27 GB, read 28.23 -> 18.08 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1737 -> 1453 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.09 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -67,6 +67,27 @@ def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[Dat
         spark.catalog.dropGlobalTempView(view)
 
 
+def with_task_per_file(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never give two files to one task."""
+    with under_settings(spark.range(0), {}) as copied:
+        copy = copied.sparkSession
+    copy.conf.set("spark.sql.files.minPartitionNum", 2**31 - 1)
+    copy.conf.unset("spark.sql.files.maxPartitionNum")
+    copy.conf.unset("spark.sql.files.openCostInBytes")
+    return copy
+
+
+def first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """The first row of each partition, after which its task reads no further.
+
+    This is the first half of ``limit(1)``, whose second half would keep only one of those rows. DataFrames have no
+    method for it, so it is taken from that plan.
+    """
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.logicalPlan().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A folder that every executor can reach: the one that the cluster names in ``spark.checkpoint.dir``.
 

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskmill.functions.dates import on_dates
@@ -144,6 +145,22 @@ class Table:
         return self._folder.first_matching(f"{self._partition(value)}/part-*")
 
 
+class ObservedTable(Table):
+    """A table that computes an ``aggregate`` of the rows as it stores them. ``observed`` is that of its last write."""
+
+    def __init__(self, table: Table, aggregate: Column):
+        super().__init__(table.spark, table.path, table.partition_column, table.file_format)
+        self.observed = None
+        self._table = table
+        self._aggregate = aggregate
+
+    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+        # Spark reports only to the session that runs the write, which may be a copy of the caller's.
+        observation = Observation()
+        self._table._save(rows.observe(observation, self._aggregate.alias("value")), overwrite_mode)
+        self.observed = observation.get["value"]
+
+
 @dataclass(frozen=True)
 class Layer:
     """A folder of tables, each stored under its name followed by ``suffix``."""
